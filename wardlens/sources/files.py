@@ -1,0 +1,43 @@
+"""Looking at folders on any file system that Spark can read: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import os
+import posixpath
+
+from pyspark.sql import SparkSession
+
+Location = str | os.PathLike
+
+
+def child(folder: Location, *names: str) -> str:
+    """A path below a folder. Unlike `pathlib`, this keeps a URI's double slash."""
+    return posixpath.join(os.fspath(folder), *names)
+
+
+def exists(spark: SparkSession, location: Location) -> bool:
+    """Whether there is a file or folder at this location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def list_names(spark: SparkSession, folder: Location) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def make_transient_folder(spark: SparkSession, parent: Location, prefix: str) -> str:
+    """Make a new, uniquely named folder under `parent` that goes when the application ends."""
+    folder = child(parent, f"{prefix}-{os.urandom(16).hex()}")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def _resolve(spark: SparkSession, location: Location):
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

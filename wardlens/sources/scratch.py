@@ -1,0 +1,55 @@
+"""Intermediate tables on shared storage, so that losing an executor never loses a result."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlens.sources.files import child, make_transient_folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that every executor can reach and that lasts as long as the application."""
+    return make_transient_folder(spark, _shared_folder(spark), f"wardlens-{purpose}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from a scratch table.
+
+    Unlike a cache, the table outlives executors. Its readers also get column pruning and true
+    sizes for choosing joins.
+    """
+    spark = rows.sparkSession
+    path = child(scratch_folder(spark, "stage"), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost partitions are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give MLlib's iterative algorithms a place to cut their lineage, if they have none."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.startswith("local"):
+        return f"file://{tempfile.gettempdir()}"
+    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")

@@ -1,0 +1,121 @@
+"""Parquet tables that stay readable when a job stops half-way through a write."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from wardlens.session import small_table
+from wardlens.sources.files import Location, child, exists, list_names
+
+VERSION_NAME = re.compile(r"(\d{10})-(full|changes)(?:-batch(\d+))?")
+
+
+class Version(NamedTuple):
+    """One finished write, and the streaming batch that made it, if any."""
+
+    path: str
+    is_full: bool
+    batch_id: int | None
+
+
+class VersionedTable:
+    """A table with one writer, in which every write goes to a new numbered folder.
+
+    A folder counts only once Spark has marked it finished, so a half-written one is never read.
+    An upsert writes just the changed rows, and readers take the newest row of each key. Files are
+    sorted by the keys, so a filter on the first one skips most of them. Nothing is overwritten or
+    deleted; folders older than the newest full one are free to be expired.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: Location,
+        keys: Sequence[str] = (),
+        schema: str | None = None,
+        compact_after: int = 32,
+    ):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.schema = schema
+        self.compact_after = compact_after
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._live_versions())
+
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether a streaming batch is already in the table, as when a restart replays it."""
+        return any(version.batch_id == batch_id for version in self._live_versions()[:1])
+
+    def read(self) -> DataFrame:
+        """The table as it is now, unaffected by later writes. With a schema, it starts out empty."""
+        versions = self._live_versions()
+        rows = self._read(versions)
+        if len(versions) <= 1:
+            return rows
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
+        return (
+            rows.withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where(F.col("_age") == 1)
+            .drop("_file", "_age")
+        )
+
+    def last_write(self) -> DataFrame:
+        """The rows given to the newest finished `replace` or `upsert`."""
+        return self._read(self._live_versions()[:1])
+
+    def read_or_build(self, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
+        """The stored rows. `build` is called only if there are none yet, or on `refresh`."""
+        if refresh or not self.exists():
+            self.replace(build())
+        return self.read()
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make these rows the whole table."""
+        self._write(rows, "full", batch_id)
+
+    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Update the rows of known keys and insert the others; a key may occur once."""
+        versions = self._live_versions()
+        if len(versions) > self.compact_after:
+            self.replace(self.read(), versions[0].batch_id)
+        self._write(changes, "changes" if versions else "full", batch_id)
+
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        if versions:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*(version.path for version in versions))
+        if self.schema:
+            return small_table(self.spark, [], self.schema)
+        raise FileNotFoundError(f"No finished table at {self.path}")
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
+        number = 1 + max((int(folder[1]) for folder in self._folders()), default=0)
+        name = f"{number:010d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
+        rows = rows.sortWithinPartitions(*self.keys) if self.keys else rows
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(child(self.path, name))
+
+    def _folders(self) -> list[re.Match]:
+        names = map(VERSION_NAME.fullmatch, list_names(self.spark, self.path))
+        return [name for name in names if name]
+
+    def _live_versions(self) -> list[Version]:
+        """The finished writes, newest first, back to the last one that holds the whole table."""
+        versions = []
+        for folder in reversed(self._folders()):
+            path = child(self.path, folder[0])
+            if exists(self.spark, child(path, "_SUCCESS")):
+                batch_id = None if folder[3] is None else int(folder[3])
+                versions.append(Version(path, folder[2] == "full", batch_id))
+                if versions[-1].is_full:
+                    break
+        return versions
