@@ -1,42 +1,52 @@
-"""Fitting and tuning gradient-boosted trees with MLlib."""
+"""Gradient-boosted trees for the log-odds of death, grown by MLlib.
+
+Each tree fits the Newton step of the logistic loss (Friedman, Hastie and Tibshirani, 2000) and is
+added with the learning rate. Trees are grown in stages of several that share a gradient and differ
+in the features they may use. MLlib grows a stage as one forest, in the passes that one tree takes.
+
+MLlib's own `GBTClassifier` needs those passes for every tree, and does not shrink its first tree,
+whose chance splits then dominate the ensemble.
+"""
 
 from __future__ import annotations
 
-import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import batched
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.columns import text_array
-from wardlens.operators.splits import assign_folds, class_weight, count_outcomes
-from wardlens.session import run_together, small_table, task_count
+from wardlens.functions.numbers import sigmoid
+from wardlens.operators.columns import text_array, union_all
+from wardlens.operators.splits import class_weight, count_outcomes
+from wardlens.session import run_together, task_count
 from wardlens.sources.files import child
-from wardlens.sources.scratch import enable_checkpoints, materialize, scratch_folder
+from wardlens.sources.scratch import materialize, scratch_folder
 from wardlens.vocabulary import STAY
 
+# Held-out AUC has levelled off by this many trees on cohorts of a few thousand stays.
+DEFAULT_TREES = 60
+
 STAYS_PER_TASK = (10_000, 1_000_000)
-TREES_PER_CHECKPOINT = 10
+STAGES_PER_CHECKPOINT = 10
 
-# MLlib gives its first tree full weight and takes larger steps than a second-order booster does
-# at the same learning rate, so held-out AUC levels off after a few dozen trees.
-DEFAULT_TREES = 30
+# The logistic loss's Newton step at the current margin, and its curvature as the step's weight.
+NEWTON_STEP = "if(death = 1, 1 + exp(-margin), -1 - exp(margin)) AS step"
+CURVATURE = "weight / (2 + exp(margin) + exp(-margin)) AS curvature"
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of one fit.
+    """The settings of one fit. With `trees_per_stage` 1, every tree sees a fresh gradient.
 
-    `penalty` stands in for an L1 penalty, which MLlib lacks. Such a penalty silences every leaf
-    with fewer stays than its value, so here it is the smallest number of stays in a leaf.
+    `penalty` stands in for an L1 penalty, which MLlib lacks. That silences a leaf whose gradients
+    sum to less than the penalty. A stay's gradient is about a half, so a leaf needs twice as many.
     """
 
     max_depth: int = 5
@@ -44,127 +54,109 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 0.4
     n_trees: int = DEFAULT_TREES
+    trees_per_stage: int = 10
     learning_rate: float = 0.05
     seed: int = 1
 
+    @property
+    def stays_per_leaf(self) -> int:
+        return max(1, 2 * self.penalty)
+
+
+@dataclass(frozen=True)
+class Stage:
+    """Trees grown together, and the factor with which each adds to the log-odds."""
+
+    tree_ids: tuple[int, ...]
+    forest: RandomForestRegressionModel
+    learning_rate: float
 
-def full_grid() -> list[Boosting]:
-    """All 7,000 settings: depths 3 to 9, odd penalties to 19, and both shares in tenths."""
-    tenths = [tenth / 10 for tenth in range(1, 11)]
-    grid = product(range(3, 10), range(1, 20, 2), tenths, tenths)
-    return [Boosting(*setting) for setting in grid]
+    def add_to_margin(self, rows: DataFrame) -> DataFrame:
+        gain = self.learning_rate * len(self.tree_ids) * F.col("prediction")
+        return self.forest.transform(rows).withColumn("margin", F.col("margin") + gain).drop("prediction")
 
 
-def fit_trees(
-    train: DataFrame, settings: Boosting, weighted: bool = True
-) -> GBTClassificationModel | None:
+def fit_trees(train: DataFrame, settings: Boosting, weighted: bool = True) -> list[Stage] | None:
     """Fit trees that predict `death` from `features`, or none if an outcome is absent."""
-    spark = train.sparkSession
     survivors, deaths = count_outcomes(train)
     if not survivors or not deaths:
         return None
-    enable_checkpoints(spark)
-    # A fixed layout makes MLlib's seeded sampling a function of the training stays alone.
-    examples = (
-        train.repartition(task_count(spark, survivors + deaths, *STAYS_PER_TASK), STAY)
-        .sortWithinPartitions(STAY)
-        .select(
-            array_to_vector("features").alias("vector"),
-            "death",
-            (class_weight(survivors, deaths) if weighted else F.lit(1.0)).alias("weight"),
+    plan = list(batched(range(settings.n_trees), settings.trees_per_stage))
+    if survivors + deaths < 2 * settings.stays_per_leaf:
+        # No split is possible, so further stages could only repeat a constant of the same sign.
+        plan = plan[:1]
+    n_tasks = task_count(train.sparkSession, survivors + deaths, *STAYS_PER_TASK)
+    weight = class_weight(survivors, deaths) if weighted else F.lit(1.0)
+    examples = _unscored(train.select(STAY, "features", "death", weight.alias("weight")))
+
+    stages = []
+    for tree_ids in plan:
+        if len(stages) % STAGES_PER_CHECKPOINT == 0:
+            # A fixed layout makes MLlib's seeded sampling a function of the training stays alone.
+            examples = materialize(examples.repartition(n_tasks, STAY).sortWithinPartitions(STAY))
+        regressor = RandomForestRegressor(
+            labelCol="step",
+            weightCol="curvature",
+            numTrees=len(tree_ids),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.stays_per_leaf,
+            bootstrap=False,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            seed=settings.seed * settings.n_trees + tree_ids[0],
         )
-    )
-    classifier = GBTClassifier(
-        featuresCol="vector",
-        labelCol="death",
-        weightCol="weight",
-        # With too few stays for any split, the first tree is already the best constant.
-        maxIter=settings.n_trees if survivors + deaths >= 2 * settings.penalty else 1,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=max(1, settings.penalty),
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        checkpointInterval=TREES_PER_CHECKPOINT,
-        seed=settings.seed,
-    )
-    return classifier.fit(examples)
+        forest = regressor.fit(examples.selectExpr("features", NEWTON_STEP, CURVATURE))
+        stages.append(Stage(tree_ids, forest, settings.learning_rate))
+        examples = stages[-1].add_to_margin(examples)
+    return stages
 
 
-def predict(windows: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
+def predict(windows: DataFrame, stages: Sequence[Stage] | None) -> DataFrame:
     """Replace `features` by the probability of death, `score`; it is null without a model."""
-    kept = windows.drop("features").columns
-    if model is None:
-        return windows.select(*kept, F.lit(None).cast("double").alias("score"))
-    scored = model.transform(windows.withColumn("vector", array_to_vector("features")))
-    return scored.select(*kept, vector_to_array("probability")[1].alias("score"))
+    scored = _unscored(windows)
+    for stage in stages or ():
+        scored = stage.add_to_margin(scored)
+    score = F.lit(None).cast("double") if stages is None else sigmoid(F.col("margin"))
+    return scored.withColumn("score", score).drop("features", "margin")
 
 
-def tree_table(spark: SparkSession, model: GBTClassificationModel, inputs: Sequence[str]) -> DataFrame:
-    """A fitted model in the layout of `boosted_trees`, from which it can be explained.
+def tree_table(spark: SparkSession, stages: Sequence[Stage], inputs: Sequence[str]) -> DataFrame:
+    """A fitted model in the layout of `boosted_trees`, in which it can be stored and explained.
 
-    MLlib shows the training weight of its nodes only in its saved form. Its margin is half the
-    log-odds, and it sends a value equal to the threshold below, where this layout sends it above.
+    MLlib shows the training weight of its nodes only in its saved form. It sends a value equal to
+    the threshold below, where this layout sends it above.
     """
-    saved = child(scratch_folder(spark, "trees"), "model")
-    model.save(saved)
+    folder = scratch_folder(spark, "forests")
+
+    def saved_nodes(stage: Stage) -> DataFrame:
+        path = child(folder, str(stage.tree_ids[0]))
+        stage.forest.save(path)
+        return spark.read.parquet(child(path, "data")).select(
+            (F.col("treeID") + stage.tree_ids[0]).cast("bigint").alias("tree_id"),
+            (F.col("nodeData.prediction") * stage.learning_rate).alias("log_odds"),
+            "nodeData.*",
+        )
 
     @F.pandas_udf("double")
     def just_above(thresholds: pd.Series) -> pd.Series:
         return np.nextafter(thresholds, np.inf)
 
     is_inner = F.col("leftChild") >= 0
-    log_odds = 2 * F.col("prediction") * F.get(F.lit(model.treeWeights), "treeID")
     node = F.struct(
         F.get(text_array(inputs), "split.featureIndex").alias("feature"),
         just_above(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
         F.when(is_inner, F.col("leftChild")).alias("below"),
         F.when(is_inner, F.col("rightChild")).alias("above"),
-        F.when(~is_inner, log_odds).alias("leaf"),
+        F.when(~is_inner, F.col("log_odds")).alias("leaf"),
         F.col("impurityStats")[0].alias("cover"),
     )
     return (
-        spark.read.parquet(child(saved, "data"))
-        .select("treeID", "nodeData.*")
-        .select(F.col("treeID").cast("bigint").alias("tree_id"), "id", node.alias("node"))
+        union_all(run_together(spark, (partial(saved_nodes, stage) for stage in stages)))
+        .select("tree_id", "id", node.alias("node"))
         .groupBy("tree_id")
         .agg(F.sort_array(F.collect_list(F.struct("id", "node")))["node"].alias("nodes"))
     )
 
 
-def cross_validate(train: DataFrame, candidates: Sequence[Boosting], n_folds: int = 5) -> DataFrame:
-    """Each setting's exact AUC on every held-out fold of unweighted fits, and which is best.
-
-    MLlib's `CrossValidator` reports neither single folds nor a fold that lacks an outcome.
-    """
-    spark = train.sparkSession
-    dealt = materialize(assign_folds(train, n_folds))
-    counts = dealt.groupBy("fold", "death").count().collect()
-    outcomes = [[row["count"] for row in counts if row.fold == fold] for fold in range(n_folds)]
-
-    def fold_auc(settings: Boosting, fold: int) -> float | None:
-        if len(outcomes[fold]) < 2:
-            return None
-        model = fit_trees(dealt.where(F.col("fold") != fold), settings, weighted=False)
-        if model is None:
-            return None
-        exact = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="death", numBins=0)
-        return exact.evaluate(predict(dealt.where(F.col("fold") == fold), model))
-
-    candidates = list(dict.fromkeys(candidates))
-    fits = product(candidates, range(n_folds))
-    results = iter(run_together(spark, (partial(fold_auc, *fit) for fit in fits)))
-    aucs = {settings: [next(results) for _ in range(n_folds)] for settings in candidates}
-    known = {settings: [auc for auc in aucs[settings] if auc is not None] for settings in aucs}
-    means = {settings: statistics.fmean(values) for settings, values in known.items() if values}
-    best = max(means, key=means.get, default=candidates[0])
-    return small_table(
-        spark,
-        [
-            (s.max_depth, s.penalty, s.row_share, s.feature_share)
-            + (list(map(sum, outcomes)), aucs[s], means.get(s), s == best)
-            for s in candidates
-        ],
-        "max_depth int, penalty int, row_share double, feature_share double,"
-        " fold_stays array<bigint>, fold_auc array<double>, mean_auc double, is_best boolean",
-    )
+def _unscored(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"features": array_to_vector("features"), "margin": F.lit(0.0)})

@@ -10,6 +10,9 @@ import numpy as np
 
 SIGMOID, LINEAR = "sigmoid", "linear"
 
+# sigmoid(z) = (1 + tanh(z / 2)) / 2, so with these scales a single tanh opens all four gates.
+GATE_SCALES = np.array([0.5, 0.5, 1.0, 0.5], dtype=np.float32)
+
 TILE_ROWS = 4
 
 # Alternative inputs scored at a time: their gates then fit in a core's cache.
@@ -39,15 +42,14 @@ class State(NamedTuple):
         self.h[rows], self.c[rows] = state
 
 
-def sigmoid(z: np.ndarray) -> np.ndarray:
-    """The logistic function, precise even for a tiny result."""
-    return 1 / (1 + np.exp(np.minimum(-z, 0.9 * np.log(np.finfo(z.dtype).max))))
-
-
-def open_gates(z: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The input, forget, candidate and output gates of pre-activations `z`."""
-    i, f, g, o = z.reshape(len(z), 4, -1).swapaxes(0, 1)
-    return sigmoid(i), sigmoid(f), np.tanh(g), sigmoid(o)
+def open_gates(z: np.ndarray) -> np.ndarray:
+    """The input, forget, candidate and output gates of pre-activations `z`, one matrix each."""
+    scales = GATE_SCALES[:, None, None]
+    gates = np.multiply(z.reshape(len(z), 4, z.shape[1] // 4).swapaxes(0, 1), scales, order="C")
+    np.tanh(gates, out=gates)
+    gates *= scales
+    gates += 1 - scales
+    return gates
 
 
 def in_lockstep(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -124,10 +126,9 @@ class SequenceModel:
         n_rows, n_variants, _ = variants.shape
         state = self.zero_state(n_rows) if h is None else State(h, c)
         kernel, recurrent, bias, head, _ = self.weights
-        # sigmoid(z) = (1 + tanh(z / 2)) / 2, so a single tanh opens all four gates.
-        halves = np.repeat([0.5, 0.5, 1.0, 0.5], self.units)
-        slopes = (kernel * halves).T.astype(variants.dtype)
-        offsets = ((_tiled(state.h, recurrent) + bias) * halves).astype(variants.dtype)
+        scales = np.repeat(GATE_SCALES, self.units)
+        slopes = (kernel * scales).T.astype(variants.dtype)
+        offsets = ((_tiled(state.h, recurrent) + bias) * scales).astype(variants.dtype)
         cells, half_head = state.c.astype(variants.dtype), (head / 2).astype(variants.dtype)
         extended = np.dstack([variants, np.ones((n_rows, n_variants), variants.dtype)])
 
@@ -152,7 +153,7 @@ class SequenceModel:
 
     def _activate(self, outputs: np.ndarray) -> np.ndarray:
         outputs = outputs + self.weights.head_bias
-        return sigmoid(outputs) if self.activation == SIGMOID else outputs
+        return np.exp(-np.logaddexp(0, -outputs)) if self.activation == SIGMOID else outputs
 
 
 def _blocks(size: int, block: int) -> Iterator[slice]:
@@ -168,4 +169,4 @@ def _tiled(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     padded = np.zeros((len(rows) + -len(rows) % TILE_ROWS, rows.shape[1]), matrix.dtype)
     padded[: len(rows)] = rows
     product = padded.reshape(-1, TILE_ROWS, rows.shape[1]) @ matrix
-    return product.reshape(len(padded), -1)[: len(rows)]
+    return product.reshape(-1, matrix.shape[1])[: len(rows)]

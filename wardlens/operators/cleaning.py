@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wardlens.operators.columns import null_missing, numeric_columns
+from wardlens.operators.columns import numeric_columns, quoted
 
+IS_FILLED = {"string": "{} <> ''", "double": "abs({}) < double('inf')"}
 
-def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep these columns, and the rows in which none is null, empty, NaN or infinite."""
-    return null_missing(rows.select(*(columns or rows.columns))).dropna()
+
+def drop_incomplete(rows: DataFrame) -> DataFrame:
+    """Keep the rows in which no column is null, empty, NaN or infinite."""
+    tests = (IS_FILLED.get(kind, "{} IS NOT NULL").format(quoted(name)) for name, kind in rows.dtypes)
+    return _where_all(rows, tests)
 
 
 def drop_negative_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a negative number, by default in any numeric column; nulls pass."""
-    checked = columns or numeric_columns(rows)
-    return rows.where(F.least(F.lit(0), *checked) >= 0) if checked else rows
+    checked = numeric_columns(rows) if columns is None else columns
+    return _where_all(rows, (f"({quoted(name)} < 0) IS NOT TRUE" for name in checked))
 
 
 def drop_outliers(rows: DataFrame, columns: Sequence[str], deviations: float = 4.0) -> DataFrame:
@@ -29,20 +29,16 @@ def drop_outliers(rows: DataFrame, columns: Sequence[str], deviations: float = 4
     The statistics are taken once, before anything is dropped. A constant column passes.
     `rows` is read twice, so store it first if it is costly.
     """
-    statistics = rows.agg(
-        *(
-            F.struct(F.avg(name), F.stddev_samp(name), F.min(name) < F.max(name)).alias(name)
-            for name in columns
-        )
-    ).first()
-    return rows.where(
-        _all_of(
-            F.abs(F.col(name) - mean) < deviations * deviation
-            for name, (mean, deviation, varies) in statistics.asDict().items()
-            if varies
-        )
+    names = list(map(quoted, columns))
+    summary = "struct(avg({0}), stddev_samp({0}), min({0}) < max({0}))"
+    statistics = rows.selectExpr(*map(summary.format, names)).first()
+    tests = (
+        f"abs({name} - double('{mean!r}')) < double('{deviations * deviation!r}')"
+        for name, (mean, deviation, varies) in zip(names, statistics, strict=True)
+        if varies
     )
+    return _where_all(rows, tests)
 
 
-def _all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+def _where_all(rows: DataFrame, tests: Iterable[str]) -> DataFrame:
+    return rows.where(" AND ".join(tests) or "true")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import indicator
-from wardlens.operators.cleaning import drop_negative_rows, drop_outliers
+from wardlens.operators.cleaning import drop_incomplete, drop_negative_rows, drop_outliers
 from wardlens.sources.scratch import materialize
 from wardlens.vocabulary import BODY_MEASUREMENTS, COHORT_MEASUREMENTS, MODEL_FLAGS, STAY, STAY_DAY
 
@@ -48,7 +48,7 @@ def clean_days(panel: DataFrame) -> DataFrame:
 
 def complete_days(cleaned: DataFrame) -> DataFrame:
     """The cohort's columns, on the days that have all of them."""
-    return cleaned.select(*COHORT_COLUMNS).dropna()
+    return drop_incomplete(cleaned.selectExpr(*COHORT_COLUMNS))
 
 
 def keep_final_day_stays(days: DataFrame) -> DataFrame:

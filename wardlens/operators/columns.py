@@ -16,9 +16,14 @@ from wardlens.functions.text import non_empty
 WHOLE_NUMBER_TEXT = r"\A[+-]?\d{1,18}\z"
 
 
+def quoted(name: str) -> str:
+    """A name that Spark takes literally, even if it holds a dot, as foreign headers may."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds a dot, as foreign headers may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], owner: str = "The table") -> None:
@@ -32,7 +37,12 @@ def require_columns(rows: DataFrame, names: Iterable[str], owner: str = "The tab
 def standardise(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Keep only the mapped columns, under their new names and in the mapping's order."""
     require_columns(rows, mapping)
-    return rows.select(*(column(old).alias(new) for old, new in mapping.items()))
+    return rows.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in mapping.items()))
+
+
+def leading_with(rows: DataFrame, *names: str) -> DataFrame:
+    """Move these columns to the front."""
+    return rows.selectExpr(*map(quoted, dict.fromkeys([*names, *rows.columns])))
 
 
 def columns_of_type(rows: DataFrame, *data_types: str) -> list[str]:
@@ -75,7 +85,8 @@ def infer_numeric_types(texts: DataFrame) -> DataFrame:
 
 def feature_vector(names: Sequence[str]) -> Column:
     """The named columns as one array of doubles, the form in which models take them."""
-    return F.array(*(F.col(name).cast("double") for name in names))
+    entries = ", ".join(f"double({quoted(name)})" for name in names)
+    return F.expr(f"array({entries})")
 
 
 def text_array(texts: Sequence[str]) -> Column:

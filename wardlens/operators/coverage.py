@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import chart_date
+from wardlens.operators.columns import leading_with
 from wardlens.operators.ordering import nth_smallest_ids, with_rank
 from wardlens.session import small_table
 from wardlens.vocabulary import STAY, STAY_DAY
@@ -60,7 +61,7 @@ def estimate_item_coverage(events: DataFrame, precision: int = 13) -> DataFrame:
 def with_labels(items: DataFrame, labels: DataFrame) -> DataFrame:
     """Put each item's label after its id; an unlisted item gets null."""
     labelled = items.join(labels.select("itemid", "label"), "itemid", "left")
-    return labelled.select("itemid", "label", *items.drop("itemid").columns)
+    return leading_with(labelled, "itemid", "label")
 
 
 def leading_items(counts: DataFrame, top: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import body_mass_index, oxygenation_ratio, respiratory_compliance
+from wardlens.operators.columns import quoted
 from wardlens.vocabulary import PANEL_CONCEPTS, STAY_DAY
 
 Formulas = Mapping[str, tuple[Callable[..., Column], Sequence[str]]]
@@ -38,12 +39,13 @@ def day_blocks(
     Conditional aggregates need one shuffle, where `pivot` would need two.
     """
     usable = readings.withColumn("_order", F.when(F.isnotnull("value"), F.col(order_by)))
-    orders = {name: F.when(F.col("concept") == name, F.col("_order")) for name in concepts}
-    columns = [F.min_by("value", order).alias(name) for name, order in orders.items()]
+    orders = {name: f"if(concept = {name!r}, _order, NULL)" for name in concepts}
+    columns = [f"min_by(value, {order}) AS {quoted(name)}" for name, order in orders.items()]
     if keep_sources:
-        columns += [F.min(order).alias(f"{name}_source") for name, order in orders.items()]
+        columns += [f"min({order}) AS {quoted(name + '_source')}" for name, order in orders.items()]
+    blocks = usable.groupBy(*STAY_DAY).agg(*map(F.expr, columns))
     # Filtering afterwards keeps Spark from parsing every text twice, for the filter and the value.
-    return usable.groupBy(*STAY_DAY).agg(*columns).dropna(how="all", subset=list(concepts))
+    return blocks.dropna(how="all", subset=list(concepts))
 
 
 def first_readings(readings: DataFrame) -> DataFrame:

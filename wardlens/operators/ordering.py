@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlens.session import small_table
+from wardlens.session import broadcast_if_small, small_table
 from wardlens.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -100,11 +100,12 @@ def _in_ranges(rows: DataFrame, order_by: Order, group_by: Sequence[str]) -> Dat
 def _offsets(ranges: DataFrame, amounts: Sequence[str]) -> DataFrame:
     group = Window.partitionBy("_group").orderBy("_range")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return ranges.select(
+    offsets = ranges.select(
         *ranges.drop(*amounts).columns,
         *(_sum_before(amount, group).alias(f"{amount}_before") for amount in amounts),
         *(F.sum(amount).over(whole_group).alias(f"{amount}_total") for amount in amounts),
     )
+    return broadcast_if_small(offsets)
 
 
 def _sum_before(amount: str, ordered: WindowSpec) -> Column:

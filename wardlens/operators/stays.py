@@ -11,6 +11,7 @@ from wardlens.functions.clinical import capped_age, death_flag
 from wardlens.functions.numbers import finite
 from wardlens.functions.text import non_empty
 from wardlens.functions.times import calendar_days, elapsed_days
+from wardlens.operators.columns import leading_with, quoted
 from wardlens.vocabulary import COMORBIDITY_CODES, PROCEDURE_ITEMS, STAY, STAY_DAY
 
 
@@ -81,18 +82,14 @@ def daily_panel(
         .withColumns({name: calendar_days(admitted, F.col(name)) for name in starts})
         .withColumnsRenamed({name: name.removesuffix("_starttime") + "_daysto" for name in starts})
     )
-    return blocks.join(stays, STAY).select(
-        *STAY_DAY,
-        calendar_days(admitted, F.col("chartdate")).alias("day"),
-        *blocks.drop(*STAY_DAY).columns,
-        *stays.drop(STAY).columns,
-    )
+    panel = blocks.join(stays, STAY).withColumn("day", calendar_days(admitted, F.col("chartdate")))
+    return leading_with(panel, *STAY_DAY, "day")
 
 
 def first_known_values(rows: DataFrame, key: str = STAY, order_by: str = "chartdate") -> DataFrame:
     """One row per key with each column's first non-null value, so a row can mix dates."""
     firsts = (
-        F.min_by(name, F.when(F.isnotnull(name), F.col(order_by))).alias(name)
-        for name in rows.drop(key).columns
+        F.expr(f"min_by({name}, nvl2({name}, {quoted(order_by)}, NULL)) AS {name}")
+        for name in map(quoted, rows.drop(key).columns)
     )
     return rows.groupBy(key).agg(*firsts)

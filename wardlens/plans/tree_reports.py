@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlens.explain import summaries
 from wardlens.explain.trees import explain_trees, interaction_rows, with_interactions
 from wardlens.models.trees import TreeEnsemble, load_ensemble, score_with_trees
-from wardlens.operators.columns import explode_features
+from wardlens.operators.columns import explode_features, leading_with
 from wardlens.operators.metrics import class_report, with_prediction
 from wardlens.operators.sequences import DISCHARGE, flat_windows, window_inputs
 from wardlens.plans.datasets import Hospital
@@ -96,7 +96,7 @@ def cross_day_interaction(spark: SparkSession, input_dir: Location) -> DataFrame
         main_day1=F.slice("interactions", width + 1, width),
         main_day2=F.slice("interactions", 2 * width + 1, width),
     )
-    return rows.select(STAY, "feature", *rows.drop(STAY, "feature").columns)
+    return leading_with(rows, STAY, "feature")
 
 
 def _saved_trees(spark: SparkSession, input_dir: Location) -> TreeEnsemble:

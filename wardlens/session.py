@@ -10,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +59,14 @@ def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: in
     return max(1, worthwhile, math.ceil(n_rows / most_rows))
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Compute a join side now and broadcast it if it proves small; otherwise leave it to shuffle."""
+    first_rows = rows.limit(max_rows + 1).toArrow()
+    if len(first_rows) > max_rows:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(first_rows, rows.schema))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few literal rows as a table whose size the optimizer knows."""
     struct = StructType.fromDDL(schema)
