@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.explain.kernel import KernelExplainer, explain_rows
+from wardlens.explain.summaries import attribution_rows
 from wardlens.functions.numbers import array_total
 from wardlens.models.lstm import State
 from wardlens.models.scoring import score_prefixes, with_incoming_state
@@ -48,6 +49,12 @@ def explain_steps(
     return explain_rows(dealt, explainer, State._fields if method == STATEFUL else ())
 
 
+def step_attributions(steps: DataFrame, saved: SavedModel, method: str, key: str = STAY) -> DataFrame:
+    """The result of `explain_steps` as one row per step and feature."""
+    explained = explain_steps(steps.select(key, "step", "features"), saved, method, key)
+    return attribution_rows(explained, saved.model.features, [key, "step"])
+
+
 def explain_both_ways(
     steps: DataFrame, saved: SavedModel, key: str = STAY, only: Column | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from wardlens.sources.files import Location, child, list_names
 from wardlens.sources.schemas import LAYOUTS
 from wardlens.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 
 
@@ -61,6 +64,7 @@ class ModelStore:
         if self.holds(name):
             raise FileExistsError(f"A model named {name!r} is already saved in {self.path}")
         self._table(name, "model").replace(table)
+        log.info("Saved the model %s in %s", name, self.path)
 
     def load(self, name: str) -> DataFrame:
         """The table saved under this name."""

@@ -103,6 +103,12 @@ def match_outcome_dates(stays: DataFrame) -> DataFrame:
     )
 
 
+def with_final_form(patients: DataFrame, forms: DataFrame) -> DataFrame:
+    """Drop the patients whose last form matches neither of their dates."""
+    failing = match_outcome_dates(cohort_stays(patients, forms)).where(~F.col("kept"))
+    return patients.join(failing.select(F.col(STAY).alias("pin")), "pin", "left_anti")
+
+
 def with_features(cohort: DataFrame) -> DataFrame:
     """Add the unscaled `features` vector that the registry models take."""
     encoded = cohort.withColumn("gender", indicator(F.col("gender"), "Male"))

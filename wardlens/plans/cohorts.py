@@ -30,14 +30,18 @@ STANDARD_PATIENT_COLUMNS = {
 
 
 def model_cohort(
-    spark: SparkSession, input_dir: Location, output_dir: Location | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    output_dir: Location | None = None,
+    max_events: int | None = None,
 ) -> DataFrame:
     """Build the hospital cohort: complete days of stays seen on their final day, without outliers.
 
-    Writes the cohort, and the rows and stays left after each rule.
+    Writes the cohort, and the rows and stays left after each rule. The whole chart log is used,
+    unless `max_events` keeps only its first rows for a trial run.
     """
     output = OutputFolder(spark, output_dir)
-    stages = cohort.cohort_stages(Hospital(spark, input_dir).panel)
+    stages = cohort.cohort_stages(Hospital(spark, input_dir, max_events).panel)
     output.write_csv(cohort=stages["no_outliers"], cohort_counts=count_stages(stages))
     return stages["no_outliers"]
 
@@ -67,14 +71,22 @@ def final_day_rules(spark: SparkSession, input_dir: Location) -> DataFrame:
 
 
 def registry_cohort(
-    spark: SparkSession, input_dir: Location, output_dir: Location | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    output_dir: Location | None = None,
+    require_final_form: bool = False,
 ) -> DataFrame:
     """Build the registry cohort: complete forms after admission, of patients with a known outcome.
 
-    Writes the cohort, and the numbers of rows and patients in it.
+    Writes the cohort, and the numbers of rows and patients in it. `require_final_form` also drops
+    the patients whose last form is dated neither on their outcome nor on their discharge.
     """
-    output = OutputFolder(spark, output_dir)
-    forms = output.write_table("registry_cohort", Registry(spark, input_dir).cohort)
+    raw, output = Registry(spark, input_dir), OutputFolder(spark, output_dir)
+    patients = raw.patients
+    if require_final_form:
+        patients = registry.with_final_form(patients, raw.forms)
+    forms = registry.select_forms(patients, raw.forms, raw.hot_pins)
+    forms = output.write_table("registry_cohort", forms)
     output.write_csv(registry_cohort=forms, registry_counts=count_stages({"cohort": forms}))
     return forms
 

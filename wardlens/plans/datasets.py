@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.models.store import ModelStore, SavedModel, find_sequence_model
 from wardlens.operators import cohort, concepts, days, registry, sequences, splits, stays
+from wardlens.operators.coverage import first_events
 from wardlens.operators.skew import find_hot_keys
 from wardlens.sources.files import Location, child
 from wardlens.sources.outputs import OutputFolder
@@ -44,11 +45,16 @@ def chart_readings(
 
 
 class Hospital:
-    """The intensive-care exports, from raw tables to model steps."""
+    """The intensive-care exports, from raw tables to model steps.
 
-    def __init__(self, spark: SparkSession, input_dir: Location):
+    The whole chart log is used, unless `max_events` cuts it short for a trial run.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: Location, max_events: int | None = None):
         tables = read_tables(spark, input_dir, *HOSPITAL_TABLES)
         self.tables = dict(zip(HOSPITAL_TABLES, tables, strict=True))
+        if max_events is not None:
+            self.tables["chartevents"] = first_events(self.tables["chartevents"], max_events)
 
     @cached_property
     def readings(self) -> DataFrame:

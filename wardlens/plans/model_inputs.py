@@ -40,6 +40,11 @@ def sequence_index(spark: SparkSession, input_dir: Location) -> DataFrame:
     return sequences.index_sequences(Registry(spark, input_dir).stays)
 
 
+def nth_longest_stay(spark: SparkSession, input_dir: Location, length_rank: int = 2) -> DataFrame:
+    """The steps of one long registry test stay, picked by its rank in length, as a case to review."""
+    return Registry(spark, input_dir).long_test_stay(length_rank)
+
+
 def padded_sequences(spark: SparkSession, input_dir: Location, min_length: int = 0) -> DataFrame:
     """Each registry stay as a matrix of steps by features, zero-padded to its split's longest."""
     registry = Registry(spark, input_dir)

@@ -62,6 +62,13 @@ FROM (SELECT hadm_id, split, length, min(row_id) AS first_row FROM ({REGISTRY_ST
 WINDOW arrival AS (PARTITION BY split ORDER BY first_row)
 """
 
+NTH_LONGEST_STAY = f"""
+FROM ({REGISTRY_STEPS}) WHERE hadm_id = (
+    SELECT arg_max(hadm_id, length_rank) FROM ({SEQUENCE_INDEX})
+    WHERE split = 'test' AND length_rank <= 2
+)
+"""
+
 SEQUENCES = f"""
 SELECT hadm_id, split, length, death, list(features ORDER BY step) AS steps
 FROM ({REGISTRY_STEPS}) GROUP BY ALL

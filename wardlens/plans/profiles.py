@@ -9,7 +9,7 @@ from wardlens.operators import counts, statistics
 from wardlens.operators.cohort import clean_days, select_cohort
 from wardlens.operators.columns import explode_features, union_labelled
 from wardlens.operators.registry import with_features
-from wardlens.operators.sequences import DISCHARGE, flat_windows
+from wardlens.operators.sequences import DISCHARGE, as_columns, flat_windows
 from wardlens.operators.splits import in_training
 from wardlens.operators.stays import first_known_values
 from wardlens.plans.datasets import Hospital, Registry
@@ -44,6 +44,12 @@ def describe_features(spark: SparkSession, input_dir: Location) -> DataFrame:
     return statistics.describe(panel, statistics.measured_columns(panel))
 
 
+def describe_registry_features(spark: SparkSession, input_dir: Location) -> DataFrame:
+    """Summary statistics of the day number and of every feature, over the registry's training set."""
+    steps = as_columns(materialize(Registry(spark, input_dir).train_steps), REGISTRY_FEATURES)
+    return statistics.describe(steps, ("day", *REGISTRY_FEATURES))
+
+
 def feature_histogram(
     spark: SparkSession, input_dir: Location, bins: int = 22, deviations: float = 3.0
 ) -> DataFrame:

@@ -62,16 +62,30 @@ FROM members GROUP BY population, death WINDOW whole AS (PARTITION BY population
 
 NON_NULL_COUNTS = f"{_filled('panel', CLEAN_PANEL)} UNION ALL {_filled('snapshot', STAY_SNAPSHOT)}"
 
+_STATISTICS = """
+count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min_value,
+quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+quantile_cont(value, 0.75) AS q3, max(value) AS max_value,
+n > 0 AND NOT (min_value = 0 AND max_value = 1) AS is_continuous
+"""
+
 DESCRIBE_FEATURES = f"""
 WITH measured AS (SELECT COLUMNS(* EXCLUDE ({_NOT_MEASURED}))::DOUBLE FROM ({CLEAN_PANEL})),
 never_empty AS (FROM measured UNION ALL BY NAME SELECT NULL::DOUBLE AS day)
-SELECT feature, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd,
-       min(value) AS min_value, quantile_cont(value, 0.25) AS q1,
-       quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
-       max(value) AS max_value, n > 0 AND NOT (min_value = 0 AND max_value = 1) AS is_continuous
+SELECT feature, {_STATISTICS}
 FROM never_empty UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(*))) GROUP BY feature
 """
 
+DESCRIBE_REGISTRY_FEATURES = f"""
+WITH vectors AS (
+    SELECT [day::DOUBLE] || features AS vector FROM ({REGISTRY_STEPS}) WHERE split = 'train'
+    UNION ALL SELECT []
+)
+SELECT feature, {_STATISTICS}
+FROM (SELECT unnest({["day", *REGISTRY_FEATURES]}) AS feature, unnest(vector) AS value FROM vectors)
+GROUP BY feature
+"""
+
 _TRIMMED_VALUES = f"""
 FROM ({_values("panel", CLEAN_PANEL, _NOT_MEASURED)}
       UNION ALL {_values("snapshot", STAY_SNAPSHOT, _NOT_MEASURED + ", gender")})

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +17,11 @@ from wardlens.explain.sequences import (
     explain_both_ways,
     explain_steps,
     explain_with_history_term,
+    step_attributions,
 )
+from wardlens.explain.stored import compare_importance, store_attributions
 from wardlens.models.scoring import score_stays
-from wardlens.models.store import ModelStore, SavedModel, find_sequence_model
-from wardlens.operators.columns import union_labelled
+from wardlens.models.store import find_sequence_model
 from wardlens.operators.sequences import as_columns, is_last_step
 from wardlens.operators.splits import held_out
 from wardlens.plans.datasets import (
@@ -64,13 +63,13 @@ def background_summary(spark: SparkSession, input_dir: Location, points: int = 1
 def stateless_shap(spark: SparkSession, input_dir: Location) -> DataFrame:
     """The Shapley values of every test day's features for the risk from that day alone."""
     saved = registry_model(spark, input_dir)
-    return _attributions(Registry(spark, input_dir), saved, STATELESS)
+    return step_attributions(Registry(spark, input_dir).test_steps, saved, STATELESS)
 
 
 def stateful_shap(spark: SparkSession, input_dir: Location) -> DataFrame:
     """The Shapley values of every test day's features for the running risk, given the true past."""
     saved = registry_model(spark, input_dir)
-    return _attributions(Registry(spark, input_dir), saved, STATEFUL)
+    return step_attributions(Registry(spark, input_dir).test_steps, saved, STATEFUL)
 
 
 def attribution_store(
@@ -83,9 +82,28 @@ def attribution_store(
     """Store both methods' attributions, or reload finished ones, and compare their importances."""
     saved = registry_model(spark, input_dir, model_name)
     store = model_store(OutputFolder(spark, output_dir))
-    stored = store_attributions(store, model_name, saved, Registry(spark, input_dir), refresh)
-    means = summaries.mean_attributions(stored, ["method"]).withColumnRenamed("n", "n_steps")
-    return means.select(F.lit(model_name).alias("model"), "*")
+    registry = Registry(spark, input_dir)
+    stored = store_attributions(store, model_name, saved, lambda: registry.test_steps, refresh)
+    return compare_importance(stored)
+
+
+def sequence_attribution_summary(spark: SparkSession, input_dir: Location) -> DataFrame:
+    """How each feature's attributions spread across the range of its values, under both methods."""
+    rows = summaries.attribution_rows(_both_ways(spark, input_dir), REGISTRY_FEATURES, ["method"])
+    return summaries.spread_by_value(rows, ["method", "feature"]).withColumnRenamed("n", "n_steps")
+
+
+def sequence_dependence_table(
+    spark: SparkSession, input_dir: Location, feature: str = "age", partner: str | None = None
+) -> DataFrame:
+    """One feature's value against its attribution on every test day, under both methods."""
+    explained, keep = _both_ways(spark, input_dir), ["method", *STEP_KEY]
+    return summaries.dependence(explained, REGISTRY_FEATURES, [(feature, partner)], keep)
+
+
+def sequence_strongest_interactor(spark: SparkSession, input_dir: Location) -> DataFrame:
+    """For each feature and method, the feature that best accounts for the spread of attributions."""
+    return summaries.strongest_partners(_both_ways(spark, input_dir), REGISTRY_FEATURES, ["method"])
 
 
 def risk_trajectory(
@@ -169,19 +187,6 @@ def addition_attributions(spark: SparkSession, input_dir: Location) -> DataFrame
     )
 
 
-def store_attributions(
-    store: ModelStore, name: str, saved: SavedModel, registry: Registry, refresh: bool = False
-) -> DataFrame:
-    """Both methods' stored attributions of the test steps, computing only what is unfinished."""
-    stored = {
-        method: store.attributions(
-            name, method, saved.background, partial(_attributions, registry, saved, method), refresh
-        )
-        for method in METHODS
-    }
-    return union_labelled(stored, "method")
-
-
-def _attributions(registry: Registry, saved: SavedModel, method: str) -> DataFrame:
-    explained = explain_steps(registry.test_steps.select(*STEP_KEY, "features"), saved, method)
-    return summaries.attribution_rows(explained, REGISTRY_FEATURES, STEP_KEY)
+def _both_ways(spark: SparkSession, input_dir: Location) -> DataFrame:
+    saved = registry_model(spark, input_dir)
+    return materialize(explain_both_ways(Registry(spark, input_dir).test_steps, saved))

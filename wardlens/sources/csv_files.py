@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import TIME_FORMAT
-from wardlens.operators.columns import columns_of_type, infer_numeric_types, null_missing
+from wardlens.operators.columns import columns_of_type, infer_numeric_types, null_missing, quoted
+from wardlens.operators.ordering import with_rank
 from wardlens.sources.files import Location, exists
 
 DIALECT = {
@@ -23,15 +24,22 @@ DIALECT = {
 STRICT_READING = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
 
-def read_csv(spark: SparkSession, path: Location, types: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: Location, types: Mapping[str, str], file_order: str | None = None
+) -> DataFrame:
     """Read the declared columns that the files have, matched to the header by name in any case.
 
-    Empty text, NaN and infinities are read as null.
+    Empty text, NaN and infinities are read as null. If the files lack the column `file_order`, as
+    hand-kept ones do, it is made by numbering their rows from 1, file by file in order of name.
     """
     header = [name.lower() for name in _reader(spark, path).csv(str(path)).columns]
-    schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
+    schema = ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in header)
     rows = _reader(spark, path).schema(schema).csv(str(path))
-    return null_missing(rows.select(*(name for name in types if name in header)))
+    declared = [name for name in types if name in header or name == file_order]
+    if file_order and file_order not in header:
+        places = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
+        rows = with_rank(rows.withColumns(places), file_order, list(places))
+    return null_missing(rows.select(declared))
 
 
 def read_inferred_csv(spark: SparkSession, path: Location) -> DataFrame:

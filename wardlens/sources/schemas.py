@@ -7,11 +7,15 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's column types, the columns no job insists on, and the names it is exported under."""
+    """A table's column types, the columns no job insists on, and the names it is exported under.
+
+    `file_order` names the column that stands for a row's place in the export.
+    """
 
     columns: dict[str, str]
     optional: set[str] = field(default_factory=set)
     export_names: tuple[str, ...] = ()
+    file_order: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -35,6 +39,7 @@ LAYOUTS = {
         },
         optional={"storetime", "valueuom"},
         export_names=("CHARTEVENTS.csv.gz",),
+        file_order="row_id",
     ),
     "admissions": Layout(
         {
@@ -65,6 +70,7 @@ LAYOUTS = {
             "value": "double",
         },
         export_names=("PROCEDUREEVENTS.csv.gz", "PROCEDUREEVENTS_MV.csv.gz"),
+        file_order="row_id",
     ),
     "d_items": Layout(
         {"itemid": "bigint", "label": "string", "dbsource": "string", "linksto": "string"},
@@ -82,6 +88,7 @@ LAYOUTS = {
         },
         optional={"dbsource", "unitname"},
         export_names=("CONCEPT_ENTRIES.csv.gz",),
+        file_order="line_no",
     ),
     "registry_patients": Layout(
         {
@@ -123,6 +130,7 @@ LAYOUTS = {
         },
         optional={"paco2", "pao2", "remark"},
         export_names=("daily.csv",),
+        file_order="row_id",
     ),
     "addition_sequences": Layout(
         {"seq_id": "bigint", "split": "string", "steps": "array<array<int>>"}

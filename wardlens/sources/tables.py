@@ -43,7 +43,9 @@ def read_table(spark: SparkSession, folder: Location, table: str) -> DataFrame:
 
 def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     layout = LAYOUTS[table]
-    is_parquet = path.endswith(".parquet")
-    rows = spark.read.parquet(path) if is_parquet else read_csv(spark, path, layout.columns)
+    if path.endswith(".parquet"):
+        rows = spark.read.parquet(path)
+    else:
+        rows = read_csv(spark, path, layout.columns, layout.file_order)
     require_columns(rows, layout.required, path)
     return rows
