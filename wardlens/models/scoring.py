@@ -23,9 +23,6 @@ from wardlens.vocabulary import STAY
 
 STATE_COLUMNS = "h array<double>, c array<double>"
 
-# Suffixes of one stay that a task advances side by side.
-SUFFIX_BLOCK = 512
-
 
 class Stretch(NamedTuple):
     """A batch of steps, the runs of one stay in it, and the states before runs and after steps."""
@@ -99,7 +96,9 @@ def score_stays(
     return _run(steps, model, key, emit, added, dropped=("features",))
 
 
-def score_suffixes(steps: DataFrame, model: SequenceModel, key: str = STAY) -> DataFrame:
+def score_suffixes(
+    steps: DataFrame, model: SequenceModel, key: str = STAY, block_size: int = 512
+) -> DataFrame:
     """For each stay and each `k` up to its length, the `score` of its last k steps alone.
 
     Suffixes share no state, so each needs its own pass. A block of them rides along on one read of
@@ -111,16 +110,16 @@ def score_suffixes(steps: DataFrame, model: SequenceModel, key: str = STAY) -> D
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, started = shared.value, 0
-        riders = model.zero_state(SUFFIX_BLOCK)
+        riders = model.zero_state(block_size)
         for batch in in_slices(batches):
             step, length, block = (batch[name].to_numpy() for name in ("step", "length", "_block"))
             finished = []
             for row, features in enumerate(to_matrix(batch["features"])):
-                started = min(started + 1, SUFFIX_BLOCK)
+                started = min(started + 1, block_size)
                 aboard = slice(started)
                 state = model.advance(np.tile(features, (started, 1)), riders.take(aboard))
                 if step[row] == length[row]:
-                    k = length[row] - block[row] * SUFFIX_BLOCK - np.arange(started, dtype=np.int32)
+                    k = length[row] - block[row] * block_size - np.arange(started, dtype=np.int32)
                     finished.append((np.full(started, row), k, model.score(state)))
                     state, started = model.zero_state(started), 0
                 riders.put(aboard, state)
@@ -128,7 +127,7 @@ def score_suffixes(steps: DataFrame, model: SequenceModel, key: str = STAY) -> D
                 rows, k, scores = map(np.concatenate, zip(*finished, strict=True))
                 yield extend(batch.select(names[:-2]).take(rows), names, [k.astype(np.int32), scores])
 
-    last_block = F.floor((F.col("step") - 1) / SUFFIX_BLOCK)
+    last_block = F.floor((F.col("step") - 1) / block_size)
     return (
         steps.withColumn("_block", F.explode(F.sequence(F.lit(0), last_block)))
         .repartition(shuffle_width(steps.sparkSession), key, "_block")
