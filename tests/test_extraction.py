@@ -136,7 +136,8 @@ def test_the_extraction_runs_from_csv_exports_and_writes_every_stage(spark, tiny
     for table in HOSPITAL_TABLES:
         write_export(read_table(spark, tiny_dir, table), tmp_path / f"{table.upper()}.csv.gz")
     output = tmp_path / "new" / "folder"
-    panel = extraction.daily_table(spark, tmp_path, output)
+    extraction.stay_snapshot(spark, tmp_path, output)
+    panel = spark.read.parquet(str(output / "daily_panel.parquet"))
     assert_matches_sql(panel, extraction_sql.DAILY_TABLE, tiny_dir)
 
     sizes = {line.split(",")[1]: line.split(",")[2] for line in csv_lines(output / "stage_counts.csv")[1]}

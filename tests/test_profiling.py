@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -26,7 +27,7 @@ def test_quantiles_are_exact_across_partitions(spark, fragmented):
     groups["ties"] = random.choice([0.0, 0.0, 0.0, 1.0, 5.0], 98).tolist()
     rows = [(name, value) for name, values in groups.items() for value in values]
     shares = {"lowest": 0.0, "q1": 0.25, "p70": 0.7, "highest": 1.0}
-    table = small_table(spark, rows, "name string, x double")
+    table = small_table(spark, ((*row, n) for row, n in Counter(rows).items()), "name string, x double, n long")
     found = by_key(statistics.exact_quantiles(table, "x", ["name"], shares), "name")
     for name, values in groups.items():
         assert found[name][1:] == pytest.approx(np.quantile(values, list(shares.values())))
@@ -45,7 +46,7 @@ def test_describe_covers_empty_single_and_binary_columns(spark):
 def test_histograms_trim_each_feature_on_its_own(spark):
     rows = [(n % 2, 1e6 if n == 0 else float(n), 0.1, None) for n in range(21)]
     table = small_table(spark, rows, "death int, wild double, constant double, empty double")
-    values = statistics.feature_values(table, table.columns, ["death"])
+    values = statistics.count_values(table, table.columns, ["death"])
     assert rows_of(statistics.histograms(statistics.trim_features(values, 3), 2)) == [
         ("constant", 0, 0, 0.1, 0.1, 11),
         ("constant", 1, 0, 0.1, 0.1, 10),

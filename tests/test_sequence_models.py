@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import lstm_score, lstm_state, random_model, random_sequences
-from tests.helpers import by_key, steps_table
+from tests.helpers import by_key, rows_of, steps_table
 from wardlens.explain.background import Background
 from wardlens.models import gradients, scoring
 from wardlens.models.gradients import flatten, unflatten
 from wardlens.models.store import ModelStore, SavedModel, find_sequence_model
+from wardlens.models.suffixes import score_suffixes
 from wardlens.models.training import Schedule, Trainer, total_gradients
 
 MODEL = random_model()
@@ -55,12 +56,20 @@ def test_equal_sequences_get_identical_scores_in_any_company(spark):
 
 
 def test_every_suffix_starts_from_the_zero_state(steps):
-    suffixes = by_key(scoring.score_suffixes(steps, MODEL, block_size=4), "hadm_id", "k")
+    suffixes = by_key(score_suffixes(steps, MODEL, block_size=4), "hadm_id", "k")
     assert len(suffixes) == sum(map(len, SEQUENCES.values()))
     for (stay, k), row in suffixes.items():
         assert row.score == close_to(lstm_score(MODEL, SEQUENCES[stay][-k:]))
 
 
+@pytest.mark.parametrize("forget_bias", [-3.0, 30.0])
+def test_long_suffixes_are_right_whether_or_not_the_model_forgets(spark, forget_bias):
+    model, sequences = random_model(), random_sequences([120])
+    model.weights.bias[model.units : 2 * model.units] = forget_bias
+    scores = rows_of(score_suffixes(steps_table(spark, sequences), model, block_size=50), "k", "score")
+    assert scores == [(k, close_to(lstm_score(model, sequences["s0"][-k:]))) for k in range(1, 121)]
+
+
 def test_a_gap_in_the_steps_is_an_error(steps):
     with pytest.raises(Exception, match="without gaps"):
         scoring.score_stays(steps.where(F.col("step") != 2), MODEL).collect()

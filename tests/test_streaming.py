@@ -88,10 +88,11 @@ def test_live_risk_survives_restarts_and_skips_late_forms(spark, tiny_dir, tmp_p
     assert len(risks) == len(forms) and any(row.is_late for row in risks.values())
 
 
-def test_late_rows_change_day_blocks_only_where_they_come_first(spark, tmp_path):
+@pytest.mark.parametrize("day", [date(2201, 1, 1), date(1, 1, 2)])
+def test_late_rows_change_day_blocks_only_where_they_come_first(spark, tmp_path, day):
     def readings(*rows):
         table = small_table(spark, rows, "hadm_id bigint, concept string, row_id bigint, value double")
-        return table.withColumn("chartdate", F.lit(date(2201, 1, 1)))
+        return table.withColumn("chartdate", F.lit(day.isoformat()).cast("date"))
 
     blocks = DayBlocks(spark, tmp_path, ["hr", "rr"])
     blocks.build(readings(*((stay, "hr", 50 + stay, 80.0) for stay in range(1, 6))))

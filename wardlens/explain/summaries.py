@@ -59,7 +59,8 @@ def spread_by_value(attributions: DataFrame, by: Sequence[str] = ("feature",)) -
         F.count("*").alias("n"), F.avg("value").alias("mean_value"), F.avg("phi").alias("phi_mean")
     )
     positions = {f"phi_{name}": p for name, p in {"min": 0.0, **QUARTILES, "max": 1.0}.items()}
-    return means.join(exact_quantiles(binned, "phi", cell, positions), cell)
+    counted = binned.groupBy(*cell, "phi").agg(F.count("*").alias("n"))
+    return means.join(exact_quantiles(counted, "phi", cell, positions), cell)
 
 
 def dependence(

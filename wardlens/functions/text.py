@@ -14,3 +14,9 @@ def non_empty(text: Column) -> Column:
 def indicator(text: Column, level: str) -> Column:
     """1 for exactly this level, and 0 for anything else, null included."""
     return text.eqNullSafe(level).cast("int")
+
+
+def fixed_point(number: Column, decimals: int) -> Column:
+    """A number as text with this many decimals. Only huge ones need the slow formatter."""
+    text = number.try_cast(f"decimal(38, {decimals})").cast("string")
+    return F.when(number.isNotNull(), F.coalesce(text, F.format_string(f"%.{decimals}f", number)))

@@ -14,11 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardlens.models.batches import broadcast_model, extend, extended_schema, in_slices, to_matrix
 from wardlens.models.lstm import SequenceModel, State
-from wardlens.session import shuffle_width
 from wardlens.vocabulary import STAY
 
 STATE_COLUMNS = "h array<double>, c array<double>"
@@ -96,46 +94,6 @@ def score_stays(
     return _run(steps, model, key, emit, added, dropped=("features",))
 
 
-def score_suffixes(
-    steps: DataFrame, model: SequenceModel, key: str = STAY, block_size: int = 512
-) -> DataFrame:
-    """For each stay and each `k` up to its length, the `score` of its last k steps alone.
-
-    Suffixes share no state, so each needs its own pass. A block of them rides along on one read of
-    the steps, and the blocks of a long stay go to different tasks.
-    """
-    shared = broadcast_model(steps.sparkSession, model)
-    schema = extended_schema(steps, steps.drop("step", "features").columns, "k int, score double")
-    names = schema.names
-
-    def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, started = shared.value, 0
-        riders = model.zero_state(block_size)
-        for batch in in_slices(batches):
-            step, length, block = (batch[name].to_numpy() for name in ("step", "length", "_block"))
-            finished = []
-            for row, features in enumerate(to_matrix(batch["features"])):
-                started = min(started + 1, block_size)
-                aboard = slice(started)
-                state = model.advance(np.tile(features, (started, 1)), riders.take(aboard))
-                if step[row] == length[row]:
-                    k = length[row] - block[row] * block_size - np.arange(started, dtype=np.int32)
-                    finished.append((np.full(started, row), k, model.score(state)))
-                    state, started = model.zero_state(started), 0
-                riders.put(aboard, state)
-            if finished:
-                rows, k, scores = map(np.concatenate, zip(*finished, strict=True))
-                yield extend(batch.select(names[:-2]).take(rows), names, [k.astype(np.int32), scores])
-
-    last_block = F.floor((F.col("step") - 1) / block_size)
-    return (
-        steps.withColumn("_block", F.explode(F.sequence(F.lit(0), last_block)))
-        .repartition(shuffle_width(steps.sparkSession), key, "_block")
-        .sortWithinPartitions(key, "_block", "step")
-        .mapInArrow(score_blocks, schema)
-    )
-
-
 def _run(
     steps: DataFrame,
     model: SequenceModel,

@@ -1,7 +1,8 @@
 """Distributions of features and the relations between them.
 
-Wide tables are first turned into `feature` and `value` rows, which Spark aggregates before any
-shuffle. What is broadcast back has one row per feature.
+Measurements repeat heavily, so a wide table is first reduced, in one pass, to a count `n` per
+`feature` and `value`. Everything else works on those counts, and what is broadcast back to them has
+one row per feature.
 """
 
 from __future__ import annotations
@@ -25,32 +26,44 @@ def measured_columns(rows: DataFrame) -> list[str]:
     return columns_of_type(rows, "int", "double")
 
 
-def feature_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The non-null values of the named columns, as `feature` and `value` rows."""
-    values = explode_features(rows, names, keep, value=feature_vector(names))
-    return values.where(F.isnotnull("value"))
+def count_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """How often each non-null value of the named columns occurs, per combination of `keep`."""
+    values = explode_features(rows, names, keep, value=feature_vector(names)).where(F.isnotnull("value"))
+    return values.groupBy(*keep, "feature", "value").agg(F.count("*").alias("n"))
+
+
+def moments(counted: DataFrame, by: Sequence[str] = ("feature",)) -> DataFrame:
+    """Each feature's count, mean, sample deviation and range. Two passes keep the deviation precise."""
+    value, n = F.col("value"), F.col("n")
+    means = counted.groupBy(*by).agg((F.sum(n * value) / F.sum(n)).alias("mean"))
+    squares = F.sum(n * F.pow(value - F.col("mean"), 2))
+    centred = counted.join(F.broadcast(means), list(by))
+    return centred.groupBy(*by).agg(
+        F.sum(n).alias("n"),
+        F.max("mean").alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("sd"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
 
 
 def exact_quantiles(
-    rows: DataFrame, value: str, group_by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
+    counted: DataFrame, value: str, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Each group's interpolated quantiles of a non-null column.
+    """Each group's interpolated quantiles, from its distinct non-null values and their counts `n`.
 
-    Spark's `percentile` holds all of a group's distinct values in one task. Here they are counted
-    and ranked across the cluster, and each quantile is read off by its position.
+    Spark's `percentile` holds all of a group's distinct values in one task. Here they are ranked
+    across the cluster, and each quantile is read off by its position.
     """
-    counts = rows.groupBy(*group_by, value).count()
-    ranked = with_running_totals(counts, ["count"], [value], group_by)
 
     def quantile(share: float) -> Column:
-        position = share * (F.col("count_total") - 1)
-        below = F.max(F.when(F.col("count_before") <= F.floor(position), F.col(value)))
-        above = F.max(F.when(F.col("count_before") <= F.ceil(position), F.col(value)))
+        position = share * (F.col("n_total") - 1)
+        below = F.max(F.when(F.col("n_before") <= F.floor(position), F.col(value)))
+        above = F.max(F.when(F.col("n_before") <= F.ceil(position), F.col(value)))
         return below + F.max(position % 1) * (above - below)
 
-    return ranked.groupBy(*group_by).agg(
-        *(quantile(share).alias(name) for name, share in quantiles.items())
-    )
+    ranked = with_running_totals(counted, ["n"], [value], by)
+    return ranked.groupBy(*by).agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
 
 
 def approximate_quartiles(
@@ -70,36 +83,29 @@ def approximate_quartiles(
 
 def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count, moments, range and exact quartiles of each named column, and if it is continuous."""
-    values = feature_values(rows, names)
-    moments = values.groupBy("feature").agg(
-        F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")
-    )
-    positions = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
+    counted = materialize(count_values(rows, names))
     is_flag = _spans_zero_to_one(F.col("min_value"), F.col("max_value"))
     return (
         small_table(rows.sparkSession, zip(names), "feature string")
-        .join(F.broadcast(moments), "feature", "left")
-        .join(F.broadcast(exact_quantiles(values, "value", ["feature"], positions)), "feature", "left")
+        .join(F.broadcast(moments(counted)), "feature", "left")
+        .join(F.broadcast(exact_quantiles(counted, "value", ["feature"])), "feature", "left")
+        .select("feature", "n", "mean", "sd", "min_value", *QUARTILES, "max_value")
         .fillna(0, ["n"])
         .withColumn("is_continuous", (F.col("n") > 0) & ~is_flag)
     )
 
 
-def trim_features(values: DataFrame, deviations: float, by: Sequence[str] = ("feature",)) -> DataFrame:
+def trim_features(counted: DataFrame, deviations: float, by: Sequence[str] = ("feature",)) -> DataFrame:
     """Keep each continuous feature's values up to `deviations` sample deviations from its mean.
 
-    Flags, and features with a single value and hence no deviation, are dropped.
+    Flags, and features with a single value and hence no deviation, are dropped. `counted` is read
+    several times, so it should be a stored table.
     """
-    lo, hi = F.min("value"), F.max("value")
-    spreads = values.groupBy(*by).agg(
-        F.avg("value").alias("_mean"),
-        (deviations * F.stddev_samp("value")).alias("_reach"),
-        (lo == hi).alias("_constant"),
-        ((F.count("*") > 1) & ~_spans_zero_to_one(lo, hi)).alias("_continuous"),
-    )
-    near_mean = F.col("_constant") | (F.abs(F.col("value") - F.col("_mean")) <= F.col("_reach"))
-    kept = values.join(F.broadcast(spreads), list(by)).where(F.col("_continuous") & near_mean)
-    return kept.select(values.columns)
+    lo, hi = F.col("min_value"), F.col("max_value")
+    continuous = moments(counted, by).where((F.col("n") > 1) & ~_spans_zero_to_one(lo, hi)).drop("n")
+    near_mean = F.abs(F.col("value") - F.col("mean")) <= deviations * F.col("sd")
+    kept = counted.join(F.broadcast(continuous), list(by)).where((lo == hi) | near_mean)
+    return kept.select(counted.columns)
 
 
 def with_bins(values: DataFrame, bins: int, by: Sequence[str] = ("feature",)) -> DataFrame:
@@ -110,10 +116,10 @@ def with_bins(values: DataFrame, bins: int, by: Sequence[str] = ("feature",)) ->
     )
 
 
-def histograms(values: DataFrame, bins: int, by: Sequence[str] = ("feature",)) -> DataFrame:
-    """Count each feature's values per outcome, in bins that both outcomes share."""
-    binned = with_bins(values, bins, by)
-    return binned.groupBy(*by, "death", "bin", "lo", "hi").agg(F.count("*").alias("n"))
+def histograms(counted: DataFrame, bins: int, by: Sequence[str] = ("feature",)) -> DataFrame:
+    """Add up each feature's counts per outcome, in bins that both outcomes share."""
+    binned = with_bins(counted, bins, by)
+    return binned.groupBy(*by, "death", "bin", "lo", "hi").agg(F.sum("n").alias("n"))
 
 
 def without_flags(binned: DataFrame) -> DataFrame:

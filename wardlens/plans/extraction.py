@@ -21,7 +21,7 @@ def daily_table(
 ) -> DataFrame:
     """Extract the daily panel: measurements, outcome, comorbidities and procedures per stay and date.
 
-    Writes the panel, the tables it is made of, the admission snapshot and the counts per stage.
+    Writes the panel, the tables it is made of, and the row and stay counts per stage.
     The converted chart log is stored too, and a later run reuses it unless `refresh` is set.
     """
     hospital, output = Hospital(spark, input_dir), OutputFolder(spark, output_dir)
@@ -35,20 +35,18 @@ def daily_table(
         "comorbidity_flags": hospital.flags,
         "daily_panel": panel,
     }
-    output.write_csv(
-        CSV_DECIMALS,
-        **tables,
-        stay_snapshot=stays.first_known_values(panel),
-        stage_counts=count_stages({"concept_events": readings, **tables}),
-    )
+    counts = count_stages({"concept_events": readings, **tables})
+    output.write_csv(CSV_DECIMALS, **tables, stage_counts=counts)
     return panel
 
 
 def stay_snapshot(
     spark: SparkSession, input_dir: Location, output_dir: Location | None = None, refresh: bool = False
 ) -> DataFrame:
-    """Run the extraction and return its admission snapshot: each column's first value per stay."""
-    return stays.first_known_values(daily_table(spark, input_dir, output_dir, refresh))
+    """Run the whole extraction, and finish with each panel column's first known value per stay."""
+    output = OutputFolder(spark, output_dir)
+    panel = daily_table(spark, input_dir, output.path, refresh)
+    return output.publish("stay_snapshot", stays.first_known_values(panel), CSV_DECIMALS)
 
 
 def concept_dictionary(spark: SparkSession, input_dir: Location) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators import counts, statistics
 from wardlens.operators.cohort import clean_days, select_cohort
-from wardlens.operators.columns import explode_features, union_labelled
+from wardlens.operators.columns import union_labelled
 from wardlens.operators.registry import with_features
 from wardlens.operators.sequences import DISCHARGE, as_columns, flat_windows
 from wardlens.operators.splits import in_training
@@ -40,13 +40,13 @@ def non_null_counts(spark: SparkSession, input_dir: Location) -> DataFrame:
 
 def describe_features(spark: SparkSession, input_dir: Location) -> DataFrame:
     """Summary statistics of every measured column of the cleaned panel."""
-    panel = materialize(clean_days(Hospital(spark, input_dir).panel))
+    panel = clean_days(Hospital(spark, input_dir).panel)
     return statistics.describe(panel, statistics.measured_columns(panel))
 
 
 def describe_registry_features(spark: SparkSession, input_dir: Location) -> DataFrame:
     """Summary statistics of the day number and of every feature, over the registry's training set."""
-    steps = as_columns(materialize(Registry(spark, input_dir).train_steps), REGISTRY_FEATURES)
+    steps = as_columns(Registry(spark, input_dir).train_steps, REGISTRY_FEATURES)
     return statistics.describe(steps, ("day", *REGISTRY_FEATURES))
 
 
@@ -54,20 +54,21 @@ def feature_histogram(
     spark: SparkSession, input_dir: Location, bins: int = 22, deviations: float = 3.0
 ) -> DataFrame:
     """Each continuous feature's trimmed distribution by outcome, per day and at admission."""
-    values = {
-        name: statistics.feature_values(materialize(rows), statistics.measured_columns(rows), ["death"])
+    counted = {
+        name: statistics.count_values(rows, statistics.measured_columns(rows), ["death"])
         for name, rows in _panel_and_snapshot(spark, input_dir).items()
     }
     by = ("source", "feature")
-    trimmed = statistics.trim_features(union_labelled(values, "source"), deviations, by)
+    trimmed = statistics.trim_features(materialize(union_labelled(counted, "source")), deviations, by)
     return statistics.histograms(trimmed, bins, by)
 
 
 def first_step_histogram(spark: SparkSession, input_dir: Location, bins: int = 19) -> DataFrame:
     """Each continuous feature's first-day distribution by outcome, over the registry's training set."""
     first_steps = Registry(spark, input_dir).train_steps.where(F.col("step") == 1)
-    values = explode_features(materialize(first_steps), REGISTRY_FEATURES, ["death"], value="features")
-    histograms = statistics.without_flags(statistics.histograms(values, bins))
+    named = as_columns(first_steps, REGISTRY_FEATURES)
+    counted = materialize(statistics.count_values(named, REGISTRY_FEATURES, ["death"]))
+    histograms = statistics.without_flags(statistics.histograms(counted, bins))
     return histograms.withColumnRenamed("n", "n_stays")
 
 

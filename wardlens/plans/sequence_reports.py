@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.models import scoring
+from wardlens.models.suffixes import score_suffixes
 from wardlens.operators import metrics
 from wardlens.plans.datasets import Registry, registry_model
 from wardlens.sources.files import Location
@@ -51,7 +52,7 @@ def accuracy_by_prefix(spark: SparkSession, input_dir: Location) -> DataFrame:
 def accuracy_by_suffix(spark: SparkSession, input_dir: Location) -> DataFrame:
     """Test accuracy from only the last days, which shows whether the model uses earlier ones."""
     model = registry_model(spark, input_dir).model
-    suffixes = scoring.score_suffixes(Registry(spark, input_dir).test_steps, model)
+    suffixes = score_suffixes(Registry(spark, input_dir).test_steps, model)
     return metrics.accuracy_by_days_seen(suffixes).select("k", "n_stays", "n_correct", "accuracy")
 
 

@@ -15,6 +15,7 @@ from wardlens.operators.columns import explode_features, leading_with
 from wardlens.operators.metrics import class_report, with_prediction
 from wardlens.operators.sequences import DISCHARGE, flat_windows, window_inputs
 from wardlens.plans.datasets import Hospital
+from wardlens.session import shuffle_width
 from wardlens.sources.files import Location
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import read_table
@@ -105,7 +106,8 @@ def _saved_trees(spark: SparkSession, input_dir: Location) -> TreeEnsemble:
 
 def _test_windows_and_trees(spark: SparkSession, input_dir: Location) -> tuple[DataFrame, TreeEnsemble]:
     ensemble = _saved_trees(spark, input_dir)
-    return flat_windows(Hospital(spark, input_dir).test_steps, WINDOW_DAYS, DISCHARGE), ensemble
+    windows = flat_windows(Hospital(spark, input_dir).test_steps, WINDOW_DAYS, DISCHARGE)
+    return windows.repartition(shuffle_width(spark)), ensemble
 
 
 def _explained(spark: SparkSession, input_dir: Location) -> DataFrame:

@@ -7,8 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.text import fixed_point
 from wardlens.functions.times import TIME_FORMAT
-from wardlens.operators.columns import columns_of_type, infer_numeric_types, null_missing, quoted
+from wardlens.operators.columns import (
+    column,
+    columns_of_type,
+    infer_numeric_types,
+    null_missing,
+    quoted,
+)
 from wardlens.operators.ordering import with_rank
 from wardlens.sources.files import Location, exists
 
@@ -55,12 +62,8 @@ def csv_writer(rows: DataFrame, decimals: int | None = None) -> DataFrameWriter:
     """A writer that leaves missing values empty and can print doubles with fixed decimals."""
     rows = null_missing(rows)
     if decimals is not None:
-        rows = rows.withColumns(
-            {
-                name: F.when(F.isnotnull(name), F.format_string(f"%.{decimals}f", name))
-                for name in columns_of_type(rows, "double")
-            }
-        )
+        doubles = columns_of_type(rows, "double")
+        rows = rows.withColumns({name: fixed_point(column(name), decimals) for name in doubles})
     return rows.write.format("csv").options(**DIALECT)
 
 

@@ -57,16 +57,17 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table as it is now, unaffected by later writes. With a schema, it starts out empty."""
         versions = self._live_versions()
-        rows = self._read(versions)
+        base = self._read(versions[-1:])
         if len(versions) <= 1:
-            return rows
+            return base
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
-        return (
-            rows.withColumn("_file", F.col("_metadata.file_path"))
+        changes = (
+            self._read(versions[:-1])
+            .withColumn("_file", F.col("_metadata.file_path"))
             .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_file", "_age")
         )
+        untouched = base.join(changes, self.keys, "left_anti").select(base.columns)
+        return untouched.unionByName(changes.where(F.col("_age") == 1).select(base.columns))
 
     def last_write(self) -> DataFrame:
         """The rows given to the newest finished `replace` or `upsert`."""

@@ -131,7 +131,10 @@ class DayBlocks:
 
 
 def _on_dates_of(arrived: DataFrame, table: VersionedTable) -> DataFrame:
-    first, last = arrived.agg(F.min("chartdate"), F.max("chartdate")).first()
+    """The stored rows in the arrivals' span of dates. Day numbers carry even a mistyped year."""
+    day_number = F.unix_date("chartdate")
+    span = arrived.agg(F.min(day_number), F.max(day_number)).first()
+    first, last = (F.date_from_unix_date(F.lit(day)) for day in span)
     return table.read().where(F.col("chartdate").between(first, last))
 
 
