@@ -77,7 +77,7 @@ def test_the_registry_cohort_keeps_complete_forms_of_eligible_patients(spark):
 def test_steps_are_the_same_when_pins_take_the_route_for_hot_keys(spark, tiny_dir, fragmented):
     source = Registry(spark, tiny_dir)
     source.hot_pins = [pin for (pin,) in rows_of(source.patients, "pin")[::2]]
-    assert_matches_sql(source.steps, model_inputs_sql.REGISTRY_STEPS, tiny_dir)
+    assert_matches_sql(source.steps.drop("segment"), model_inputs_sql.REGISTRY_STEPS, tiny_dir)
 
 
 def test_the_registry_cohort_can_be_built_from_csv(spark, tiny_dir, tmp_path):

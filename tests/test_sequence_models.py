@@ -10,9 +10,11 @@ from tests.helpers import by_key, rows_of, steps_table
 from wardlens.explain.background import Background
 from wardlens.models import gradients, scoring
 from wardlens.models.gradients import flatten, unflatten
+from wardlens.models.segments import with_segment_states
 from wardlens.models.store import ModelStore, SavedModel, find_sequence_model
 from wardlens.models.suffixes import score_suffixes
 from wardlens.models.training import Schedule, Trainer, total_gradients
+from wardlens.operators.sequences import in_segments
 
 MODEL = random_model()
 SEQUENCES = random_sequences([1, 2, 3, 11, 1, 4, 3, 7])
@@ -24,6 +26,12 @@ def close_to(expected):
     return pytest.approx(expected, abs=1e-12)
 
 
+def model_with_forget_bias(bias):
+    model = random_model()
+    model.weights.bias[model.units : 2 * model.units] = bias
+    return model
+
+
 @pytest.fixture
 def steps(spark, fragmented):
     return steps_table(spark, SEQUENCES)
@@ -55,6 +63,21 @@ def test_equal_sequences_get_identical_scores_in_any_company(spark):
     assert alone.score == together["s0"].score
 
 
+@pytest.mark.parametrize(("forget_bias", "stays_cut"), [(-6.0, True), (30.0, False)])
+def test_segments_change_no_score_whether_or_not_the_model_forgets(
+    spark, fragmented, forget_bias, stays_cut
+):
+    model, sequences = model_with_forget_bias(forget_bias), random_sequences([170, 3, 40, 41])
+    steps = in_segments(steps_table(spark, sequences), size=40)
+    assert ("segment" in with_segment_states(steps, model, "hadm_id").columns) == stays_cut
+    running = by_key(scoring.score_prefixes(steps, model), "hadm_id", "step")
+    assert len(running) == 254
+    for (stay, step), row in running.items():
+        assert row.score == close_to(lstm_score(model, sequences[stay][:step]))
+    final = rows_of(scoring.score_stays(steps, model), "hadm_id", "score")
+    assert final == [(stay, close_to(lstm_score(model, matrix))) for stay, matrix in sequences.items()]
+
+
 def test_every_suffix_starts_from_the_zero_state(steps):
     suffixes = by_key(score_suffixes(steps, MODEL, block_size=4), "hadm_id", "k")
     assert len(suffixes) == sum(map(len, SEQUENCES.values()))
@@ -64,8 +87,7 @@ def test_every_suffix_starts_from_the_zero_state(steps):
 
 @pytest.mark.parametrize("forget_bias", [-3.0, 30.0])
 def test_long_suffixes_are_right_whether_or_not_the_model_forgets(spark, forget_bias):
-    model, sequences = random_model(), random_sequences([120])
-    model.weights.bias[model.units : 2 * model.units] = forget_bias
+    model, sequences = model_with_forget_bias(forget_bias), random_sequences([120])
     scores = rows_of(score_suffixes(steps_table(spark, sequences), model, block_size=50), "k", "score")
     assert scores == [(k, close_to(lstm_score(model, sequences["s0"][-k:]))) for k in range(1, 121)]
 

@@ -14,6 +14,7 @@ from wardlens.models.lstm import State
 from wardlens.models.scoring import score_prefixes, with_incoming_state
 from wardlens.models.store import SavedModel
 from wardlens.operators.columns import union_labelled
+from wardlens.operators.sequences import SEGMENT
 from wardlens.session import shuffle_width
 from wardlens.vocabulary import STAY
 
@@ -45,13 +46,13 @@ def explain_steps(
         steps = with_incoming_state(steps, model, key)
     if only is not None:
         steps = steps.where(only)
-    dealt = steps.repartition(shuffle_width(steps.sparkSession), key, "step")
+    dealt = steps.drop(SEGMENT).repartition(shuffle_width(steps.sparkSession), key, "step")
     return explain_rows(dealt, explainer, State._fields if method == STATEFUL else ())
 
 
 def step_attributions(steps: DataFrame, saved: SavedModel, method: str, key: str = STAY) -> DataFrame:
     """The result of `explain_steps` as one row per step and feature."""
-    explained = explain_steps(steps.select(key, "step", "features"), saved, method, key)
+    explained = explain_steps(steps, saved, method, key)
     return attribution_rows(explained, saved.model.features, [key, "step"])
 
 

@@ -13,6 +13,9 @@ SIGMOID, LINEAR = "sigmoid", "linear"
 # sigmoid(z) = (1 + tanh(z / 2)) / 2, so with these scales a single tanh opens all four gates.
 GATE_SCALES = np.array([0.5, 0.5, 1.0, 0.5], dtype=np.float32)
 
+# States this close differ by no more than the rounding of a few steps.
+SAME_STATE = 1e-13
+
 TILE_ROWS = 4
 
 # Alternative inputs scored at a time: their gates then fit in a core's cache.

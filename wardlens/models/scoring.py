@@ -1,49 +1,30 @@
-"""Running a sequence model over a table of steps.
-
-Spark partitions the steps by stay and sorts them. A task reads them as a stream of batches,
-advances all stays of a batch together, and carries one state over to the next batch. A recurrence
-has to visit a stay's steps in order, but no stay is ever held in memory, however long it is.
-"""
+"""Scoring a table of steps with a sequence model."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-
-from wardlens.models.batches import broadcast_model, extend, extended_schema, in_slices, to_matrix
-from wardlens.models.lstm import SequenceModel, State
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wardlens.models.batches import extend
+from wardlens.models.lstm import SequenceModel
+from wardlens.models.scan import STATE_COLUMNS, Scanned, ends_of_runs, scan
+from wardlens.models.segments import with_segment_states
+from wardlens.operators.sequences import SEGMENT
 from wardlens.vocabulary import STAY
 
-STATE_COLUMNS = "h array<double>, c array<double>"
-
-
-class Stretch(NamedTuple):
-    """A batch of steps, the runs of one stay in it, and the states before runs and after steps."""
-
-    batch: pa.RecordBatch
-    inputs: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    opening: State
-    after: State
-    continues_last_batch: bool
-
 
 def score_each_step(steps: DataFrame, model: SequenceModel, key: str = STAY) -> DataFrame:
     """Add each step's score on its own, `stateless_score`, and with its past, `stateful_score`."""
 
-    def emit(stretches: Iterable[Stretch], model: SequenceModel, names: list[str]):
-        for stretch in stretches:
-            alone = model.advance(stretch.inputs, model.zero_state(len(stretch.inputs)))
-            yield extend(stretch.batch, names, [model.score(alone), model.score(stretch.after)])
+    def both_scores(scanned: Scanned, model: SequenceModel) -> Sequence[np.ndarray]:
+        alone = model.advance(scanned.inputs, model.zero_state(len(scanned.inputs)))
+        return model.score(alone), model.score(scanned.after)
 
     added = "stateless_score double, stateful_score double"
-    return _run(steps, model, key, emit, added, dropped=("features",))
+    return _extend_steps(steps, model, key, both_scores, added)
 
 
 def score_prefixes(
@@ -51,23 +32,21 @@ def score_prefixes(
 ) -> DataFrame:
     """Add the running `score` after each step. One pass scores every prefix of every stay."""
 
-    def emit(stretches: Iterable[Stretch], model: SequenceModel, names: list[str]):
-        for stretch in stretches:
-            yield extend(stretch.batch, names, [model.score(stretch.after)])
+    def running_score(scanned: Scanned, model: SequenceModel) -> Sequence[np.ndarray]:
+        return [model.score(scanned.after)]
 
-    return _run(steps, model, key, emit, "score double", () if keep_features else ("features",))
+    return _extend_steps(steps, model, key, running_score, "score double", keep_features)
 
 
 def with_incoming_state(steps: DataFrame, model: SequenceModel, key: str = STAY) -> DataFrame:
-    """Add the state `h` and `c` in which each step finds the model, making the steps independent."""
+    """Add the state `h` and `c` in which each step finds the model, making steps independent."""
 
-    def emit(stretches: Iterable[Stretch], model: SequenceModel, names: list[str]):
-        for stretch in stretches:
-            before = stretch.after.take(np.arange(len(stretch.inputs)) - 1)
-            before.put(stretch.starts, stretch.opening)
-            yield extend(stretch.batch, names, before)
+    def state_before(scanned: Scanned, _: SequenceModel) -> Sequence[np.ndarray]:
+        before = scanned.after.take(np.arange(len(scanned.inputs)) - 1)
+        before.put(scanned.starts, scanned.opening)
+        return before
 
-    return _run(steps, model, key, emit, STATE_COLUMNS)
+    return _extend_steps(steps, model, key, state_before, STATE_COLUMNS, keep_features=True)
 
 
 def score_stays(
@@ -77,70 +56,24 @@ def score_stays(
 
     If the steps have columns `h` and `c`, a stay whose first step fills them resumes from there.
     """
+    opened = with_segment_states(steps, model, key)
+    ends = ends_of_runs(opened, model, key, keep_state)
+    if SEGMENT not in opened.columns:
+        return ends
+    from_last = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("step")))
+    return ends.withColumn("_from_last", from_last).where("_from_last = 1").drop("_from_last")
 
-    def emit(stretches: Iterable[Stretch], model: SequenceModel, names: list[str]):
-        unconfirmed = []
-        for stretch in stretches:
-            if not stretch.continues_last_batch:
-                yield from unconfirmed
-            final = stretch.after.take(stretch.ends - 1)
-            added = [model.score(final), *(final if keep_state else ())]
-            lasts = extend(stretch.batch.take(stretch.ends - 1), names, added)
-            yield lasts.slice(0, len(lasts) - 1)
-            unconfirmed = [lasts.slice(len(lasts) - 1)]
-        yield from unconfirmed
-
-    added = f"score double, {STATE_COLUMNS}" if keep_state else "score double"
-    return _run(steps, model, key, emit, added, dropped=("features",))
 
-
-def _run(
+def _extend_steps(
     steps: DataFrame,
     model: SequenceModel,
     key: str,
-    emit: Callable[[Iterable[Stretch], SequenceModel, list[str]], Iterator[pa.RecordBatch]],
+    compute: Callable[[Scanned, SequenceModel], Sequence[np.ndarray]],
     added: str,
-    dropped: Sequence[str] = (),
+    keep_features: bool = False,
 ) -> DataFrame:
-    """Stream each stay's steps through the model."""
-    shared = broadcast_model(steps.sparkSession, model)
-    schema = extended_schema(steps, steps.drop(*State._fields, *dropped).columns, added)
-    names = schema.names
-
-    def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return emit(_stretches(batches, shared.value, key), shared.value, names)
-
-    return steps.repartition(key).sortWithinPartitions(key, "step").mapInArrow(run_partition, schema)
-
-
-def _stretches(batches: Iterable[pa.RecordBatch], model: SequenceModel, key: str) -> Iterator[Stretch]:
-    last_key = last_step = carried = None
-    for batch in in_slices(batches):
-        keys, step, inputs = batch[key], batch["step"].to_numpy(), to_matrix(batch["features"])
-        ends = pc.run_end_encode(keys).run_ends.to_numpy()
-        starts = np.append(0, ends[:-1])
-        opening, resumes = _opening_states(batch, starts, model)
-        follows = np.roll(step, 1)
-        follows[starts] = np.where(resumes, step[starts] - 1, 0)
-        continues = keys[0] == last_key
-        if continues:
-            opening.put(slice(1), carried)
-            follows[0] = last_step
-        if (step != follows + 1).any():
-            raise ValueError("A stay's steps must run without gaps, from 1 or from a stored state")
-        after = model.unroll(inputs, ends - starts, opening)
-        yield Stretch(batch, inputs, starts, ends, opening, after, continues)
-        last_key, last_step, carried = keys[-1], step[-1], after.take(slice(-1, None))
-
-
-def _opening_states(
-    batch: pa.RecordBatch, starts: np.ndarray, model: SequenceModel
-) -> tuple[State, np.ndarray]:
-    """The state before each run of steps, and whether it is a stored one rather than zero."""
-    opening, resumes = model.zero_state(len(starts)), np.zeros(len(starts), dtype=bool)
-    if "h" in batch.schema.names:
-        resumes = batch["h"].is_valid().to_numpy(zero_copy_only=False)[starts]
-    if resumes.any():
-        stored = batch.take(starts[resumes])
-        opening.put(resumes, State(to_matrix(stored["h"]), to_matrix(stored["c"])))
-    return opening, resumes
+    def emit(batches: Iterable[Scanned], model: SequenceModel, names: list[str]):
+        return (extend(scanned.batch, names, compute(scanned, model)) for scanned in batches)
+
+    dropped = [] if keep_features else ["features"]
+    return scan(with_segment_states(steps, model, key), model, key, emit, added, dropped)

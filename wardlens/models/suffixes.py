@@ -14,13 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.models.batches import broadcast_model, extend, extended_schema, in_slices, to_matrix
-from wardlens.models.lstm import SequenceModel
+from wardlens.models.lstm import SAME_STATE, SequenceModel
 from wardlens.session import shuffle_width
 from wardlens.vocabulary import STAY
 
-# States this close differ by no more than the rounding of a single step.
-SAME_STATE = 1e-14
-
 
 def score_suffixes(
     steps: DataFrame, model: SequenceModel, key: str = STAY, block_size: int = 2_048

@@ -19,12 +19,20 @@ from wardlens.vocabulary import STAY
 
 ADMISSION, DISCHARGE = "admission", "discharge"
 
+# An optional column of a table of steps: the step at which a row's segment of its stay begins.
+SEGMENT = "segment"
+
 
 def is_last_step() -> Column:
     """Whether a step ends its sequence."""
     return F.col("step") == F.col("length")
 
 
+def in_segments(steps: DataFrame, size: int = 512) -> DataFrame:
+    """Cut the stays into segments, so that a model can spread a very long one over many tasks."""
+    return steps.withColumn(SEGMENT, F.col("step") - (F.col("step") - 1) % size)
+
+
 def summarise_stays(days: DataFrame) -> DataFrame:
     """One row per stay with its number of days, as `length`, and its outcome."""
     return days.groupBy(STAY).agg(
@@ -52,6 +60,7 @@ def take_window(steps: DataFrame, n_days: int, anchor: str) -> DataFrame:
         steps.where(F.col("length") >= n_days)
         .withColumns({"step": F.col("step") - skipped, "length": F.lit(n_days)})
         .where(F.col("step").between(1, n_days))
+        .drop(SEGMENT)
     )
 
 

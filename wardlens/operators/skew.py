@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.ordering import Order, with_rank
 
+# Below this many rows, one task is done with a key sooner than the separate route would be.
 HOT_KEY_ROWS = 100_000
 
 # Any key beyond the 1,000 largest holds under a thousandth of the rows, which is no longer skew.

@@ -134,8 +134,9 @@ class Registry:
         return splits.assign_split(needed, REGISTRY_TEST_SHARE, order_by="first_row_id")
 
     def steps_of(self, stays: DataFrame) -> DataFrame:
-        """The model steps of some of `stays`; the other forms are never numbered."""
-        return registry.model_steps(stays, self.forms, self.hot_pins)
+        """The model steps of some of `stays`, cut into segments if any pin is hot."""
+        steps = registry.model_steps(stays, self.forms, self.hot_pins)
+        return sequences.in_segments(steps) if self.hot_pins else steps
 
     @cached_property
     def steps(self) -> DataFrame:

@@ -12,7 +12,7 @@ from wardlens.plans.datasets import chart_readings
 from wardlens.sources.files import Location
 from wardlens.sources.outputs import OutputFolder
 from wardlens.sources.scratch import materialize
-from wardlens.sources.tables import read_table, read_tables
+from wardlens.sources.tables import read_for_several_passes, read_table
 
 TRIAL_CAPS = (1_000, 100_000, 10_000_000, 100_000_000)
 
@@ -24,7 +24,8 @@ def item_profile(
 
     Writes this profile and the completeness curve.
     """
-    events, labels = read_tables(spark, input_dir, "chartevents", "d_items")
+    labels = read_table(spark, input_dir, "d_items")
+    events = read_for_several_passes(spark, input_dir, "chartevents")
     output = OutputFolder(spark, output_dir)
     counts = materialize(coverage.count_items(events))
     leading = coverage.with_labels(coverage.leading_items(counts, top), labels)
@@ -35,13 +36,13 @@ def item_profile(
 
 def completeness_curve(spark: SparkSession, input_dir: Location, points: int = 100) -> DataFrame:
     """How many stay-days remain complete as more of the best-covered items are required."""
-    events = read_table(spark, input_dir, "chartevents")
+    events = read_for_several_passes(spark, input_dir, "chartevents")
     return coverage.completeness(events, coverage.count_items(events), points)
 
 
 def limit_events(spark: SparkSession, input_dir: Location, caps: Sequence[int] = TRIAL_CAPS) -> DataFrame:
     """The rows, stays and items that a trial run on the log's first rows would retain."""
-    return coverage.compare_caps(read_table(spark, input_dir, "chartevents"), caps)
+    return coverage.compare_caps(read_for_several_passes(spark, input_dir, "chartevents"), caps)
 
 
 def approx_item_coverage(spark: SparkSession, input_dir: Location) -> DataFrame:

@@ -19,7 +19,7 @@ def split_by_stay(spark: SparkSession, input_dir: Location) -> DataFrame:
 
 def registry_steps(spark: SparkSession, input_dir: Location) -> DataFrame:
     """The registry cohort as ordered, numeric model steps of test and training stays."""
-    return Registry(spark, input_dir).steps
+    return Registry(spark, input_dir).steps.drop(sequences.SEGMENT)
 
 
 def split_leakage_check(spark: SparkSession, input_dir: Location) -> DataFrame:
@@ -42,7 +42,7 @@ def sequence_index(spark: SparkSession, input_dir: Location) -> DataFrame:
 
 def nth_longest_stay(spark: SparkSession, input_dir: Location, length_rank: int = 2) -> DataFrame:
     """The steps of one long registry test stay, picked by its rank in length, as a case to review."""
-    return Registry(spark, input_dir).long_test_stay(length_rank)
+    return Registry(spark, input_dir).long_test_stay(length_rank).drop(sequences.SEGMENT)
 
 
 def padded_sequences(spark: SparkSession, input_dir: Location, min_length: int = 0) -> DataFrame:

@@ -22,7 +22,7 @@ def score_sequences(spark: SparkSession, input_dir: Location) -> DataFrame:
 def score_steps(spark: SparkSession, input_dir: Location) -> DataFrame:
     """Two risks for each registry day: from that day alone, and from the stay so far."""
     model = registry_model(spark, input_dir).model
-    steps = Registry(spark, input_dir).steps.select(STAY, "step", "day", "split", "features")
+    steps = Registry(spark, input_dir).steps.drop("row_id", "length", "death")
     return scoring.score_each_step(steps, model)
 
 

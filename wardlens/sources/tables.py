@@ -11,6 +11,7 @@ from wardlens.session import run_together
 from wardlens.sources.csv_files import read_csv
 from wardlens.sources.files import Location, child, exists
 from wardlens.sources.schemas import LAYOUTS
+from wardlens.sources.scratch import materialize
 
 SUFFIXES = (".parquet", ".csv.gz", ".csv")
 
@@ -41,6 +42,13 @@ def read_table(spark: SparkSession, folder: Location, table: str) -> DataFrame:
     return _read(spark, table, locate_tables(spark, folder, table)[table])
 
 
+def read_for_several_passes(spark: SparkSession, folder: Location, table: str) -> DataFrame:
+    """Read one table. A CSV export is first landed as Parquet, so that it is parsed only once."""
+    path = locate_tables(spark, folder, table)[table]
+    rows = _read(spark, table, path)
+    return rows if path.endswith(".parquet") else materialize(rows)
+
+
 def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     layout = LAYOUTS[table]
     if path.endswith(".parquet"):

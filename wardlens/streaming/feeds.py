@@ -8,11 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardlens.sources.files import Location
 from wardlens.sources.schemas import LAYOUTS
 
+# Spark would otherwise skip a delivered file that is over a week older than the newest one.
+MAX_FILE_AGE = "36500d"
+
 
 def read_arrivals(spark: SparkSession, folder: Location, table: str, batch_bytes: int) -> DataFrame:
-    """Parquet files of one table as they appear under a folder, oldest first, in bounded batches."""
-    reader = spark.readStream.schema(LAYOUTS[table].ddl)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(str(folder))
+    """One table's Parquet files as they appear under a folder, oldest first, in bounded batches."""
+    return (
+        spark.readStream.schema(LAYOUTS[table].ddl)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE)
+        .parquet(str(folder))
+    )
 
 
 def run_stream(writer: DataStreamWriter, checkpoint: Location, interval: str | None = None) -> None:

@@ -12,7 +12,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardlens.models.batches import broadcast_model
 from wardlens.models.lstm import SequenceModel, State
-from wardlens.models.scoring import STATE_COLUMNS, score_stays
+from wardlens.models.scan import STATE_COLUMNS
+from wardlens.models.scoring import score_stays
 from wardlens.sources.files import Location
 from wardlens.sources.versioned import VersionedTable
 from wardlens.vocabulary import STAY
@@ -62,17 +63,17 @@ class StoredStates:
 
     def advance(self, steps: DataFrame) -> DataFrame:
         """Take in a load of steps and return all states. Steps that a state has seen are skipped."""
-        pending = steps.select(STAY, "step", "features")
         if self.table.exists():
             held = self.table.read().select(STAY, F.col("step").alias("seen"), "h", "c")
             is_next = F.col("step") == F.col("seen") + 1
-            pending = (
-                pending.join(held, STAY, "left")
+            steps = (
+                steps.join(held, STAY, "left")
                 .where(F.col("step") > F.zeroifnull("seen"))
                 .withColumns({name: F.when(is_next, F.col(name)) for name in State._fields})
                 .drop("seen")
             )
-        self.table.upsert(score_stays(pending, self.model, keep_state=True))
+        advanced = score_stays(steps, self.model, keep_state=True)
+        self.table.upsert(advanced.select(STAY, "step", "score", *State._fields))
         return self.table.read()
 
 
