@@ -50,7 +50,9 @@ def lstm_score(model, sequence):
 
 
 def subsets(players):
-    return [frozenset(some) for size in range(len(players) + 1) for some in combinations(players, size)]
+    return [
+        frozenset(some) for size in range(len(players) + 1) for some in combinations(players, size)
+    ]
 
 
 def shapley(worth, players):
@@ -105,5 +107,7 @@ def tree_worth(trees, row, present):
 
 
 def pairwise_auc(outcomes, scores):
-    died, lived = ([s for y, s in zip(outcomes, scores, strict=True) if y == side] for side in (1, 0))
+    died, lived = (
+        [s for y, s in zip(outcomes, scores, strict=True) if y == side] for side in (1, 0)
+    )
     return np.mean([(a > b) + (a == b) / 2 for a in died for b in lived])

@@ -51,6 +51,6 @@ def configure(spark):
 
 @pytest.fixture
 def fragmented(configure):
-    """Spread even a few rows over many partitions and tiny Arrow batches, as large data would be."""
+    """Spread even a few rows over many partitions and tiny Arrow batches, like large data."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")

@@ -12,12 +12,16 @@ from pyspark.sql.types import StructType
 
 from wardlens.sources.schemas import LAYOUTS
 
-STEP_COLUMNS = "hadm_id string, step int, split string, length int, death int, features array<double>"
+STEP_COLUMNS = (
+    "hadm_id string, step int, split string, length int, death int, features array<double>"
+)
 
 
 def arrow_table(name, records):
     """An input table from dictionaries; a column that a record leaves out is null."""
-    return pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(LAYOUTS[name].ddl)))
+    return pa.Table.from_pylist(
+        list(records), to_arrow_schema(StructType.fromDDL(LAYOUTS[name].ddl))
+    )
 
 
 def input_table(spark, name, records):

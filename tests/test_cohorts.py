@@ -66,7 +66,9 @@ def test_the_registry_cohort_keeps_complete_forms_of_eligible_patients(spark):
     ]
     changes = [{"remark": None}, {}, {"day": 0}, {"ph": -math.inf}, {"date_daily": ""}]
     changes += [{"pin": pin} for pin in ("e", "A", "a ", None, "b", "c", "d")]
-    forms = [complete("registry_daily", pin="a", row_id=n) | change for n, change in enumerate(changes)]
+    forms = [
+        complete("registry_daily", pin="a", row_id=n) | change for n, change in enumerate(changes)
+    ]
     patients = input_table(spark, "registry_patients", patients)
     forms = input_table(spark, "registry_daily", forms)
     assert rows_of(registry.select_forms(patients, forms), "row_id") == [(0,), (1,), (5,)]
@@ -81,7 +83,9 @@ def test_steps_are_the_same_when_pins_take_the_route_for_hot_keys(spark, tiny_di
 
 
 def test_the_registry_cohort_can_be_built_from_csv(spark, tiny_dir, tmp_path):
-    csv_writer(read_table(spark, tiny_dir, "registry_patients")).save(str(tmp_path / "patients.csv"))
+    csv_writer(read_table(spark, tiny_dir, "registry_patients")).save(
+        str(tmp_path / "patients.csv")
+    )
     csv_writer(read_table(spark, tiny_dir, "registry_daily")).save(str(tmp_path / "daily.csv"))
     forms = cohorts.registry_cohort(spark, tmp_path, tmp_path / "out")
     assert_matches_sql(forms, cohorts_sql.REGISTRY_COHORT, tiny_dir)
@@ -117,5 +121,6 @@ def test_leakage_counts_shared_ids_and_reports_empty_splits(spark):
     members = small_table(spark, rows, "split string, person int")
     checks = {"some": (members, "person"), "none": (members.limit(0), "person")}
     report = by_key(splits.leakage(checks), "check_name", "split")
-    assert report["some", "train"][2:] == (3, 2, 2, 1) and report["some", "test"][2:] == (2, 2, 1, 1)
+    assert report["some", "train"][2:] == (3, 2, 2, 1)
+    assert report["some", "test"][2:] == (2, 2, 1, 1)
     assert report["none", "train"][2:] == report["none", "test"][2:] == (0, 0, 0, 0)

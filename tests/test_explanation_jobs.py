@@ -34,7 +34,9 @@ def steps(tiny_dir, saved):
 
 @pytest.fixture(scope="module")
 def attributions(spark, tiny_dir):
-    return {method: getattr(jobs, f"{method}_shap")(spark, tiny_dir).toPandas() for method in METHODS}
+    return {
+        method: getattr(jobs, f"{method}_shap")(spark, tiny_dir).toPandas() for method in METHODS
+    }
 
 
 def assert_adds_up(rows, scores):
@@ -86,7 +88,7 @@ def test_the_trajectory_is_rebuilt_from_written_attributions(spark, tiny_dir, st
 
 
 def test_pushes_lead_from_the_base_to_the_risk(spark, tiny_dir, steps):
-    rows = jobs.local_explanation(spark, tiny_dir, length_rank=0).toPandas().sort_values("push_rank")
+    rows = jobs.local_explanation(spark, tiny_dir, length_rank=0).orderBy("push_rank").toPandas()
     assert len(rows) == 2 * 16 * steps.length.max()
     for (method, *step), pushes in rows.groupby(["method", *STEP]):
         assert pushes.phi.abs().is_monotonic_decreasing

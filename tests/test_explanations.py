@@ -69,7 +69,9 @@ def test_changes_and_the_history_term_both_add_up_to_the_running_score(steps):
 def test_a_linear_model_gets_slope_times_distance_from_the_mean(spark, width):
     random = np.random.default_rng(0)
     slopes, points = random.normal(size=width), random.normal(size=(2, width))
-    explainer = KernelExplainer(lambda inputs: inputs @ slopes, Background(points, BACKGROUND.weights))
+    explainer = KernelExplainer(
+        lambda inputs: inputs @ slopes, Background(points, BACKGROUND.weights)
+    )
     for row in explain_rows(vectors(spark, random.normal(size=(3, width))), explainer).collect():
         assert row.phi == pytest.approx(slopes * (row.features - BACKGROUND.weights @ points))
 
@@ -82,9 +84,10 @@ def test_a_hard_model_is_sampled_until_the_estimate_is_good():
     def predict(inputs):
         return np.sin(inputs @ slopes).prod(axis=-1)
 
-    exact = shapley(lambda present: predict(row * [i in present for i in range(12)]), range(12))
+    values = shapley(lambda present: predict(row * [i in present for i in range(12)]), range(12))
+    exact = list(values.values())
     errors = [
-        np.abs(KernelExplainer(predict, background, tolerance).explain(row[None])[1] - list(exact.values()))
+        np.abs(KernelExplainer(predict, background, tolerance).explain(row[None])[1] - exact)
         for tolerance in (np.inf, 0.001)
     ]
     assert errors[0].mean() > 0.005 > errors[1].max()
@@ -96,7 +99,8 @@ def test_clusters_are_settled_and_measured_by_nearest_centre(spark):
     clusters = cluster_features(vectors(spark, rows), width=2, k=6)
     distances = np.square(rows[:, None] - clusters.centres).sum(axis=2)
     nearest = distances.argmin(axis=1)
-    assert clusters.sizes.tolist() == np.bincount(nearest, minlength=6).tolist() and all(clusters.sizes)
+    assert all(clusters.sizes)
+    assert clusters.sizes.tolist() == np.bincount(nearest, minlength=6).tolist()
     assert clusters.costs == pytest.approx(np.bincount(nearest, distances.min(axis=1)), abs=1e-9)
     at_means = sum(rows[nearest == k].var(axis=0).sum() * clusters.sizes[k] for k in range(6))
     assert 0.99 * clusters.costs.sum() <= at_means < 400
@@ -112,7 +116,7 @@ def test_no_cluster_is_empty_with_few_distinct_rows(spark, n_distinct):
 
 @pytest.fixture
 def explained(spark):
-    """Rows in which the attribution of `a` depends on `c`, that of `b` on nothing, and `d` is `c`."""
+    """Rows in which only the attribution of `a` varies, with `c` and with its copy `d`."""
     rows = [
         ([a, b, c, c], [a * c, 0.5, -0.5, 0.0], 1.0)
         for a in (1.0, 2.0)
@@ -124,7 +128,9 @@ def explained(spark):
 
 def test_the_strongest_partner_explains_the_spread_and_ties_go_by_name(explained):
     partners = rows_of(summaries.strongest_partners(explained, "abcd"))
-    assert partners == [("a", "c", pytest.approx(2)), ("b", None, 0), ("c", None, 0), ("d", None, 0)]
+    assert partners == [
+        ("a", "c", pytest.approx(2)), ("b", None, 0), ("c", None, 0), ("d", None, 0)
+    ]
 
 
 def test_importance_and_pushes_order_by_size_and_then_by_name(explained):

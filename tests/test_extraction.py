@@ -99,20 +99,24 @@ def test_the_earliest_reading_can_differ_from_the_first_filed(readings):
 
 def test_a_formula_without_its_inputs_is_skipped(spark):
     blocks = small_table(spark, [(90.0, 0.5, 70.0)], "pao2 double, fio2 double, weight_kg double")
-    assert days.with_derived_columns(blocks).first().asDict().keys() - blocks.columns == {"pao2_fio2"}
+    assert days.with_derived_columns(blocks).columns == [*blocks.columns, "pao2_fio2"]
 
 
 def test_a_procedures_value_can_come_from_a_later_row_than_its_start(spark):
     early, late = datetime(2201, 1, 1), datetime(2201, 1, 2)
     events = [(1, 1, None, 7.0), (2, 1, early, math.nan), (4, 1, late, 9.0), (3, 1, late, 8.0)]
     events += [(5, 2, None, math.inf), (6, 3, None, 4.0)]
-    table = small_table(spark, events, "row_id long, hadm_id long, starttime timestamp_ntz, value double")
+    table = small_table(
+        spark, events, "row_id long, hadm_id long, starttime timestamp_ntz, value double"
+    )
     first = stays.first_procedures(table.withColumn("itemid", F.lit(5)), {"tube": 5, "pump": 6})
     assert rows_of(first) == [(1, early, 8, None, None), (2, *[None] * 4), (3, None, 4, None, None)]
 
 
 def test_diagnosis_codes_must_match_exactly(spark):
-    codes = [(1, "5851"), (1, "5851"), (1, "5852"), (1, "V3000"), (2, "07290"), (2, "7290 "), (3, None)]
+    codes = [
+        (1, "5851"), (1, "5851"), (1, "5852"), (1, "V3000"), (2, "07290"), (2, "7290 "), (3, None)
+    ]
     flags = stays.flag_comorbidities(small_table(spark, codes, "hadm_id long, icd9_code string"))
     assert rows_of(flags) == [(1, 1, 0, 0, 0, 0)]
     assert [n for _, n in rows_of(stays.count_flags(flags.limit(0)))] == [0] * 5
@@ -140,8 +144,12 @@ def test_the_extraction_runs_from_csv_exports_and_writes_every_stage(spark, tiny
     panel = spark.read.parquet(str(output / "daily_panel.parquet"))
     assert_matches_sql(panel, extraction_sql.DAILY_TABLE, tiny_dir)
 
-    sizes = {line.split(",")[1]: line.split(",")[2] for line in csv_lines(output / "stage_counts.csv")[1]}
+    sizes = {
+        line.split(",")[1]: line.split(",")[2] for line in csv_lines(output / "stage_counts.csv")[1]
+    }
     for stage in sizes.keys() - {"concept_events"}:
-        written = spark.read.csv(str(output / f"{stage}.csv"), header=True, multiLine=True, escape='"')
+        written = spark.read.csv(
+            str(output / f"{stage}.csv"), header=True, multiLine=True, escape='"'
+        )
         assert written.columns[0] == "hadm_id" and written.count() == int(sizes[stage])
     assert len(sizes) == 6 and csv_lines(output / "stay_snapshot.csv")[0] == ",".join(panel.columns)

@@ -24,7 +24,9 @@ def test_parse_number_reads_plain_decimals(spark):
 
 def test_parse_number_rejects_everything_else(spark):
     texts = ["98.6F", "1d", "7,5", "1_000", "0x1F", "NaN", "inf", "1e999", ".", "", "1 2", ">150"]
-    texts += ["\N{NO-BREAK SPACE}5", "\N{ARABIC-INDIC DIGIT FIVE}", "5\0", "9" * 200_000 + "x", None]
+    texts += [
+        "\N{NO-BREAK SPACE}5", "\N{ARABIC-INDIC DIGIT FIVE}", "5\0", "9" * 200_000 + "x", None
+    ]
     assert set(evaluate(spark, numbers.parse_number, "string", texts).values()) == {None}
 
 
@@ -73,7 +75,9 @@ def test_elapsed_days_round_down_and_ignore_clock_changes(spark):
 
 def test_age_ignores_birthdays_and_is_capped(spark):
     admitted = datetime(2130, 1, 1)
-    ages = {datetime(2100, 12, 31): 30, datetime(1830, 1, 1): 89, datetime(2131, 1, 1): -1, None: None}
+    ages = {
+        datetime(2100, 12, 31): 30, datetime(1830, 1, 1): 89, datetime(2131, 1, 1): -1, None: None
+    }
     cases = {(born, admitted): age for born, age in ages.items()}
     assert evaluate(spark, clinical.capped_age, "timestamp_ntz", cases) == cases
 

@@ -13,11 +13,16 @@ def scored(spark, **splits):
 
 
 def test_a_tie_counts_half_and_one_class_has_no_auc(spark):
-    table = scored(spark, test=[(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8)], train=[(0, 0.2), (1, None)])
+    table = scored(
+        spark, test=[(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8)], train=[(0, 0.2), (1, None)]
+    )
     quality = by_key(metrics.evaluate(table), "split")
-    assert quality["test"][1:] == pytest.approx((4, 2, 1, 0, 0.75, 0.5, 2 / 3, 0.8, 0.875, 0.75, 0.1425))
+    assert quality["test"][1:] == pytest.approx(
+        (4, 2, 1, 0, 0.75, 0.5, 2 / 3, 0.8, 0.875, 0.75, 0.1425)
+    )
     train = quality["train"]
-    assert (train.n_stays, train.f1_death, train.auc_scores, train.auc_classes) == (1, 0, None, None)
+    assert (train.n_stays, train.f1_death) == (1, 0)
+    assert train.auc_scores is None and train.auc_classes is None
 
 
 def test_auc_equals_the_share_of_ordered_pairs(spark, fragmented):
@@ -37,7 +42,9 @@ def test_an_absent_class_reports_zeros_and_still_counts_in_the_macro_mean(spark)
 
 def test_equal_scores_are_ranked_by_id(spark, fragmented):
     stays = [("b", 0, 0.3), ("B", 0, 0.3), ("c", 1, 0.9), ("d", 1, 0.2)]
-    ranked = metrics.rank_predictions(small_table(spark, stays, "hadm_id string, death int, score double"))
+    ranked = metrics.rank_predictions(
+        small_table(spark, stays, "hadm_id string, death int, score double")
+    )
     assert rows_of(ranked, "score_rank", "outcome_rank", "hadm_id", "correct") == [
         (1, 1, "d", False),
         (2, 3, "B", True),
@@ -53,13 +60,16 @@ def test_short_stays_keep_counting_on_the_accuracy_curves(spark, fragmented):
     assert rows_of(seen) == [(1, 2, 1, 0.5, 0.5, 1), (2, 2, 2, 1, 0.5, 1)]
     hidden = rows_of(metrics.accuracy_by_days_hidden(running, empty_score=0.4))
     assert hidden == [(0, 2, 1, 1, 0.5), (1, 1, 1, 1, 0), (2, 1, 0.5, 0, 0)]
-    assert rows_of(metrics.accuracy_by_days_hidden(running, empty_score=0.6))[1] == (1, 1, 0.5, 1, 0)
+    hidden = rows_of(metrics.accuracy_by_days_hidden(running, empty_score=0.6))
+    assert hidden[1] == (1, 1, 0.5, 1, 0)
 
 
 def test_runs_are_flagged_against_their_peers(spark):
     tests = [0.80, 0.82, 0.84, 0.86, 0.86]
     rows = [(run, "a", 0.85, accuracy) for run, accuracy in enumerate(tests)]
-    runs = small_table(spark, rows, "run int, study string, train_accuracy double, test_accuracy double")
+    runs = small_table(
+        spark, rows, "run int, study string, train_accuracy double, test_accuracy double"
+    )
     summary = sorted(metrics.summarise_runs(runs, ["study"]).collect())
     assert [row.overfit for row in summary] == [True, True, False, False, False]
     assert [row.above_p70 for row in summary] == [False, False, False, True, True]

@@ -63,12 +63,16 @@ def test_the_route_for_hot_keys_gives_the_same_rows(spark, table):
     lookup = small_table(spark, [("hot", 1), ("a", 2), ("unused", 3)], "key string, extra int")
     plain, routed = (join_lookup(table, lookup, "key", hot) for hot in ([], ["hot", "b"]))
     assert rows_of(routed) == rows_of(plain)
-    plain, routed = (number_within(table, "n", "key", ["amount", "id"], hot) for hot in ([], ["hot", "b"]))
+    plain, routed = (
+        number_within(table, "n", "key", ["amount", "id"], hot) for hot in ([], ["hot", "b"])
+    )
     assert routed.dtypes == plain.dtypes and rows_of(routed) == rows_of(plain)
 
 
 def test_only_a_side_that_proves_small_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    small, large = (spark.range(9).join(broadcast_if_small(spark.range(n), 5), "id") for n in (5, 6))
+    small, large = (
+        spark.range(9).join(broadcast_if_small(spark.range(n), 5), "id") for n in (5, 6)
+    )
     assert "BroadcastHashJoin" in physical_plan(small) and small.count() == 5
     assert "BroadcastHashJoin" not in physical_plan(large) and large.count() == 6

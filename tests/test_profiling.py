@@ -27,7 +27,9 @@ def test_quantiles_are_exact_across_partitions(spark, fragmented):
     groups["ties"] = random.choice([0.0, 0.0, 0.0, 1.0, 5.0], 98).tolist()
     rows = [(name, value) for name, values in groups.items() for value in values]
     shares = {"lowest": 0.0, "q1": 0.25, "p70": 0.7, "highest": 1.0}
-    table = small_table(spark, ((*row, n) for row, n in Counter(rows).items()), "name string, x double, n long")
+    table = small_table(
+        spark, ((*row, n) for row, n in Counter(rows).items()), "name string, x double, n long"
+    )
     found = by_key(statistics.exact_quantiles(table, "x", ["name"], shares), "name")
     for name, values in groups.items():
         assert found[name][1:] == pytest.approx(np.quantile(values, list(shares.values())))
@@ -81,7 +83,9 @@ def test_completeness_holds_for_more_items_than_fit_in_one_word(spark):
     ranking = sorted(range(130), key=lambda item: (-sum(item in day for day in days), item))
     events = chart_log(spark, days)
     curve = rows_of(coverage.completeness(events, coverage.count_items(events), points=125))
-    assert [row[2] for row in curve] == [sum(day >= set(ranking[:k]) for day in days) for k in range(125)]
+    assert [row[2] for row in curve] == [
+        sum(day >= set(ranking[:k]) for day in days) for k in range(125)
+    ]
 
 
 def test_a_cap_counts_rows_and_not_ids(spark):

@@ -75,7 +75,9 @@ def test_segments_change_no_score_whether_or_not_the_model_forgets(
     for (stay, step), row in running.items():
         assert row.score == close_to(lstm_score(model, sequences[stay][:step]))
     final = rows_of(scoring.score_stays(steps, model), "hadm_id", "score")
-    assert final == [(stay, close_to(lstm_score(model, matrix))) for stay, matrix in sequences.items()]
+    assert final == [
+        (stay, close_to(lstm_score(model, matrix))) for stay, matrix in sequences.items()
+    ]
 
 
 def test_every_suffix_starts_from_the_zero_state(steps):
@@ -88,7 +90,9 @@ def test_every_suffix_starts_from_the_zero_state(steps):
 @pytest.mark.parametrize("forget_bias", [-3.0, 30.0])
 def test_long_suffixes_are_right_whether_or_not_the_model_forgets(spark, forget_bias):
     model, sequences = model_with_forget_bias(forget_bias), random_sequences([120])
-    scores = rows_of(score_suffixes(steps_table(spark, sequences), model, block_size=50), "k", "score")
+    scores = rows_of(
+        score_suffixes(steps_table(spark, sequences), model, block_size=50), "k", "score"
+    )
     assert scores == [(k, close_to(lstm_score(model, sequences["s0"][-k:]))) for k in range(1, 121)]
 
 
@@ -115,7 +119,9 @@ def numerical_gradient(model, sequences, target, weight):
         return -weight @ np.log(np.where(target == 1, scores, 1 - scores))
 
     start = flatten(model.weights)
-    return [(loss(start + nudge) - loss(start - nudge)) / 2e-6 for nudge in np.eye(len(start)) * 1e-6]
+    return [
+        (loss(start + nudge) - loss(start - nudge)) / 2e-6 for nudge in np.eye(len(start)) * 1e-6
+    ]
 
 
 @pytest.mark.parametrize("activation", ["sigmoid", "linear"])
@@ -123,14 +129,18 @@ def test_gradients_match_finite_differences(activation):
     model, sequences = random_model(activation=activation), list(SEQUENCES.values())
     target, weight = np.arange(len(sequences)) % 2.0, np.linspace(0.5, 2, len(sequences))
     (total,) = gradients.sum_gradients(training_batches(sequences, target, weight, 5), [model])
-    assert total[:-1] == pytest.approx(numerical_gradient(model, sequences, target, weight), abs=1e-7)
+    assert total[:-1] == pytest.approx(
+        numerical_gradient(model, sequences, target, weight), abs=1e-7
+    )
     assert total[-1] == pytest.approx(weight.sum())
 
 
 def test_steps_beyond_the_gradient_horizon_still_shape_the_score(monkeypatch):
     monkeypatch.setattr(gradients, "GRADIENT_HORIZON", 1)
     sequences = [SEQUENCES["s3"], SEQUENCES["s7"]]
-    (total,) = gradients.sum_gradients(training_batches(sequences, [0.0, 0.0], [1.0, 1.0], 2), [MODEL])
+    (total,) = gradients.sum_gradients(
+        training_batches(sequences, [0.0, 0.0], [1.0, 1.0], 2), [MODEL]
+    )
     summed_error = unflatten(total[:-1], MODEL.weights).head_bias
     assert summed_error == close_to(sum(lstm_score(MODEL, sequence) for sequence in sequences))
 
@@ -138,7 +148,9 @@ def test_steps_beyond_the_gradient_horizon_still_shape_the_score(monkeypatch):
 def test_gradients_add_up_the_same_in_stages(steps):
     examples = Trainer(steps, MODEL.features, "sigmoid").examples
     models = [MODEL, random_model(seed=1)]
-    whole, shards = (examples.repartition(n, "key").sortWithinPartitions("key", "step") for n in (1, 7))
+    whole, shards = (
+        examples.repartition(n, "key").sortWithinPartitions("key", "step") for n in (1, 7)
+    )
     staged = total_gradients(shards, models, n_shards=7, fan_in=2)
     assert staged == pytest.approx(total_gradients(whole, models, n_shards=1), abs=1e-5)
 

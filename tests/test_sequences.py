@@ -62,6 +62,8 @@ def test_a_rank_past_the_end_picks_the_shortest_stay(stays):
 
 
 def test_a_zero_digit_is_a_step_and_zero_pairs_are_not(spark):
-    padded = small_table(spark, [([[0, 1], [7, 1], [0, 0]],), ([[0, 0]],)], "steps array<array<int>>")
+    padded = small_table(
+        spark, [([[0, 1], [7, 1], [0, 0]],), ([[0, 0]],)], "steps array<array<int>>"
+    )
     steps = rows_of(sequences.unpad(padded), "step", "length", "features", "running_total", "total")
     assert steps == [(1, 2, [0, 1], 1, 9), (2, 2, [7, 1], 9, 9)]

@@ -20,13 +20,13 @@ from wardlens.sources.versioned import VersionedTable
 
 # Chart notes made up for the test, to hold everything that CSV has to quote or could mangle.
 AWKWARD_TEXTS = [" 7 ", "007", "NaN", "null", "a,b", '"', '""', '"a" b', "\\", 'a\\"', "#1", "é📈"]
-AWKWARD_TEXTS += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", " ", "\t", "\0", "﻿1", "x" * 50_000]
+AWKWARD_TEXTS += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", " ", "\t", "\0", "\ufeff1", "x" * 50_000]
 
 
 def exported_values(spark, folder, values):
     skipped_hour = datetime(2024, 3, 10, 2, 30, 5, 999_999)
     records = [
-        {"row_id": number, "itemid": 1, "charttime": skipped_hour, "value": value, "valueuom": value}
+        dict(row_id=number, itemid=1, charttime=skipped_hour, value=value, valueuom=value)
         for number, value in enumerate(values)
     ]
     write_export(input_table(spark, "chartevents", records), folder / "CHARTEVENTS.csv.gz")
@@ -38,7 +38,8 @@ def exported_values(spark, folder, values):
 
 
 def test_an_export_reads_back_unaltered(spark, tmp_path):
-    assert exported_values(spark, tmp_path, [*AWKWARD_TEXTS, "", None]) == [*AWKWARD_TEXTS, None, None]
+    values = exported_values(spark, tmp_path, [*AWKWARD_TEXTS, "", None])
+    assert values == [*AWKWARD_TEXTS, None, None]
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -76,7 +77,9 @@ def test_a_damaged_row_stops_the_read(spark, tmp_path):
 
 
 def test_inference_takes_only_decimal_numbers_for_numbers(spark, tmp_path):
-    lines = ["whole,real,temp.f,day,blank,odd", "1,1,98F,2201-01-01,,NaN", ",2.5e1,99,2201-01-02,,1"]
+    lines = [
+        "whole,real,temp.f,day,blank,odd", "1,1,98F,2201-01-01,,NaN", ",2.5e1,99,2201-01-02,,1"
+    ]
     (tmp_path / "forms.csv").write_text("\n".join(lines))
     types = [data_type for _, data_type in read_inferred_csv(spark, tmp_path / "forms.csv").dtypes]
     assert types == ["bigint", "double", "string", "string", "string", "string"]

@@ -1,4 +1,4 @@
-"""Incremental jobs must end where the batch jobs do, however the rows arrive or a run is cut short."""
+"""Incremental jobs must end where the batch jobs do, however rows arrive or a run is cut short."""
 
 from datetime import date
 
@@ -37,16 +37,21 @@ def test_every_chart_row_lands_or_is_quarantined_once(spark, tiny_dir, tmp_path)
     assert rows_of(zone.readings()) == rows_of(readings.dropna())
     unreadable = zone.quarantine().where("status = 'unreadable' AND raw_value IS NOT NULL")
     assert rows_of(unreadable, "row_id") == rows_of(readings.where(F.isnull("value")), "row_id")
-    assert summary.agg(F.sum("n_rows")).first()[0] == zone.readings().count() + zone.quarantine().count()
+    n_written = zone.readings().count() + zone.quarantine().count()
+    assert summary.agg(F.sum("n_rows")).first()[0] == n_written
 
 
 def test_daily_values_do_not_depend_on_arrival_order(spark, tiny_dir, tmp_path):
-    values = feed(spark, streams.track_daily_values, tiny_dir, "chartevents", tmp_path, shuffled=True)
+    values = feed(
+        spark, streams.track_daily_values, tiny_dir, "chartevents", tmp_path, shuffled=True
+    )
     assert rows_of(values) == rows_of(days.first_readings(chart_readings(spark, tiny_dir)))
 
 
 def test_a_stay_day_counts_once_in_however_many_batches_it_comes(spark, tiny_dir, tmp_path):
-    items = feed(spark, streams.track_item_coverage, tiny_dir, "chartevents", tmp_path, shuffled=True)
+    items = feed(
+        spark, streams.track_item_coverage, tiny_dir, "chartevents", tmp_path, shuffled=True
+    )
     expected = coverage.count_items(read_table(spark, tiny_dir, "chartevents"))
     assert rows_of(items.drop("label")) == rows_of(expected)
 
@@ -58,7 +63,9 @@ def test_a_replayed_batch_is_not_counted_again(spark, tiny_dir, tmp_path):
     assert rows_of(values.read()) == rows_of(days.first_readings(readings))
 
 
-def test_a_stop_between_the_two_coverage_writes_is_made_good(spark, tiny_dir, tmp_path, monkeypatch):
+def test_a_stop_between_the_two_coverage_writes_is_made_good(
+    spark, tiny_dir, tmp_path, monkeypatch
+):
     def stop(*_):
         raise InterruptedError
 
@@ -74,7 +81,9 @@ def test_a_stop_between_the_two_coverage_writes_is_made_good(spark, tiny_dir, tm
 
 
 def test_live_risk_survives_restarts_and_skips_late_forms(spark, tiny_dir, tmp_path, fragmented):
-    risks = feed(spark, streams.track_running_risk, tiny_dir, "registry_daily", tmp_path, shuffled=False)
+    risks = feed(
+        spark, streams.track_running_risk, tiny_dir, "registry_daily", tmp_path, shuffled=False
+    )
     model, risks, accepted = registry_model(spark, tiny_dir).model, by_key(risks, "row_id"), {}
     forms = Registry(spark, tiny_dir).steps.orderBy("row_id").collect()
     for form in forms:
@@ -91,13 +100,19 @@ def test_live_risk_survives_restarts_and_skips_late_forms(spark, tiny_dir, tmp_p
 @pytest.mark.parametrize("day", [date(2201, 1, 1), date(1, 1, 2)])
 def test_late_rows_change_day_blocks_only_where_they_come_first(spark, tmp_path, day):
     def readings(*rows):
-        table = small_table(spark, rows, "hadm_id bigint, concept string, row_id bigint, value double")
+        table = small_table(
+            spark, rows, "hadm_id bigint, concept string, row_id bigint, value double"
+        )
         return table.withColumn("chartdate", F.lit(day.isoformat()).cast("date"))
 
     blocks = DayBlocks(spark, tmp_path, ["hr", "rr"])
     blocks.build(readings(*((stay, "hr", 50 + stay, 80.0) for stay in range(1, 6))))
     late = readings(
-        (1, "hr", 99, 90.0), (2, "hr", 2, 90.0), (3, "hr", 3, 80.0), (4, "rr", 98, 12.0), (6, "rr", 6, 9.0)
+        (1, "hr", 99, 90.0),
+        (2, "hr", 2, 90.0),
+        (3, "hr", 3, 80.0),
+        (4, "rr", 98, 12.0),
+        (6, "rr", 6, 9.0),
     )
     for load in (late, late, readings(), readings((3, "hr", 30, 70.0), (5, "hr", 1, None))):
         blocks.merge(load)

@@ -28,7 +28,9 @@ def random_tree(random, depth):
         if levels == depth > 0 or (levels and random.random() < 0.85):
             below, above = grow(levels - 1), grow(levels - 1)
             cover = nodes[below]["cover"] + nodes[above]["cover"]
-            test = {"feature": random.choice(INPUTS[:-1]), "threshold": float(random.integers(1, 4))}
+            test = {
+                "feature": random.choice(INPUTS[:-1]), "threshold": float(random.integers(1, 4))
+            }
             nodes[position] = test | {"below": below, "above": above, "cover": cover}
         return position
 
@@ -58,7 +60,9 @@ def stays(spark):
     random = np.random.default_rng(0)
     features = random.normal(size=(900, 6)).round(1)
     died = random.random(900) < sigmoid(2 * features[:, 0] - 2 * features[:, 1] - 1)
-    return small_table(spark, zip(range(900), died.astype(int), features, strict=True), WINDOW_COLUMNS)
+    return small_table(
+        spark, zip(range(900), died.astype(int), features, strict=True), WINDOW_COLUMNS
+    )
 
 
 def test_margins_and_attributions_match_their_definitions(spark, windows):
@@ -108,7 +112,9 @@ def test_fitted_trees_predict_unseen_stays_and_export_exactly(spark, stays):
     unseen = stays.where("hadm_id >= 600").union(small_table(spark, on_the_edge, WINDOW_COLUMNS))
     direct = sorted(boosting.predict(unseen, model).collect())
     exported = sorted(score_with_trees(unseen, ensemble).collect())
-    assert [row.score for row in exported] == pytest.approx([row.score for row in direct], abs=1e-12)
+    assert [row.score for row in exported] == pytest.approx(
+        [row.score for row in direct], abs=1e-12
+    )
     assert pairwise_auc(*zip(*(row[1:] for row in direct[:300]), strict=True)) > 0.85
 
 

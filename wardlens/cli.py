@@ -61,7 +61,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per job, documented by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="wardlens", description="Run one job on a folder of tables.")
+    parser = argparse.ArgumentParser(
+        prog="wardlens", description="Run one job on a folder of tables."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         about = inspect.getdoc(job)
@@ -84,15 +86,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wardlens").setLevel(logging.INFO)
     spark = build_session()
-    OutputFolder(spark, child(output_dir, "results")).write_table(job.__name__, job(spark, **options))
+    OutputFolder(spark, child(output_dir, "results")).write_table(
+        job.__name__, job(spark, **options)
+    )
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation.removesuffix(" | None")
+    flag = "--" + parameter.name.replace("_", "-")
+    kind = parameter.annotation.removesuffix(" | None")
     if kind == "bool":
         command.add_argument(flag, action="store_true")
     elif kind in OPTION_TYPES and parameter.default is parameter.empty:
         command.add_argument(flag, type=OPTION_TYPES[kind], required=True)
     elif kind in OPTION_TYPES:
         default = parameter.default
-        command.add_argument(flag, type=OPTION_TYPES[kind], default=default, help=f"default: {default}")
+        command.add_argument(
+            flag, type=OPTION_TYPES[kind], default=default, help=f"default: {default}"
+        )

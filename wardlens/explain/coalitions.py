@@ -43,7 +43,7 @@ class Design(NamedTuple):
 
 
 def draw_design(n_features: int, n_pairs: int) -> Design:
-    """Share out `n_pairs` among the coalition sizes by kernel weight; small sizes are taken whole."""
+    """Share `n_pairs` among the coalition sizes by kernel weight; small sizes are taken whole."""
     random = np.random.default_rng(n_pairs)
     sizes = range(1, n_features // 2 + 1)
     sides = {size: 2 if 2 * size == n_features else 1 for size in sizes}

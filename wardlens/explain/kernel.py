@@ -92,7 +92,9 @@ class KernelExplainer:
         return tuple(map(np.concatenate, zip(*solved, strict=True)))
 
 
-def explain_rows(rows: DataFrame, explainer: KernelExplainer, context: Sequence[str] = ()) -> DataFrame:
+def explain_rows(
+    rows: DataFrame, explainer: KernelExplainer, context: Sequence[str] = ()
+) -> DataFrame:
     """Add `score`, `phi` and `base`. The `context` vectors go to the model and are then dropped."""
     explained = with_computed(rows, explainer.explain, "score double, phi array<double>", context)
     return explained.withColumn("base", F.lit(explainer.base))

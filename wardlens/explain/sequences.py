@@ -50,7 +50,9 @@ def explain_steps(
     return explain_rows(dealt, explainer, State._fields if method == STATEFUL else ())
 
 
-def step_attributions(steps: DataFrame, saved: SavedModel, method: str, key: str = STAY) -> DataFrame:
+def step_attributions(
+    steps: DataFrame, saved: SavedModel, method: str, key: str = STAY
+) -> DataFrame:
     """The result of `explain_steps` as one row per step and feature."""
     explained = explain_steps(steps, saved, method, key)
     return attribution_rows(explained, saved.model.features, [key, "step"])

@@ -29,7 +29,11 @@ def store_attributions(
 
     def stored(method: str) -> DataFrame:
         return store.attributions(
-            name, method, saved.background, lambda: step_attributions(steps(), saved, method), refresh
+            name,
+            method,
+            saved.background,
+            lambda: step_attributions(steps(), saved, method),
+            refresh,
         )
 
     both = union_labelled({method: stored(method) for method in METHODS}, "method")

@@ -20,7 +20,9 @@ IMPORTANCE_DECIMALS = 9
 NEGLIGIBLE = 1e-6
 
 
-def attribution_rows(explained: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def attribution_rows(
+    explained: DataFrame, names: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per explained row and feature, with its `value`, its `phi` and the `base`.
 
     An entry of `phi` beyond the features, such as one for history, has a null value.
@@ -69,7 +71,7 @@ def dependence(
     pairs: Sequence[tuple[str, str | None]],
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Each chosen feature's value and attribution, beside the value of its partner if it has one."""
+    """Each chosen feature's value and attribution, beside the value of its partner, if any."""
     unknown = {name for pair in pairs for name in pair} - {None, *names}
     if unknown:
         raise ValueError(f"Unknown features: {', '.join(sorted(unknown))}")
@@ -134,7 +136,7 @@ def summarise_interactions(interactions: DataFrame) -> DataFrame:
 
 
 def with_pushes(attributions: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """Order one explained row's attributions by size, and add them up from the base in that order."""
+    """Order each explained row's attributions by size, and add them up from the base."""
     by_size = Window.partitionBy(*row_key).orderBy(F.abs("phi").desc(), "feature")
     return attributions.withColumns(
         {

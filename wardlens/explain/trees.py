@@ -61,13 +61,16 @@ def explain_trees(windows: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
     def attribute(rows: np.ndarray) -> list[np.ndarray]:
         return [_look_up(shared.value, rows, _shapley_terms, rows.shape[1])]
 
-    return with_computed(windows, attribute, "phi array<double>").withColumn("base", F.lit(paths.base))
+    explained = with_computed(windows, attribute, "phi array<double>")
+    return explained.withColumn("base", F.lit(paths.base))
 
 
-def with_interactions(windows: DataFrame, ensemble: TreeEnsemble, pairs: Sequence[Pair]) -> DataFrame:
+def with_interactions(
+    windows: DataFrame, ensemble: TreeEnsemble, pairs: Sequence[Pair]
+) -> DataFrame:
     """Add `interactions`, the exact value of each of these pairs of inputs.
 
-    An input paired with itself gets its main effect: what its interactions leave of its attribution.
+    An input paired with itself gets its main effect: its attribution less all its interactions.
     """
     shared = broadcast_model(windows.sparkSession, leaf_paths(ensemble))
     position = {name: index for index, name in enumerate(ensemble.inputs)}
@@ -92,7 +95,9 @@ def interaction_rows(
     """One row per window and pair of inputs, with `feature_a`, `feature_b` and their `phi`."""
     firsts, seconds = zip(*pairs, strict=True)
     computed = with_interactions(windows.select(*keep, "features"), ensemble, pairs)
-    rows = explode_features(computed, firsts, keep, feature_b=text_array(seconds), phi="interactions")
+    rows = explode_features(
+        computed, firsts, keep, feature_b=text_array(seconds), phi="interactions"
+    )
     return rows.withColumnRenamed("feature", "feature_a")
 
 

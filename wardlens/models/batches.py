@@ -26,7 +26,9 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(ByValue())
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
+def in_slices(
+    batches: Iterable[pa.RecordBatch], rows: int = BATCH_ROWS
+) -> Iterator[pa.RecordBatch]:
     """Non-empty batches of at most this many rows, whatever the session's Arrow batch size."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
@@ -55,7 +57,9 @@ def extended_schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructT
     return StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(added)])
 
 
-def extend(batch: pa.RecordBatch, names: Sequence[str], added: Sequence[np.ndarray]) -> pa.RecordBatch:
+def extend(
+    batch: pa.RecordBatch, names: Sequence[str], added: Sequence[np.ndarray]
+) -> pa.RecordBatch:
     """A batch with these column names: the last are the `added` arrays, the rest are copied."""
     copied = [batch[name] for name in names[: -len(added)]]
     return pa.record_batch([*copied, *map(to_column, added)], names=list(names))

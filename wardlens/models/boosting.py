@@ -73,7 +73,8 @@ class Stage:
 
     def add_to_margin(self, rows: DataFrame) -> DataFrame:
         gain = self.learning_rate * len(self.tree_ids) * F.col("prediction")
-        return self.forest.transform(rows).withColumn("margin", F.col("margin") + gain).drop("prediction")
+        predicted = self.forest.transform(rows)
+        return predicted.withColumn("margin", F.col("margin") + gain).drop("prediction")
 
 
 def fit_trees(train: DataFrame, settings: Boosting, weighted: bool = True) -> list[Stage] | None:

@@ -88,7 +88,9 @@ class SequenceModel:
     def require_features(self, features: Sequence[str]) -> None:
         """Stop with an error unless the model takes exactly these features, in this order."""
         if tuple(features) != self.features:
-            raise ValueError(f"The model takes {self.features}, but the input has {tuple(features)}")
+            raise ValueError(
+                f"The model takes {self.features}, but the input has {tuple(features)}"
+            )
 
     def zero_state(self, n_sequences: int) -> State:
         return State(*np.zeros((2, n_sequences, self.units), self.weights.head.dtype))

@@ -113,4 +113,6 @@ def _scan_batches(
 
 def _rows_with_state(batch: pa.RecordBatch) -> np.ndarray:
     has_column = "h" in batch.schema.names
-    return np.flatnonzero(batch["h"].is_valid().to_numpy(zero_copy_only=False) if has_column else [])
+    return np.flatnonzero(
+        batch["h"].is_valid().to_numpy(zero_copy_only=False) if has_column else []
+    )

@@ -25,7 +25,9 @@ def with_segment_states(steps: DataFrame, model: SequenceModel, key: str) -> Dat
     if SEGMENT not in steps.columns:
         return steps
     unknown = F.lit(None).cast("array<double>")
-    steps = steps.withColumns({name: unknown for name in State._fields if name not in steps.columns})
+    steps = steps.withColumns(
+        {name: unknown for name in State._fields if name not in steps.columns}
+    )
     steps = materialize(steps)
     cut_stays = broadcast_if_small(steps.where(_follows_a_cut()).select(key).distinct())
     long_stays = steps.join(cut_stays, key, "left_semi")

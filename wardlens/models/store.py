@@ -97,7 +97,9 @@ class ModelStore:
 
         def build() -> DataFrame:
             points = zip(itertools.count(), background.points.tolist(), background.weights.tolist())
-            table = small_table(self.spark, points, "point int, features array<double>, weight double")
+            table = small_table(
+                self.spark, points, "point int, features array<double>, weight double"
+            )
             self._table(name, method, "background").replace(table.coalesce(1))
             return explain()
 

@@ -13,7 +13,9 @@ IS_FILLED = {"string": "{} <> ''", "double": "abs({}) < double('inf')"}
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """Keep the rows in which no column is null, empty, NaN or infinite."""
-    tests = (IS_FILLED.get(kind, "{} IS NOT NULL").format(quoted(name)) for name, kind in rows.dtypes)
+    tests = (
+        IS_FILLED.get(kind, "{} IS NOT NULL").format(quoted(name)) for name, kind in rows.dtypes
+    )
     return _where_all(rows, tests)
 
 

@@ -84,7 +84,7 @@ def convert_events(
 def triage_events(
     events: DataFrame, dictionary: DataFrame, converters: Converters | None = None
 ) -> DataFrame:
-    """Convert every row of a known concept, keeping its text and a `status` that names any fault."""
+    """Convert every row of a known concept, keeping its text and naming any fault in `status`."""
     readings = name_concepts(events, dictionary).select(
         *_reading_columns(converters), F.col("value").alias("raw_value")
     )

@@ -40,7 +40,8 @@ def count_filled(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
     )
     ranked = totals.select(
-        "n_rows", F.posexplode(F.sort_array(F.arrays_zip("negated", "name"))).alias("place", "entry")
+        "n_rows",
+        F.posexplode(F.sort_array(F.arrays_zip("negated", "name"))).alias("place", "entry"),
     )
     return ranked.select(
         F.col("entry.name").alias("column_name"),

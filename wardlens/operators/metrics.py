@@ -96,7 +96,9 @@ def class_report(scored: DataFrame, group_by: Sequence[str] = ("split",)) -> Dat
     return groups.agg(F.array(*report).alias("lines")).select(*group_by, F.inline("lines"))
 
 
-def squared_error(scored: DataFrame, target: str, group_by: Sequence[str] = ("split",)) -> DataFrame:
+def squared_error(
+    scored: DataFrame, target: str, group_by: Sequence[str] = ("split",)
+) -> DataFrame:
     """A regression's mean squared error, beside that of always guessing the mean."""
     return scored.groupBy(*group_by).agg(
         F.count("*").alias("n_sequences"),
@@ -107,7 +109,8 @@ def squared_error(scored: DataFrame, target: str, group_by: Sequence[str] = ("sp
 
 def rank_predictions(scored: DataFrame) -> DataFrame:
     """Number the stays by ascending score, and again with the deaths first."""
-    judged = with_prediction(scored.select(STAY, "death", "score")).withColumn("correct", is_correct())
+    verdicts = with_prediction(scored.select(STAY, "death", "score"))
+    judged = verdicts.withColumn("correct", is_correct())
     by_score = with_rank(judged, "score_rank", ["score", STAY])
     return with_rank(by_score, "outcome_rank", [F.desc("death"), "score_rank"])
 
@@ -180,7 +183,7 @@ def accuracy_by_days_hidden(running: DataFrame, empty_score: float) -> DataFrame
 
 
 def compare_step_scores(steps: DataFrame, noise: float = 1e-9) -> DataFrame:
-    """Per split, the means of `stateless_score` and `stateful_score`, and how often each is higher."""
+    """Per split, the mean `stateless_score` and `stateful_score`, and how often each is higher."""
     gap = F.col("stateful_score") - F.col("stateless_score")
     return steps.groupBy("split").agg(
         F.count("*").alias("n_steps"),

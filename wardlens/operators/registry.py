@@ -118,6 +118,8 @@ def with_features(cohort: DataFrame) -> DataFrame:
 def model_steps(stays: DataFrame, forms: DataFrame, hot_pins: Sequence[str] = ()) -> DataFrame:
     """The forms of these split stays as model steps, numbered by day and then by order of entry."""
     cohort = join_lookup(eligible_forms(forms), stays, STAY, hot_pins)
-    rows = with_features(cohort).select(STAY, "row_id", "day", "split", "length", "death", "features")
+    rows = with_features(cohort).select(
+        STAY, "row_id", "day", "split", "length", "death", "features"
+    )
     steps = number_within(rows, "step", STAY, ["day", "row_id"], hot_pins)
     return steps.select(STAY, "step", *rows.drop(STAY).columns)

@@ -28,12 +28,13 @@ def measured_columns(rows: DataFrame) -> list[str]:
 
 def count_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """How often each non-null value of the named columns occurs, per combination of `keep`."""
-    values = explode_features(rows, names, keep, value=feature_vector(names)).where(F.isnotnull("value"))
+    cells = explode_features(rows, names, keep, value=feature_vector(names))
+    values = cells.where(F.isnotnull("value"))
     return values.groupBy(*keep, "feature", "value").agg(F.count("*").alias("n"))
 
 
 def moments(counted: DataFrame, by: Sequence[str] = ("feature",)) -> DataFrame:
-    """Each feature's count, mean, sample deviation and range. Two passes keep the deviation precise."""
+    """Each feature's count, mean, sample deviation and range, in two passes for precision."""
     value, n = F.col("value"), F.col("n")
     means = counted.groupBy(*by).agg((F.sum(n * value) / F.sum(n)).alias("mean"))
     squares = F.sum(n * F.pow(value - F.col("mean"), 2))
@@ -63,13 +64,15 @@ def exact_quantiles(
         return below + F.max(position % 1) * (above - below)
 
     ranked = with_running_totals(counted, ["n"], [value], by)
-    return ranked.groupBy(*by).agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
+    return ranked.groupBy(*by).agg(
+        *(quantile(share).alias(name) for name, share in quantiles.items())
+    )
 
 
 def approximate_quartiles(
     rows: DataFrame, value: str, group_by: Sequence[str], accuracy: int = 5_000
 ) -> DataFrame:
-    """Exact count, mean and range in one pass, with quartiles off by at most 1/`accuracy` in rank."""
+    """Exact count, mean and range in one pass, with quartiles within 1/`accuracy` in rank."""
     quartiles = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
     summary = rows.groupBy(*group_by).agg(
         F.count(value).alias("n"),
@@ -95,14 +98,17 @@ def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def trim_features(counted: DataFrame, deviations: float, by: Sequence[str] = ("feature",)) -> DataFrame:
+def trim_features(
+    counted: DataFrame, deviations: float, by: Sequence[str] = ("feature",)
+) -> DataFrame:
     """Keep each continuous feature's values up to `deviations` sample deviations from its mean.
 
     Flags, and features with a single value and hence no deviation, are dropped. `counted` is read
     several times, so it should be a stored table.
     """
     lo, hi = F.col("min_value"), F.col("max_value")
-    continuous = moments(counted, by).where((F.col("n") > 1) & ~_spans_zero_to_one(lo, hi)).drop("n")
+    is_continuous = (F.col("n") > 1) & ~_spans_zero_to_one(lo, hi)
+    continuous = moments(counted, by).where(is_continuous).drop("n")
     near_mean = F.abs(F.col("value") - F.col("mean")) <= deviations * F.col("sd")
     kept = counted.join(F.broadcast(continuous), list(by)).where((lo == hi) | near_mean)
     return kept.select(counted.columns)

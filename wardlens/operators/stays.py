@@ -69,7 +69,7 @@ def count_flags(flags: DataFrame) -> DataFrame:
 def daily_panel(
     blocks: DataFrame, details: DataFrame, flags: DataFrame, procedures: DataFrame
 ) -> DataFrame:
-    """Set each admitted stay's attributes beside its day blocks, with times as days since admission.
+    """Set each admitted stay's attributes beside its day blocks, counting days from admission.
 
     The side tables have one row per stay and are joined first, so the daily rows move only once.
     """

@@ -1,4 +1,4 @@
-"""The cohorts and their funnels in plain DuckDB SQL, against which the tests compare the Spark jobs."""
+"""The cohorts and their funnels in DuckDB SQL, with which the tests compare the Spark jobs."""
 
 from wardlens.plans.extraction_sql import CONCEPT_EVENTS, DAILY_FIRST_PIVOT, DAILY_TABLE, each
 from wardlens.vocabulary import BODY_MEASUREMENTS, COHORT_MEASUREMENTS, MODEL_FLAGS

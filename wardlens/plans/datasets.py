@@ -155,10 +155,14 @@ class Registry:
 
     def long_test_stay(self, length_rank: int) -> DataFrame:
         """The steps of the test stay that has this rank by length, counted from 0."""
-        return self.steps_of(sequences.nth_longest(self.stays.where(splits.held_out()), length_rank))
+        return self.steps_of(
+            sequences.nth_longest(self.stays.where(splits.held_out()), length_rank)
+        )
 
 
-def registry_model(spark: SparkSession, input_dir: Location, name: str = MORTALITY_MODEL) -> SavedModel:
+def registry_model(
+    spark: SparkSession, input_dir: Location, name: str = MORTALITY_MODEL
+) -> SavedModel:
     """A model over the registry's features, from the input folder's `sequence_models`."""
     models = read_table(spark, input_dir, "sequence_models")
     return find_sequence_model(models, name, REGISTRY_FEATURES)

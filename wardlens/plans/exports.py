@@ -31,6 +31,7 @@ def registry_csv_inventory(spark: SparkSession, input_dir: Location) -> DataFram
     """Which columns of the registry's CSV files are numeric, judged without any schema."""
     paths = locate_tables(spark, input_dir, *REGISTRY_TABLES)
     reports = {
-        table: total_numeric_columns(read_inferred_csv(spark, path)) for table, path in paths.items()
+        table: total_numeric_columns(read_inferred_csv(spark, path))
+        for table, path in paths.items()
     }
     return union_labelled(reports, "table_name")

@@ -17,9 +17,12 @@ CSV_DECIMALS = 5
 
 
 def daily_table(
-    spark: SparkSession, input_dir: Location, output_dir: Location | None = None, refresh: bool = False
+    spark: SparkSession,
+    input_dir: Location,
+    output_dir: Location | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
-    """Extract the daily panel: measurements, outcome, comorbidities and procedures per stay and date.
+    """Extract the panel: measurements, outcome, comorbidities and procedures per stay and date.
 
     Writes the panel, the tables it is made of, and the row and stay counts per stage.
     The converted chart log is stored too, and a later run reuses it unless `refresh` is set.
@@ -41,7 +44,10 @@ def daily_table(
 
 
 def stay_snapshot(
-    spark: SparkSession, input_dir: Location, output_dir: Location | None = None, refresh: bool = False
+    spark: SparkSession,
+    input_dir: Location,
+    output_dir: Location | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
     """Run the whole extraction, and finish with each panel column's first known value per stay."""
     output = OutputFolder(spark, output_dir)
@@ -97,7 +103,7 @@ def admission_details(
 def procedure_pivot(
     spark: SparkSession, input_dir: Location, output_dir: Location | None = None
 ) -> DataFrame:
-    """Each stay's first intubation, ventilation of either kind and ECMO, in columns sorted by name."""
+    """Each stay's first intubation, invasive and non-invasive ventilation, and ECMO."""
     events = read_table(spark, input_dir, "procedureevents")
     procedures = stays.first_procedures(events, dict(sorted(PROCEDURE_ITEMS.items())))
     return OutputFolder(spark, output_dir).publish("first_procedures", procedures, CSV_DECIMALS)

@@ -1,4 +1,4 @@
-"""The extraction results in plain DuckDB SQL, against which the tests compare the Spark jobs."""
+"""The extraction results in DuckDB SQL, with which the tests compare the Spark jobs."""
 
 from wardlens.vocabulary import COMORBIDITY_CODES, PANEL_CONCEPTS, PROCEDURE_ITEMS
 
@@ -100,7 +100,9 @@ WHERE {each("{0} = 1", COMORBIDITY_CODES, " OR ")}
 """
 
 FLAG_PREVALENCE = f"""
-UNPIVOT (SELECT {each("count(nullif({0}, 0)) AS {0}", COMORBIDITY_CODES)} FROM ({COMORBIDITY_FLAGS}))
+UNPIVOT (
+    SELECT {each("count(nullif({0}, 0)) AS {0}", COMORBIDITY_CODES)} FROM ({COMORBIDITY_FLAGS})
+)
 ON COLUMNS(*) INTO NAME comorbidity VALUE n_stays
 """
 

@@ -40,7 +40,9 @@ def completeness_curve(spark: SparkSession, input_dir: Location, points: int = 1
     return coverage.completeness(events, coverage.count_items(events), points)
 
 
-def limit_events(spark: SparkSession, input_dir: Location, caps: Sequence[int] = TRIAL_CAPS) -> DataFrame:
+def limit_events(
+    spark: SparkSession, input_dir: Location, caps: Sequence[int] = TRIAL_CAPS
+) -> DataFrame:
     """The rows, stays and items that a trial run on the log's first rows would retain."""
     return coverage.compare_caps(read_for_several_passes(spark, input_dir, "chartevents"), caps)
 
@@ -51,5 +53,5 @@ def approx_item_coverage(spark: SparkSession, input_dir: Location) -> DataFrame:
 
 
 def approx_concept_quartiles(spark: SparkSession, input_dir: Location) -> DataFrame:
-    """Each concept's range and approximate quartiles over all readings, which reveal mixed units."""
+    """Each concept's range and approximate quartiles over all readings, to reveal mixed units."""
     return approximate_quartiles(chart_readings(spark, input_dir), "value", ["concept"])

@@ -1,4 +1,4 @@
-"""The chart log's profiles in plain DuckDB SQL, against which the tests compare the Spark jobs."""
+"""The chart log's profiles in DuckDB SQL, with which the tests compare the Spark jobs."""
 
 ITEM_PRESENCE = """
 SELECT DISTINCT itemid, hadm_id, charttime::DATE AS chartdate FROM chartevents
@@ -9,7 +9,8 @@ RANKED_ITEMS = f"""
 WITH counted AS (
     SELECT itemid, n_events, coalesce(stay_days, 0) AS stay_days
     FROM (SELECT itemid, count(*) AS n_events FROM chartevents GROUP BY ALL)
-    LEFT JOIN (SELECT itemid, count(*) AS stay_days FROM ({ITEM_PRESENCE}) GROUP BY ALL) USING (itemid)
+    LEFT JOIN (SELECT itemid, count(*) AS stay_days FROM ({ITEM_PRESENCE}) GROUP BY ALL)
+    USING (itemid)
 )
 SELECT itemid, label, n_events, stay_days,
        (row_number() OVER (ORDER BY n_events DESC, itemid))::INT AS events_rank,

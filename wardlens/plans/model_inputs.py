@@ -23,7 +23,7 @@ def registry_steps(spark: SparkSession, input_dir: Location) -> DataFrame:
 
 
 def split_leakage_check(spark: SparkSession, input_dir: Location) -> DataFrame:
-    """The rows whose stay, or person, is on both sides of a split. Readmissions can leak persons."""
+    """The rows whose stay, or person, is on both sides of a split, as readmissions can cause."""
     hospital = Hospital(spark, input_dir)
     persons = hospital.steps.join(hospital.tables["admissions"], STAY)
     return splits.leakage(
@@ -41,7 +41,7 @@ def sequence_index(spark: SparkSession, input_dir: Location) -> DataFrame:
 
 
 def nth_longest_stay(spark: SparkSession, input_dir: Location, length_rank: int = 2) -> DataFrame:
-    """The steps of one long registry test stay, picked by its rank in length, as a case to review."""
+    """The steps of one registry test stay, picked by its rank in length, as a case to review."""
     return Registry(spark, input_dir).long_test_stay(length_rank).drop(sequences.SEGMENT)
 
 

@@ -1,4 +1,4 @@
-"""The splits, steps and windows in plain DuckDB SQL, against which the tests compare the Spark jobs."""
+"""The splits, steps and windows in DuckDB SQL, with which the tests compare the Spark jobs."""
 
 from wardlens.plans.cohorts_sql import MODEL_COHORT, REGISTRY_COHORT
 from wardlens.plans.extraction_sql import each
@@ -95,7 +95,8 @@ _LAST_TWO_DAYS = ", ".join(
 )
 
 LAST_DAYS_WINDOW = f"""
-SELECT hadm_id, split, death, {_LAST_TWO_DAYS} FROM ({HOSPITAL_STEPS}) WHERE length >= 2 GROUP BY ALL
+SELECT hadm_id, split, death, {_LAST_TWO_DAYS}
+FROM ({HOSPITAL_STEPS}) WHERE length >= 2 GROUP BY ALL
 """
 
 WINDOW_INPUTS = f"""
@@ -106,7 +107,9 @@ EXPLODE_SEQUENCES = """
 SELECT seq_id, (row_number() OVER so_far)::INT AS step, split, (count(*) OVER whole)::INT AS length,
        pair[1] AS digit, pair[2] AS one, (sum(list_sum(pair)) OVER so_far)::INT AS running_total,
        (sum(list_sum(pair)) OVER whole)::INT AS total
-FROM (SELECT *, unnest(steps) AS pair, generate_subscripts(steps, 1) AS place FROM addition_sequences)
+FROM (
+    SELECT *, unnest(steps) AS pair, generate_subscripts(steps, 1) AS place FROM addition_sequences
+)
 WHERE pair <> [0, 0]
 WINDOW whole AS (PARTITION BY seq_id), so_far AS (PARTITION BY seq_id ORDER BY place)
 """

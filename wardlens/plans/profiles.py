@@ -35,7 +35,9 @@ def class_balance(spark: SparkSession, input_dir: Location) -> DataFrame:
 def non_null_counts(spark: SparkSession, input_dir: Location) -> DataFrame:
     """The columns of the cleaned panel and of the snapshot, ranked by how often they are filled."""
     sources = _panel_and_snapshot(spark, input_dir)
-    return union_labelled({name: counts.count_filled(rows) for name, rows in sources.items()}, "source")
+    return union_labelled(
+        {name: counts.count_filled(rows) for name, rows in sources.items()}, "source"
+    )
 
 
 def describe_features(spark: SparkSession, input_dir: Location) -> DataFrame:
@@ -45,7 +47,7 @@ def describe_features(spark: SparkSession, input_dir: Location) -> DataFrame:
 
 
 def describe_registry_features(spark: SparkSession, input_dir: Location) -> DataFrame:
-    """Summary statistics of the day number and of every feature, over the registry's training set."""
+    """Summary statistics of the day number and every feature in the registry's training set."""
     steps = as_columns(Registry(spark, input_dir).train_steps, REGISTRY_FEATURES)
     return statistics.describe(steps, ("day", *REGISTRY_FEATURES))
 
@@ -59,12 +61,14 @@ def feature_histogram(
         for name, rows in _panel_and_snapshot(spark, input_dir).items()
     }
     by = ("source", "feature")
-    trimmed = statistics.trim_features(materialize(union_labelled(counted, "source")), deviations, by)
+    trimmed = statistics.trim_features(
+        materialize(union_labelled(counted, "source")), deviations, by
+    )
     return statistics.histograms(trimmed, bins, by)
 
 
 def first_step_histogram(spark: SparkSession, input_dir: Location, bins: int = 19) -> DataFrame:
-    """Each continuous feature's first-day distribution by outcome, over the registry's training set."""
+    """Each continuous feature's first-day distribution by outcome, in the registry training set."""
     first_steps = Registry(spark, input_dir).train_steps.where(F.col("step") == 1)
     named = as_columns(first_steps, REGISTRY_FEATURES)
     counted = materialize(statistics.count_values(named, REGISTRY_FEATURES, ["death"]))

@@ -1,4 +1,4 @@
-"""The panel and cohort profiles in plain DuckDB SQL, against which the tests compare the Spark jobs."""
+"""The panel and cohort profiles in DuckDB SQL, with which the tests compare the Spark jobs."""
 
 from itertools import product
 
@@ -13,7 +13,8 @@ _NOT_MEASURED = "hadm_id, subject_id, chartdate, admittime, diagnosis"
 def binned(values: str, bins: int, by: str = "feature") -> str:
     """The rows of `values` with their feature's `lo` and `hi`, and their `bin`."""
     return f"""
-    SELECT *, if(lo = hi, 0, least({bins - 1}, floor({bins} * (value - lo) / (hi - lo))))::INT AS bin
+    SELECT *,
+           if(lo = hi, 0, least({bins - 1}, floor({bins} * (value - lo) / (hi - lo))))::INT AS bin
     FROM (
         SELECT *, min(value) OVER peers AS lo, max(value) OVER peers AS hi
         FROM ({values}) WINDOW peers AS (PARTITION BY {by})
@@ -130,7 +131,8 @@ UNION ALL {_correlations("registry", _REGISTRY_NUMBERS, REGISTRY_FEATURES)}
 
 TREND_OUTCOME_RATE = f"""
 WITH changes AS (
-    SELECT hadm_id, death, feature[:-6] AS name, arg_max(value, feature) - arg_min(value, feature) AS rise
+    SELECT hadm_id, death, feature[:-6] AS name,
+           arg_max(value, feature) - arg_min(value, feature) AS rise
     FROM ({WINDOW_INPUTS}) WHERE split = 'test' GROUP BY ALL
 )
 SELECT name AS feature, if(rise < 0, 'fell', 'rose') AS direction, count(*) AS n_stays,

@@ -102,12 +102,15 @@ def sequence_dependence_table(
 
 
 def sequence_strongest_interactor(spark: SparkSession, input_dir: Location) -> DataFrame:
-    """For each feature and method, the feature that best accounts for the spread of attributions."""
+    """Per feature and method, the feature that best accounts for the spread of its attributions."""
     return summaries.strongest_partners(_both_ways(spark, input_dir), REGISTRY_FEATURES, ["method"])
 
 
 def risk_trajectory(
-    spark: SparkSession, input_dir: Location, output_dir: Location | None = None, length_rank: int = 2
+    spark: SparkSession,
+    input_dir: Location,
+    output_dir: Location | None = None,
+    length_rank: int = 2,
 ) -> DataFrame:
     """One long test stay's two risk curves, beside the same curves rebuilt from attributions.
 
@@ -170,7 +173,9 @@ def addition_attributions(spark: SparkSession, input_dir: Location) -> DataFrame
         scored = rows.select(*step_key, F.col("score").alias(f"{method}_score"), "phi")
         return as_columns(scored, [f"{method}_{name}" for name in ADDITION_FEATURES], "phi")
 
-    changes = as_columns(as_changes(stateful, "seq_id"), ["delta_digit", "delta_one", "carry"], "phi")
+    changes = as_columns(
+        as_changes(stateful, "seq_id"), ["delta_digit", "delta_one", "carry"], "phi"
+    )
     return (
         changes.join(named(stateless, STATELESS), step_key)
         .join(named(stateful, STATEFUL), step_key)

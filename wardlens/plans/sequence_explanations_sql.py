@@ -1,4 +1,4 @@
-"""The adder's exact attributions in plain DuckDB SQL, against which the tests compare the Spark job."""
+"""The adder's exact attributions in DuckDB SQL, with which the tests compare the Spark job."""
 
 from wardlens.plans.model_inputs_sql import EXPLODE_SEQUENCES
 from wardlens.plans.sequence_reports_sql import unrolled

@@ -1,10 +1,10 @@
-"""The sequence model's reports in plain DuckDB SQL, against which the tests compare the Spark jobs."""
+"""The sequence model's reports in DuckDB SQL, with which the tests compare the Spark jobs."""
 
 from wardlens.plans.model_inputs_sql import REGISTRY_STEPS
 
 
 def unrolled(steps: str, model: str = "mortality") -> str:
-    """The state and raw `output` of a saved LSTM after each of `steps`: (id, step, features) rows."""
+    """A saved LSTM's state and raw `output` after each of `steps`: (id, step, features) rows."""
     return f"""
     WITH RECURSIVE lstm AS MATERIALIZED (
         SELECT units AS u, head, head_bias, bias, list_transform(
@@ -66,7 +66,8 @@ WITH scored AS MATERIALIZED ({SCORE_SEQUENCES}), pairs AS (
     WHERE died.death = 1 AND lived.death = 0 GROUP BY ALL
 )
 SELECT split, count(*) AS n_stays, sum(death)::BIGINT AS deaths,
-       avg((predicted = death)::INT) AS accuracy, avg(1 - death) AS baseline, auc_scores, auc_classes,
+       avg((predicted = death)::INT) AS accuracy, avg(1 - death) AS baseline,
+       auc_scores, auc_classes,
        avg((score - death) ** 2) AS mean_squared_error
 FROM scored LEFT JOIN pairs USING (split) GROUP BY ALL
 """
@@ -123,7 +124,8 @@ WITH {_TEST_STAYS_PER_K}, verdicts AS (SELECT hadm_id, length - step AS k, predi
 unseen AS (SELECT (head_bias > 0)::INT FROM sequence_models WHERE model = 'mortality')
 SELECT k, count(predicted) AS eligible_stays,
        avg((coalesce(predicted, (FROM unseen)) = death)::INT) AS accuracy_all,
-       avg((predicted = death)::INT) AS accuracy_eligible, avg(1 - death) FILTER (length > k) AS baseline
+       avg((predicted = death)::INT) AS accuracy_eligible,
+       avg(1 - death) FILTER (length > k) AS baseline
 FROM trials LEFT JOIN verdicts USING (hadm_id, k) GROUP BY k
 """
 

@@ -1,4 +1,4 @@
-"""Streaming jobs over Parquet files that arrive in `arrivals_dir`; `input_dir` has the static tables.
+"""Streaming jobs over Parquet files arriving in `arrivals_dir`; `input_dir` has the static tables.
 
 Each run takes up where the last one on the same `output_dir` stopped, processes what has arrived
 and returns the table so far. With an `interval` it keeps running instead.
@@ -49,7 +49,9 @@ def track_daily_values(
 ) -> DataFrame:
     """Keep each stay's daily concept values current while chart rows arrive, however late."""
     dictionary = resolve_dictionary(read_table(spark, input_dir, "concept_entries"))
-    readings = convert_events(read_arrivals(spark, arrivals_dir, "chartevents", batch_bytes), dictionary)
+    readings = convert_events(
+        read_arrivals(spark, arrivals_dir, "chartevents", batch_bytes), dictionary
+    )
     values = DailyValues(spark, child(output_dir, "daily_values"))
     writer = readings.writeStream.foreachBatch(values.add_batch)
     run_stream(writer, _checkpoint(output_dir, "daily_values"), interval)
@@ -66,9 +68,10 @@ def track_item_coverage(
 ) -> DataFrame:
     """Keep each item's event count and stay-day coverage current while chart rows arrive."""
     labels = read_table(spark, input_dir, "d_items")
-    events = read_arrivals(spark, arrivals_dir, "chartevents", batch_bytes)
+    arrivals = read_arrivals(spark, arrivals_dir, "chartevents", batch_bytes)
+    events = arrivals.select("itemid", "hadm_id", "charttime")
     coverage = ItemCoverage(spark, child(output_dir, "item_coverage"))
-    writer = events.select("itemid", "hadm_id", "charttime").writeStream.foreachBatch(coverage.add_batch)
+    writer = events.writeStream.foreachBatch(coverage.add_batch)
     run_stream(writer, _checkpoint(output_dir, "item_coverage"), interval)
     return with_labels(coverage.read(), labels)
 
@@ -85,7 +88,9 @@ def track_running_risk(
     """Append a risk of death for every arriving registry form, once and for good."""
     model = registry_model(spark, input_dir, model_name).model
     patients = read_table(spark, input_dir, "registry_patients")
-    forms = select_forms(patients, read_arrivals(spark, arrivals_dir, "registry_daily", batch_bytes))
+    forms = select_forms(
+        patients, read_arrivals(spark, arrivals_dir, "registry_daily", batch_bytes)
+    )
     path = child(output_dir, "running_risk")
     writer = running_risk(with_features(forms), model).writeStream.format("parquet")
     run_stream(writer.option("path", path), _checkpoint(output_dir, "running_risk"), interval)

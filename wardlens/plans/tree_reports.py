@@ -52,7 +52,8 @@ def tree_interactions(spark: SparkSession, input_dir: Location) -> DataFrame:
 
 def feature_importance(spark: SparkSession, input_dir: Location, top: int = 23) -> DataFrame:
     """The inputs that move the test predictions most, by mean absolute attribution."""
-    return summaries.rank_features(tree_shap(spark, input_dir), top).withColumnRenamed("n", "n_stays")
+    ranked = summaries.rank_features(tree_shap(spark, input_dir), top)
+    return ranked.withColumnRenamed("n", "n_stays")
 
 
 def attribution_summary(spark: SparkSession, input_dir: Location) -> DataFrame:
@@ -76,7 +77,7 @@ def strongest_interactor(spark: SparkSession, input_dir: Location) -> DataFrame:
 
 
 def interaction_effects(spark: SparkSession, input_dir: Location) -> DataFrame:
-    """Every main effect and pairwise interaction over the test stays, to find the few that matter."""
+    """Every main effect and pairwise interaction over the test stays, to find those that matter."""
     pairs = list(combinations_with_replacement(sorted(INPUTS), 2))
     interactions = interaction_rows(*_test_windows_and_trees(spark, input_dir), pairs)
     return summaries.summarise_interactions(interactions)
@@ -104,7 +105,9 @@ def _saved_trees(spark: SparkSession, input_dir: Location) -> TreeEnsemble:
     return load_ensemble(read_table(spark, input_dir, "boosted_trees"), INPUTS)
 
 
-def _test_windows_and_trees(spark: SparkSession, input_dir: Location) -> tuple[DataFrame, TreeEnsemble]:
+def _test_windows_and_trees(
+    spark: SparkSession, input_dir: Location
+) -> tuple[DataFrame, TreeEnsemble]:
     ensemble = _saved_trees(spark, input_dir)
     windows = flat_windows(Hospital(spark, input_dir).test_steps, WINDOW_DAYS, DISCHARGE)
     return windows.repartition(shuffle_width(spark)), ensemble

@@ -1,4 +1,4 @@
-"""The saved trees' reports in plain DuckDB SQL, against which the tests compare the Spark jobs.
+"""The saved trees' reports in DuckDB SQL, with which the tests compare the Spark jobs.
 
 Shapley values are taken from their definition here, by listing every subset of a leaf's features.
 """
@@ -14,14 +14,16 @@ WITH RECURSIVE nodes AS (
     SELECT up.tree_id, up.place AS parent, down.place, up.feature, down.cover / up.cover AS share,
            if(down.place = up.above, up.threshold, '-inf') AS lo,
            if(down.place = up.below, up.threshold, 'inf') AS hi
-    FROM nodes up JOIN nodes down ON up.tree_id = down.tree_id AND down.place IN (up.below, up.above)
+    FROM nodes up JOIN nodes down
+    ON up.tree_id = down.tree_id AND down.place IN (up.below, up.above)
 ), ascent AS (
     SELECT tree_id, place AS leaf_place, leaf, place FROM nodes WHERE leaf IS NOT NULL
     UNION ALL SELECT tree_id, leaf_place, leaf, parent FROM ascent JOIN edges USING (tree_id, place)
 ), merged AS (
     SELECT tree_id, leaf_place, leaf, feature, max(lo) AS lo, min(hi) AS hi,
            coalesce(product(share), 1) AS share
-    FROM ascent LEFT JOIN edges USING (tree_id, place) WHERE place > 0 OR leaf_place = 0 GROUP BY ALL
+    FROM ascent LEFT JOIN edges USING (tree_id, place)
+    WHERE place > 0 OR leaf_place = 0 GROUP BY ALL
 )
 SELECT dense_rank() OVER (ORDER BY tree_id, leaf_place) AS leaf_id, leaf, feature, lo, hi, share,
        (1 << (row_number() OVER (path ORDER BY feature) - 1))::INT AS bit,
@@ -30,7 +32,8 @@ FROM merged WINDOW path AS (PARTITION BY tree_id, leaf_place)
 """
 
 _ROUTES = f"""
-inputs AS MATERIALIZED ({WINDOW_INPUTS}), conditions AS MATERIALIZED ({LEAF_CONDITIONS}), routes AS (
+inputs AS MATERIALIZED ({WINDOW_INPUTS}),
+conditions AS MATERIALIZED ({LEAF_CONDITIONS}), routes AS (
     SELECT hadm_id, split, leaf_id, bit_or(if(value >= lo AND value < hi, 0, bit)) AS failed
     FROM inputs JOIN conditions USING (feature) GROUP BY ALL
 )"""
@@ -122,7 +125,8 @@ FROM ({TREE_SHAP}) GROUP BY feature QUALIFY importance_rank <= 23
 
 ATTRIBUTION_SUMMARY = f"""
 SELECT feature, bin, count(*) AS n_stays, avg(value) AS mean_value, avg(phi) AS phi_mean,
-       min(phi) AS phi_min, quantile_cont(phi, 0.25) AS phi_q1, quantile_cont(phi, 0.5) AS phi_median,
+       min(phi) AS phi_min, quantile_cont(phi, 0.25) AS phi_q1,
+       quantile_cont(phi, 0.5) AS phi_median,
        quantile_cont(phi, 0.75) AS phi_q3, max(phi) AS phi_max
 FROM ({binned(TREE_SHAP, 10)}) GROUP BY ALL
 """

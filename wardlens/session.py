@@ -62,7 +62,7 @@ def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: in
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Compute a join side now and broadcast it if it proves small; otherwise leave it to shuffle."""
+    """Compute a join side now and broadcast it if it proves small; else leave it to shuffle."""
     first_rows = rows.limit(max_rows + 1).toArrow()
     if len(first_rows) > max_rows:
         return rows

@@ -55,7 +55,7 @@ class VersionedTable:
         return any(version.batch_id == batch_id for version in self._live_versions()[:1])
 
     def read(self) -> DataFrame:
-        """The table as it is now, unaffected by later writes. With a schema, it starts out empty."""
+        """The table as it is now, unaffected by later writes. With a schema, it starts empty."""
         versions = self._live_versions()
         base = self._read(versions[-1:])
         if len(versions) <= 1:

@@ -31,7 +31,9 @@ def running_risk(forms: DataFrame, model: SequenceModel) -> DataFrame:
     """
     shared = broadcast_model(forms.sparkSession, model)
 
-    def advance(_: tuple, parts: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
+    def advance(
+        _: tuple, parts: Iterator[pd.DataFrame], held: GroupState
+    ) -> Iterator[pd.DataFrame]:
         model = shared.value
         arrived = pd.concat(parts).sort_values("row_id")
         last_day, n_steps, state = arrived["day"].iloc[0], 0, model.zero_state(1)
@@ -62,7 +64,7 @@ class StoredStates:
         self.model = model
 
     def advance(self, steps: DataFrame) -> DataFrame:
-        """Take in a load of steps and return all states. Steps that a state has seen are skipped."""
+        """Take in a load of steps and return all states. Steps already seen are skipped."""
         if self.table.exists():
             held = self.table.read().select(STAY, F.col("step").alias("seen"), "h", "c")
             is_next = F.col("step") == F.col("seen") + 1

@@ -55,7 +55,7 @@ class ItemCoverage:
 
     def __init__(self, spark: SparkSession, path: Location):
         self.counts = VersionedTable(
-            spark, child(path, "counts"), ["itemid"], "itemid bigint, n_events bigint, stay_days bigint"
+            spark, child(path, "counts"), ["itemid"], "itemid long, n_events long, stay_days long"
         )
         self.seen = VersionedTable(
             spark,
@@ -91,7 +91,9 @@ class DayBlocks:
     `change` tells what the merges since the table was built have done to a row.
     """
 
-    def __init__(self, spark: SparkSession, path: Location, concepts: Sequence[str] = PANEL_CONCEPTS):
+    def __init__(
+        self, spark: SparkSession, path: Location, concepts: Sequence[str] = PANEL_CONCEPTS
+    ):
         self.table = VersionedTable(spark, path, ["chartdate", STAY])
         self.concepts = concepts
 
