@@ -4,7 +4,7 @@ import pytest
 from tests.brute_force import lstm_score, random_model, random_sequences, shapley, step_shapley
 from tests.helpers import by_key, rows_of, steps_table
 from wardlens.explain import summaries
-from wardlens.explain.background import Background, cluster_features
+from wardlens.explain.background import cluster_features
 from wardlens.explain.kernel import KernelExplainer, explain_rows
 from wardlens.explain.sequences import (
     as_changes,
@@ -14,7 +14,7 @@ from wardlens.explain.sequences import (
     explain_with_history_term,
 )
 from wardlens.models.scoring import score_stays
-from wardlens.models.store import SavedModel
+from wardlens.models.store import Background, SavedModel
 from wardlens.operators.sequences import is_last_step
 from wardlens.session import small_table
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import lstm_score, lstm_state, random_model, random_sequences
 from tests.helpers import by_key, rows_of, steps_table
-from wardlens.explain.background import Background
 from wardlens.models import gradients, scoring
 from wardlens.models.gradients import flatten, unflatten
 from wardlens.models.segments import with_segment_states
-from wardlens.models.store import ModelStore, SavedModel, find_sequence_model
+from wardlens.models.store import Background, ModelStore, SavedModel, find_sequence_model
 from wardlens.models.suffixes import score_suffixes
 from wardlens.models.training import Schedule, Trainer, total_gradients
 from wardlens.operators.sequences import in_segments

@@ -14,9 +14,9 @@ from wardlens.plans.exports import chart_log
 from wardlens.session import small_table
 from wardlens.sources.csv_files import read_inferred_csv, write_export
 from wardlens.sources.outputs import OutputFolder
-from wardlens.sources.scratch import materialize, scratch_folder
 from wardlens.sources.tables import read_table, read_tables
-from wardlens.sources.versioned import VersionedTable
+from wardlens.storage.scratch import materialize, scratch_folder
+from wardlens.storage.versioned import VersionedTable
 
 # Chart notes made up for the test, to hold everything that CSV has to quote or could mangle.
 AWKWARD_TEXTS = [" 7 ", "007", "NaN", "null", "a,b", '"', '""', '"a" b', "\\", 'a\\"', "#1", "é📈"]

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import lstm_score, random_model, random_sequences
-from tests.helpers import by_key, rows_of, steps_table
+from tests.helpers import assert_matches_sql, by_key, rows_of, steps_table
 from wardlens.operators import coverage, days
-from wardlens.plans import streams
+from wardlens.plans import extraction_sql, loads, sequence_reports_sql, streams
 from wardlens.plans.datasets import Registry, chart_readings, registry_model
 from wardlens.session import small_table
 from wardlens.sources.tables import read_table
@@ -136,3 +136,21 @@ def test_stored_states_resume_exactly_and_ignore_a_repeated_load(spark, tmp_path
         (stay, len(sequence), pytest.approx(lstm_score(model, sequence), abs=1e-12))
         for stay, sequence in sequences.items()
     ]
+
+
+def test_two_loads_give_what_one_batch_run_does(spark, tiny_dir, tmp_path):
+    def load(name, chart_rows, forms):
+        folder = tmp_path / name
+        folder.mkdir()
+        filters = {"chartevents": chart_rows, "registry_daily": forms}
+        for table in (*filters, "concept_entries", "registry_patients", "sequence_models"):
+            rows = pq.read_table(f"{tiny_dir}/{table}.parquet", filters=filters.get(table))
+            pq.write_table(rows, folder / f"{table}.parquet")
+        jobs = (loads.merge_chart_load, loads.advance_registry_states)
+        return [job(spark, folder, tmp_path / "out") for job in jobs]
+
+    load("first", [("row_id", ">", 5_000)], [("day", "<=", 3)])
+    blocks, states = load("second", [("row_id", "<=", 5_000)], None)
+    assert_matches_sql(blocks.drop("change"), extraction_sql.DAILY_FIRST_PIVOT, tiny_dir)
+    scores = f"SELECT hadm_id, score FROM ({sequence_reports_sql.SCORE_SEQUENCES})"
+    assert_matches_sql(states.select("hadm_id", "score"), scores, tiny_dir)

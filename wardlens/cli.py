@@ -13,6 +13,7 @@ from wardlens.plans import (
     cohorts,
     exports,
     extraction,
+    loads,
     log_profiles,
     model_inputs,
     profiles,
@@ -24,8 +25,8 @@ from wardlens.plans import (
     tree_studies,
 )
 from wardlens.session import build_session
-from wardlens.sources.files import child
 from wardlens.sources.outputs import OutputFolder
+from wardlens.storage.files import child
 
 JOB_MODULES = (
     exports,
@@ -40,6 +41,7 @@ JOB_MODULES = (
     sequence_reports,
     sequence_explanations,
     streams,
+    loads,
 )
 
 # A job's parameters of these types become options; the others need Python.

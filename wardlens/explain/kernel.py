@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.explain.background import Background
 from wardlens.explain.coalitions import Design, draw_design
 from wardlens.models.batches import with_computed
+from wardlens.models.store import Background
 
 # Coalition pairs per feature in the first attempt at a row, and in each closer look. The last is
 # enough to enumerate every coalition of 16 features.

@@ -100,12 +100,11 @@ def strongest_partners(
     """
     by = [*group_by, "feature"]
     own = explode_features(explained, names, [*group_by, "features"], value="features", phi="phi")
-    binned = with_bins(own, VALUE_BINS, by).withColumn("_own", F.col("feature"))
-    beside = explode_features(binned, names, [*group_by, "_own", "bin", "phi"], other="features")
+    binned = with_bins(own, VALUE_BINS, by)
+    beside = explode_features(binned, names, [*by, "bin", "phi"], "partner", other="features")
     measurable = (F.count("*") >= 3) & (F.max("phi") - F.min("phi") >= NEGLIGIBLE)
     strengths = (
-        beside.toDF(*by, "bin", "phi", "partner", "other")
-        .where(F.col("partner") != F.col("feature"))
+        beside.where(F.col("partner") != F.col("feature"))
         .groupBy(*by, "partner", "bin")
         .agg(F.when(measurable, F.abs(pearson(F.col("phi"), F.col("other")))).alias("strength"))
         .groupBy(*by, "partner")

@@ -22,6 +22,7 @@ from wardlens.models.trees import LEAF, TreeEnsemble
 from wardlens.operators.columns import explode_features, text_array
 
 Pair = tuple[str, str]
+Terms = Iterator[tuple[np.ndarray, np.ndarray]]
 
 # Leaves are tabulated in blocks of about this many leaves times patterns, which bounds memory.
 PATTERNS_AT_ONCE = 4_096
@@ -95,10 +96,9 @@ def interaction_rows(
     """One row per window and pair of inputs, with `feature_a`, `feature_b` and their `phi`."""
     firsts, seconds = zip(*pairs, strict=True)
     computed = with_interactions(windows.select(*keep, "features"), ensemble, pairs)
-    rows = explode_features(
-        computed, firsts, keep, feature_b=text_array(seconds), phi="interactions"
+    return explode_features(
+        computed, firsts, keep, "feature_a", feature_b=text_array(seconds), phi="interactions"
     )
-    return rows.withColumnRenamed("feature", "feature_a")
 
 
 def interacting_pairs(ensemble: TreeEnsemble) -> list[Pair]:
@@ -128,6 +128,8 @@ def leaf_paths(ensemble: TreeEnsemble) -> LeafPaths:
             pending.append((child, {**tests, feature: narrowed}))
 
     depth = max([1, *(len(tests) for _, tests in leaves)])
+    if 1 << depth > PATTERNS_AT_ONCE:
+        raise ValueError(f"A path with {depth} distinct features has too many patterns to tabulate")
     slots = [
         [(feature, *test) for feature, test in tests.items()]
         + [(LEAF, *UNTESTED)] * (depth - len(tests))
@@ -137,9 +139,6 @@ def leaf_paths(ensemble: TreeEnsemble) -> LeafPaths:
     return LeafPaths(np.array([value for value, _ in leaves]), feature.astype(int), lo, hi, share)
 
 
-Terms = Iterator[tuple[np.ndarray, np.ndarray]]
-
-
 def _look_up(
     paths: LeafPaths, rows: np.ndarray, terms: Callable[[LeafPaths], Terms], n_outputs: int
 ) -> np.ndarray:

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import sigmoid
 from wardlens.operators.columns import text_array, union_all
-from wardlens.operators.splits import class_weight, count_outcomes
+from wardlens.operators.splits import class_weight, count_outcomes, in_training
 from wardlens.session import run_together, task_count
-from wardlens.sources.files import child
-from wardlens.sources.scratch import materialize, scratch_folder
+from wardlens.storage.files import child
+from wardlens.storage.scratch import materialize, scratch_folder
 from wardlens.vocabulary import STAY
 
 # Held-out AUC has levelled off by this many trees on cohorts of a few thousand stays.
@@ -36,6 +36,9 @@ DEFAULT_TREES = 60
 STAYS_PER_TASK = (10_000, 1_000_000)
 STAGES_PER_CHECKPOINT = 10
 
+# A fit is a chain of short Spark jobs, so independent fits are run side by side to fill the gaps.
+FITS_AT_ONCE = 20
+
 # The logistic loss's Newton step at the current margin, and its curvature as the step's weight.
 NEWTON_STEP = "if(death = 1, 1 + exp(-margin), -1 - exp(margin)) AS step"
 CURVATURE = "weight / (2 + exp(margin) + exp(-margin)) AS curvature"
@@ -121,6 +124,12 @@ def predict(windows: DataFrame, stages: Sequence[Stage] | None) -> DataFrame:
     return scored.withColumn("score", score).drop("features", "margin")
 
 
+def fit_and_score(windows: DataFrame, settings: Boosting) -> DataFrame:
+    """The stored scores of all windows under trees fitted to the training ones."""
+    windows = materialize(windows)
+    return materialize(predict(windows, fit_trees(windows.where(in_training()), settings)))
+
+
 def tree_table(spark: SparkSession, stages: Sequence[Stage], inputs: Sequence[str]) -> DataFrame:
     """A fitted model in the layout of `boosted_trees`, in which it can be stored and explained.
 

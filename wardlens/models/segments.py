@@ -15,7 +15,7 @@ from wardlens.models.lstm import SAME_STATE, SequenceModel, State
 from wardlens.models.scan import ends_of_runs
 from wardlens.operators.sequences import SEGMENT
 from wardlens.session import broadcast_if_small
-from wardlens.sources.scratch import materialize
+from wardlens.storage.scratch import materialize
 
 MAX_PASSES = 4
 

@@ -4,26 +4,33 @@ from __future__ import annotations
 
 import itertools
 import logging
+import posixpath
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.explain.background import Background
 from wardlens.models.lstm import SequenceModel, Weights
 from wardlens.session import small_table
-from wardlens.sources.files import Location, child, list_names
 from wardlens.sources.schemas import LAYOUTS
-from wardlens.sources.versioned import VersionedTable
+from wardlens.storage.files import Location, child, list_names
+from wardlens.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 
 
+class Background(NamedTuple):
+    """Typical inputs, one per row, and their weights, which sum to 1."""
+
+    points: np.ndarray
+    weights: np.ndarray
+
+
 class SavedModel(NamedTuple):
     """A sequence model and the background against which it is explained."""
 
@@ -32,10 +39,15 @@ class SavedModel(NamedTuple):
 
 
 def find_sequence_model(models: DataFrame, name: str, features: Sequence[str]) -> SavedModel:
-    """Load a model from a table of models; it must be there and take exactly these features."""
+    """Load a model by name from a table of models."""
     found = models.where(F.col("model") == name).first()
     if found is None:
         raise LookupError(f"There is no sequence model named {name!r}")
+    return to_sequence_model(found, features)
+
+
+def to_sequence_model(found: Row, features: Sequence[str]) -> SavedModel:
+    """A row of `sequence_models` as a model, which must take exactly these features."""
     weights = Weights(*(np.array(found[part]) for part in Weights._fields))
     model = SequenceModel(tuple(found.features), found.activation, weights)
     model.require_features(features)
@@ -114,3 +126,9 @@ class ModelStore:
             if not PLAIN_NAME.fullmatch(name):
                 raise ValueError(f"{name!r} cannot be used as a folder name")
         return VersionedTable(self.spark, child(self.path, *names))
+
+
+def load_from_folder(spark: SparkSession, folder: Location) -> DataFrame:
+    """The table of the model that a store keeps in this folder."""
+    store, name = posixpath.split(str(folder).rstrip("/"))
+    return ModelStore(spark, store).load(name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.text import indicator
 from wardlens.operators.cleaning import drop_incomplete, drop_negative_rows, drop_outliers
-from wardlens.sources.scratch import materialize
+from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import BODY_MEASUREMENTS, COHORT_MEASUREMENTS, MODEL_FLAGS, STAY, STAY_DAY
 
 COHORT_COLUMNS = (

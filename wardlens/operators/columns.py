@@ -95,10 +95,14 @@ def text_array(texts: Sequence[str]) -> Column:
 
 
 def explode_features(
-    rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), **vectors: Column | str
+    rows: DataFrame,
+    names: Sequence[str],
+    keep: Sequence[str] = (),
+    label: str = "feature",
+    **vectors: Column | str,
 ) -> DataFrame:
-    """One row per input row and feature: its name as `feature`, and its entry in each vector."""
-    arrays = {"feature": text_array(names)} | {
+    """One row per input row and feature: its name as `label`, and its entry in each vector."""
+    arrays = {label: text_array(names)} | {
         name: F.col(vector) if isinstance(vector, str) else vector
         for name, vector in vectors.items()
     }

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens.session import broadcast_if_small, small_table
-from wardlens.sources.scratch import materialize
+from wardlens.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 

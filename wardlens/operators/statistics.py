@@ -17,7 +17,7 @@ from wardlens.functions.numbers import equal_width_bin, pearson
 from wardlens.operators.columns import columns_of_type, explode_features, feature_vector
 from wardlens.operators.ordering import with_running_totals
 from wardlens.session import small_table
-from wardlens.sources.scratch import materialize
+from wardlens.storage.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

@@ -14,10 +14,10 @@ from wardlens.operators.counts import count_stages
 from wardlens.operators.days import day_blocks, with_derived_columns
 from wardlens.operators.skew import join_lookup
 from wardlens.plans.datasets import Hospital, Registry
-from wardlens.sources.files import Location
 from wardlens.sources.outputs import OutputFolder
-from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import read_table
+from wardlens.storage.files import Location
+from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import STAY
 
 STANDARD_PATIENT_COLUMNS = {

@@ -11,13 +11,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.models.store import ModelStore, SavedModel, find_sequence_model
+from wardlens.models.store import (
+    ModelStore,
+    SavedModel,
+    find_sequence_model,
+    load_from_folder,
+    to_sequence_model,
+)
 from wardlens.operators import cohort, concepts, days, registry, sequences, splits, stays
 from wardlens.operators.coverage import first_events
 from wardlens.operators.skew import find_hot_keys
-from wardlens.sources.files import Location, child
 from wardlens.sources.outputs import OutputFolder
 from wardlens.sources.tables import read_table, read_tables
+from wardlens.storage.files import Location, child
 from wardlens.vocabulary import HOSPITAL_FEATURES, REGISTRY_FEATURES
 
 HOSPITAL_TABLES = (
@@ -161,11 +167,16 @@ class Registry:
 
 
 def registry_model(
-    spark: SparkSession, input_dir: Location, name: str = MORTALITY_MODEL
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
 ) -> SavedModel:
-    """A model over the registry's features, from the input folder's `sequence_models`."""
+    """A model over the registry's features.
+
+    `model` is a name in the input's `sequence_models`, or the path of a model that a study saved.
+    """
+    if "/" in model:
+        return to_sequence_model(load_from_folder(spark, model).first(), REGISTRY_FEATURES)
     models = read_table(spark, input_dir, "sequence_models")
-    return find_sequence_model(models, name, REGISTRY_FEATURES)
+    return find_sequence_model(models, model, REGISTRY_FEATURES)
 
 
 def addition_steps(spark: SparkSession, input_dir: Location) -> DataFrame:

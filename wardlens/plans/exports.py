@@ -8,9 +8,9 @@ from wardlens.operators.columns import union_labelled
 from wardlens.operators.counts import count_distinct_values, total_numeric_columns
 from wardlens.plans.datasets import REGISTRY_TABLES
 from wardlens.sources.csv_files import read_inferred_csv
-from wardlens.sources.files import Location
 from wardlens.sources.schemas import LAYOUTS
 from wardlens.sources.tables import locate_tables, read_table, read_tables
+from wardlens.storage.files import Location
 
 CLINICAL_TABLES = ("admissions", "patients", "diagnoses_icd", "procedureevents", "d_items")
 

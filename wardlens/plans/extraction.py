@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.operators import concepts, days, stays
 from wardlens.operators.counts import count_stages
 from wardlens.plans.datasets import Hospital, chart_readings
-from wardlens.sources.files import Location, child
 from wardlens.sources.outputs import OutputFolder
 from wardlens.sources.tables import read_table, read_tables
-from wardlens.sources.versioned import VersionedTable
+from wardlens.storage.files import Location, child
+from wardlens.storage.versioned import VersionedTable
 from wardlens.vocabulary import PROCEDURE_ITEMS, STAY_DAY
 
 CSV_DECIMALS = 5

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.operators import coverage
 from wardlens.operators.statistics import approximate_quartiles
 from wardlens.plans.datasets import chart_readings
-from wardlens.sources.files import Location
 from wardlens.sources.outputs import OutputFolder
-from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import read_for_several_passes, read_table
+from wardlens.storage.files import Location
+from wardlens.storage.scratch import materialize
 
 TRIAL_CAPS = (1_000, 100_000, 10_000_000, 100_000_000)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators import sequences, splits
 from wardlens.plans.datasets import Hospital, Registry, addition_steps
-from wardlens.sources.files import Location
+from wardlens.storage.files import Location
 from wardlens.vocabulary import ADDITION_FEATURES, HOSPITAL_FEATURES, STAY
 
 

@@ -13,8 +13,8 @@ from wardlens.operators.sequences import DISCHARGE, as_columns, flat_windows
 from wardlens.operators.splits import in_training
 from wardlens.operators.stays import first_known_values
 from wardlens.plans.datasets import Hospital, Registry
-from wardlens.sources.files import Location
-from wardlens.sources.scratch import materialize
+from wardlens.storage.files import Location
+from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import HOSPITAL_FEATURES, REGISTRY_FEATURES
 
 

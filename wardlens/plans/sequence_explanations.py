@@ -1,4 +1,7 @@
-"""Explaining the saved sequence models day by day, with and without each stay's history."""
+"""Explaining a saved sequence model day by day, with and without each stay's history.
+
+`model` is a name in the input's `sequence_models`, or the path of a model that a study saved.
+"""
 
 from __future__ import annotations
 
@@ -32,21 +35,23 @@ from wardlens.plans.datasets import (
     registry_model,
 )
 from wardlens.session import small_table
-from wardlens.sources.files import Location
 from wardlens.sources.outputs import OutputFolder
-from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import read_table
+from wardlens.storage.files import Location
+from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import ADDITION_FEATURES, REGISTRY_FEATURES, STAY
 
 STEP_KEY = (STAY, "step")
 
 
-def background_summary(spark: SparkSession, input_dir: Location, points: int = 10) -> DataFrame:
+def background_summary(
+    spark: SparkSession, input_dir: Location, points: int = 10, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """The registry's test days as a few weighted k-means centres, and the base value over them."""
-    model = registry_model(spark, input_dir).model
-    clusters = cluster_features(Registry(spark, input_dir).test_steps, len(model.features), points)
+    lstm = registry_model(spark, input_dir, model).model
+    clusters = cluster_features(Registry(spark, input_dir).test_steps, len(lstm.features), points)
     centres, weights = clusters.background
-    scores = model.score(model.advance(centres, model.zero_state(len(centres))))
+    scores = lstm.score(lstm.advance(centres, lstm.zero_state(len(centres))))
     columns = (centres, clusters.sizes, weights, clusters.costs, scores)
     total, base = int(clusters.sizes.sum()), float(weights @ scores)
     return small_table(
@@ -60,15 +65,19 @@ def background_summary(spark: SparkSession, input_dir: Location, points: int = 1
     )
 
 
-def stateless_shap(spark: SparkSession, input_dir: Location) -> DataFrame:
+def stateless_shap(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """The Shapley values of every test day's features for the risk from that day alone."""
-    saved = registry_model(spark, input_dir)
+    saved = registry_model(spark, input_dir, model)
     return step_attributions(Registry(spark, input_dir).test_steps, saved, STATELESS)
 
 
-def stateful_shap(spark: SparkSession, input_dir: Location) -> DataFrame:
+def stateful_shap(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """The Shapley values of every test day's features for the running risk, given the true past."""
-    saved = registry_model(spark, input_dir)
+    saved = registry_model(spark, input_dir, model)
     return step_attributions(Registry(spark, input_dir).test_steps, saved, STATEFUL)
 
 
@@ -87,23 +96,35 @@ def attribution_store(
     return compare_importance(stored)
 
 
-def sequence_attribution_summary(spark: SparkSession, input_dir: Location) -> DataFrame:
+def sequence_attribution_summary(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """How each feature's attributions spread across the range of its values, under both methods."""
-    rows = summaries.attribution_rows(_both_ways(spark, input_dir), REGISTRY_FEATURES, ["method"])
+    rows = summaries.attribution_rows(
+        _both_ways(spark, input_dir, model), REGISTRY_FEATURES, ["method"]
+    )
     return summaries.spread_by_value(rows, ["method", "feature"]).withColumnRenamed("n", "n_steps")
 
 
 def sequence_dependence_table(
-    spark: SparkSession, input_dir: Location, feature: str = "age", partner: str | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    feature: str = "age",
+    partner: str | None = None,
+    model: str = MORTALITY_MODEL,
 ) -> DataFrame:
     """One feature's value against its attribution on every test day, under both methods."""
-    explained, keep = _both_ways(spark, input_dir), ["method", *STEP_KEY]
+    explained, keep = _both_ways(spark, input_dir, model), ["method", *STEP_KEY]
     return summaries.dependence(explained, REGISTRY_FEATURES, [(feature, partner)], keep)
 
 
-def sequence_strongest_interactor(spark: SparkSession, input_dir: Location) -> DataFrame:
+def sequence_strongest_interactor(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """Per feature and method, the feature that best accounts for the spread of its attributions."""
-    return summaries.strongest_partners(_both_ways(spark, input_dir), REGISTRY_FEATURES, ["method"])
+    return summaries.strongest_partners(
+        _both_ways(spark, input_dir, model), REGISTRY_FEATURES, ["method"]
+    )
 
 
 def risk_trajectory(
@@ -111,20 +132,23 @@ def risk_trajectory(
     input_dir: Location,
     output_dir: Location | None = None,
     length_rank: int = 2,
+    model: str = MORTALITY_MODEL,
 ) -> DataFrame:
     """One long test stay's two risk curves, beside the same curves rebuilt from attributions.
 
     Writes the attributions from which the curves are rebuilt.
     """
-    saved = registry_model(spark, input_dir)
+    saved = registry_model(spark, input_dir, model)
     explained = explain_both_ways(Registry(spark, input_dir).long_test_stay(length_rank), saved)
     written = OutputFolder(spark, output_dir).write_table("trajectory_attributions", explained)
     return compare_methods(written, [*STEP_KEY, "day", "death"])
 
 
-def local_explanation(spark: SparkSession, input_dir: Location, length_rank: int = 18) -> DataFrame:
+def local_explanation(
+    spark: SparkSession, input_dir: Location, length_rank: int = 18, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """One test stay day by day: each feature's push in order of size, from the base to the risk."""
-    saved = registry_model(spark, input_dir)
+    saved = registry_model(spark, input_dir, model)
     explained = explain_both_ways(Registry(spark, input_dir).long_test_stay(length_rank), saved)
     row_key = [STAY, "method", "step"]
     attributions = summaries.attribution_rows(explained, REGISTRY_FEATURES, [*row_key, "score"])
@@ -133,29 +157,36 @@ def local_explanation(spark: SparkSession, input_dir: Location, length_rank: int
 
 
 def local_accuracy_audit(
-    spark: SparkSession, input_dir: Location, output_dir: Location | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    output_dir: Location | None = None,
+    model: str = MORTALITY_MODEL,
 ) -> DataFrame:
     """Whether each method's last-day attributions add up to a test stay's whole-sequence score.
 
     Writes the attributions that are audited.
     """
-    saved = registry_model(spark, input_dir)
+    saved = registry_model(spark, input_dir, model)
     steps = materialize(Registry(spark, input_dir).test_steps)
     last_steps = explain_both_ways(steps, saved, only=is_last_step())
     written = OutputFolder(spark, output_dir).write_table("last_step_attributions", last_steps)
     return audit_totals(written, materialize(score_stays(steps, saved.model)))
 
 
-def attribution_deltas(spark: SparkSession, input_dir: Location) -> DataFrame:
+def attribution_deltas(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """What changed overnight: each feature's change in stateful attribution, and the `carry`."""
-    saved = registry_model(spark, input_dir)
+    saved = registry_model(spark, input_dir, model)
     stateful = materialize(explain_steps(Registry(spark, input_dir).test_steps, saved, STATEFUL))
     return summaries.attribution_rows(as_changes(stateful), (*REGISTRY_FEATURES, "carry"), STEP_KEY)
 
 
-def history_offset(spark: SparkSession, input_dir: Location) -> DataFrame:
+def history_offset(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """The running risk as single-day attributions plus one term for the stay's `history`."""
-    saved = registry_model(spark, input_dir)
+    saved = registry_model(spark, input_dir, model)
     explained = explain_with_history_term(Registry(spark, input_dir).test_steps, saved)
     return summaries.attribution_rows(explained, (*REGISTRY_FEATURES, "history"), STEP_KEY)
 
@@ -192,6 +223,6 @@ def addition_attributions(spark: SparkSession, input_dir: Location) -> DataFrame
     )
 
 
-def _both_ways(spark: SparkSession, input_dir: Location) -> DataFrame:
-    saved = registry_model(spark, input_dir)
+def _both_ways(spark: SparkSession, input_dir: Location, model: str) -> DataFrame:
+    saved = registry_model(spark, input_dir, model)
     return materialize(explain_both_ways(Registry(spark, input_dir).test_steps, saved))

@@ -1,4 +1,7 @@
-"""Scoring the registry with the saved sequence model, and finding out when it is right."""
+"""Scoring the registry with a saved sequence model, and finding out when it is right.
+
+`model` is a name in the input's `sequence_models`, or the path of a model that a study saved.
+"""
 
 from __future__ import annotations
 
@@ -7,67 +10,85 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.models import scoring
 from wardlens.models.suffixes import score_suffixes
 from wardlens.operators import metrics
-from wardlens.plans.datasets import Registry, registry_model
-from wardlens.sources.files import Location
+from wardlens.plans.datasets import MORTALITY_MODEL, Registry, registry_model
+from wardlens.storage.files import Location
 from wardlens.vocabulary import STAY
 
 
-def score_sequences(spark: SparkSession, input_dir: Location) -> DataFrame:
+def score_sequences(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """The risk of death and the verdict for each registry stay, from its whole sequence."""
-    model = registry_model(spark, input_dir).model
-    scored = scoring.score_stays(Registry(spark, input_dir).steps, model)
+    lstm = registry_model(spark, input_dir, model).model
+    scored = scoring.score_stays(Registry(spark, input_dir).steps, lstm)
     return metrics.with_prediction(scored.select(STAY, "split", "length", "death", "score"))
 
 
-def score_steps(spark: SparkSession, input_dir: Location) -> DataFrame:
+def score_steps(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """Two risks for each registry day: from that day alone, and from the stay so far."""
-    model = registry_model(spark, input_dir).model
+    lstm = registry_model(spark, input_dir, model).model
     steps = Registry(spark, input_dir).steps.drop("row_id", "length", "death")
-    return scoring.score_each_step(steps, model)
+    return scoring.score_each_step(steps, lstm)
 
 
-def score_metrics(spark: SparkSession, input_dir: Location) -> DataFrame:
+def score_metrics(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """Accuracy against the always-survives baseline, exact ROC AUC and squared error per split."""
-    quality = metrics.evaluate(score_sequences(spark, input_dir))
+    quality = metrics.evaluate(score_sequences(spark, input_dir, model))
     return quality.drop("true_positives", "false_positives", "f1_death", "f1_discharge")
 
 
-def ranked_predictions(spark: SparkSession, input_dir: Location) -> DataFrame:
+def ranked_predictions(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """The test predictions in order of risk and of true outcome, for reviewing the wrong ones."""
-    return metrics.rank_predictions(_test_scores(spark, input_dir))
+    return metrics.rank_predictions(_test_scores(spark, input_dir, model))
 
 
-def errors_by_length(spark: SparkSession, input_dir: Location) -> DataFrame:
+def errors_by_length(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """Right and wrong test predictions for each sequence length and outcome."""
-    return metrics.count_errors_by_length(_test_scores(spark, input_dir))
+    return metrics.count_errors_by_length(_test_scores(spark, input_dir, model))
 
 
-def accuracy_by_prefix(spark: SparkSession, input_dir: Location) -> DataFrame:
+def accuracy_by_prefix(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """How test accuracy grows with the number of days seen since admission."""
-    model = registry_model(spark, input_dir).model
-    running = scoring.score_prefixes(Registry(spark, input_dir).test_steps, model)
+    lstm = registry_model(spark, input_dir, model).model
+    running = scoring.score_prefixes(Registry(spark, input_dir).test_steps, lstm)
     return metrics.accuracy_by_days_seen(running.withColumnRenamed("step", "k")).drop("n_correct")
 
 
-def accuracy_by_suffix(spark: SparkSession, input_dir: Location) -> DataFrame:
+def accuracy_by_suffix(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """Test accuracy from only the last days, which shows whether the model uses earlier ones."""
-    model = registry_model(spark, input_dir).model
-    suffixes = score_suffixes(Registry(spark, input_dir).test_steps, model)
+    lstm = registry_model(spark, input_dir, model).model
+    suffixes = score_suffixes(Registry(spark, input_dir).test_steps, lstm)
     return metrics.accuracy_by_days_seen(suffixes).select("k", "n_stays", "n_correct", "accuracy")
 
 
-def accuracy_by_lead_time(spark: SparkSession, input_dir: Location) -> DataFrame:
+def accuracy_by_lead_time(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """How early the outcome can be predicted: test accuracy with each stay's last days hidden."""
-    model = registry_model(spark, input_dir).model
-    running = scoring.score_prefixes(Registry(spark, input_dir).test_steps, model)
-    return metrics.accuracy_by_days_hidden(running, model.empty_score)
+    lstm = registry_model(spark, input_dir, model).model
+    running = scoring.score_prefixes(Registry(spark, input_dir).test_steps, lstm)
+    return metrics.accuracy_by_days_hidden(running, lstm.empty_score)
 
 
-def history_effect(spark: SparkSession, input_dir: Location) -> DataFrame:
+def history_effect(
+    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+) -> DataFrame:
     """How much, and how often, a stay's history raises the risk above that of the single day."""
-    return metrics.compare_step_scores(score_steps(spark, input_dir))
+    return metrics.compare_step_scores(score_steps(spark, input_dir, model))
 
 
-def _test_scores(spark: SparkSession, input_dir: Location) -> DataFrame:
-    model = registry_model(spark, input_dir).model
-    return scoring.score_stays(Registry(spark, input_dir).test_steps, model)
+def _test_scores(spark: SparkSession, input_dir: Location, model: str) -> DataFrame:
+    lstm = registry_model(spark, input_dir, model).model
+    return scoring.score_stays(Registry(spark, input_dir).test_steps, lstm)

@@ -12,8 +12,8 @@ from wardlens.operators.concepts import convert_events, resolve_dictionary
 from wardlens.operators.coverage import with_labels
 from wardlens.operators.registry import select_forms, with_features
 from wardlens.plans.datasets import MORTALITY_MODEL, registry_model
-from wardlens.sources.files import Location, child
 from wardlens.sources.tables import read_table
+from wardlens.storage.files import Location, child
 from wardlens.streaming.feeds import read_arrivals, run_stream
 from wardlens.streaming.landing import LandingZone
 from wardlens.streaming.risk import RISK_COLUMNS, running_risk
@@ -83,16 +83,16 @@ def track_running_risk(
     arrivals_dir: Location,
     batch_bytes: int = FORM_BATCH_BYTES,
     interval: str | None = None,
-    model_name: str = MORTALITY_MODEL,
+    model: str = MORTALITY_MODEL,
 ) -> DataFrame:
     """Append a risk of death for every arriving registry form, once and for good."""
-    model = registry_model(spark, input_dir, model_name).model
+    lstm = registry_model(spark, input_dir, model).model
     patients = read_table(spark, input_dir, "registry_patients")
     forms = select_forms(
         patients, read_arrivals(spark, arrivals_dir, "registry_daily", batch_bytes)
     )
     path = child(output_dir, "running_risk")
-    writer = running_risk(with_features(forms), model).writeStream.format("parquet")
+    writer = running_risk(with_features(forms), lstm).writeStream.format("parquet")
     run_stream(writer.option("path", path), _checkpoint(output_dir, "running_risk"), interval)
     return spark.read.schema(RISK_COLUMNS).parquet(path)
 

@@ -1,4 +1,7 @@
-"""Scoring and explaining the saved boosted trees, which read a hospital stay's last two days."""
+"""Scoring and explaining saved boosted trees that read a hospital stay's last two days.
+
+The trees are the input's `boosted_trees`, unless `model` is the path of some that a study saved.
+"""
 
 from __future__ import annotations
 
@@ -10,15 +13,16 @@ from pyspark.sql import functions as F
 
 from wardlens.explain import summaries
 from wardlens.explain.trees import explain_trees, interaction_rows, with_interactions
+from wardlens.models.store import load_from_folder
 from wardlens.models.trees import TreeEnsemble, load_ensemble, score_with_trees
 from wardlens.operators.columns import explode_features, leading_with
 from wardlens.operators.metrics import class_report, with_prediction
 from wardlens.operators.sequences import DISCHARGE, flat_windows, window_inputs
 from wardlens.plans.datasets import Hospital
 from wardlens.session import shuffle_width
-from wardlens.sources.files import Location
-from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import read_table
+from wardlens.storage.files import Location
+from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import HOSPITAL_FEATURES, STAY
 
 WINDOW_DAYS = 2
@@ -27,38 +31,48 @@ INPUTS = window_inputs(HOSPITAL_FEATURES, WINDOW_DAYS)
 DEPENDENCE_PAIRS = (("hr_day1", "age_day1"), ("sao2_day1", "hr_day1"))
 
 
-def score_windows(spark: SparkSession, input_dir: Location) -> DataFrame:
+def score_windows(spark: SparkSession, input_dir: Location, model: str | None = None) -> DataFrame:
     """The saved trees' log-odds, risk and verdict for every two-day window."""
-    ensemble = _saved_trees(spark, input_dir)
+    ensemble = _saved_trees(spark, input_dir, model)
     windows = flat_windows(Hospital(spark, input_dir).steps, WINDOW_DAYS, DISCHARGE)
     return with_prediction(score_with_trees(windows, ensemble).drop("features"))
 
 
-def classification_report(spark: SparkSession, input_dir: Location) -> DataFrame:
+def classification_report(
+    spark: SparkSession, input_dir: Location, model: str | None = None
+) -> DataFrame:
     """The saved trees' precision, recall and F1 per class and split, with their means."""
-    return class_report(score_windows(spark, input_dir))
+    return class_report(score_windows(spark, input_dir, model))
 
 
-def tree_shap(spark: SparkSession, input_dir: Location) -> DataFrame:
+def tree_shap(spark: SparkSession, input_dir: Location, model: str | None = None) -> DataFrame:
     """The exact Shapley value of every input in every test prediction, in log-odds."""
-    return summaries.attribution_rows(_explained(spark, input_dir), INPUTS, [STAY])
+    return summaries.attribution_rows(_explained(spark, input_dir, model), INPUTS, [STAY])
 
 
-def tree_interactions(spark: SparkSession, input_dir: Location) -> DataFrame:
+def tree_interactions(
+    spark: SparkSession, input_dir: Location, model: str | None = None
+) -> DataFrame:
     """Each test prediction split into main effects and the interactions of all pairs of inputs."""
     pairs = list(product(INPUTS, repeat=2))
-    return interaction_rows(*_test_windows_and_trees(spark, input_dir), pairs, [STAY])
+    return interaction_rows(*_test_windows_and_trees(spark, input_dir, model), pairs, [STAY])
 
 
-def feature_importance(spark: SparkSession, input_dir: Location, top: int = 23) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, input_dir: Location, top: int = 23, model: str | None = None
+) -> DataFrame:
     """The inputs that move the test predictions most, by mean absolute attribution."""
-    ranked = summaries.rank_features(tree_shap(spark, input_dir), top)
+    ranked = summaries.rank_features(tree_shap(spark, input_dir, model), top)
     return ranked.withColumnRenamed("n", "n_stays")
 
 
-def attribution_summary(spark: SparkSession, input_dir: Location) -> DataFrame:
+def attribution_summary(
+    spark: SparkSession, input_dir: Location, model: str | None = None
+) -> DataFrame:
     """How each input's attributions spread across the range of its values."""
-    attributions = summaries.attribution_rows(materialize(_explained(spark, input_dir)), INPUTS)
+    attributions = summaries.attribution_rows(
+        materialize(_explained(spark, input_dir, model)), INPUTS
+    )
     return summaries.spread_by_value(attributions).withColumnRenamed("n", "n_stays")
 
 
@@ -66,30 +80,37 @@ def dependence_table(
     spark: SparkSession,
     input_dir: Location,
     pairs: Sequence[tuple[str, str | None]] = DEPENDENCE_PAIRS,
+    model: str | None = None,
 ) -> DataFrame:
     """An input's value against its attribution, optionally beside a partner input's value."""
-    return summaries.dependence(_explained(spark, input_dir), INPUTS, pairs, [STAY])
+    return summaries.dependence(_explained(spark, input_dir, model), INPUTS, pairs, [STAY])
 
 
-def strongest_interactor(spark: SparkSession, input_dir: Location) -> DataFrame:
+def strongest_interactor(
+    spark: SparkSession, input_dir: Location, model: str | None = None
+) -> DataFrame:
     """For each input, the other input that best accounts for the spread of its attributions."""
-    return summaries.strongest_partners(materialize(_explained(spark, input_dir)), INPUTS)
+    return summaries.strongest_partners(materialize(_explained(spark, input_dir, model)), INPUTS)
 
 
-def interaction_effects(spark: SparkSession, input_dir: Location) -> DataFrame:
+def interaction_effects(
+    spark: SparkSession, input_dir: Location, model: str | None = None
+) -> DataFrame:
     """Every main effect and pairwise interaction over the test stays, to find those that matter."""
     pairs = list(combinations_with_replacement(sorted(INPUTS), 2))
-    interactions = interaction_rows(*_test_windows_and_trees(spark, input_dir), pairs)
+    interactions = interaction_rows(*_test_windows_and_trees(spark, input_dir, model), pairs)
     return summaries.summarise_interactions(interactions)
 
 
-def cross_day_interaction(spark: SparkSession, input_dir: Location) -> DataFrame:
+def cross_day_interaction(
+    spark: SparkSession, input_dir: Location, model: str | None = None
+) -> DataFrame:
     """How each feature's two days interact, which shows whether the trees read trends."""
     width = len(HOSPITAL_FEATURES)
     day1, day2 = INPUTS[:width], INPUTS[width:]
     pairs = list(zip(day1 + day1 + day2, day2 + day1 + day2, strict=True))
     rows = explode_features(
-        with_interactions(*_test_windows_and_trees(spark, input_dir), pairs),
+        with_interactions(*_test_windows_and_trees(spark, input_dir, model), pairs),
         HOSPITAL_FEATURES,
         [STAY, "death"],
         value_day1=F.slice("features", 1, width),
@@ -101,17 +122,19 @@ def cross_day_interaction(spark: SparkSession, input_dir: Location) -> DataFrame
     return leading_with(rows, STAY, "feature")
 
 
-def _saved_trees(spark: SparkSession, input_dir: Location) -> TreeEnsemble:
+def _saved_trees(spark: SparkSession, input_dir: Location, model: str | None) -> TreeEnsemble:
+    if model:
+        return load_ensemble(load_from_folder(spark, model), INPUTS)
     return load_ensemble(read_table(spark, input_dir, "boosted_trees"), INPUTS)
 
 
 def _test_windows_and_trees(
-    spark: SparkSession, input_dir: Location
+    spark: SparkSession, input_dir: Location, model: str | None
 ) -> tuple[DataFrame, TreeEnsemble]:
-    ensemble = _saved_trees(spark, input_dir)
+    ensemble = _saved_trees(spark, input_dir, model)
     windows = flat_windows(Hospital(spark, input_dir).test_steps, WINDOW_DAYS, DISCHARGE)
     return windows.repartition(shuffle_width(spark)), ensemble
 
 
-def _explained(spark: SparkSession, input_dir: Location) -> DataFrame:
-    return explain_trees(*_test_windows_and_trees(spark, input_dir))
+def _explained(spark: SparkSession, input_dir: Location, model: str | None) -> DataFrame:
+    return explain_trees(*_test_windows_and_trees(spark, input_dir, model))

@@ -1 +1 @@
-"""Reading raw exports, and writing results, stores and intermediate tables."""
+"""Reading a job's input tables and writing its results."""

@@ -17,7 +17,7 @@ from wardlens.operators.columns import (
     quoted,
 )
 from wardlens.operators.ordering import with_rank
-from wardlens.sources.files import Location, exists
+from wardlens.storage.files import Location, exists
 
 DIALECT = {
     "header": True,

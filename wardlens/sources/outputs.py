@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.session import run_together
 from wardlens.sources.csv_files import csv_writer
-from wardlens.sources.files import Location, child
-from wardlens.sources.scratch import scratch_folder
+from wardlens.storage.files import Location, child
+from wardlens.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.operators.columns import require_columns
 from wardlens.session import run_together
 from wardlens.sources.csv_files import read_csv
-from wardlens.sources.files import Location, child, exists
 from wardlens.sources.schemas import LAYOUTS
-from wardlens.sources.scratch import materialize
+from wardlens.storage.files import Location, child, exists
+from wardlens.storage.scratch import materialize
 
 SUFFIXES = (".parquet", ".csv.gz", ".csv")
 

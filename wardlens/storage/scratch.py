@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.sources.files import child, make_transient_folder
+from wardlens.storage.files import child, make_transient_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

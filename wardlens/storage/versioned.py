@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.session import small_table
-from wardlens.sources.files import Location, child, exists, list_names
+from wardlens.storage.files import Location, child, exists, list_names
 
 VERSION_NAME = re.compile(r"(\d{10})-(full|changes)(?:-batch(\d+))?")
 
@@ -69,6 +69,10 @@ class VersionedTable:
         untouched = base.join(changes, self.keys, "left_anti").select(base.columns)
         return untouched.unionByName(changes.where(F.col("_age") == 1).select(base.columns))
 
+    def all_writes(self) -> DataFrame:
+        """The same as `read` if keys were only ever inserted, but without any shuffle."""
+        return self._read(self._live_versions())
+
     def last_write(self) -> DataFrame:
         """The rows given to the newest finished `replace` or `upsert`."""
         return self._read(self._live_versions()[:1])

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from wardlens.sources.files import Location
 from wardlens.sources.schemas import LAYOUTS
+from wardlens.storage.files import Location
 
 # Spark would otherwise skip a delivered file that is over a week older than the newest one.
 MAX_FILE_AGE = "36500d"

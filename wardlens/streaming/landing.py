@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.operators.concepts import Converters, triage_events
-from wardlens.sources.files import Location
+from wardlens.storage.files import Location
 
 LANDED, QUARANTINE = "landed", "quarantine"
 

@@ -14,8 +14,8 @@ from wardlens.models.batches import broadcast_model
 from wardlens.models.lstm import SequenceModel, State
 from wardlens.models.scan import STATE_COLUMNS
 from wardlens.models.scoring import score_stays
-from wardlens.sources.files import Location
-from wardlens.sources.versioned import VersionedTable
+from wardlens.storage.files import Location
+from wardlens.storage.versioned import VersionedTable
 from wardlens.vocabulary import STAY
 
 RISK_COLUMNS = "row_id bigint, hadm_id string, day int, is_late boolean, step int, risk double"

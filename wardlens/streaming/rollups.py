@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.coverage import is_stay_day, item_days
 from wardlens.operators.days import CELL, day_blocks, first_readings
-from wardlens.sources.files import Location, child
-from wardlens.sources.scratch import cached
-from wardlens.sources.versioned import VersionedTable
+from wardlens.storage.files import Location, child
+from wardlens.storage.scratch import cached
+from wardlens.storage.versioned import VersionedTable
 from wardlens.vocabulary import PANEL_CONCEPTS, STAY, STAY_DAY
 
 
@@ -36,7 +36,7 @@ class DailyValues:
         if self.table.holds_batch(batch_id):
             return
         with cached(first_readings(readings)) as arrived:
-            held = _on_dates_of(arrived, self.table).join(arrived, list(CELL), "left_semi")
+            held = _on_dates_of(arrived, self.read()).join(arrived, list(CELL), "left_semi")
             cells = arrived.unionByName(held).groupBy(*CELL)
             merged = cells.agg(
                 F.min_by("value", "source_row_id").alias("value"),
@@ -71,7 +71,7 @@ class ItemCoverage:
         keys = self.seen.keys
         with cached(item_days(events)) as arrived:
             if not self.seen.holds_batch(batch_id):
-                known = _on_dates_of(arrived, self.seen)
+                known = _on_dates_of(arrived, self.seen.all_writes())
                 fresh = arrived.where(is_stay_day()).join(known, keys, "left_anti")
                 self.seen.upsert(fresh.select(keys), batch_id)
             new_days = self.seen.last_write().select("itemid", F.lit(0), F.lit(1))
@@ -107,7 +107,8 @@ class DayBlocks:
         Merging the same readings again finds nothing to change.
         """
         with cached(self._blocks(readings)) as late:
-            held = _on_dates_of(late, self.table).select(*STAY_DAY, F.struct("*").alias("held"))
+            stored = _on_dates_of(late, self.table.read())
+            held = stored.select(*STAY_DAY, F.struct("*").alias("held"))
             cells, taken, altered = {}, [], []
             for name in self.concepts:
                 source = f"{name}_source"
@@ -132,12 +133,12 @@ class DayBlocks:
         return day_blocks(readings, self.concepts, keep_sources=True)
 
 
-def _on_dates_of(arrived: DataFrame, table: VersionedTable) -> DataFrame:
+def _on_dates_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows in the arrivals' span of dates. Day numbers carry even a mistyped year."""
     day_number = F.unix_date("chartdate")
     span = arrived.agg(F.min(day_number), F.max(day_number)).first()
     first, last = (F.date_from_unix_date(F.lit(day)) for day in span)
-    return table.read().where(F.col("chartdate").between(first, last))
+    return stored.where(F.col("chartdate").between(first, last))
 
 
 def _any_of(conditions: Sequence[Column]) -> Column:

@@ -72,8 +72,8 @@ BODY_MEASUREMENTS = ("weight_kg", "height_inches", "bmi")
 # The comorbidities that the models use.
 MODEL_FLAGS = ("chronic_kidney_disease", "obesity", "heart_disease", "asthma")
 
-# Laboratory values and vital signs that are charted on nearly every day.
-ROUTINE_MEASUREMENTS = (
+# The measurements that a day needs in order to enter the hospital cohort.
+COHORT_MEASUREMENTS = (
     "creatinine",
     "hco3",
     "hr",
@@ -82,20 +82,41 @@ ROUTINE_MEASUREMENTS = (
     "potassium",
     "rr",
     "sodium",
+    "weight_kg",
+    "sao2",
 )
 
-# The measurements that a day needs in order to enter the hospital cohort.
-COHORT_MEASUREMENTS = (*ROUTINE_MEASUREMENTS, "weight_kg", "sao2")
+# The inputs of the hospital models, in vector order.
+HOSPITAL_FEATURES = (
+    "creatinine",
+    "hco3",
+    "hr",
+    "haemoglobin",
+    "platelet_count",
+    "potassium",
+    "rr",
+    "sodium",
+    "age",
+    "gender",
+    "chronic_kidney_disease",
+    "obesity",
+    "heart_disease",
+    "asthma",
+    "weight_kg",
+    "sao2",
+)
 
-# The inputs of the hospital models and of the registry models, in vector order.
-HOSPITAL_FEATURES = (*ROUTINE_MEASUREMENTS, "age", "gender", *MODEL_FLAGS, "weight_kg", "sao2")
+# The inputs of the registry models, in vector order.
 REGISTRY_FEATURES = (
     "creatinine",
     "haemoglobin",
     "platelet_count",
     "age",
     "gender",
-    *MODEL_FLAGS,
+    "chronic_kidney_disease",
+    "obesity",
+    "heart_disease",
+    "asthma",
     "weight_kg",
     "sao2",
     "ph",
