@@ -16,9 +16,14 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def parse_decimal(text: Column) -> Column:
+    """Read decimal text; a bare cast would also accept '98.6F', '1d' and 'NaN'."""
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+
+
 def parse_number(text: Column) -> Column:
-    """Read a finite decimal number; a bare cast would also accept '98.6F', '1d' and 'NaN'."""
-    return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
+    """Read decimal text whose value is finite, which that of '1e999' is not."""
+    return finite(parse_decimal(text))
 
 
 def ratio(dividend: Column, divisor: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import tobacco_use
-from wardlens.functions.numbers import parse_number
+from wardlens.functions.numbers import finite, parse_decimal
 from wardlens.functions.text import non_empty
 from wardlens.functions.times import chart_date
 from wardlens.session import small_table
@@ -78,17 +78,14 @@ def convert_events(
     rule, a function from the text column to a number column.
     """
     filled = events.where(F.isnotnull(STAY) & F.isnotnull("charttime") & (F.col("value") != ""))
-    return name_concepts(filled, dictionary).select(*_reading_columns(converters))
+    return _as_readings(name_concepts(filled, dictionary), converters).drop("raw_value")
 
 
 def triage_events(
     events: DataFrame, dictionary: DataFrame, converters: Converters | None = None
 ) -> DataFrame:
     """Convert every row of a known concept, keeping its text and naming any fault in `status`."""
-    readings = name_concepts(events, dictionary).select(
-        *_reading_columns(converters), F.col("value").alias("raw_value")
-    )
-    return readings.withColumn(
+    return _as_readings(name_concepts(events, dictionary), converters).withColumn(
         "status",
         F.when(F.isnull(STAY), "no_stay")
         .when(F.isnull("charttime"), "no_time")
@@ -98,10 +95,18 @@ def triage_events(
     )
 
 
-def _reading_columns(converters: Converters | None) -> list[Column | str]:
+def _as_readings(named: DataFrame, converters: Converters | None) -> DataFrame:
     text = F.col("value")
-    number = parse_number(text)
+    number = parse_decimal(text)
     for concept, convert in {**DEFAULT_CONVERTERS, **(converters or {})}.items():
         number = F.when(F.col("concept") == concept, convert(text).cast("double")).otherwise(number)
-    date = chart_date(F.col("charttime"))
-    return ["row_id", STAY, "concept", "charttime", date.alias("chartdate"), number.alias("value")]
+    readings = named.select(
+        "row_id",
+        STAY,
+        "concept",
+        "charttime",
+        chart_date(F.col("charttime")).alias("chartdate"),
+        number.alias("value"),
+        text.alias("raw_value"),
+    )
+    return readings.withColumn("value", finite(F.col("value")))

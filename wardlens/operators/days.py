@@ -35,8 +35,8 @@ def day_blocks(
 ) -> DataFrame:
     """One row per stay and date that has a value, with each concept's first value as a column.
 
-    With `keep_sources`, `<concept>_source` holds the `order_by` of the reading behind each value.
-    Conditional aggregates need one shuffle, where `pivot` would need two.
+    `order_by` should have no ties. With `keep_sources`, `<concept>_source` holds its value for the
+    reading that was taken. Conditional aggregates need one shuffle, where `pivot` would need two.
     """
     usable = readings.withColumn("_order", F.when(F.isnotnull("value"), F.col(order_by)))
     orders = {name: f"if(concept = {name!r}, _order, NULL)" for name in concepts}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.numbers import array_total, is_padding
 from wardlens.operators.columns import feature_vector
 from wardlens.operators.ordering import with_rank, with_running_totals
+from wardlens.session import broadcast_if_small, shuffle_width
 from wardlens.vocabulary import STAY
 
 ADMISSION, DISCHARGE = "admission", "discharge"
@@ -114,20 +115,27 @@ def assemble(steps: DataFrame) -> DataFrame:
 
 def pad(sequences: DataFrame, stays: DataFrame, min_length: int = 0) -> DataFrame:
     """Append zero steps up to the longest of the split's `stays`, or to `min_length` if more."""
-    per_split = stays.groupBy("split").agg(F.max("length").alias("longest"))
+    per_split = broadcast_if_small(stays.groupBy("split").agg(F.max("length").alias("longest")))
     missing = F.greatest("longest", F.lit(min_length)) - F.col("length")
     zero_step = F.array_repeat(F.lit(0.0), F.size(F.col("steps")[0]))
     return (
-        sequences.join(F.broadcast(per_split), "split")
+        sequences.join(per_split, "split")
         .withColumn("steps", F.concat("steps", F.array_repeat(zero_step, missing)))
         .select(sequences.columns)
     )
 
 
-def slice_sequences(sequences: DataFrame) -> DataFrame:
-    """For each k up to a stay's length: its first k steps, its last k, and all but its last k."""
+def slice_sequences(sequences: DataFrame, slices_per_block: int = 64) -> DataFrame:
+    """For each k up to a stay's length: its first k steps, its last k, and all but its last k.
+
+    The result grows with the square of a stay's length, so blocks of k go to different tasks.
+    """
     k, length = F.col("k"), F.col("length")
-    return sequences.withColumn("k", F.explode(F.sequence(F.lit(1), length))).select(
+    first_ks = F.explode(F.sequence(F.lit(1), length, F.lit(slices_per_block)))
+    blocks = sequences.withColumn("k", first_ks)
+    dealt = blocks.repartition(shuffle_width(sequences.sparkSession), STAY, "k")
+    all_ks = F.explode(F.sequence(k, F.least(k + slices_per_block - 1, length)))
+    return dealt.withColumn("k", all_ks).select(
         STAY,
         "k",
         "length",

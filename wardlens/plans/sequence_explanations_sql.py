@@ -1,35 +1,31 @@
 """The adder's exact attributions in DuckDB SQL, with which the tests compare the Spark job."""
 
 from wardlens.plans.model_inputs_sql import EXPLODE_SEQUENCES
-from wardlens.plans.sequence_reports_sql import unrolled
+from wardlens.plans.sequence_reports_sql import advanced, lstm, unrolled
 
 _REAL_STEPS = "SELECT seq_id AS id, step, [digit, one]::DOUBLE[] AS features FROM steps"
 
 ADDITION_ATTRIBUTIONS = f"""
 WITH steps AS MATERIALIZED (FROM ({EXPLODE_SEQUENCES}) WHERE split = 'test'),
-adder AS (FROM sequence_models WHERE model = 'adder'),
+lstm AS MATERIALIZED ({lstm("adder")}),
 incoming AS (SELECT id AS seq_id, step + 1 AS step, h, c FROM ({unrolled(_REAL_STEPS, "adder")})),
-points AS (SELECT unnest(background) AS point, unnest(background_weight) AS weight FROM adder),
-mixed AS (
-    SELECT seq_id, step, digit, one, stateful, present, weight, point, adder.*, units AS u,
-           [if(present & 1 > 0, digit, point[1]), if(present & 2 > 0, one, point[2])] AS x,
-           if(stateful AND step > 1, h, repeat([0::DOUBLE], units)) AS old_h,
-           if(stateful AND step > 1, c, repeat([0::DOUBLE], units)) AS old_c
-    FROM steps LEFT JOIN incoming USING (seq_id, step), adder, points,
+points AS (
+    SELECT zeros, unnest(background) AS point, unnest(background_weight) AS weight FROM lstm
+), mixed AS (
+    SELECT seq_id, step, digit, one, stateful, present, weight, point,
+           [if(present & 1 > 0, digit, point[1]), if(present & 2 > 0, one, point[2])] AS features,
+           if(stateful AND step > 1, h, zeros) AS h, if(stateful AND step > 1, c, zeros) AS c
+    FROM steps LEFT JOIN incoming USING (seq_id, step), points,
          range(4) coalitions(present), unnest([false, true]) methods(stateful)
-), opened AS (
-    SELECT *, list_transform(bias, lambda b, j: b + list_dot_product(
-        x || old_h, list_transform(kernel || recurrent, lambda weights: weights[j]))) AS z
-    FROM mixed
+), outputs AS (
+    SELECT features, h, c,
+           head_bias + list_dot_product(head, if(features = [0, 0], h, new_h)) AS output
+    FROM ({advanced("SELECT DISTINCT features, h, c FROM mixed")}),
+         (SELECT head, head_bias FROM lstm)
 ), worths AS (
-    SELECT seq_id, step, digit, stateful, present,
-           bool_or(point[1] <> digit) AS digit_plays, bool_or(point[2] <> one) AS one_plays,
-           sum(weight * (head_bias + list_dot_product(head, if(x = [0, 0], old_h, list_transform(
-               old_c, lambda kept, j:
-               tanh(kept / (1 + exp(-z[u + j])) + tanh(z[2 * u + j]) / (1 + exp(-z[j])))
-               / (1 + exp(-z[3 * u + j]))
-           ))))) AS worth
-    FROM opened GROUP BY seq_id, step, digit, stateful, present
+    SELECT seq_id, step, digit, stateful, present, sum(weight * output) AS worth,
+           bool_or(point[1] <> digit) AS digit_plays, bool_or(point[2] <> one) AS one_plays
+    FROM mixed JOIN outputs USING (features, h, c) GROUP BY ALL
 ), games AS (
     SELECT * EXCLUDE (present, worth), list(worth ORDER BY present) AS v,
            (SELECT any_value(worth) FROM worths WHERE present = 0 AND NOT stateful) AS base

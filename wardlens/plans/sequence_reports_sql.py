@@ -3,37 +3,43 @@
 from wardlens.plans.model_inputs_sql import REGISTRY_STEPS
 
 
+def lstm(model: str) -> str:
+    """A saved model with its weights as `gates`: a vector per gate column, for inputs, h and 1."""
+    return f"""
+    SELECT *, repeat([0::DOUBLE], units) AS zeros, list_transform(
+        bias, lambda b, j: list_transform(kernel || recurrent, lambda weights: weights[j]) || [b]
+    ) AS gates
+    FROM sequence_models WHERE model = '{model}'"""
+
+
+def advanced(rows: str) -> str:
+    """Add `new_h` and `new_c`, one step of the table `lstm`, to rows of `features`, `h`, `c`."""
+    return f"""
+    SELECT * EXCLUDE z,
+           list_transform(new_c, lambda x, j: tanh(x) / (1 + exp(-z[3 * len(c) + j]))) AS new_h
+    FROM (
+        SELECT *, list_transform(c, lambda kept, j:
+            kept / (1 + exp(-z[len(c) + j])) + tanh(z[2 * len(c) + j]) / (1 + exp(-z[j]))) AS new_c
+        FROM (
+            SELECT fed.* EXCLUDE given,
+                   list_transform(gates, lambda gate: list_dot_product(given, gate)) AS z
+            FROM (SELECT *, features || h || [1] AS given FROM ({rows})) fed, lstm
+        )
+    )"""
+
+
 def unrolled(steps: str, model: str = "mortality") -> str:
     """A saved LSTM's state and raw `output` after each of `steps`: (id, step, features) rows."""
+    following = """SELECT id, inputs.step, features, h, c FROM states JOIN inputs USING (id)
+                   WHERE inputs.step = states.step + 1"""
     return f"""
-    WITH RECURSIVE lstm AS MATERIALIZED (
-        SELECT units AS u, head, head_bias, bias, list_transform(
-            generate_series(1, 4 * units),
-            lambda j: list_transform(kernel || recurrent, lambda weights: weights[j])
-        ) AS gates
-        FROM sequence_models WHERE model = '{model}'
-    ), fed AS MATERIALIZED ({steps}), states AS (
-        SELECT id, 0 AS step, repeat([0::DOUBLE], u) AS h, h AS c FROM fed, lstm WHERE step = 1
-        UNION ALL (
-            WITH opened AS (
-                SELECT id, fed.step, any_value(c) AS old, len(any_value(c)) AS u,
-                       list(shift + list_dot_product(features || h, gate) ORDER BY j) AS z
-                FROM states JOIN fed USING (id), (
-                    SELECT unnest(gates) AS gate, unnest(bias) AS shift,
-                           generate_subscripts(bias, 1) AS j FROM lstm
-                )
-                WHERE fed.step = states.step + 1 GROUP BY id, fed.step
-            ), updated AS (
-                SELECT *, list_transform(old, lambda kept, j:
-                    kept / (1 + exp(-z[u + j])) + tanh(z[2 * u + j]) / (1 + exp(-z[j]))) AS c
-                FROM opened
-            )
-            SELECT id, step, list_transform(c, lambda x, j: tanh(x) / (1 + exp(-z[3 * u + j]))), c
-            FROM updated
-        )
+    WITH RECURSIVE lstm AS MATERIALIZED ({lstm(model)}), inputs AS MATERIALIZED ({steps}),
+    states AS (
+        SELECT id, 0 AS step, zeros AS h, zeros AS c FROM inputs, lstm WHERE step = 1
+        UNION ALL SELECT id, step, new_h, new_c FROM ({advanced(following)})
     )
-    SELECT *, list_dot_product(h, (SELECT head FROM lstm)) + (SELECT head_bias FROM lstm) AS output
-    FROM states WHERE step > 0"""
+    SELECT states.*, list_dot_product(h, head) + head_bias AS output
+    FROM states, lstm WHERE step > 0"""
 
 
 def _scores(steps: str) -> str:
