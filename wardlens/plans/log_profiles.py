@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.operators import coverage
 from wardlens.operators.statistics import approximate_quartiles
 from wardlens.plans.datasets import chart_readings
+from wardlens.session import run_together
 from wardlens.sources.outputs import OutputFolder
 from wardlens.sources.tables import read_for_several_passes, read_table
 from wardlens.storage.files import Location
@@ -28,9 +29,15 @@ def item_profile(
     events = read_for_several_passes(spark, input_dir, "chartevents")
     output = OutputFolder(spark, output_dir)
     counts = materialize(coverage.count_items(events))
-    leading = coverage.with_labels(coverage.leading_items(counts, top), labels)
-    profile = output.write_table("item_profile", coverage.with_log_totals(leading, events, counts))
-    output.write_csv(item_profile=profile, completeness_curve=coverage.completeness(events, counts))
+
+    def publish_profile() -> DataFrame:
+        leading = coverage.with_labels(coverage.leading_items(counts, top), labels)
+        return output.publish("item_profile", coverage.with_log_totals(leading, events, counts))
+
+    def publish_curve() -> None:
+        output.write_csv(completeness_curve=coverage.completeness(events, counts))
+
+    profile, _ = run_together(spark, [publish_profile, publish_curve])
     return profile
 
 

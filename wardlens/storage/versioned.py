@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from wardlens.session import small_table
 from wardlens.storage.files import Location, child, exists, list_names
 
+log = logging.getLogger(__name__)
+
 VERSION_NAME = re.compile(r"(\d{10})-(full|changes)(?:-batch(\d+))?")
 
 
@@ -81,6 +84,8 @@ class VersionedTable:
         """The stored rows. `build` is called only if there are none yet, or on `refresh`."""
         if refresh or not self.exists():
             self.replace(build())
+        else:
+            log.info("Reusing %s", self.path)
         return self.read()
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
