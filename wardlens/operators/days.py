@@ -36,13 +36,13 @@ def day_blocks(
     """One row per stay and date that has a value, with each concept's first value as a column.
 
     `order_by` should have no ties. With `keep_sources`, `<concept>_source` holds its value for the
-    reading that was taken. Conditional aggregates need one shuffle, where `pivot` would need two.
+    reading that was taken. Filtered aggregates need one shuffle, where `pivot` would need two.
     """
     usable = readings.withColumn("_order", F.when(F.isnotnull("value"), F.col(order_by)))
-    orders = {name: f"if(concept = {name!r}, _order, NULL)" for name in concepts}
-    columns = [f"min_by(value, {order}) AS {quoted(name)}" for name, order in orders.items()]
+    only = {name: f"FILTER (WHERE concept = {name!r})" for name in concepts}
+    columns = [f"min_by(value, _order) {only[name]} AS {quoted(name)}" for name in concepts]
     if keep_sources:
-        columns += [f"min({order}) AS {quoted(name + '_source')}" for name, order in orders.items()]
+        columns += [f"min(_order) {only[name]} AS {quoted(name + '_source')}" for name in concepts]
     blocks = usable.groupBy(*STAY_DAY).agg(*map(F.expr, columns))
     # Filtering afterwards keeps Spark from parsing every text twice, for the filter and the value.
     return blocks.dropna(how="all", subset=list(concepts))

@@ -89,7 +89,7 @@ def daily_panel(
 def first_known_values(rows: DataFrame, key: str = STAY, order_by: str = "chartdate") -> DataFrame:
     """One row per key with each column's first non-null value, so a row can mix dates."""
     firsts = (
-        F.expr(f"min_by({name}, nvl2({name}, {quoted(order_by)}, NULL)) AS {name}")
+        F.expr(f"min_by({name}, {quoted(order_by)}) FILTER (WHERE {name} IS NOT NULL) AS {name}")
         for name in map(quoted, rows.drop(key).columns)
     )
     return rows.groupBy(key).agg(*firsts)
