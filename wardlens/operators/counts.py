@@ -29,6 +29,7 @@ def count_stages(stages: Mapping[str, DataFrame], key: str = STAY) -> DataFrame:
         .agg(F.sum("n_rows").alias("n_rows"))
         .groupBy("stage_no", F.element_at(text_array(stages), F.col("stage_no")).alias("stage"))
         .agg(F.sum("n_rows").alias("n_rows"), F.count(key).alias("n_stays"))
+        .orderBy("stage_no")
     )
 
 
