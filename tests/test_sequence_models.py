@@ -86,13 +86,13 @@ def test_every_suffix_starts_from_the_zero_state(steps):
         assert row.score == close_to(lstm_score(MODEL, SEQUENCES[stay][-k:]))
 
 
-@pytest.mark.parametrize("forget_bias", [-3.0, 30.0])
+@pytest.mark.parametrize("forget_bias", [-6.0, -1.0, 30.0])
 def test_long_suffixes_are_right_whether_or_not_the_model_forgets(spark, forget_bias):
-    model, sequences = model_with_forget_bias(forget_bias), random_sequences([120])
+    model, sequences = model_with_forget_bias(forget_bias), random_sequences([220])
     scores = rows_of(
         score_suffixes(steps_table(spark, sequences), model, block_size=50), "k", "score"
     )
-    assert scores == [(k, close_to(lstm_score(model, sequences["s0"][-k:]))) for k in range(1, 121)]
+    assert scores == [(k, close_to(lstm_score(model, sequences["s0"][-k:]))) for k in range(1, 221)]
 
 
 def test_a_gap_in_the_steps_is_an_error(steps):

@@ -2,6 +2,9 @@
 
 Unlike prefixes, suffixes cannot be read off one pass. A block of them is advanced side by side on
 one read of the stay's steps instead, and the blocks of a long stay go to different tasks.
+
+A block seldom has to run to the end of a long stay. Once the model has forgotten where its suffixes
+began, they all score the same as the first suffix of the next block.
 """
 
 from __future__ import annotations
@@ -15,39 +18,66 @@ from pyspark.sql import functions as F
 
 from wardlens.models.batches import broadcast_model, extend, extended_schema, in_slices, to_matrix
 from wardlens.models.lstm import SAME_STATE, SequenceModel
-from wardlens.session import shuffle_width
+from wardlens.session import broadcast_if_small, shuffle_width
+from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import STAY
 
 
 def score_suffixes(
-    steps: DataFrame, model: SequenceModel, key: str = STAY, block_size: int = 2_048
+    steps: DataFrame, model: SequenceModel, key: str = STAY, block_size: int = 512
 ) -> DataFrame:
     """For each stay and each `k` up to its length, the `score` of its last k steps alone."""
+    scored = materialize(_score_blocks(steps, model, key, block_size, stop_early=True))
+    if not scored.where(~F.col("_settled")).isEmpty():
+        return _score_blocks(steps, model, key, block_size, stop_early=False).drop("_settled")
+    ran_to_the_end = scored.where((F.col("length") > 2 * block_size) & ~F.isnan("score"))
+    longest = ran_to_the_end.groupBy(key).agg(F.max_by("score", "k").alias("_same"))
+    filled = scored.join(broadcast_if_small(longest), key, "left")
+    return filled.withColumn("score", F.nanvl("score", "_same")).drop("_settled", "_same")
+
+
+def _score_blocks(
+    steps: DataFrame, model: SequenceModel, key: str, size: int, stop_early: bool
+) -> DataFrame:
+    """Run each block to the end of the stay, or with `stop_early` to the end of the next block.
+
+    Suffixes that stop early score NaN. They are `_settled` if they have joined the next block's.
+    """
     shared = broadcast_model(steps.sparkSession, model)
-    schema = extended_schema(steps, steps.drop("step", "features").columns, "k int, score double")
+    kept = steps.drop("step", "features").columns
+    schema = extended_schema(steps, kept, "k int, score double, _settled boolean")
     names = schema.names
 
-    def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        suffixes = _OpenSuffixes(shared.value, block_size)
+    def run_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        suffixes = _OpenSuffixes(shared.value, size + 1)
         for batch in in_slices(batches):
-            step, length, block = (batch[name].to_numpy() for name in ("step", "length", "_block"))
+            step, length, stop, block = (
+                batch[name].to_numpy() for name in ("step", "length", "_stop", "_block")
+            )
             finished = []
             for row, features in enumerate(to_matrix(batch["features"])):
                 suffixes.advance(features)
-                if step[row] == length[row]:
-                    scores = suffixes.close()
-                    k = length[row] - block[row] * block_size - np.arange(len(scores))
-                    finished.append((np.full(len(scores), row), k.astype(np.int32), scores))
+                if step[row] == stop[row]:
+                    is_whole = stop[row] == length[row]
+                    settled = is_whole or suffixes.merged == size
+                    scores = np.where(is_whole, suffixes.close()[:size], np.nan)
+                    k = np.int32(length[row] - block[row] * size - np.arange(len(scores)))
+                    finished.append(np.broadcast_arrays(row, k, scores, settled))
             if finished:
                 rows, *added = map(np.concatenate, zip(*finished, strict=True))
                 yield extend(batch.take(rows), names, added)
 
-    last_block = F.floor((F.col("step") - 1) / block_size)
+    own_block = F.floor((F.col("step") - 1) / size)
+    first_block, stop = F.lit(0), F.col("length")
+    if stop_early:
+        first_block = F.greatest(first_block, own_block - 1)
+        stop = F.least(stop, (F.col("_block") + 2) * size)
     return (
-        steps.withColumn("_block", F.explode(F.sequence(F.lit(0), last_block)))
+        steps.withColumn("_block", F.explode(F.sequence(first_block, own_block)))
+        .withColumn("_stop", stop)
         .repartition(shuffle_width(steps.sparkSession), key, "_block")
         .sortWithinPartitions(key, "_block", "step")
-        .mapInArrow(score_blocks, schema)
+        .mapInArrow(run_blocks, schema)
     )
 
 
