@@ -41,12 +41,15 @@ def configure(spark):
     previous = {}
 
     def change(name, value):
-        previous.setdefault(name, spark.conf.get(name))
+        previous.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in previous.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

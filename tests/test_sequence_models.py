@@ -185,3 +185,14 @@ def test_a_saved_model_loads_unchanged_and_is_never_overwritten(spark, tmp_path)
         find_sequence_model(store.load("risk-1"), "other", MODEL.features)
     with pytest.raises(ValueError, match="folder name"):
         store.holds("../outside")
+
+
+def test_a_stay_is_kept_together_when_spark_would_split_a_skewed_join(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    sequences = random_sequences([600, *[1] * 20])
+    stays = spark.createDataFrame(zip(sequences), "hadm_id string")
+    final = scoring.score_stays(steps_table(spark, sequences).join(stays, "hadm_id", "left"), MODEL)
+    expected = {stay: lstm_score(MODEL, sequence) for stay, sequence in sequences.items()}
+    assert dict(rows_of(final, "hadm_id", "score")) == close_to(expected)

@@ -33,7 +33,9 @@ from wardlens.vocabulary import STAY
 # Held-out AUC has levelled off by this many trees on cohorts of a few thousand stays.
 DEFAULT_TREES = 60
 
+# The fewest stays worth a task, and the most that one should hold.
 STAYS_PER_TASK = (10_000, 1_000_000)
+
 STAGES_PER_CHECKPOINT = 10
 
 # A fit is a chain of short Spark jobs, so independent fits are run side by side to fill the gaps.

@@ -3,8 +3,8 @@
 A task reads its steps as a stream of batches, advances all stays of a batch together, and carries
 one state over to the next batch. No stay is ever held in memory, however long it is.
 
-A run is a stretch of one stay's steps that the model takes in order. It begins at step 1 from the
-zero state, or at any step whose optional columns `h` and `c` give the state to resume from.
+A run is a stay, or one segment of it, which the model takes in order. It begins at step 1 from the
+zero state, or at a later step whose optional columns `h` and `c` give the state to resume from.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardlens.models.batches import broadcast_model, extend, extended_schema, in_slices, to_matrix
 from wardlens.models.lstm import SequenceModel, State
@@ -54,14 +54,17 @@ def scan(
     names = schema.names
 
     def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return emit(_scan_batches(batches, shared.value, key), shared.value, names)
+        return emit(_scan_batches(batches, shared.value), shared.value, names)
 
+    run = [key]
     if SEGMENT in steps.columns:
-        dealt = steps.repartition(shuffle_width(steps.sparkSession), key, SEGMENT)
-    else:
-        # Spark drops this shuffle when the steps have just been numbered by the same key.
-        dealt = steps.repartition(key)
-    return dealt.sortWithinPartitions(key, "step").mapInArrow(scan_partition, schema)
+        run = [key, SEGMENT]
+        steps = steps.repartition(shuffle_width(steps.sparkSession), *run)
+    # The window binds Spark to keeping each run in one partition. A bare `repartition` after a join
+    # on the same key does not: it is dropped as redundant, and a skewed join may then be split.
+    previous = F.lag("step").over(Window.partitionBy(*run).orderBy("step"))
+    in_order = steps.withColumn("_previous", previous).sortWithinPartitions(*run, "step")
+    return in_order.mapInArrow(scan_partition, schema)
 
 
 def ends_of_runs(steps: DataFrame, model: SequenceModel, key: str, keep_state: bool) -> DataFrame:
@@ -83,32 +86,27 @@ def ends_of_runs(steps: DataFrame, model: SequenceModel, key: str, keep_state: b
     return scan(steps, model, key, emit, added, dropped=["features"])
 
 
-def _scan_batches(
-    batches: Iterable[pa.RecordBatch], model: SequenceModel, key: str
-) -> Iterator[Scanned]:
-    last_key = last_step = carried = None
+def _scan_batches(batches: Iterable[pa.RecordBatch], model: SequenceModel) -> Iterator[Scanned]:
+    carried = None
     for batch in in_slices(batches):
-        keys, step, inputs = batch[key], batch["step"].to_numpy(), to_matrix(batch["features"])
+        step, previous = batch["step"].to_numpy(), batch["_previous"].fill_null(0).to_numpy()
         resuming = _rows_with_state(batch)
-        new_stays = np.append(0, pc.run_end_encode(keys).run_ends.to_numpy()[:-1])
-        starts = np.union1d(new_stays, resuming)
-        ends = np.append(starts[1:], len(step))
-        opening, expected = model.zero_state(len(starts)), np.roll(step, 1) + 1
-        expected[new_stays], expected[resuming] = 1, step[resuming]
+        if previous[resuming].any() or np.delete(step != previous + 1, resuming).any():
+            raise ValueError("A stay's steps must run without gaps, from 1 or from a given state")
 
-        continues = keys[0] == last_key and 0 not in resuming
+        starts = np.union1d(0, np.flatnonzero(previous == 0))
+        ends = np.append(starts[1:], len(step))
+        opening, continues = model.zero_state(len(starts)), previous[0] != 0
         if continues:
             opening.put(slice(1), carried)
-            expected[0] = last_step + 1
         if resuming.size:
             given = State(*(to_matrix(batch[name].take(resuming)) for name in State._fields))
             opening.put(np.searchsorted(starts, resuming), given)
-        if (step != expected).any():
-            raise ValueError("A stay's steps must run without gaps, from 1 or from a given state")
 
+        inputs = to_matrix(batch["features"])
         after = model.unroll(inputs, ends - starts, opening)
         yield Scanned(batch, inputs, starts, ends, opening, after, continues)
-        last_key, last_step, carried = keys[-1], step[-1], after.take(slice(-1, None))
+        carried = after.take(slice(-1, None))
 
 
 def _rows_with_state(batch: pa.RecordBatch) -> np.ndarray:
