@@ -100,9 +100,10 @@ def test_a_model_that_needs_a_missing_input_is_refused(spark):
         ensemble_of(spark, TREES, INPUTS[2:])
 
 
-def test_fitted_trees_predict_unseen_stays_and_export_exactly(spark, stays):
+def test_fitted_trees_predict_unseen_stays_and_export_exactly(spark, stays, monkeypatch):
+    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
     settings = Boosting(n_trees=25, penalty=5, max_depth=3, row_share=0.8)
-    model = boosting.fit_trees(stays.where("hadm_id < 600"), settings)
+    model = boosting.TrainingSet(stays.where("hadm_id < 600")).fit(settings)
     trees = boosting.tree_table(spark, model, INPUTS)
     ensemble = load_ensemble(trees, INPUTS)
     assert len(ensemble.roots) == 25
@@ -119,7 +120,7 @@ def test_fitted_trees_predict_unseen_stays_and_export_exactly(spark, stays):
 
 
 def test_there_is_no_model_without_both_outcomes(stays):
-    assert boosting.fit_trees(stays.where("death = 0"), Boosting()) is None
+    assert boosting.TrainingSet(stays.where("death = 0")).fit(Boosting()) is None
     assert boosting.predict(stays, None).where(F.isnotnull("score")).isEmpty()
 
 

@@ -82,39 +82,37 @@ class Stage:
         return predicted.withColumn("margin", F.col("margin") + gain).drop("prediction")
 
 
-def fit_trees(train: DataFrame, settings: Boosting, weighted: bool = True) -> list[Stage] | None:
-    """Fit trees that predict `death` from `features`, or none if an outcome is absent."""
-    survivors, deaths = count_outcomes(train)
-    if not survivors or not deaths:
-        return None
-    plan = list(batched(range(settings.n_trees), settings.trees_per_stage))
-    if survivors + deaths < 2 * settings.stays_per_leaf:
-        # No split is possible, so further stages could only repeat a constant of the same sign.
-        plan = plan[:1]
-    n_tasks = task_count(train.sparkSession, survivors + deaths, *STAYS_PER_TASK)
-    weight = class_weight(survivors, deaths) if weighted else F.lit(1.0)
-    examples = _unscored(train.select(STAY, "features", "death", weight.alias("weight")))
-
-    stages = []
-    for tree_ids in plan:
-        if len(stages) % STAGES_PER_CHECKPOINT == 0:
-            # A fixed layout makes MLlib's seeded sampling a function of the training stays alone.
-            examples = materialize(examples.repartition(n_tasks, STAY).sortWithinPartitions(STAY))
-        regressor = RandomForestRegressor(
-            labelCol="step",
-            weightCol="curvature",
-            numTrees=len(tree_ids),
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.stays_per_leaf,
-            bootstrap=False,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            seed=settings.seed * settings.n_trees + tree_ids[0],
-        )
-        forest = regressor.fit(examples.selectExpr("features", NEWTON_STEP, CURVATURE))
-        stages.append(Stage(tree_ids, forest, settings.learning_rate))
-        examples = stages[-1].add_to_margin(examples)
-    return stages
+class TrainingSet:
+    """Stays with `features` and `death`, stored once for any number of fits."""
+
+    def __init__(self, train: DataFrame, weighted: bool = True):
+        survivors, deaths = count_outcomes(train)
+        self.n_stays = survivors + deaths
+        self.has_both_outcomes = survivors > 0 and deaths > 0
+        weight = class_weight(survivors, deaths) if weighted else F.lit(1.0)
+        examples = _unscored(train.select(STAY, "features", "death", weight.alias("weight")))
+        self.examples = self._stored(examples)
+
+    def fit(self, settings: Boosting) -> list[Stage] | None:
+        """Fit trees that predict death, or none if an outcome is absent."""
+        if not self.has_both_outcomes:
+            return None
+        plan = list(batched(range(settings.n_trees), settings.trees_per_stage))
+        if self.n_stays < 2 * settings.stays_per_leaf:
+            # No split is possible, so further stages could only add a constant of the same sign.
+            plan = plan[:1]
+        examples, stages = self.examples, []
+        for tree_ids in plan:
+            if stages and len(stages) % STAGES_PER_CHECKPOINT == 0:
+                examples = self._stored(examples)
+            stages.append(_grow_stage(examples, tree_ids, settings))
+            examples = stages[-1].add_to_margin(examples)
+        return stages
+
+    def _stored(self, examples: DataFrame) -> DataFrame:
+        """A fixed layout makes MLlib's seeded sampling a function of the training stays alone."""
+        n_tasks = task_count(examples.sparkSession, self.n_stays, *STAYS_PER_TASK)
+        return materialize(examples.repartition(n_tasks, STAY).sortWithinPartitions(STAY))
 
 
 def predict(windows: DataFrame, stages: Sequence[Stage] | None) -> DataFrame:
@@ -129,7 +127,7 @@ def predict(windows: DataFrame, stages: Sequence[Stage] | None) -> DataFrame:
 def fit_and_score(windows: DataFrame, settings: Boosting) -> DataFrame:
     """The stored scores of all windows under trees fitted to the training ones."""
     windows = materialize(windows)
-    return materialize(predict(windows, fit_trees(windows.where(in_training()), settings)))
+    return materialize(predict(windows, TrainingSet(windows.where(in_training())).fit(settings)))
 
 
 def tree_table(spark: SparkSession, stages: Sequence[Stage], inputs: Sequence[str]) -> DataFrame:
@@ -170,5 +168,21 @@ def tree_table(spark: SparkSession, stages: Sequence[Stage], inputs: Sequence[st
     )
 
 
+def _grow_stage(examples: DataFrame, tree_ids: tuple[int, ...], settings: Boosting) -> Stage:
+    regressor = RandomForestRegressor(
+        labelCol="step",
+        weightCol="curvature",
+        numTrees=len(tree_ids),
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.stays_per_leaf,
+        bootstrap=False,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        seed=settings.seed * settings.n_trees + tree_ids[0],
+    )
+    forest = regressor.fit(examples.selectExpr("features", NEWTON_STEP, CURVATURE))
+    return Stage(tree_ids, forest, settings.learning_rate)
+
+
 def _unscored(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"features": array_to_vector("features"), "margin": F.lit(0.0)})
