@@ -29,13 +29,25 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def make_transient_folder(spark: SparkSession, parent: Location, prefix: str) -> str:
-    """Make a new, uniquely named folder under `parent` that goes when the application ends."""
-    folder = child(parent, f"{prefix}-{os.urandom(16).hex()}")
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+def qualified(spark: SparkSession, location: Location) -> str:
+    """The location as a full URI, which means the same to every executor."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+class TransientFolder:
+    """A new, uniquely named folder that goes when it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: Location, prefix: str):
+        self.path = child(parent, f"{prefix}-{os.urandom(16).hex()}")
+        self._file_system, self._made = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written to it."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
 
 
 def _resolve(spark: SparkSession, location: Location):

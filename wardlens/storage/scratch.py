@@ -8,14 +8,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.storage.files import child, make_transient_folder
+from wardlens.storage.files import TransientFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    return make_transient_folder(spark, _shared_folder(spark), f"wardlens-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,10 +25,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives executors. Its readers also get column pruning and true
     sizes for choosing joins.
     """
-    spark = rows.sparkSession
-    path = child(scratch_folder(spark, "stage"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+class Workspace:
+    """The scratch tables of a job of many steps, which are removed when the block ends.
+
+    Inside the block, Spark also drops a step's shuffle files as soon as the step is done. The job
+    then needs room for its largest step, not for all of them together. What must outlast the block
+    is stored with `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._tables: list[tuple[DataFrame, TransientFolder]] = []
+
+    def __enter__(self) -> Workspace:
+        self._cleanup_before = self.spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        self.release(*(table for table, _ in self._tables))
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but for this block only."""
+        folder = _new_folder(self.spark, "step")
+        table = _write_and_read(rows, folder.path)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables early. A table that `store` did not return is left alone."""
+        for entry in list(self._tables):
+            if any(entry[0] is table for table in tables):
+                entry[1].remove()
+                self._tables.remove(entry)
 
 
 @contextmanager
@@ -39,6 +73,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TransientFolder:
+    return TransientFolder(spark, _shared_folder(spark), f"wardlens-{purpose}")
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = child(folder, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
