@@ -71,9 +71,9 @@ def test_without_labels_nothing_is_rejected(spark):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_held_out_documents_are_classified_well(spark, small_dir):
-    truth = {row["doc_id"]: row["toxic"] for row in sample_table(small_dir, "labels")}
-    report = toxicity_scores(spark, small_dir).where(F.col("held_out")).collect()
+def test_held_out_documents_are_classified_well(spark, large_dir):
+    truth = {row["doc_id"]: row["toxic"] for row in sample_table(large_dir, "labels")}
+    report = toxicity_scores(spark, large_dir).where(F.col("held_out")).collect()
     pairs = np.array([(truth[row.doc_id], row.predicted) for row in report if row.doc_id in truth])
-    assert pairs[pairs[:, 0] == 1, 1].mean() >= 0.8
-    assert pairs[pairs[:, 0] == 0, 1].mean() <= 0.02
+    assert pairs[pairs[:, 0] == 1, 1].mean() >= 0.9
+    assert pairs[pairs[:, 0] == 0, 1].mean() <= 0.01

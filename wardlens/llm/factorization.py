@@ -33,11 +33,9 @@ class Schedule(NamedTuple):
     """How a machine is fitted. It is the same for any number of examples."""
 
     n_factors: int = 8
-    n_steps: int = 1_000
+    n_steps: int = 800
     batch_size: int = 256
-    learning_rate: float = 0.1
-    l1_penalty: float = 2e-4
-    factor_penalty: float = 2e-3
+    learning_rate: float = 0.15
     seed: int = 0
 
 
@@ -64,15 +62,16 @@ class FactorizationMachine(NamedTuple):
 
 
 def fit_machine(
-    examples: SparseRows, labels: np.ndarray, n_features: int, schedule: Schedule
+    examples: SparseRows, labels: np.ndarray, penalties: np.ndarray, schedule: Schedule
 ) -> FactorizationMachine:
     """Fit by Adam on batches drawn equally from both classes, at a rate that falls to zero.
 
-    Without examples, the machine answers 0.5 to everything.
+    `penalties` has an L1 penalty for each feature's weight. Factors are held back just enough that
+    pairs which occur together by chance stay near zero. Without examples, every answer is 0.5.
     """
-    random = np.random.default_rng(schedule.seed)
-    factors = random.normal(0, 0.01, (n_features, schedule.n_factors)).astype(np.float32)
-    machine = FactorizationMachine(np.zeros(1, np.float32), np.zeros(n_features, np.float32), factors)
+    random, n_features = np.random.default_rng(schedule.seed), len(penalties)
+    factors = random.normal(0, 0.01, (n_features, schedule.n_factors))
+    machine = FactorizationMachine(*map(np.float32, (np.zeros(1), np.zeros(n_features), factors)))
     classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
     for step in range(1, schedule.n_steps + 1 if classes else 0):
@@ -80,8 +79,8 @@ def fit_machine(
         gradient = machine.gradient(
             examples.dense(rows, n_features), labels[rows].astype(np.float32)
         )
-        gradient.weights[:] += schedule.l1_penalty * np.sign(machine.weights)
-        gradient.factors[:] += schedule.factor_penalty * machine.factors
+        gradient.weights[:] += penalties * np.sign(machine.weights)
+        gradient.factors[:] += machine.factors / np.sqrt(len(labels))
         rate = schedule.learning_rate * (1 - step / (schedule.n_steps + 1))
         rate *= np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         # Factors act in pairs, so they must move more slowly than weights.

@@ -33,10 +33,13 @@ from wardlens.llm.texts import BATCH_BYTES, plain_words, whole_text
 from wardlens.storage.scratch import Workspace
 
 # A stem is the first so many bytes of a longer word. It carries over to unseen endings.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7)
 
 # In a text of this many words, one occurrence of a term counts half as much as in a short one.
-HALF_WEIGHT_WORDS = 300
+HALF_WEIGHT_WORDS = 200
+
+# A term's weight is held back the more, the weaker its evidence and the commoner in clean texts.
+WEAK_TERM_PENALTY, COMMON_TERM_PENALTY = 0.005, 0.3
 
 BATCH_ROWS = 256
 
@@ -61,8 +64,8 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows_per_class: int = 10_000,
-    n_telling_terms: int = 2_048,
-    n_frequent_terms: int = 512,
+    n_telling_terms: int = 1_024,
+    n_frequent_terms: int = 256,
     schedule: Schedule = Schedule(),
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks with `toxic` 0 or 1.
@@ -96,11 +99,7 @@ def fit_toxicity(
             .where(F.col("clean") + F.col("toxic") > 1)
         )
         sizes = dict(sample.groupBy("toxic").count().collect())
-        evidence = _evidence(sizes.get(0, 0), sizes.get(1, 0))
-        telling = counts.orderBy(evidence.desc(), "term").limit(n_telling_terms)
-        frequent = counts.orderBy(-F.col("clean") - F.col("toxic"), "term").limit(n_frequent_terms)
-        chosen = telling.union(frequent).toArrow()["term"].to_numpy()
-        terms = sorted_distinct(chosen.view(np.uint64))
+        terms, penalties = _choose_terms(counts, sizes, n_telling_terms, n_frequent_terms)
         rows = sample.withColumn("order", F.xxhash64("text", "toxic")).mapInArrow(
             partial(_example_rows, terms),
             "order bigint, toxic int, columns array<int>, values array<float>",
@@ -108,7 +107,7 @@ def fit_toxicity(
         examples = rows.toArrow().sort_by("order")
     columns, offsets = elements_of(examples["columns"].combine_chunks())
     features = SparseRows(columns, elements_of(examples["values"].combine_chunks())[0], offsets)
-    machine = fit_machine(features, examples["toxic"].to_numpy(), len(terms), schedule)
+    machine = fit_machine(features, examples["toxic"].to_numpy(), penalties, schedule)
     return ToxicityModel(terms, machine)
 
 
@@ -159,7 +158,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     columns = positions_in(terms, distinct)[codes]
     cells, counts = np.unique((owners << 32 | columns)[columns >= 0], return_counts=True)
     rows = cells >> 32
-    values = np.sqrt(counts / (1 + 3 * n_words[rows] / HALF_WEIGHT_WORDS)).clip(max=1)
+    values = np.tanh(counts / (1 + n_words[rows] / HALF_WEIGHT_WORDS))
     offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
     return SparseRows((cells & 0xFFFFFFFF).astype(np.int32), values.astype(np.float32), offsets)
 
@@ -174,12 +173,27 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": distinct.view(np.int64), "clean": clean, "toxic": toxic})
 
 
+def _choose_terms(
+    counts: DataFrame, sizes: dict[int, int], n_telling: int, n_frequent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the terms that the machine takes, in order, and the penalty of each."""
+    n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
+    counts = counts.withColumn("evidence", _evidence(n_clean, n_toxic))
+    telling = counts.orderBy(F.desc("evidence"), "term").limit(n_telling)
+    frequent = counts.orderBy(-F.col("clean") - F.col("toxic"), "term").limit(n_frequent)
+    chosen = telling.union(frequent).toArrow()
+    terms, rows = np.unique(chosen["term"].to_numpy().view(np.uint64), return_index=True)
+    evidence, clean = (chosen[name].to_numpy()[rows] for name in ("evidence", "clean"))
+    noise = np.sqrt(clean / max(1, n_clean * (n_clean + n_toxic)))
+    return terms, WEAK_TERM_PENALTY / (1 + evidence) + COMMON_TERM_PENALTY * noise
+
+
 def _evidence(n_clean: int, n_toxic: int) -> Column:
     """The log-likelihood ratio against a term's being as frequent in one class as in the other."""
 
     def likelihood(having: Column, n_texts: int) -> Column:
-        parts = (F.when(n > 0, n * F.log(n / n_texts)).otherwise(0) for n in (having, n_texts - having))
-        return sum(parts)
+        counts = (having, n_texts - having)
+        return sum(F.when(n > 0, n * F.log(n / n_texts)).otherwise(0) for n in counts)
 
     clean, toxic = F.col("clean"), F.col("toxic")
     apart = likelihood(clean, n_clean) + likelihood(toxic, n_toxic)
