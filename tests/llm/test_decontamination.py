@@ -51,9 +51,13 @@ def test_every_passage_within_the_budget_is_found_and_no_other(spark, fragmented
 
 def test_case_punctuation_scripts_and_document_borders(spark):
     items = ["Wie groß ist die Erde, über alles?", "東京は日本の首都です", "one two three four five six"]
-    texts = ["«WIE GROß — ist\ndie „Erde“ ÜBER alles»", "問:東京は日本の首都だす。", "one two three", "four five six"]
+    texts = [
+        "«WIE GROß — ist\ndie „Erde“ ÜBER alles»", "問:東京は日本の首都だす。", "one two three", "four five six"
+    ]
     docs = documents(spark, texts).coalesce(1).sort("doc_id")
-    assert matches_of(find_test_items(docs, items_table(spark, items))) == [[(0, 0)], [(1, 1)], [], []]
+    assert matches_of(find_test_items(docs, items_table(spark, items))) == [
+        [(0, 0)], [(1, 1)], [], []
+    ]
 
 
 def test_odd_rows_on_both_sides(spark):

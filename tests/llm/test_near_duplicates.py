@@ -54,7 +54,9 @@ def test_components_of_long_paths_and_hubs(spark, fragmented, every_key_is_hot):
     path = random.Random(0).sample(range(100), 100)
     edges = [*itertools.pairwise(path), *((500, n) for n in range(400, 450)), (7_000, 7_000)]
     with Workspace(spark) as work:
-        found = dict(connected_components(spark.createDataFrame(edges, EDGE_COLUMNS), work).collect())
+        found = dict(
+            connected_components(spark.createDataFrame(edges, EDGE_COLUMNS), work).collect()
+        )
     assert found == smallest_reachable([*path, *range(400, 450), 500], edges[:-1])
 
 
@@ -100,7 +102,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = with_clashes(documents(spark, rows), "kept", "component_id", "digest", "size")
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert rows_of(left, "doc_id", "kept") == [(1, "kept"), (3, "kept"), (4, "kept"), (None, "kept")]
+    assert rows_of(left, "doc_id", "kept") == [
+        (1, "kept"), (3, "kept"), (4, "kept"), (None, "kept")
+    ]
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
 

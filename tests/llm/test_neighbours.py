@@ -56,13 +56,17 @@ def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_smaller_ids(spark):
     points = np.random.default_rng(0).normal(size=(300, 8))
     points[::3] = points[0]
     vectors = vectors_table(spark, enumerate(points.tolist()))
-    found = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 6 == 0), 5, Search(tile_size=16))
+    found = nearest_neighbours(
+        vectors, vectors.where(F.col("vec_id") % 6 == 0), 5, Search(tile_size=16)
+    )
     assert rows_of(found) == [row for n in range(0, 300, 6) for row in brute_force(points, n, 5)]
 
 
 def test_odd_rows_take_no_part_and_short_lists_are_filled(spark):
     bad = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
-    good = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0]), (2, [1.0, 1.0]), (None, [1.0, 0.0])]
+    good = [
+        (0, [1.0, 0.0]), (1, [-1.0, 0.0]), (1, [-1.0, 0.0]), (2, [1.0, 1.0]), (None, [1.0, 0.0])
+    ]
     vectors = with_clashes(vectors_table(spark, [*good, *enumerate(bad, 10)]), "rank", "buckets")
     queries = vectors.where(~F.col("vec_id").isin(1, 2))
     found = nearest_neighbours(vectors, queries, search=Search(n_tables=1, recall=0.01))

@@ -60,5 +60,7 @@ def test_the_round_trip_report_equals_the_library(spark, tiny_dir, library):
     for row in sample_table(tiny_dir, "documents"):
         ids = library.encode(row["text"], add_bos=True, add_eos=True)
         digested = (np.array(ids, "<u4"), library.decode(ids).encode())
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(d).hexdigest() for d in digested)))
+        expected.append(
+            (row["doc_id"], len(ids), *(hashlib.sha256(d).hexdigest() for d in digested))
+        )
     assert sorted(map(tuple, piece_round_trip(spark, tiny_dir).collect())) == sorted(expected)

@@ -80,7 +80,9 @@ def test_matches_do_not_cross_documents(spark, fragmented):
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(10, 0)
     rows = [(1, text), (1, text), (2, text), (None, text)]
-    docs = with_clashes(documents(spark, rows), "found", "doc", "variant", "covered", "spans", "kept")
+    docs = with_clashes(
+        documents(spark, rows), "found", "doc", "variant", "covered", "spans", "kept"
+    )
     found = find_repeats(docs, 20, max_suffixes=2)
     assert [kept for _, kept in results_of(found)] == [text.encode(), text.encode(), b"", b""]
     assert found.columns == docs.columns and found.first().found == "found"
@@ -90,7 +92,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 def test_removal_keeps_the_first_copy_and_whole_characters(spark):
     passage = prose(40, 0)
     texts = [f"aé{passage}é", f"bĩ{passage}è", passage, None, "", "short"]
-    docs = with_clashes(documents(spark, texts).withColumn("n_chars", F.length("text")), "row", "kept")
+    docs = with_clashes(
+        documents(spark, texts).withColumn("n_chars", F.length("text")), "row", "kept"
+    )
     left = remove_repeats(docs)
     assert left.dtypes == docs.dtypes
     assert Counter(tuple(row)[:4] for row in left.collect()) == Counter(

@@ -53,7 +53,9 @@ def test_checksums_equal_the_bitwise_definition(messages):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(st.sampled_from(list(" \n\t'sAΣ.1́\xa0")) | st.characters(codec="utf-8"))))
+@given(
+    st.lists(st.text(st.sampled_from(list(" \n\t'sAΣ.1́\xa0\x01")) | st.characters(codec="utf-8")))
+)
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     found = encoder.encode(pa.array(texts, pa.string())).to_pylist()
     assert found == [library_ids(encoder.tokenizer, text) for text in texts]
@@ -94,7 +96,9 @@ def test_odd_rows_survive_the_round_trip_in_order(spark, tmp_path, tokenizer_fil
 
 
 def test_the_files_are_plain_frames_in_ascending_order(spark, tmp_path, tokenizer_file, fragmented):
-    write_token_records(documents(spark, [prose(9, n) for n in range(30)]), tmp_path, tokenizer_file, 1)
+    write_token_records(
+        documents(spark, [prose(9, n) for n in range(30)]), tmp_path, tokenizer_file, 1
+    )
     files = sorted(tmp_path.glob("records/*"))
     data, doc_ids = b"".join(path.read_bytes() for path in files), []
     while data:

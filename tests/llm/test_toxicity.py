@@ -55,7 +55,9 @@ def test_odd_rows_and_whole_texts(spark):
     texts = [prose(20, n) + " blorg" * (n % 2) for n in range(200)]
     marks = [*((n, n % 2) for n in range(200)), (1, 0), (2, None), (None, 1), (9_999, 1), (200, 0)]
     long_text = prose(100_000, -1)
-    others = [*ODD_TEXTS, long_text, long_text + " BLORG!" * 2_000, (500, "blorgs"), (500, "blorgs")]
+    others = [
+        *ODD_TEXTS, long_text, long_text + " BLORG!" * 2_000, (500, "blorgs"), (500, "blorgs")
+    ]
     docs = with_clashes(documents(spark, texts + others), "score", "predicted", "toxic")
     model = fit_toxicity(docs, spark.createDataFrame(marks, LABEL_COLUMNS), max_rows_per_class=90)
     found = rows_of(score_toxicity(docs, model), "doc_id", "score", "predicted")[200:]

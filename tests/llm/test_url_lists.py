@@ -44,11 +44,15 @@ def test_entries_become_intervals(spark):
 
 
 def test_borders_in_time_and_in_addresses(spark):
-    intervals = intervals_of(spark, [("ads", "a.org/x", "add", 10, 20), ("ads", "[::1]", "add", 0, 5)])
+    intervals = intervals_of(
+        spark, [("ads", "a.org/x", "add", 10, 20), ("ads", "[::1]", "add", 0, 5)]
+    )
     cases = {
         True: [("a.org/x", 10), ("a.org/x", 10), ("HTTPS://me@WWW.A.org.:80//x/y?z#w", 19)]
         + [("http://[::1]:8080/", 1), ("http://" + "s." * 9_000 + "a.org/x" + "/y" * 9_000, 15)],
-        False: [("a.org/x", 9), ("a.org/x", 20), ("a.org/x", None), (None, 15), ("", 15), ("://", 15)]
+        False: [
+            ("a.org/x", 9), ("a.org/x", 20), ("a.org/x", None), (None, 15), ("", 15), ("://", 15)
+        ]
         + [(url, 15) for url in ("ba.org/x", "a.org/xy", "a.org/X", "a.org.b/x", "a.org?/x")],
     }
     rows = [(row, blocked) for blocked, own in cases.items() for row in own]
@@ -64,12 +68,20 @@ def test_a_hot_host_with_a_long_history_equals_replaying_the_log(spark, fragment
     generator = random.Random(0)
     rules = {"hot.org": "hot.org/a/b", "hot.org/a": "www.hot.org/a", "cold.org": "cold.org/a"}
     entries = [
-        (name, generator.choice([*rules, "hot.org"]), generator.choice(["add", "remove"]), time, end)
+        (
+            name,
+            generator.choice([*rules, "hot.org"]),
+            generator.choice(["add", "remove"]),
+            time,
+            end,
+        )
         for name in ("ads", "spam")
         for time in range(0, 1_000, 7 if name == "ads" else 190)
         for end in [generator.choice([None, time + 5])]
     ]
-    captures = [(generator.choice(list(rules.values())), generator.randrange(1_100)) for _ in range(600)]
+    captures = [
+        (generator.choice(list(rules.values())), generator.randrange(1_100)) for _ in range(600)
+    ]
 
     def replay(url, time):
         ends = {}

@@ -49,7 +49,9 @@ def foreign_package(path, archive_method=zipfile.ZIP_STORED):
 @pytest.mark.parametrize("zip64_from", [zipfile.ZIP64_LIMIT, 100])
 def test_directories_locate_every_member(monkeypatch, zip64_from):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
-    members, buffer = {"empty": b"", "größe/a": b"a" * 3_000_000, "b": b"PK\x05\x06" * 9}, io.BytesIO()
+    members, buffer = {
+        "empty": b"", "größe/a": b"a" * 3_000_000, "b": b"PK\x05\x06" * 9
+    }, io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         archive.comment = b"PK\x05\x06 looks like an end record, but is a comment"
         for name, content in members.items():
@@ -68,7 +70,9 @@ def test_directories_locate_every_member(monkeypatch, zip64_from):
 @pytest.mark.parametrize("min_bytes", [0, 5])
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, min_bytes):
     # Made-up pages; one imitates a record, and one address tries to add a header.
-    bodies = [*ODD_TEXTS, *ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", prose(400_000, 0), *["hot page"] * 30]
+    bodies = [
+        *ODD_TEXTS, *ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", prose(400_000, 0), *["hot page"] * 30
+    ]
     rows = [(n, f"http://example.org/é{n}", html) for n, html in enumerate(bodies)]
     rows += [(-1, None, "a"), (-2, "http://a/\r\nWARC-Type: x", "b"), rows[5], rows[-1]]
     pages = spark.createDataFrame([*rows, (None, "u", "hot page")], PAGE_COLUMNS)

@@ -63,7 +63,7 @@ def crc32c(messages: Sequence[bytes]) -> np.ndarray:
 
 
 def masked_crc32c(messages: Sequence[bytes]) -> np.ndarray:
-    """Checksums rotated and shifted, which keeps them sound for data that itself holds checksums."""
+    """Checksums rotated and shifted, so that they are sound for data that holds checksums."""
     checksums = crc32c(messages)
     return ((checksums >> 15) | (checksums << 17)) + MASK_DELTA
 

@@ -38,7 +38,7 @@ class Similarity(NamedTuple):
     percent: int
 
     def rings(self, texts: pa.ChunkedArray) -> np.ndarray:
-        """For every two texts, 0 if they are linked, 1 if at most twice too far apart, and so on."""
+        """For every two texts: 0 if linked, 1 if within twice a link's distance, and so on."""
         shared, union = exact_overlaps(texts.combine_chunks(), self.width)
         beyond = 100 * (union - shared) - 1
         if self.percent == 100:

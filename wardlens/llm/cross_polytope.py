@@ -47,7 +47,7 @@ class CrossPolytopeTables:
         return np.stack(found, axis=1)
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """For each vector and table, the `count` buckets likeliest to hold its neighbours, in order.
+        """Per vector and table, the `count` buckets likeliest to hold its neighbours, in order.
 
         A bucket is the likelier, the farther the vector reaches along its axes together.
         """

@@ -101,7 +101,9 @@ class PieceIndex:
         self.words, self.offsets = words.hashes(), words.offsets
         self.lengths = np.diff(self.offsets)
         self.budgets = self.lengths // words_per_edit
-        n_pieces = np.where(self.lengths >= min_words, np.minimum(self.budgets + 1, self.lengths), 0)
+        n_pieces = np.where(
+            self.lengths >= min_words, np.minimum(self.budgets + 1, self.lengths), 0
+        )
         item, number = owners_of(n_pieces), ranges(0, n_pieces)
         firsts = number * self.lengths[item] // n_pieces[item]
         widths = (number + 1) * self.lengths[item] // n_pieces[item] - firsts

@@ -43,7 +43,9 @@ class Spectra(NamedTuple):
     owners: np.ndarray
     sizes: np.ndarray
 
-    def unit_rows(self, column_of_gram: np.ndarray, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    def unit_rows(
+        self, column_of_gram: np.ndarray, n_columns: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The texts' presence vectors at unit length, in the columns that any uses; and these."""
         columns = column_of_gram.take(self.grams)
         is_used = np.zeros(n_columns, bool)
@@ -156,8 +158,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, one of the learned languages, and its `score` from 0 to 1.
 
     Only the text is read, and all of it. A text that is null or has no letter is `und` with score
-    0, and a tie goes to the language that sorts first. Every row is judged alone and keeps its other
-    columns; those with the new names are replaced.
+    0, and a tie goes to the language that sorts first. Every row is judged alone and keeps its
+    other columns; those with the new names are replaced.
     """
     shared = PerWorker(docs.sparkSession, lambda: model)
 

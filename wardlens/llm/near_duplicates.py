@@ -36,9 +36,9 @@ def group_near_duplicates(
 ) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id`, and whether it is `kept`.
 
-    Two documents are linked if their sets of `width`-word shingles share at least `percent` of their
-    union. `component_id` is the smallest id reachable over links, and that document is kept. No
-    link is false. A true one is found with probability `recall` at worst, and all but certainly
+    Two documents are linked if their sets of `width`-word shingles share at least `percent` of
+    their union. `component_id` is the smallest id reachable over links, and that document is kept.
+    No link is false. A true one is found with probability `recall` at worst, and all but certainly
     unless it lies at the threshold and among over `leaf_size` texts that are much like it.
 
     A null or blank text has no shingles and no links. Rows with one id are one document, linked

@@ -52,13 +52,13 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query, the `k` nearest vectors found: `query_id`, `rank`, `vec_id` and `score`.
 
-    Both tables have `vec_id` and `embedding`. The score is the exact Euclidean distance, ranks count
-    from 1, and ties go to the smaller id. A query is never given its own id, and gets fewer than
-    `k` rows only if there are no more vectors.
+    Both tables have `vec_id` and `embedding`. The score is the exact Euclidean distance, ranks
+    count from 1, and ties go to the smaller id. A query is never given its own id, and gets fewer
+    than `k` rows only if there are no more vectors.
 
-    A row takes no part if its id is null, or its vector is null, zero, not finite throughout, or not
-    of the commonest length. An id with several rows counts once, at its smallest distance. Other
-    columns are ignored, and an empty side gives an empty result.
+    A row takes no part if its id is null, or its vector is null, zero, not finite throughout, or
+    not of the commonest length. An id with several rows counts once, at its smallest distance.
+    Other columns are ignored, and an empty side gives an empty result.
     """
     spark = vectors.sparkSession
     vectors, queries = _usable(vectors), _usable(queries)

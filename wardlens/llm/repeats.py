@@ -5,9 +5,9 @@ their anchor: the minimizer of their first `length` bytes, a string half as long
 begin alike have the same anchor, so one whose anchor occurs only once cannot be a repeat, and the
 others need only be sorted within their group. The text decides every match; hashes only route.
 
-An anchor with too many suffixes for one task is dealt into parts. A suffix that has no earlier match
-in its part goes into a further pass, anchored by all of its `length` bytes. Each pass leaves one
-copy of a string per part, so even a passage that is in every document needs just a few.
+An anchor with too many suffixes for one task is dealt into parts. A suffix that has no earlier
+match in its part goes into a further pass, anchored by all of its `length` bytes. Each pass leaves
+one copy of a string per part, so even a passage that is in every document needs just a few.
 """
 
 from __future__ import annotations
@@ -177,7 +177,9 @@ def _run_rows(
     """Rows of `RUN_COLUMNS` and one more number."""
     start, n_starts, other = ((name, column.astype(np.int32)) for name, column in numbers.items())
     document = ((name, documents[name].take(owners)) for name in DOCUMENT)
-    return pa.record_batch(dict([*document, start, n_starts, ("anchor", anchors.view("i8")), other]))
+    return pa.record_batch(
+        dict([*document, start, n_starts, ("anchor", anchors.view("i8")), other])
+    )
 
 
 def _anchor_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +197,9 @@ def _anchor_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
             fits = cuts[:-1] < past_last_start[owners]
             starts, n_starts, owners = cuts[:-1][fits], np.diff(cuts)[fits], owners[fits]
-            anchors = hash_spans(piece, anchor_at[starts - first], np.full_like(starts, anchor_bytes))
+            anchors = hash_spans(
+                piece, anchor_at[starts - first], np.full_like(starts, anchor_bytes)
+            )
             # A periodic text has the same anchor again and again.
             merged = run_starts(owners, anchors, starts // LONGEST_RUN)
             yield _run_rows(
@@ -209,7 +213,7 @@ def _anchor_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _minimizers(data: np.ndarray, length: int, anchor_bytes: int) -> np.ndarray:
-    """For each string of `length` bytes, where its leftmost anchor with the smallest hash starts."""
+    """For each string of `length` bytes, the start of its first anchor of smallest hash."""
     smallest = eight_byte_cells(data) & LOW_BYTES[min(anchor_bytes, 8)]
     smallest *= GOLDEN
     smallest &= ~LOW_BYTES[4]
@@ -244,7 +248,9 @@ def _judge_parts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in batches:
         batch = pa.concat_batches([unfinished, batch]) if unfinished else batch
         firsts = run_starts(batch["part"].to_numpy())
-        for parts in slices_by_size(offsets_of(batch["n_starts"].to_numpy())[firsts], STEP_SUFFIXES):
+        for parts in slices_by_size(
+            offsets_of(batch["n_starts"].to_numpy())[firsts], STEP_SUFFIXES
+        ):
             yield _judge(batch[firsts[parts.start] : firsts[parts.stop]], length)
         unfinished = batch[firsts[-1] :]
     if unfinished:

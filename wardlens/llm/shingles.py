@@ -58,7 +58,9 @@ def signatures(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         digests[filled, 0] = np.add.reduceat(hashes, firsts)
         digests[filled, 1] = np.add.reduceat(mix(hashes), firsts)
         tokens, short = np.zeros((len(batch), N_HASHES), np.uint32), hashes.astype(np.uint32)
-        tokens[filled] = np.transpose([np.minimum.reduceat(short * p, firsts) for p in PERMUTATIONS])
+        tokens[filled] = np.transpose(
+            [np.minimum.reduceat(short * p, firsts) for p in PERMUTATIONS]
+        )
         columns = {
             "doc_id": batch["doc_id"],
             "n_shingles": sizes,

@@ -31,7 +31,9 @@ def longest_previous_factors(
     below, from_below = _previous_smaller(positions[::-1], np.append(0, shared[:0:-1]), shortest)
     below, from_below = len(positions) - 1 - below[::-1], from_below[::-1]
     lengths = np.maximum(from_above, from_below)
-    return np.where(lengths >= shortest, lengths, 0), np.where(from_above >= from_below, above, below)
+    return np.where(lengths >= shortest, lengths, 0), np.where(
+        from_above >= from_below, above, below
+    )
 
 
 def _previous_smaller(

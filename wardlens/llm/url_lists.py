@@ -29,8 +29,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each `rule` of each `list_name` holds: from `valid_from` up to, not at, `valid_to`.
 
     An addition holds until it expires or the next entry for its rule takes effect; if neither
-    happens, `valid_to` is null. Of entries at the same instant a removal wins, and else the one that
-    expires last. An entry without a list, a host, a known action or a time is ignored.
+    happens, `valid_to` is null. Of entries at the same instant a removal wins, and else the one
+    that expires last. An entry without a list, a host, a known action or a time is ignored.
     """
     has_expiry = "expires_at" in entries.columns
     expiry = (F.col("expires_at") if has_expiry else F.lit(None)).try_cast("timestamp")
@@ -58,11 +58,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def apply_lists(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Add `matches`, the intervals that cover each `url` at its `fetched_at`, and `blocked`, if any.
+    """Add `matches`, the intervals that cover each `url` at its `fetched_at`, and `blocked`.
 
     `intervals` comes from `validity_intervals`. Each capture looks up its domains and the paths
     above it, and an as-of join finds the latest interval of each that began by the time of the
-    fetch. Neither a host with most of the captures nor a rule with a long history gathers in a task.
+    fetch. Neither a host with most of the captures nor a rule with a long history gathers in a
+    task.
 
     A capture without a host or a time matches nothing, as do all if there are no intervals. Every
     row stays, repeated or not, with its other columns; those with the new names are replaced.

@@ -58,8 +58,8 @@ def write_packages(
 ) -> None:
     """Archive each row's `html` under its `page_id` and `url`, in `part-*.wacz` files.
 
-    Of the pages with one payload of at least `min_revisit_bytes` bytes, that with the smallest id is
-    a response and the others revisit it. `fetched_at` gives the time of each record; where it is
+    Of the pages with one payload of at least `min_revisit_bytes` bytes, that with the smallest id
+    is a response and the others revisit it. `fetched_at` gives the time of each record; where it is
     null or absent, the time is the start of 1970.
 
     Null html is an empty payload, and a null url is written as `about:invalid`. Repeated rows each
@@ -251,7 +251,9 @@ def _fetch_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for spans in _requests((e["offset"], e["offset"] + e["n_bytes"]) for e in own):
                 first = spans[0][0]
                 data = file.read_at(spans[-1][1] - first, first)
-                rows = [_parse(package, low, data[low - first : high - first]) for low, high in spans]
+                rows = [
+                    _parse(package, low, data[low - first : high - first]) for low, high in spans
+                ]
                 yield pa.record_batch(list(zip(*rows)), RECORDS)
 
 
