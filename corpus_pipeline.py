@@ -35,7 +35,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> D
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> DataFrame:
-    """Keep the documents that hold no benchmark item, not even with a fifth of its words changed."""
+    """Keep the documents that hold no benchmark item, even with a fifth of its words changed."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -43,7 +43,10 @@ def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> Data
     """Give each document's `ids` between a begin and an end id, their number and their decoding."""
     model_file = tokenizer_path(PIECE_MODEL)
     return encode_pieces(docs, model_file).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "decoded": decode_pieces(spark, "ids", model_file)}
+        {
+            "n_tokens": F.size("ids").cast("bigint"),
+            "decoded": decode_pieces(spark, "ids", model_file),
+        }
     )
 
 
