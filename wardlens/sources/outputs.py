@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.session import run_together
 from wardlens.sources.csv_files import csv_writer
-from wardlens.storage.files import Location, child
+from wardlens.storage.files import MARK_FINISHED, Location, child
 from wardlens.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -30,10 +30,14 @@ class OutputFolder:
         writes = (partial(self._write_csv, name, rows, decimals) for name, rows in results.items())
         run_together(self.spark, writes)
 
+    def table_path(self, name: str) -> str:
+        """Where `write_table` puts a result."""
+        return child(self.path, f"{name}.parquet")
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result without loss as `<name>.parquet`, and return what was written."""
-        path = child(self.path, f"{name}.parquet")
-        rows.write.mode("overwrite").parquet(path)
+        path = self.table_path(name)
+        rows.write.options(**MARK_FINISHED).mode("overwrite").parquet(path)
         log.info("Wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -45,5 +49,5 @@ class OutputFolder:
 
     def _write_csv(self, name: str, rows: DataFrame, decimals: int | None) -> None:
         path = child(self.path, f"{name}.csv")
-        csv_writer(rows, decimals).mode("overwrite").save(path)
+        csv_writer(rows, decimals).options(**MARK_FINISHED).mode("overwrite").save(path)
         log.info("Wrote %s", path)

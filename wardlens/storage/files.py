@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 import posixpath
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Location = str | os.PathLike
 
+# Makes a writer leave the file `_SUCCESS` when it is done, whatever the cluster's default.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def child(folder: Location, *names: str) -> str:
     """A path below a folder. Unlike `pathlib`, this keeps a URI's double slash."""
@@ -21,6 +25,12 @@ def exists(spark: SparkSession, location: Location) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: Location) -> bool:
+    """Whether an existing location is a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: Location) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -50,6 +60,28 @@ class TransientFolder:
         self._file_system.cancelDeleteOnExit(self._made)
 
 
+class OwnTables:
+    """Writes tables to new folders, and can later remove these and nothing else."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: set[str] = set()
+
+    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """Write Parquet to a folder that must not exist yet."""
+        writer = rows.write.options(**MARK_FINISHED).mode("errorifexists")
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        self._made.add(folder)
+
+    def release(self, folder: str) -> bool:
+        """Remove a table that `write` made, or one partition of it. Tells whether it was one."""
+        is_own = folder in self._made or posixpath.dirname(folder) in self._made
+        if is_own:
+            file_system, path = _resolve(self.spark, folder)
+            file_system.delete(path, True)
+        return is_own
+
+
 def _resolve(spark: SparkSession, location: Location):
     path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from wardlens.storage.files import TransientFolder, child
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_temporary_folders: ContextVar[list[TransientFolder]] = ContextVar("temporary_folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
@@ -25,7 +28,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives executors. Its readers also get column pruning and true
     sizes for choosing joins.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+    folder = _new_folder(rows.sparkSession, "stage")
+    _temporary_folders.get([]).append(folder)
+    return _write_and_read(rows, folder.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove all that this thread materializes in a block when it ends, as repeated work must."""
+    folders: list[TransientFolder] = []
+    token = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let iterative algorithms cut their lineage, in a scratch folder if none is set for that."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
 
 
 class Workspace:

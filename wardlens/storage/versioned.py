@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.session import small_table
-from wardlens.storage.files import Location, child, exists, list_names
+from wardlens.storage.files import Location, OwnTables, child, exists, list_names
 
 log = logging.getLogger(__name__)
 
@@ -19,20 +20,55 @@ VERSION_NAME = re.compile(r"(\d{10})-(full|changes)(?:-batch(\d+))?")
 
 
 class Version(NamedTuple):
-    """One finished write, and the streaming batch that made it, if any."""
+    """One finished write, and the number of the streaming batch or recipe that made it, if any."""
 
     path: str
     is_full: bool
     batch_id: int | None
 
 
-class VersionedTable:
-    """A table with one writer, in which every write goes to a new numbered folder.
+class Versions:
+    """The writes to a table, each in a new numbered folder, so that nothing is ever overwritten.
 
     A folder counts only once Spark has marked it finished, so a half-written one is never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: Location):
+        self.spark = spark
+        self.path = path
+        self._own = OwnTables(spark)
+
+    def finished(self) -> Iterator[Version]:
+        """The finished writes, newest first."""
+        for folder in reversed(self._folders()):
+            path = child(self.path, folder[0])
+            if exists(self.spark, child(path, "_SUCCESS")):
+                yield Version(path, folder[2] == "full", folder[3] and int(folder[3]))
+
+    def add(
+        self, rows: DataFrame, kind: str, batch_id: int | None, partition_by: Sequence[str] = ()
+    ) -> Version:
+        """Write the next version, of the kind `full` or `changes`."""
+        number = 1 + max((int(folder[1]) for folder in self._folders()), default=0)
+        name = f"{number:010d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
+        version = Version(child(self.path, name), kind == "full", batch_id)
+        self._own.write(rows, version.path, partition_by)
+        return version
+
+    def release(self, folders: Iterable[str]) -> list[str]:
+        """Remove those of some versions or their subfolders that `add` made; return the others."""
+        return [folder for folder in folders if not self._own.release(folder)]
+
+    def _folders(self) -> list[re.Match]:
+        names = map(VERSION_NAME.fullmatch, list_names(self.spark, self.path))
+        return [name for name in names if name]
+
+
+class VersionedTable:
+    """A table with one writer, kept as `Versions`.
+
     An upsert writes just the changed rows, and readers take the newest row of each key. Files are
-    sorted by the keys, so a filter on the first one skips most of them. Nothing is overwritten or
-    deleted; folders older than the newest full one are free to be expired.
+    sorted by the keys, so a filter on the first one skips most of them.
     """
 
     def __init__(
@@ -48,6 +84,7 @@ class VersionedTable:
         self.keys = list(keys)
         self.schema = schema
         self.compact_after = compact_after
+        self._versions = Versions(spark, path)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -55,7 +92,8 @@ class VersionedTable:
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a streaming batch is already in the table, as when a restart replays it."""
-        return any(version.batch_id == batch_id for version in self._live_versions()[:1])
+        newest = next(self._versions.finished(), None)
+        return newest is not None and newest.batch_id == batch_id
 
     def read(self) -> DataFrame:
         """The table as it is now, unaffected by later writes. With a schema, it starts empty."""
@@ -76,14 +114,16 @@ class VersionedTable:
         """The same as `read` if keys were only ever inserted, but without any shuffle."""
         return self._read(self._live_versions())
 
-    def last_write(self) -> DataFrame:
-        """The rows given to the newest finished `replace` or `upsert`."""
-        return self._read(self._live_versions()[:1])
+    def read_or_build(
+        self, build: Callable[[], DataFrame], refresh: bool = False, recipe: str | None = None
+    ) -> DataFrame:
+        """The stored rows. `build` is called only if there are none yet, or on `refresh`.
 
-    def read_or_build(self, build: Callable[[], DataFrame], refresh: bool = False) -> DataFrame:
-        """The stored rows. `build` is called only if there are none yet, or on `refresh`."""
-        if refresh or not self.exists():
-            self.replace(build())
+        `recipe` says what the rows are built from; rows stored under another one are rebuilt.
+        """
+        stamp = recipe and int.from_bytes(hashlib.sha256(recipe.encode()).digest()[:8])
+        if refresh or not (self.holds_batch(stamp) if recipe else self.exists()):
+            self.replace(build(), stamp)
         else:
             log.info("Reusing %s", self.path)
         return self.read()
@@ -92,6 +132,18 @@ class VersionedTable:
         """Make these rows the whole table."""
         self._write(rows, "full", batch_id)
 
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows to a table that only ever grows, and that is read with `all_writes`."""
+        self._write(rows, "changes", batch_id)
+
+    def release_superseded(self) -> list[str]:
+        """Remove the superseded versions that this object wrote, and return those of earlier runs.
+
+        Tables that were read before they were superseded can no longer be used.
+        """
+        every = list(self._versions.finished())
+        return self._versions.release(old.path for old in every[len(self._live_versions()) :])
+
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Update the rows of known keys and insert the others; a key may occur once."""
         versions = self._live_versions()
@@ -108,24 +160,14 @@ class VersionedTable:
         raise FileNotFoundError(f"No finished table at {self.path}")
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        number = 1 + max((int(folder[1]) for folder in self._folders()), default=0)
-        name = f"{number:010d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
         rows = rows.sortWithinPartitions(*self.keys) if self.keys else rows
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(child(self.path, name))
-
-    def _folders(self) -> list[re.Match]:
-        names = map(VERSION_NAME.fullmatch, list_names(self.spark, self.path))
-        return [name for name in names if name]
+        self._versions.add(rows, kind, batch_id)
 
     def _live_versions(self) -> list[Version]:
         """The finished writes, newest first, back to the last one that holds the whole table."""
         versions = []
-        for folder in reversed(self._folders()):
-            path = child(self.path, folder[0])
-            if exists(self.spark, child(path, "_SUCCESS")):
-                batch_id = None if folder[3] is None else int(folder[3])
-                versions.append(Version(path, folder[2] == "full", batch_id))
-                if versions[-1].is_full:
-                    break
+        for version in self._versions.finished():
+            versions.append(version)
+            if version.is_full:
+                break
         return versions

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +14,19 @@ from wardlens.storage.files import Location
 MAX_FILE_AGE = "36500d"
 
 
+class Tracker(Protocol):
+    """Stored results that take in a stream batch by batch."""
+
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a batch, unless it is a replay of one that is already stored."""
+
+    def read(self) -> DataFrame:
+        """The results as of the last finished batch."""
+
+    def release_superseded(self) -> list[str]:
+        """Remove what this run wrote and has since replaced."""
+
+
 def read_arrivals(spark: SparkSession, folder: Location, table: str, batch_bytes: int) -> DataFrame:
     """One table's Parquet files as they appear under a folder, oldest first, in bounded batches."""
     return (
@@ -29,3 +44,19 @@ def run_stream(writer: DataStreamWriter, checkpoint: Location, interval: str | N
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def follow(
+    rows: DataFrame, tracker: Tracker, checkpoint: Location, interval: str | None = None
+) -> DataFrame:
+    """Feed a stream to a tracker, and return its results.
+
+    What a batch supersedes is released when the next begins, which leaves readers time to finish.
+    """
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        tracker.release_superseded()
+        tracker.add_batch(batch, batch_id)
+
+    run_stream(rows.writeStream.foreachBatch(take_in), checkpoint, interval)
+    return tracker.read()

@@ -1,8 +1,8 @@
 """Daily aggregates of the chart log that take in new rows without going over the old ones.
 
 A reading counts however late it is entered, so no watermark could ever close a day, and streaming
-state would grow for ever. The stored table is the state instead. New rows are aggregated, merged
-with the stored rows of the dates they touch, and only what changed is written.
+state would grow for ever. The stored table is the state instead. New rows are aggregated and merged
+with the stored rows of the dates they touch. No other date is read or written.
 """
 
 from __future__ import annotations
@@ -12,42 +12,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.coverage import is_stay_day, item_days
-from wardlens.operators.days import CELL, day_blocks, first_readings
+from wardlens.operators.columns import quoted
+from wardlens.operators.coverage import ITEM_DAY, is_stay_day, item_days
+from wardlens.operators.days import day_blocks, first_readings
+from wardlens.storage.dated import DatedTable
 from wardlens.storage.files import Location, child
 from wardlens.storage.scratch import cached
 from wardlens.storage.versioned import VersionedTable
-from wardlens.vocabulary import PANEL_CONCEPTS, STAY, STAY_DAY
+from wardlens.vocabulary import PANEL_CONCEPTS, STAY_DAY
 
+CELL_COLUMNS = (
+    "hadm_id bigint, chartdate date, concept string, value double, source_row_id bigint,"
+    " n_readings bigint"
+)
 
-class DailyValues:
-    """Each stay's first value and number of readings per date and concept."""
 
-    COLUMNS = (
-        "hadm_id bigint, chartdate date, concept string, value double, source_row_id bigint,"
-        " n_readings bigint"
+def merge_cells(held: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What `first_readings` gives for two sets of readings, from what it gave for each."""
+    cells = held.unionByName(arrived)
+    return cells.groupBy(cells.drop("value", "source_row_id", "n_readings").columns).agg(
+        F.min_by("value", "source_row_id").alias("value"),
+        F.min("source_row_id").alias("source_row_id"),
+        F.sum("n_readings").alias("n_readings"),
     )
 
+
+class DailyValues(DatedTable):
+    """Each stay's first value and number of readings per date and concept."""
+
     def __init__(self, spark: SparkSession, path: Location):
-        self.table = VersionedTable(spark, path, ["chartdate", STAY, "concept"], self.COLUMNS)
+        super().__init__(spark, path, CELL_COLUMNS)
 
     def add_batch(self, readings: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of readings. A batch replayed after a restart is ignored."""
-        if self.table.holds_batch(batch_id):
+        if self.holds_batch(batch_id):
             return
         with cached(first_readings(readings)) as arrived:
-            held = _on_dates_of(arrived, self.read()).join(arrived, list(CELL), "left_semi")
-            cells = arrived.unionByName(held).groupBy(*CELL)
-            merged = cells.agg(
-                F.min_by("value", "source_row_id").alias("value"),
-                F.min("source_row_id").alias("source_row_id"),
-                F.sum("n_readings").alias("n_readings"),
-            )
-            self.table.upsert(merged, batch_id)
-
-    def read(self) -> DataFrame:
-        """The values as of the last finished batch."""
-        return self.table.read()
+            dates = self.dates_of(arrived)
+            self.replace(merge_cells(self.read(dates), arrived), dates, batch_id)
 
 
 class ItemCoverage:
@@ -57,24 +59,25 @@ class ItemCoverage:
         self.counts = VersionedTable(
             spark, child(path, "counts"), ["itemid"], "itemid long, n_events long, stay_days long"
         )
-        self.seen = VersionedTable(
-            spark,
-            child(path, "seen"),
-            ["chartdate", STAY, "itemid"],
-            "chartdate date, hadm_id bigint, itemid bigint",
+        self.seen = DatedTable(
+            spark, child(path, "seen"), "chartdate date, hadm_id long, itemid long, batch_id long"
         )
 
     def add_batch(self, events: DataFrame, batch_id: int) -> None:
         """Count one micro-batch of chart rows. A replay finishes whichever write was cut short."""
         if self.counts.holds_batch(batch_id):
             return
-        keys = self.seen.keys
         with cached(item_days(events)) as arrived:
+            stay_days = arrived.where(is_stay_day())
+            dates = self.seen.dates_of(stay_days)
             if not self.seen.holds_batch(batch_id):
-                known = _on_dates_of(arrived, self.seen.all_writes())
-                fresh = arrived.where(is_stay_day()).join(known, keys, "left_anti")
-                self.seen.upsert(fresh.select(keys), batch_id)
-            new_days = self.seen.last_write().select("itemid", F.lit(0), F.lit(1))
+                sighted = stay_days.select(*ITEM_DAY, F.lit(batch_id).alias("batch_id"))
+                sightings = self.seen.read(dates).unionByName(sighted).groupBy(*ITEM_DAY)
+                self.seen.replace(
+                    sightings.agg(F.min("batch_id").alias("batch_id")), dates, batch_id
+                )
+            first_seen = self.seen.read(dates).where(F.col("batch_id") == batch_id)
+            new_days = first_seen.select("itemid", F.lit(0), F.lit(1))
             new_events = arrived.select("itemid", "n_events", F.lit(0))
             items = self.counts.read().union(new_events).union(new_days).groupBy("itemid")
             totals = items.agg(*(F.sum(name).alias(name) for name in ("n_events", "stay_days")))
@@ -84,6 +87,10 @@ class ItemCoverage:
         """The counts as of the last finished batch."""
         return self.counts.read()
 
+    def release_superseded(self) -> list[str]:
+        """See `DatedTable.release_superseded`."""
+        return self.counts.release_superseded() + self.seen.release_superseded()
+
 
 class DayBlocks:
     """The wide day blocks, with the source row of every value so that a late row can contest it.
@@ -94,12 +101,14 @@ class DayBlocks:
     def __init__(
         self, spark: SparkSession, path: Location, concepts: Sequence[str] = PANEL_CONCEPTS
     ):
-        self.table = VersionedTable(spark, path, ["chartdate", STAY])
+        cells = (f"{quoted(name)} double, {quoted(name + '_source')} bigint" for name in concepts)
+        columns = f"hadm_id bigint, chartdate date, {', '.join(cells)}, change string"
+        self.table = DatedTable(spark, path, columns)
         self.concepts = concepts
 
     def build(self, readings: DataFrame) -> None:
         """Start the table afresh from these readings."""
-        self.table.replace(self._blocks(readings).withColumn("change", F.lit("unchanged")))
+        self.table.replace_all(self._blocks(readings).withColumn("change", F.lit("unchanged")))
 
     def merge(self, readings: DataFrame) -> None:
         """Fill empty cells from late readings, and replace values that they precede in the file.
@@ -107,15 +116,15 @@ class DayBlocks:
         Merging the same readings again finds nothing to change.
         """
         with cached(self._blocks(readings)) as late:
-            stored = _on_dates_of(late, self.table.read())
+            dates = self.table.dates_of(late)
+            stored = self.table.read(dates)
             held = stored.select(*STAY_DAY, F.struct("*").alias("held"))
-            cells, taken, altered = {}, [], []
+            cells, altered = {}, []
             for name in self.concepts:
                 source = f"{name}_source"
                 wins = ~F.least(source, f"held.{source}").eqNullSafe(F.col(f"held.{source}"))
                 cells[name] = F.when(wins, F.col(name)).otherwise(F.col(f"held.{name}"))
                 cells[source] = F.least(source, f"held.{source}")
-                taken.append(wins)
                 altered.append(wins & ~F.col(name).eqNullSafe(F.col(f"held.{name}")))
             cells["change"] = (
                 F.when(F.isnull("held") | (F.col("held.change") == "inserted"), "inserted")
@@ -123,7 +132,9 @@ class DayBlocks:
                 .otherwise(F.col("held.change"))
             )
             contested = late.join(held, list(STAY_DAY), "left")
-            self.table.upsert(contested.where(_any_of(taken)).withColumns(cells).drop("held"))
+            changed = contested.withColumns(cells).drop("held")
+            untouched = stored.join(late, list(STAY_DAY), "left_anti")
+            self.table.replace(untouched.unionByName(changed), dates)
 
     def read(self) -> DataFrame:
         """The day blocks as of the last finished merge."""
@@ -133,13 +144,5 @@ class DayBlocks:
         return day_blocks(readings, self.concepts, keep_sources=True)
 
 
-def _on_dates_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows in the arrivals' span of dates. Day numbers carry even a mistyped year."""
-    day_number = F.unix_date("chartdate")
-    span = arrived.agg(F.min(day_number), F.max(day_number)).first()
-    first, last = (F.date_from_unix_date(F.lit(day)) for day in span)
-    return stored.where(F.col("chartdate").between(first, last))
-
-
 def _any_of(conditions: Sequence[Column]) -> Column:
     return F.greatest(F.lit(False), *conditions)
