@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.models.lstm import SequenceModel, Weights
 from wardlens.session import small_table
 from wardlens.sources.schemas import LAYOUTS
-from wardlens.storage.files import Location, child, list_names
+from wardlens.storage.files import Location, child, list_names, qualified
 from wardlens.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -66,6 +66,10 @@ class ModelStore:
         """Whether a model of this name has been saved in full."""
         return self._table(name, "model").exists()
 
+    def keeps(self, folder: Location) -> bool:
+        """Whether a model's folder lies in this store."""
+        return posixpath.dirname(qualified(self.spark, folder)) == qualified(self.spark, self.path)
+
     def unused_name(self, stem: str) -> str:
         """The first of `<stem>-1`, `<stem>-2` and so on that is free."""
         taken = set(list_names(self.spark, self.path))
@@ -85,6 +89,10 @@ class ModelStore:
     def save_sequence_model(self, name: str, saved: SavedModel) -> None:
         """Save a sequence model without loss, in the layout of `sequence_models`."""
         model, background = saved
+        if not all(np.isfinite(part).all() for part in model.weights):
+            raise ValueError(
+                f"The model {name!r} has weights that are not finite, so it is not saved"
+            )
         weights = (part.tolist() for part in model.weights)
         row = (name, model.features, model.units, *weights, model.activation)
         row += (background.points.tolist(), background.weights.tolist())

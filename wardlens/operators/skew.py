@@ -20,8 +20,9 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
 
-def find_hot_keys(rows: DataFrame, key: str, threshold: int = HOT_KEY_ROWS) -> list:
-    """The non-null keys that have more than `threshold` rows, largest first."""
+def find_hot_keys(rows: DataFrame, key: str, threshold: int | None = None) -> list:
+    """The non-null keys that have more rows than `threshold` or `HOT_KEY_ROWS`, largest first."""
+    threshold = HOT_KEY_ROWS if threshold is None else threshold
     sizes = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > threshold)
     return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()]
 
