@@ -1,3 +1,4 @@
+from dataclasses import replace
 from functools import partial
 from itertools import product
 
@@ -100,8 +101,7 @@ def test_a_model_that_needs_a_missing_input_is_refused(spark):
         ensemble_of(spark, TREES, INPUTS[2:])
 
 
-def test_fitted_trees_predict_unseen_stays_and_export_exactly(spark, stays, monkeypatch):
-    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
+def test_fitted_trees_predict_unseen_stays_and_export_exactly(spark, stays):
     settings = Boosting(n_trees=25, penalty=5, max_depth=3, row_share=0.8)
     model = boosting.TrainingSet(stays.where("hadm_id < 600")).fit(settings)
     trees = boosting.tree_table(spark, model, INPUTS)
@@ -119,6 +119,24 @@ def test_fitted_trees_predict_unseen_stays_and_export_exactly(spark, stays, monk
     assert pairwise_auc(*zip(*(row[1:] for row in direct[:300]), strict=True)) > 0.85
 
 
+@pytest.mark.parametrize("n_stays", [59, 60, 900])
+def test_each_tree_takes_a_twentieth_of_a_fresh_gradient_at_any_size(spark, stays, n_stays):
+    train = stays.where(F.col("hadm_id") < n_stays)
+    trees = boosting.tree_table(
+        spark, boosting.TrainingSet(train, weighted=False).fit(Boosting(n_trees=12)), INPUTS
+    )
+    ensemble, rows = load_ensemble(trees, INPUTS), train.toPandas()
+    features = np.stack(rows.features)
+    gains = [replace(ensemble, roots=root[None]).margins(features) for root in ensemble.roots]
+    assert len(gains) == 12
+    for number in range(1, 12):
+        # MLlib's loss is twice the cross-entropy, and its margin half the log-odds.
+        slopes = 4 * (rows.death - sigmoid(sum(gains[:number])))
+        assert np.allclose(
+            gains[number] / 2, 0.05 * slopes.groupby(gains[number]).transform("mean")
+        )
+
+
 def test_there_is_no_model_without_both_outcomes(stays):
     assert boosting.TrainingSet(stays.where("death = 0")).fit(Boosting()) is None
     assert boosting.predict(stays, None).where(F.isnotnull("score")).isEmpty()

@@ -1,54 +1,41 @@
-"""Gradient-boosted trees for the log-odds of death, grown by MLlib.
+"""Gradient-boosted trees for the log-odds of death, grown by MLlib's `GBTClassifier`.
 
-Each tree fits the Newton step of the logistic loss (Friedman, Hastie and Tibshirani, 2000) and is
-added with the learning rate. Trees are grown in stages of several that share a gradient and differ
-in the features they may use. MLlib grows a stage as one forest, in the passes that one tree takes.
-
-MLlib's own `GBTClassifier` needs those passes for every tree, and does not shrink its first tree,
-whose chance splits then dominate the ensemble.
+Features are binned once. The first tree is fitted to the outcomes and serves as the starting guess.
+Every later one is fitted to the gradient that all trees before it leave, and added with the rate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.numbers import sigmoid
-from wardlens.operators.columns import text_array, union_all
+from wardlens.operators.columns import text_array
 from wardlens.operators.splits import class_weight, count_outcomes, in_training
-from wardlens.session import run_together, task_count
+from wardlens.session import task_count
 from wardlens.storage.files import child
-from wardlens.storage.scratch import materialize, scratch_folder
+from wardlens.storage.scratch import enable_checkpoints, materialize, scratch_folder
 from wardlens.vocabulary import STAY
 
-# Held-out AUC has levelled off by this many trees on cohorts of a few thousand stays.
+# AUC on folds of the training stays has levelled off by then, in cohorts of a few thousand stays.
 DEFAULT_TREES = 60
 
 # The fewest stays worth a task, and the most that one should hold.
 STAYS_PER_TASK = (10_000, 1_000_000)
 
-STAGES_PER_CHECKPOINT = 10
-
 # A fit is a chain of short Spark jobs, so independent fits are run side by side to fill the gaps.
 FITS_AT_ONCE = 20
 
-# The logistic loss's Newton step at the current margin, and its curvature as the step's weight.
-NEWTON_STEP = "if(death = 1, 1 + exp(-margin), -1 - exp(margin)) AS step"
-CURVATURE = "weight / (2 + exp(margin) + exp(-margin)) AS curvature"
-
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of one fit. With `trees_per_stage` 1, every tree sees a fresh gradient.
+    """The settings of one fit.
 
     `penalty` stands in for an L1 penalty, which MLlib lacks. That silences a leaf whose gradients
     sum to less than the penalty. A stay's gradient is about a half, so a leaf needs twice as many.
@@ -59,69 +46,47 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 0.4
     n_trees: int = DEFAULT_TREES
-    trees_per_stage: int = 10
     learning_rate: float = 0.05
     seed: int = 1
 
-    @property
-    def stays_per_leaf(self) -> int:
-        return max(1, 2 * self.penalty)
-
-
-@dataclass(frozen=True)
-class Stage:
-    """Trees grown together, and the factor with which each adds to the log-odds."""
-
-    tree_ids: tuple[int, ...]
-    forest: RandomForestRegressionModel
-    learning_rate: float
-
-    def add_to_margin(self, rows: DataFrame) -> DataFrame:
-        gain = self.learning_rate * len(self.tree_ids) * F.col("prediction")
-        predicted = self.forest.transform(rows)
-        return predicted.withColumn("margin", F.col("margin") + gain).drop("prediction")
-
 
 class TrainingSet:
     """Stays with `features` and `death`, stored once for any number of fits."""
 
     def __init__(self, train: DataFrame, weighted: bool = True):
         survivors, deaths = count_outcomes(train)
-        self.n_stays = survivors + deaths
         self.has_both_outcomes = survivors > 0 and deaths > 0
         weight = class_weight(survivors, deaths) if weighted else F.lit(1.0)
-        examples = _unscored(train.select(STAY, "features", "death", weight.alias("weight")))
-        self.examples = self._stored(examples)
+        examples = _with_vectors(train.select(STAY, "features", "death", weight.alias("weight")))
+        # A fixed layout makes MLlib's seeded sampling a function of the training stays alone.
+        n_tasks = task_count(train.sparkSession, survivors + deaths, *STAYS_PER_TASK)
+        self.examples = materialize(examples.repartition(n_tasks, STAY).sortWithinPartitions(STAY))
+        enable_checkpoints(train.sparkSession)
 
-    def fit(self, settings: Boosting) -> list[Stage] | None:
+    def fit(self, settings: Boosting) -> GBTClassificationModel | None:
         """Fit trees that predict death, or none if an outcome is absent."""
         if not self.has_both_outcomes:
             return None
-        plan = list(batched(range(settings.n_trees), settings.trees_per_stage))
-        if self.n_stays < 2 * settings.stays_per_leaf:
-            # No split is possible, so further stages could only add a constant of the same sign.
-            plan = plan[:1]
-        examples, stages = self.examples, []
-        for tree_ids in plan:
-            if stages and len(stages) % STAGES_PER_CHECKPOINT == 0:
-                examples = self._stored(examples)
-            stages.append(_grow_stage(examples, tree_ids, settings))
-            examples = stages[-1].add_to_margin(examples)
-        return stages
-
-    def _stored(self, examples: DataFrame) -> DataFrame:
-        """A fixed layout makes MLlib's seeded sampling a function of the training stays alone."""
-        n_tasks = task_count(examples.sparkSession, self.n_stays, *STAYS_PER_TASK)
-        return materialize(examples.repartition(n_tasks, STAY).sortWithinPartitions(STAY))
-
-
-def predict(windows: DataFrame, stages: Sequence[Stage] | None) -> DataFrame:
+        return GBTClassifier(
+            labelCol="death",
+            weightCol="weight",
+            maxIter=settings.n_trees,
+            stepSize=settings.learning_rate,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=max(1, 2 * settings.penalty),
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            seed=settings.seed,
+        ).fit(self.examples)
+
+
+def predict(windows: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
     """Replace `features` by the probability of death, `score`; it is null without a model."""
-    scored = _unscored(windows)
-    for stage in stages or ():
-        scored = stage.add_to_margin(scored)
-    score = F.lit(None).cast("double") if stages is None else sigmoid(F.col("margin"))
-    return scored.withColumn("score", score).drop("features", "margin")
+    kept = windows.drop("features").columns
+    if model is None:
+        return windows.select(*kept, F.lit(None).cast("double").alias("score"))
+    score = vector_to_array(F.col("probability"))[1]
+    return model.transform(_with_vectors(windows)).select(*kept, score.alias("score"))
 
 
 def fit_and_score(windows: DataFrame, settings: Boosting) -> DataFrame:
@@ -130,59 +95,40 @@ def fit_and_score(windows: DataFrame, settings: Boosting) -> DataFrame:
     return materialize(predict(windows, TrainingSet(windows.where(in_training())).fit(settings)))
 
 
-def tree_table(spark: SparkSession, stages: Sequence[Stage], inputs: Sequence[str]) -> DataFrame:
+def tree_table(
+    spark: SparkSession, model: GBTClassificationModel, inputs: Sequence[str]
+) -> DataFrame:
     """A fitted model in the layout of `boosted_trees`, in which it can be stored and explained.
 
-    MLlib shows the training weight of its nodes only in its saved form. It sends a value equal to
-    the threshold below, where this layout sends it above.
+    MLlib shows the training weight of its nodes only in its saved form. Its leaves add up to half
+    the log-odds, and it sends a value equal to the threshold below, where this layout sends it
+    above.
     """
-    folder = scratch_folder(spark, "forests")
-
-    def saved_nodes(stage: Stage) -> DataFrame:
-        path = child(folder, str(stage.tree_ids[0]))
-        stage.forest.save(path)
-        return spark.read.parquet(child(path, "data")).select(
-            (F.col("treeID") + stage.tree_ids[0]).cast("bigint").alias("tree_id"),
-            (F.col("nodeData.prediction") * stage.learning_rate).alias("log_odds"),
-            "nodeData.*",
-        )
+    path = child(scratch_folder(spark, "trees"), "model")
+    model.save(path)
 
     @F.pandas_udf("double")
     def just_above(thresholds: pd.Series) -> pd.Series:
         return np.nextafter(thresholds, np.inf)
 
     is_inner = F.col("leftChild") >= 0
+    log_odds = 2 * F.get(F.lit(model.treeWeights), "treeID") * F.col("prediction")
     node = F.struct(
         F.get(text_array(inputs), "split.featureIndex").alias("feature"),
         just_above(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
         F.when(is_inner, F.col("leftChild")).alias("below"),
         F.when(is_inner, F.col("rightChild")).alias("above"),
-        F.when(~is_inner, F.col("log_odds")).alias("leaf"),
+        F.when(~is_inner, log_odds).alias("leaf"),
         F.col("impurityStats")[0].alias("cover"),
     )
     return (
-        union_all(run_together(spark, (partial(saved_nodes, stage) for stage in stages)))
-        .select("tree_id", "id", node.alias("node"))
+        spark.read.parquet(child(path, "data"))
+        .select("treeID", "nodeData.*")
+        .select(F.col("treeID").cast("bigint").alias("tree_id"), "id", node.alias("node"))
         .groupBy("tree_id")
         .agg(F.sort_array(F.collect_list(F.struct("id", "node")))["node"].alias("nodes"))
     )
 
 
-def _grow_stage(examples: DataFrame, tree_ids: tuple[int, ...], settings: Boosting) -> Stage:
-    regressor = RandomForestRegressor(
-        labelCol="step",
-        weightCol="curvature",
-        numTrees=len(tree_ids),
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.stays_per_leaf,
-        bootstrap=False,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        seed=settings.seed * settings.n_trees + tree_ids[0],
-    )
-    forest = regressor.fit(examples.selectExpr("features", NEWTON_STEP, CURVATURE))
-    return Stage(tree_ids, forest, settings.learning_rate)
-
-
-def _unscored(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"features": array_to_vector("features"), "margin": F.lit(0.0)})
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("features"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,16 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import sigmoid
 from wardlens.models.batches import broadcast_model, with_computed
+from wardlens.operators.sequences import DISCHARGE, flat_windows, window_inputs
 
 # An ensemble is sent to every executor. This is twice 1,000 full trees of depth 9, about 100 MB.
 MAX_NODES = 2_000_000
 
 LEAF = -1
 
+# The anchor and length of the window that a table of trees reads unless it names its own.
+USUAL_WINDOW = (DISCHARGE, 2)
+
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
@@ -42,6 +47,38 @@ class TreeEnsemble:
         return self.leaf[nodes].sum(axis=1)
 
 
+class WindowTrees(NamedTuple):
+    """Trees and the window that they were fitted on. Input names alone do not tell its anchor."""
+
+    anchor: str
+    n_days: int
+    ensemble: TreeEnsemble
+
+    def windows(self, steps: DataFrame) -> DataFrame:
+        """Each stay's inputs, for the stays that are long enough."""
+        return flat_windows(steps, self.n_days, self.anchor)
+
+    def require_window(self, anchor: str | None, n_days: int | None) -> WindowTrees:
+        """These trees, or an error if the given anchor or length is not theirs."""
+        if anchor not in (None, self.anchor) or n_days not in (None, self.n_days):
+            raise ValueError(
+                f"The model reads {self.n_days} days from {self.anchor}, no other window"
+            )
+        return self
+
+
+def with_window(rows: DataFrame, anchor: str, n_days: int) -> DataFrame:
+    """Mark trees, or their results, with the window that they are about."""
+    return rows.withColumns({"anchor": F.lit(anchor), "n_days": F.lit(n_days)})
+
+
+def load_window_trees(trees: DataFrame, features: Sequence[str]) -> WindowTrees:
+    """Bind a table of trees to its own window of these features."""
+    named = trees.select("anchor", "n_days").first() if "anchor" in trees.columns else None
+    anchor, n_days = named or USUAL_WINDOW
+    return WindowTrees(anchor, n_days, load_ensemble(trees, window_inputs(features, n_days)))
+
+
 def load_ensemble(trees: DataFrame, inputs: Sequence[str]) -> TreeEnsemble:
     """Bind a table of trees to the positions of these inputs; an input they lack is an error."""
     flat = trees.select("tree_id", F.posexplode("nodes").alias("position", "node"))
