@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import lstm_score, lstm_state, random_model, random_sequences
 from tests.helpers import by_key, rows_of, steps_table
-from wardlens.models import gradients, scoring
+from wardlens.explain.sequences import explain_steps
+from wardlens.models import gradients, long_gradients, scoring
+from wardlens.models.custom import StepFunctionModel
 from wardlens.models.gradients import flatten, unflatten
 from wardlens.models.segments import with_segment_states
 from wardlens.models.store import Background, ModelStore, SavedModel, find_sequence_model
 from wardlens.models.suffixes import score_suffixes
 from wardlens.models.training import Schedule, Trainer, total_gradients
+from wardlens.operators import skew
 from wardlens.operators.sequences import in_segments
 
 MODEL = random_model()
@@ -62,13 +65,14 @@ def test_equal_sequences_get_identical_scores_in_any_company(spark):
     assert alone.score == together["s0"].score
 
 
-@pytest.mark.parametrize(("forget_bias", "stays_cut"), [(-6.0, True), (30.0, False)])
+@pytest.mark.parametrize(("forget_bias", "stays_cut"), [(-6.0, {"s0", "s3"}), (30.0, {"s3"})])
 def test_segments_change_no_score_whether_or_not_the_model_forgets(
     spark, fragmented, forget_bias, stays_cut
 ):
     model, sequences = model_with_forget_bias(forget_bias), random_sequences([170, 3, 40, 41])
     steps = in_segments(steps_table(spark, sequences), size=40)
-    assert ("segment" in with_segment_states(steps, model, "hadm_id").columns) == stays_cut
+    still_cut = with_segment_states(steps, model, "hadm_id").where("segment > 1")
+    assert {row.hadm_id for row in still_cut.collect()} == stays_cut
     running = by_key(scoring.score_prefixes(steps, model), "hadm_id", "step")
     assert len(running) == 254
     for (stay, step), row in running.items():
@@ -88,11 +92,29 @@ def test_every_suffix_starts_from_the_zero_state(steps):
 
 @pytest.mark.parametrize("forget_bias", [-6.0, -1.0, 30.0])
 def test_long_suffixes_are_right_whether_or_not_the_model_forgets(spark, forget_bias):
-    model, sequences = model_with_forget_bias(forget_bias), random_sequences([220])
+    model, sequences = model_with_forget_bias(forget_bias), random_sequences([220, 3, 50, 51, 101])
     scores = rows_of(
-        score_suffixes(steps_table(spark, sequences), model, block_size=50), "k", "score"
+        score_suffixes(steps_table(spark, sequences), model, block_size=50), "hadm_id", "k", "score"
     )
-    assert scores == [(k, close_to(lstm_score(model, sequences["s0"][-k:]))) for k in range(1, 221)]
+    assert scores == [
+        (stay, k, close_to(lstm_score(model, matrix[-k:])))
+        for stay, matrix in sequences.items()
+        for k in range(1, len(matrix) + 1)
+    ]
+
+
+def test_a_model_of_ones_own_with_three_state_vectors_is_scored_and_explained(steps):
+    def running_mean(inputs, sums, count, last):
+        return (sums + inputs)[:, 0] / (
+            count[:, 0] + 1
+        ) + last[:, 0], sums + inputs, count + 1, inputs[:, 1:]
+
+    model = StepFunctionModel(MODEL.features, running_mean, widths=(3, 1, 2))
+    saved = SavedModel(model, Background(np.zeros((1, 3)), np.ones(1)))
+    for row in explain_steps(steps, saved, "stateful").collect():
+        so_far = SEQUENCES[row.hadm_id][: row.step]
+        assert row.score == close_to(so_far[:, 0].mean() + so_far[-2:-1, 1].sum())
+        assert row.base + sum(row.phi) == close_to(row.score)
 
 
 def test_a_gap_in_the_steps_is_an_error(steps):
@@ -134,14 +156,49 @@ def test_gradients_match_finite_differences(activation):
     assert total[-1] == pytest.approx(weight.sum())
 
 
-def test_steps_beyond_the_gradient_horizon_still_shape_the_score(monkeypatch):
-    monkeypatch.setattr(gradients, "GRADIENT_HORIZON", 1)
-    sequences = [SEQUENCES["s3"], SEQUENCES["s7"]]
-    (total,) = gradients.sum_gradients(
-        training_batches(sequences, [0.0, 0.0], [1.0, 1.0], 2), [MODEL]
+def test_the_error_reaches_the_first_of_9000_steps_in_batches_of_any_size():
+    # Only the first step has the first feature, and the gates then keep what it left.
+    model, sequence = model_with_forget_bias(30.0), random_sequences([9_000])["s0"] * [0, 1, 1]
+    model.weights.bias[: model.units], model.weights.kernel[0, : model.units] = -14, 14
+    sequence[0, 0] = 1
+    totals = [
+        gradients.sum_gradients(training_batches([sequence], [1.0], [1.0], rows), [model])[0]
+        for rows in (700, 10_000)
+    ]
+    assert totals[0] == close_to(totals[1])
+    place, losses = (0, 2 * model.units), []
+    for nudge in (1e-5, -2e-5):
+        model.weights.kernel[place] += nudge
+        losses.append(-np.log(lstm_score(model, sequence)))
+    slope = unflatten(totals[0][:-1], model.weights).kernel[place]
+    assert abs(slope) > 1e-4 and slope == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-5)
+
+
+@pytest.mark.parametrize("forget_bias", [-6.0, 30.0])
+def test_a_hot_stay_is_trained_in_segments_with_the_same_result(spark, monkeypatch, forget_bias):
+    model, steps = model_with_forget_bias(forget_bias), steps_table(
+        spark, random_sequences([170, 3, 5])
     )
-    summed_error = unflatten(total[:-1], MODEL.weights).head_bias
-    assert summed_error == close_to(sum(lstm_score(MODEL, sequence) for sequence in sequences))
+    trainer, totals = Trainer(steps, model.features, "sigmoid"), []
+    monkeypatch.setattr(trainer, "_update", lambda model, _, total: totals.append(total) or model)
+    monkeypatch.setattr(long_gradients, "SEGMENT_STEPS", 40)
+    for threshold in (1_000, 100):
+        monkeypatch.setattr(skew, "HOT_KEY_ROWS", threshold)
+        trainer.fit(model, Schedule(1, updates_per_epoch=1))
+    assert totals[1] == pytest.approx(totals[0], abs=1e-11)
+
+
+def test_every_epoch_deals_all_sequences_into_new_batches(spark):
+    keys = spark.range(60).withColumnRenamed("id", "key")
+    chosen = np.array(keys.selectExpr(*Schedule(2).batches()).collect()).reshape(60, 2, 4)
+    assert (chosen.sum(axis=2) == 1).all() and (chosen[:, 0] != chosen[:, 1]).any()
+
+
+def test_a_huge_finite_input_leaves_the_weights_finite(spark):
+    steps = steps_table(spark, {**SEQUENCES, "huge": np.array([[1e39, 1.0, 1.0]])})
+    trained = Trainer(steps, MODEL.features, "sigmoid", standardise=False).fit(MODEL, Schedule(1))
+    change = flatten(trained.weights) - flatten(MODEL.weights)
+    assert np.isfinite(change).all() and change.any()
 
 
 def test_gradients_add_up_the_same_in_stages(steps):
@@ -151,7 +208,7 @@ def test_gradients_add_up_the_same_in_stages(steps):
         examples.repartition(n, "key").sortWithinPartitions("key", "step") for n in (1, 7)
     )
     staged = total_gradients(shards, models, n_shards=7, fan_in=2)
-    assert staged == pytest.approx(total_gradients(whole, models, n_shards=1), abs=1e-5)
+    assert staged == pytest.approx(total_gradients(whole, models, n_shards=1), abs=1e-12)
 
 
 def test_training_learns_a_rule_that_needs_memory_whatever_the_units(spark):
@@ -185,6 +242,9 @@ def test_a_saved_model_loads_unchanged_and_is_never_overwritten(spark, tmp_path)
         find_sequence_model(store.load("risk-1"), "other", MODEL.features)
     with pytest.raises(ValueError, match="folder name"):
         store.holds("../outside")
+    diverged = replace(MODEL, weights=MODEL.weights._replace(head_bias=np.array(np.nan)))
+    with pytest.raises(ValueError, match="not finite"):
+        store.save_sequence_model("diverged", saved._replace(model=diverged))
 
 
 def test_a_stay_is_kept_together_when_spark_would_split_a_skewed_join(spark, configure):

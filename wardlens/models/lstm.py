@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -64,8 +65,51 @@ def in_lockstep(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield running, starts[running] + time
 
 
+class RecurrentModel(ABC):
+    """What scoring and attribution need of a model that carries a state from step to step."""
+
+    features: tuple[str, ...]
+
+    @abstractmethod
+    def zero_state(self, n_sequences: int) -> State:
+        """The state of sequences that have not begun."""
+
+    @abstractmethod
+    def advance(self, inputs: np.ndarray, state: State) -> State:
+        """The state of each sequence after one more step."""
+
+    @abstractmethod
+    def score(self, state: State) -> np.ndarray:
+        """The model's output for each row of a state."""
+
+    @property
+    def empty_score(self) -> float:
+        """The score of a sequence without steps."""
+        return float(self.score(self.zero_state(1))[0])
+
+    def unroll(self, inputs: np.ndarray, lengths: np.ndarray, opening: State) -> State:
+        """The state after every step of sequences stored end to end, from their opening states."""
+        current = State(opening.h.copy(), opening.c.copy())
+        after = self.zero_state(len(inputs))
+        for running, rows in in_lockstep(lengths):
+            advanced = self.advance(inputs[rows], current.take(running))
+            current.put(running, advanced)
+            after.put(rows, advanced)
+        return after
+
+    def score_variants(
+        self, variants: np.ndarray, h: np.ndarray | None = None, c: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Score other next steps, shaped rows x variants x features, from each row's state."""
+        n_rows, n_variants, n_features = variants.shape
+        state = self.zero_state(n_rows) if h is None else State(h, c)
+        repeated = state.take(np.repeat(np.arange(n_rows), n_variants))
+        advanced = self.advance(variants.reshape(-1, n_features), repeated)
+        return self.score(advanced).reshape(n_rows, n_variants)
+
+
 @dataclass(frozen=True, eq=False)
-class SequenceModel:
+class SequenceModel(RecurrentModel):
     """An LSTM over unscaled features. A step whose features are all zero is skipped as padding."""
 
     features: tuple[str, ...]
@@ -80,11 +124,6 @@ class SequenceModel:
     def units(self) -> int:
         return len(self.weights.head)
 
-    @property
-    def empty_score(self) -> float:
-        """The score of a sequence without steps."""
-        return float(self.score(self.zero_state(1))[0])
-
     def require_features(self, features: Sequence[str]) -> None:
         """Stop with an error unless the model takes exactly these features, in this order."""
         if tuple(features) != self.features:
@@ -110,16 +149,6 @@ class SequenceModel:
             advanced.put(padding, state.take(padding))
         return advanced
 
-    def unroll(self, inputs: np.ndarray, lengths: np.ndarray, opening: State) -> State:
-        """The state after every step of sequences stored end to end, from their opening states."""
-        current = State(opening.h.copy(), opening.c.copy())
-        after = self.zero_state(len(inputs))
-        for running, rows in in_lockstep(lengths):
-            advanced = self.advance(inputs[rows], current.take(running))
-            current.put(running, advanced)
-            after.put(rows, advanced)
-        return after
-
     def score_variants(
         self, variants: np.ndarray, h: np.ndarray | None = None, c: np.ndarray | None = None
     ) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.models.batches import broadcast_model, extend, extended_schema, in_slices, to_matrix
-from wardlens.models.lstm import SequenceModel, State
+from wardlens.models.lstm import RecurrentModel, State
 from wardlens.operators.sequences import SEGMENT
 from wardlens.session import shuffle_width
 
@@ -37,12 +37,12 @@ class Scanned(NamedTuple):
     continues_last_batch: bool
 
 
-Emit = Callable[[Iterable[Scanned], SequenceModel, list[str]], Iterator[pa.RecordBatch]]
+Emit = Callable[[Iterable[Scanned], RecurrentModel, list[str]], Iterator[pa.RecordBatch]]
 
 
 def scan(
     steps: DataFrame,
-    model: SequenceModel,
+    model: RecurrentModel,
     key: str,
     emit: Emit,
     added: str,
@@ -67,10 +67,10 @@ def scan(
     return in_order.mapInArrow(scan_partition, schema)
 
 
-def ends_of_runs(steps: DataFrame, model: SequenceModel, key: str, keep_state: bool) -> DataFrame:
+def ends_of_runs(steps: DataFrame, model: RecurrentModel, key: str, keep_state: bool) -> DataFrame:
     """The last step of each run, with its `score` and, on request, its `h` and `c`."""
 
-    def emit(batches: Iterable[Scanned], model: SequenceModel, names: list[str]):
+    def emit(batches: Iterable[Scanned], model: RecurrentModel, names: list[str]):
         may_go_on = []
         for scanned in batches:
             if not scanned.continues_last_batch:
@@ -86,7 +86,7 @@ def ends_of_runs(steps: DataFrame, model: SequenceModel, key: str, keep_state: b
     return scan(steps, model, key, emit, added, dropped=["features"])
 
 
-def _scan_batches(batches: Iterable[pa.RecordBatch], model: SequenceModel) -> Iterator[Scanned]:
+def _scan_batches(batches: Iterable[pa.RecordBatch], model: RecurrentModel) -> Iterator[Scanned]:
     carried = None
     for batch in in_slices(batches):
         step, previous = batch["step"].to_numpy(), batch["_previous"].fill_null(0).to_numpy()

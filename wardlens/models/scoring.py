@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.models.batches import extend
-from wardlens.models.lstm import SequenceModel
+from wardlens.models.lstm import RecurrentModel
 from wardlens.models.scan import STATE_COLUMNS, Scanned, ends_of_runs, scan
 from wardlens.models.segments import with_segment_states
 from wardlens.operators.sequences import SEGMENT
 from wardlens.vocabulary import STAY
 
 
-def score_each_step(steps: DataFrame, model: SequenceModel, key: str = STAY) -> DataFrame:
+def score_each_step(steps: DataFrame, model: RecurrentModel, key: str = STAY) -> DataFrame:
     """Add each step's score on its own, `stateless_score`, and with its past, `stateful_score`."""
 
-    def both_scores(scanned: Scanned, model: SequenceModel) -> Sequence[np.ndarray]:
+    def both_scores(scanned: Scanned, model: RecurrentModel) -> Sequence[np.ndarray]:
         alone = model.advance(scanned.inputs, model.zero_state(len(scanned.inputs)))
         return model.score(alone), model.score(scanned.after)
 
@@ -28,20 +28,20 @@ def score_each_step(steps: DataFrame, model: SequenceModel, key: str = STAY) ->
 
 
 def score_prefixes(
-    steps: DataFrame, model: SequenceModel, key: str = STAY, keep_features: bool = False
+    steps: DataFrame, model: RecurrentModel, key: str = STAY, keep_features: bool = False
 ) -> DataFrame:
     """Add the running `score` after each step. One pass scores every prefix of every stay."""
 
-    def running_score(scanned: Scanned, model: SequenceModel) -> Sequence[np.ndarray]:
+    def running_score(scanned: Scanned, model: RecurrentModel) -> Sequence[np.ndarray]:
         return [model.score(scanned.after)]
 
     return _extend_steps(steps, model, key, running_score, "score double", keep_features)
 
 
-def with_incoming_state(steps: DataFrame, model: SequenceModel, key: str = STAY) -> DataFrame:
+def with_incoming_state(steps: DataFrame, model: RecurrentModel, key: str = STAY) -> DataFrame:
     """Add the state `h` and `c` in which each step finds the model, making steps independent."""
 
-    def state_before(scanned: Scanned, _: SequenceModel) -> Sequence[np.ndarray]:
+    def state_before(scanned: Scanned, _: RecurrentModel) -> Sequence[np.ndarray]:
         before = scanned.after.take(np.arange(len(scanned.inputs)) - 1)
         before.put(scanned.starts, scanned.opening)
         return before
@@ -50,7 +50,7 @@ def with_incoming_state(steps: DataFrame, model: SequenceModel, key: str = STAY)
 
 
 def score_stays(
-    steps: DataFrame, model: SequenceModel, key: str = STAY, keep_state: bool = False
+    steps: DataFrame, model: RecurrentModel, key: str = STAY, keep_state: bool = False
 ) -> DataFrame:
     """Each stay's last step, with the final `score` and, on request, the final `h` and `c`.
 
@@ -66,13 +66,13 @@ def score_stays(
 
 def _extend_steps(
     steps: DataFrame,
-    model: SequenceModel,
+    model: RecurrentModel,
     key: str,
-    compute: Callable[[Scanned, SequenceModel], Sequence[np.ndarray]],
+    compute: Callable[[Scanned, RecurrentModel], Sequence[np.ndarray]],
     added: str,
     keep_features: bool = False,
 ) -> DataFrame:
-    def emit(batches: Iterable[Scanned], model: SequenceModel, names: list[str]):
+    def emit(batches: Iterable[Scanned], model: RecurrentModel, names: list[str]):
         return (extend(scanned.batch, names, compute(scanned, model)) for scanned in batches)
 
     dropped = [] if keep_features else ["features"]

@@ -3,7 +3,7 @@
 Every segment is first run from a guessed state, and then again from the state in which the segment
 before it ended. Once a pass ends all segments where the previous pass did, the states fit together
 from step 1 onwards, so they are the true ones. A model that forgets a wrong start within a segment
-needs two passes. For one that does not, the stay is run in order instead.
+needs two passes. A stay that does not settle is run in order instead, while the others stay cut.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.models.lstm import SAME_STATE, SequenceModel, State
+from wardlens.models.lstm import SAME_STATE, RecurrentModel, State
 from wardlens.models.scan import ends_of_runs
 from wardlens.operators.sequences import SEGMENT
 from wardlens.session import broadcast_if_small
@@ -20,8 +20,8 @@ from wardlens.storage.scratch import materialize
 MAX_PASSES = 4
 
 
-def with_segment_states(steps: DataFrame, model: SequenceModel, key: str) -> DataFrame:
-    """Give the first step of each segment the `h` and `c` to start from, or else undo the cuts."""
+def with_segment_states(steps: DataFrame, model: RecurrentModel, key: str) -> DataFrame:
+    """Give the first step of each segment the `h` and `c` to start from, or undo a stay's cuts."""
     if SEGMENT not in steps.columns:
         return steps
     unknown = F.lit(None).cast("array<double>")
@@ -40,14 +40,19 @@ def with_segment_states(steps: DataFrame, model: SequenceModel, key: str) -> Dat
     def opened_with(rows: DataFrame, ends: DataFrame) -> DataFrame:
         return _fill_states(rows.join(ends, [key, "step"], "left")).select(steps.columns)
 
-    zeros = F.array_repeat(F.lit(0.0), model.units)
-    guess = F.when(_follows_a_cut(), F.struct(*map(zeros.alias, State._fields)))
+    zeros = (
+        F.array_repeat(F.lit(0.0), vector.size).alias(name)
+        for name, vector in model.zero_state(1)._asdict().items()
+    )
+    guess = F.when(_follows_a_cut(), F.struct(*zeros))
     ends = segment_ends(_fill_states(long_stays.withColumn("_state", guess)))
     for _ in range(MAX_PASSES - 1):
         previous, ends = ends, segment_ends(opened_with(long_stays, ends))
-        if _agree(previous, ends, key):
+        unsettled = broadcast_if_small(_unsettled(previous, ends, key))
+        if unsettled.isEmpty():
             return opened_with(steps, ends)
-    return steps.drop(SEGMENT)
+    uncut = steps.join(unsettled, key, "left_semi").withColumn(SEGMENT, F.lit(1))
+    return opened_with(steps.join(unsettled, key, "left_anti"), ends).unionByName(uncut)
 
 
 def _follows_a_cut() -> Column:
@@ -59,8 +64,8 @@ def _fill_states(steps: DataFrame) -> DataFrame:
     return steps.withColumns(filled).drop("_state")
 
 
-def _agree(previous: DataFrame, current: DataFrame, key: str) -> bool:
+def _unsettled(previous: DataFrame, current: DataFrame, key: str) -> DataFrame:
     both = current.join(previous.withColumnRenamed("_state", "_was"), [key, "step"])
     now, was = (F.concat(f"{state}.h", f"{state}.c") for state in ("_state", "_was"))
     gap = F.array_max(F.zip_with(now, was, lambda a, b: F.abs(a - b)))
-    return both.where(gap > SAME_STATE).isEmpty()
+    return both.where(gap > SAME_STATE).select(key).distinct()

@@ -1,15 +1,18 @@
 """Scoring every suffix of every stay, each from the zero state.
 
 Unlike prefixes, suffixes cannot be read off one pass. A block of them is advanced side by side on
-one read of the stay's steps instead, and the blocks of a long stay go to different tasks.
+one read of the stay's steps instead, in lockstep with all other blocks of the batch. The blocks of
+a long stay go to different tasks.
 
 A block seldom has to run to the end of a long stay. Once the model has forgotten where its suffixes
-began, they all score the same as the first suffix of the next block.
+began, they all score the same as the first suffix of the next block. Only a stay in which that does
+not happen is run again in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,27 +20,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.models.batches import broadcast_model, extend, extended_schema, in_slices, to_matrix
-from wardlens.models.lstm import SAME_STATE, SequenceModel
+from wardlens.models.lstm import SAME_STATE, RecurrentModel, State
 from wardlens.session import broadcast_if_small, shuffle_width
 from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import STAY
 
 
 def score_suffixes(
-    steps: DataFrame, model: SequenceModel, key: str = STAY, block_size: int = 512
+    steps: DataFrame, model: RecurrentModel, key: str = STAY, block_size: int = 512
 ) -> DataFrame:
     """For each stay and each `k` up to its length, the `score` of its last k steps alone."""
     scored = materialize(_score_blocks(steps, model, key, block_size, stop_early=True))
-    if not scored.where(~F.col("_settled")).isEmpty():
-        return _score_blocks(steps, model, key, block_size, stop_early=False).drop("_settled")
     ran_to_the_end = scored.where((F.col("length") > 2 * block_size) & ~F.isnan("score"))
     longest = ran_to_the_end.groupBy(key).agg(F.max_by("score", "k").alias("_same"))
     filled = scored.join(broadcast_if_small(longest), key, "left")
-    return filled.withColumn("score", F.nanvl("score", "_same")).drop("_settled", "_same")
+    filled = filled.withColumn("score", F.nanvl("score", "_same")).drop("_same")
+    unsettled = broadcast_if_small(scored.where(~F.col("_settled")).select(key).distinct())
+    if not unsettled.isEmpty():
+        again = steps.join(unsettled, key, "left_semi")
+        in_full = _score_blocks(again, model, key, block_size, stop_early=False)
+        filled = filled.join(unsettled, key, "left_anti").unionByName(in_full)
+    return filled.drop("_settled")
 
 
 def _score_blocks(
-    steps: DataFrame, model: SequenceModel, key: str, size: int, stop_early: bool
+    steps: DataFrame, model: RecurrentModel, key: str, size: int, stop_early: bool
 ) -> DataFrame:
     """Run each block to the end of the stay, or with `stop_early` to the end of the next block.
 
@@ -49,23 +56,25 @@ def _score_blocks(
     names = schema.names
 
     def run_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        suffixes = _OpenSuffixes(shared.value, size + 1)
+        model = shared.value
+        carried = _Suffixes(np.zeros(0, np.int32), np.zeros(0, bool), model.zero_state(0))
         for batch in in_slices(batches):
             step, length, stop, block = (
                 batch[name].to_numpy() for name in ("step", "length", "_stop", "_block")
             )
-            finished = []
-            for row, features in enumerate(to_matrix(batch["features"])):
-                suffixes.advance(features)
-                if step[row] == stop[row]:
-                    is_whole = stop[row] == length[row]
-                    settled = is_whole or suffixes.merged == size
-                    scores = np.where(is_whole, suffixes.close()[:size], np.nan)
-                    k = np.int32(length[row] - block[row] * size - np.arange(len(scores)))
-                    finished.append(np.broadcast_arrays(row, k, scores, settled))
-            if finished:
-                rows, *added = map(np.concatenate, zip(*finished, strict=True))
-                yield extend(batch.take(rows), names, added)
+            place = step - block * size
+            suffixes, last_rows = _advance(
+                model, to_matrix(batch["features"]), place, size, carried
+            )
+            ends = (step == stop)[last_rows]
+            carried = suffixes.take(~ends)
+            reported = np.flatnonzero(ends & (suffixes.places <= size))
+            stand_ins, rows = suffixes.stand_ins()[reported], last_rows[reported]
+            is_whole = stop[rows] == length[rows]
+            k = length[rows] - block[rows] * size - suffixes.places[reported] + 1
+            scores = np.where(is_whole, model.score(suffixes.states.take(stand_ins)), np.nan)
+            settled = is_whole | (suffixes.places[stand_ins] > size)
+            yield extend(batch.take(rows), names, [np.int32(k), scores, settled])
 
     own_block = F.floor((F.col("step") - 1) / size)
     first_block, stop = F.lit(0), F.col("length")
@@ -81,34 +90,46 @@ def _score_blocks(
     )
 
 
-class _OpenSuffixes:
-    """The states of one block's suffixes, longest first. Each step opens one more, up to `size`.
+class _Suffixes(NamedTuple):
+    """Suffixes, block by block and longest first, by the place in the block at which they begin.
 
     Once the model has forgotten the step by which a suffix exceeds the next, the two have the same
-    future, and only the shorter one is advanced.
+    future, and only the shorter one stays `live`.
     """
 
-    def __init__(self, model: SequenceModel, size: int):
-        self.model = model
-        self.size = size
-        self.states = model.zero_state(size)
-        self.merged = self.opened = 0
-
-    def advance(self, features: np.ndarray) -> None:
-        self.opened = min(self.opened + 1, self.size)
-        distinct = slice(self.merged, self.opened)
-        inputs = np.tile(features, (self.opened - self.merged, 1))
-        self.states.put(distinct, self.model.advance(inputs, self.states.take(distinct)))
-        while self.merged + 1 < self.opened and self._gap_after(self.merged) <= SAME_STATE:
-            self.merged += 1
-
-    def close(self) -> np.ndarray:
-        """The score of every suffix, after which the block is empty again."""
-        stand_ins = np.maximum(np.arange(self.opened), self.merged)
-        scores = self.model.score(self.states.take(stand_ins))
-        self.states.put(slice(self.opened), self.model.zero_state(self.opened))
-        self.merged = self.opened = 0
-        return scores
-
-    def _gap_after(self, suffix: int) -> float:
-        return max(np.abs(vectors[suffix] - vectors[suffix + 1]).max() for vectors in self.states)
+    places: np.ndarray
+    live: np.ndarray
+    states: State
+
+    def take(self, chosen: np.ndarray) -> _Suffixes:
+        return _Suffixes(self.places[chosen], self.live[chosen], self.states.take(chosen))
+
+    def stand_ins(self) -> np.ndarray:
+        """For each suffix, the live one whose state it shares."""
+        return np.flatnonzero(self.live)[np.cumsum(self.live) - self.live]
+
+
+def _advance(
+    model: RecurrentModel, inputs: np.ndarray, place: np.ndarray, size: int, carried: _Suffixes
+) -> tuple[_Suffixes, np.ndarray]:
+    """Take a batch's steps, opening a suffix at each of a block's first `size` + 1 places.
+
+    `carried` are the suffixes of a block that began in the batch before. Returns all suffixes, and
+    the last row of each one's block.
+    """
+    opening = np.flatnonzero(place <= size + 1)
+    places = np.concatenate([carried.places, place[opening]])
+    live = np.concatenate([carried.live, np.ones(len(opening), bool)])
+    states = State(*map(np.concatenate, zip(carried.states, model.zero_state(len(opening)))))
+    opens_at = np.concatenate([np.zeros(len(carried.places), int), opening])
+    borders = np.union1d([0, len(place)], np.flatnonzero(place == 1))
+    own = np.searchsorted(borders, opens_at, "right")
+    first, past_last = borders[own - 1], borders[own]
+    for time in range(np.diff(borders).max()):
+        rows = first + time
+        running = np.flatnonzero(live & (opens_at <= rows) & (rows < past_last))
+        advanced = model.advance(inputs[rows[running]], states.take(running))
+        states.put(running, advanced)
+        gaps = np.abs(np.diff(np.hstack(advanced), axis=0)).max(axis=1)
+        live[running[:-1][(gaps <= SAME_STATE) & (np.diff(own[running]) == 0)]] = False
+    return _Suffixes(places, live, states), past_last - 1
