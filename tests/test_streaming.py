@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import lstm_score, random_model, random_sequences
-from tests.helpers import assert_matches_sql, by_key, rows_of, steps_table
-from wardlens.operators import coverage, days
+from tests.helpers import assert_matches_sql, by_key, rows_of, run_sql, steps_table
+from wardlens.operators import coverage, days, skew
 from wardlens.plans import extraction_sql, loads, sequence_reports_sql, streams
-from wardlens.plans.datasets import Registry, chart_readings, registry_model
+from wardlens.plans.datasets import Registry, chart_readings, hospital_model, registry_model
 from wardlens.session import small_table
 from wardlens.sources.tables import read_table
 from wardlens.streaming.landing import LandingZone
 from wardlens.streaming.risk import StoredStates
 from wardlens.streaming.rollups import DailyValues, DayBlocks, ItemCoverage
+from wardlens.vocabulary import HOSPITAL_FEATURES
 
 
 def feed(spark, job, input_dir, table, folder, shuffled):
@@ -63,6 +64,44 @@ def test_a_replayed_batch_is_not_counted_again(spark, tiny_dir, tmp_path):
     assert rows_of(values.read()) == rows_of(days.first_readings(readings))
 
 
+def test_a_batch_reads_and_rewrites_only_the_dates_that_it_touches(spark, tmp_path):
+    def readings(row_id, *dates):
+        rows = [(row_id, 1, "hr", day, float(row_id)) for day in dates]
+        return small_table(
+            spark, rows, "row_id long, hadm_id long, concept string, chartdate date, value double"
+        )
+
+    old, between, current = date(2200, 1, 1), date(2200, 6, 1), date(2201, 1, 1)
+    values = DailyValues(spark, tmp_path)
+    values.add_batch(readings(9, old, between, current), 0)
+    for part in sorted(tmp_path.glob("*/day_number=*"))[1].glob("part-*"):
+        # Damaged on purpose, so that opening it would fail.
+        part.write_bytes(b"")
+    values.add_batch(readings(5, old, current), 1)
+    assert len(list(tmp_path.glob("*batch1/day_number=*"))) == 2
+    assert len(DailyValues(spark, tmp_path).release_superseded()) == 2
+    assert values.release_superseded() == [] and len(list(tmp_path.glob("*/day_number=*"))) == 3
+    touched = values.read(values.dates_of(readings(0, old, current)))
+    assert rows_of(touched, "chartdate", "value", "n_readings") == [(old, 5, 2), (current, 5, 2)]
+
+
+def test_daily_risk_ends_as_if_no_row_had_come_late(spark, tiny_dir, tmp_path):
+    risks = feed(spark, streams.track_daily_risk, tiny_dir, "chartevents", tmp_path, shuffled=True)
+    model, weights, steps, expected = hospital_model(spark, tiny_dir).model, {}, {}, []
+    in_order = f"FROM ({extraction_sql.DAILY_TABLE}) ORDER BY hadm_id, chartdate"
+    for row in run_sql(in_order, tiny_dir).to_pylist():
+        stay = row["hadm_id"]
+        if weights.get(stay) is None:
+            weights[stay] = row["weight_kg"]
+        row |= {"weight_kg": weights[stay], "gender": row["gender"] == "M"}
+        features = [row[name] for name in HOSPITAL_FEATURES]
+        if None not in features and min(row["day"], *features) >= 0:
+            steps.setdefault(stay, []).append(features)
+            risk = pytest.approx(lstm_score(model, steps[stay]), abs=1e-12)
+            expected.append((stay, row["chartdate"], row["day"], len(steps[stay]), features, risk))
+    assert expected and rows_of(risks) == expected
+
+
 def test_a_stop_between_the_two_coverage_writes_is_made_good(
     spark, tiny_dir, tmp_path, monkeypatch
 ):
@@ -80,7 +119,8 @@ def test_a_stop_between_the_two_coverage_writes_is_made_good(
     assert rows_of(restarted.read()) == rows_of(coverage.count_items(events))
 
 
-def test_live_risk_survives_restarts_and_skips_late_forms(spark, tiny_dir, tmp_path, fragmented):
+def test_live_risk_survives_restarts_and_skips_late_forms(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 8)
     risks = feed(
         spark, streams.track_running_risk, tiny_dir, "registry_daily", tmp_path, shuffled=False
     )
@@ -128,7 +168,8 @@ def test_late_rows_change_day_blocks_only_where_they_come_first(spark, tmp_path,
 
 def test_stored_states_resume_exactly_and_ignore_a_repeated_load(spark, tmp_path, fragmented):
     model, sequences = random_model(), random_sequences([1, 2, 9, 4])
-    steps, states = steps_table(spark, sequences), StoredStates(spark, tmp_path, model)
+    steps = steps_table(spark, sequences).selectExpr("*", "bigint(step) AS row_id", "step AS day")
+    states = StoredStates(spark, tmp_path, model)
     first = (F.col("step") <= 2) & (F.col("hadm_id") != "s3")
     for load in (first, first, ~first, ~first, first):
         final = states.advance(steps.where(load))
@@ -138,7 +179,7 @@ def test_stored_states_resume_exactly_and_ignore_a_repeated_load(spark, tmp_path
     ]
 
 
-def test_two_loads_give_what_one_batch_run_does(spark, tiny_dir, tmp_path):
+def test_two_loads_give_what_one_batch_run_does_although_rows_come_late(spark, tiny_dir, tmp_path):
     def load(name, chart_rows, forms):
         folder = tmp_path / name
         folder.mkdir()
@@ -149,7 +190,7 @@ def test_two_loads_give_what_one_batch_run_does(spark, tiny_dir, tmp_path):
         jobs = (loads.merge_chart_load, loads.advance_registry_states)
         return [job(spark, folder, tmp_path / "out") for job in jobs]
 
-    load("first", [("row_id", ">", 5_000)], [("day", "<=", 3)])
+    load("first", [("row_id", ">", 5_000)], [("day", "<=", 4), ("day", "!=", 2)])
     blocks, states = load("second", [("row_id", "<=", 5_000)], None)
     assert_matches_sql(blocks.drop("change"), extraction_sql.DAILY_FIRST_PIVOT, tiny_dir)
     scores = f"SELECT hadm_id, score FROM ({sequence_reports_sql.SCORE_SEQUENCES})"

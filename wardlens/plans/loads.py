@@ -23,8 +23,8 @@ def advance_registry_states(
 ) -> DataFrame:
     """Score the days that the registry has gained since the last run, from each stay's state.
 
-    New forms must follow a stay's earlier ones. After a correction, or to use another model, start
-    again with a new output folder.
+    A stay that gained a form for an earlier day is scored again from its start. After a form has
+    been edited in place, or to use another model, start again with a new output folder.
     """
     saved = registry_model(spark, input_dir, model)
     states = StoredStates(spark, child(output_dir, "registry_states"), saved.model)

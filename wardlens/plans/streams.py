@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.operators.concepts import convert_events, resolve_dictionary
 from wardlens.operators.coverage import with_labels
 from wardlens.operators.registry import select_forms, with_features
-from wardlens.plans.datasets import MORTALITY_MODEL, registry_model
-from wardlens.sources.tables import read_table
+from wardlens.operators.stays import describe_admissions, flag_comorbidities
+from wardlens.plans.datasets import HOSPITAL_MODEL, MORTALITY_MODEL, hospital_model, registry_model
+from wardlens.sources.tables import read_table, read_tables
 from wardlens.storage.files import Location, child
-from wardlens.streaming.feeds import read_arrivals, run_stream
+from wardlens.streaming.daily_risk import DailyRisk
+from wardlens.streaming.feeds import follow, read_arrivals, run_stream
 from wardlens.streaming.landing import LandingZone
-from wardlens.streaming.risk import RISK_COLUMNS, running_risk
+from wardlens.streaming.risk import RunningRisk
 from wardlens.streaming.rollups import DailyValues, ItemCoverage
 
 CHART_BATCH_BYTES = 16 << 30
@@ -53,9 +55,31 @@ def track_daily_values(
         read_arrivals(spark, arrivals_dir, "chartevents", batch_bytes), dictionary
     )
     values = DailyValues(spark, child(output_dir, "daily_values"))
-    writer = readings.writeStream.foreachBatch(values.add_batch)
-    run_stream(writer, _checkpoint(output_dir, "daily_values"), interval)
-    return values.read()
+    return follow(readings, values, _checkpoint(output_dir, "daily_values"), interval)
+
+
+def track_daily_risk(
+    spark: SparkSession,
+    input_dir: Location,
+    output_dir: Location,
+    arrivals_dir: Location,
+    batch_bytes: int = CHART_BATCH_BYTES,
+    interval: str | None = None,
+    model: str = HOSPITAL_MODEL,
+) -> DataFrame:
+    """Keep a risk of death for each hospital stay and date, and correct it when rows come late."""
+    entries, admissions, patients, diagnoses = read_tables(
+        spark, input_dir, "concept_entries", "admissions", "patients", "diagnoses_icd"
+    )
+    risk = DailyRisk(
+        child(output_dir, "daily_risk"),
+        describe_admissions(admissions, patients),
+        flag_comorbidities(diagnoses),
+        hospital_model(spark, input_dir, model).model,
+    )
+    events = read_arrivals(spark, arrivals_dir, "chartevents", batch_bytes)
+    readings = convert_events(events, resolve_dictionary(entries))
+    return follow(readings, risk, _checkpoint(output_dir, "daily_risk"), interval)
 
 
 def track_item_coverage(
@@ -71,9 +95,8 @@ def track_item_coverage(
     arrivals = read_arrivals(spark, arrivals_dir, "chartevents", batch_bytes)
     events = arrivals.select("itemid", "hadm_id", "charttime")
     coverage = ItemCoverage(spark, child(output_dir, "item_coverage"))
-    writer = events.writeStream.foreachBatch(coverage.add_batch)
-    run_stream(writer, _checkpoint(output_dir, "item_coverage"), interval)
-    return with_labels(coverage.read(), labels)
+    counts = follow(events, coverage, _checkpoint(output_dir, "item_coverage"), interval)
+    return with_labels(counts, labels)
 
 
 def track_running_risk(
@@ -91,10 +114,8 @@ def track_running_risk(
     forms = select_forms(
         patients, read_arrivals(spark, arrivals_dir, "registry_daily", batch_bytes)
     )
-    path = child(output_dir, "running_risk")
-    writer = running_risk(with_features(forms), lstm).writeStream.format("parquet")
-    run_stream(writer.option("path", path), _checkpoint(output_dir, "running_risk"), interval)
-    return spark.read.schema(RISK_COLUMNS).parquet(path)
+    risk = RunningRisk(spark, child(output_dir, "running_risk"), lstm)
+    return follow(with_features(forms), risk, _checkpoint(output_dir, "running_risk"), interval)
 
 
 def _checkpoint(output_dir: Location, stream: str) -> str:

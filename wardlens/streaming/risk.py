@@ -2,82 +2,107 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wardlens.models.batches import broadcast_model
 from wardlens.models.lstm import SequenceModel, State
 from wardlens.models.scan import STATE_COLUMNS
-from wardlens.models.scoring import score_stays
-from wardlens.storage.files import Location
+from wardlens.models.scoring import score_prefixes, score_stays
+from wardlens.operators.sequences import in_segments
+from wardlens.operators.skew import find_hot_keys, number_within
+from wardlens.storage.files import Location, child
+from wardlens.storage.scratch import materialize, temporary_tables
 from wardlens.storage.versioned import VersionedTable
 from wardlens.vocabulary import STAY
 
 RISK_COLUMNS = "row_id bigint, hadm_id string, day int, is_late boolean, step int, risk double"
-PATIENT_STATE = f"last_day int, n_steps int, {STATE_COLUMNS}"
-
-
-def running_risk(forms: DataFrame, model: SequenceModel) -> DataFrame:
-    """Score a stream of forms with `features`, which arrive in `row_id` order.
-
-    A form for an earlier day than one already seen is late: the model cannot go back, so it gets no
-    risk and changes nothing. A task holds one patient's forms of one micro-batch at a time, so the
-    batch size bounds its memory. State has a fixed size and outlasts any pause between forms.
-    """
-    shared = broadcast_model(forms.sparkSession, model)
-
-    def advance(
-        _: tuple, parts: Iterator[pd.DataFrame], held: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        arrived = pd.concat(parts).sort_values("row_id")
-        last_day, n_steps, state = arrived["day"].iloc[0], 0, model.zero_state(1)
-        if held.exists:
-            last_day, n_steps, h, c = held.get
-            state = State(np.array([h]), np.array([c]))
-        results = []
-        for row_id, stay, day, features in arrived.to_numpy():
-            if day < last_day:
-                results.append((row_id, stay, day, True, None, None))
-            else:
-                last_day, n_steps, state = day, n_steps + 1, model.advance(features[None, :], state)
-                results.append((row_id, stay, day, False, n_steps, model.score(state)[0]))
-        held.update((int(last_day), n_steps, state.h[0].tolist(), state.c[0].tolist()))
-        yield pd.DataFrame(results, columns=["row_id", STAY, "day", "is_late", "step", "risk"])
-
-    patients = forms.select("row_id", STAY, "day", "features").groupBy(STAY)
-    return patients.applyInPandasWithState(
-        advance, RISK_COLUMNS, PATIENT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+LAST_STEP_COLUMNS = (
+    f"hadm_id string, step int, row_id bigint, day int, score double, {STATE_COLUMNS}"
+)
 
 
 class StoredStates:
-    """Each stay's last step, score and recurrent state, for scoring data that comes in loads."""
+    """Each stay's last step, with its form, its score and the recurrent state after it."""
 
     def __init__(self, spark: SparkSession, path: Location, model: SequenceModel):
-        self.table = VersionedTable(spark, path, [STAY])
+        self.table = VersionedTable(spark, path, [STAY], LAST_STEP_COLUMNS)
         self.model = model
 
     def advance(self, steps: DataFrame) -> DataFrame:
-        """Take in a load of steps and return all states. Steps already seen are skipped."""
-        if self.table.exists():
-            held = self.table.read().select(STAY, F.col("step").alias("seen"), "h", "c")
-            is_next = F.col("step") == F.col("seen") + 1
-            steps = (
-                steps.join(held, STAY, "left")
-                .where(F.col("step") > F.zeroifnull("seen"))
-                .withColumns({name: F.when(is_next, F.col(name)) for name in State._fields})
-                .drop("seen")
-            )
-        advanced = score_stays(steps, self.model, keep_state=True)
-        self.table.upsert(advanced.select(STAY, "step", "score", *State._fields))
+        """Take in a load of steps and return all states. Steps already seen are skipped.
+
+        A form that comes late renumbers the steps after it, so the last step seen is then another
+        form. Such a stay is scored again from its first step, which the load must hold.
+        """
+        held = self.table.read()
+        last_seen = steps.select(STAY, "step", F.col("row_id").alias("now")).join(
+            held, [STAY, "step"]
+        )
+        held = held.join(last_seen.where(F.col("now") != F.col("row_id")), STAY, "left_anti")
+        unseen = (
+            steps.join(held.select(STAY, F.col("step").alias("seen")), STAY, "left")
+            .where(F.col("step") > F.zeroifnull("seen"))
+            .drop("seen")
+        )
+        self.store_ends(resuming_from(held, unseen))
         return self.table.read()
 
+    def store_ends(self, steps: DataFrame, batch_id: int | None = None) -> None:
+        """Run the model over steps with their opening states, and keep where each stay ends."""
+        ends = score_stays(steps, self.model, keep_state=True)
+        self.table.upsert(
+            ends.select(STAY, "step", "row_id", "day", "score", *State._fields), batch_id
+        )
+
+
+class RunningRisk:
+    """A risk for every form, appended micro-batch by micro-batch and never revised.
+
+    States lie in a table and not on the executors. A batch's patients advance together, as in batch
+    scoring, and one with very many forms is numbered by ranges and scored in segments.
+    """
+
+    def __init__(self, spark: SparkSession, path: Location, model: SequenceModel):
+        self.risks = VersionedTable(spark, child(path, "risks"), schema=RISK_COLUMNS)
+        self.states = StoredStates(spark, child(path, "states"), model)
+
+    def add_batch(self, forms: DataFrame, batch_id: int) -> None:
+        """Score forms with `features`, which arrive in `row_id` order.
+
+        A form for an earlier day than one already seen is late: the model cannot go back, so it
+        gets no risk and changes nothing. A replay finishes whichever write was cut short.
+        """
+        if self.states.table.holds_batch(batch_id):
+            return
+        with temporary_tables():
+            forms = materialize(forms.select("row_id", STAY, "day", "features"))
+            held = materialize(self.states.table.read().join(forms, STAY, "left_semi"))
+            judged, hot_pins = materialize(_with_lateness(forms, held)), find_hot_keys(forms, STAY)
+            steps = number_within(
+                judged.where(~F.col("is_late")), "step", STAY, ["row_id"], hot_pins
+            )
+            steps = resuming_from(held, steps.withColumn("step", F.col("step") + F.col("seen")))
+            steps = in_segments(steps) if hot_pins else steps
+            if not self.risks.holds_batch(batch_id):
+                scored = score_prefixes(steps, self.states.model).withColumnRenamed("score", "risk")
+                results = scored.unionByName(judged.where("is_late"), allowMissingColumns=True)
+                self.risks.append(results.drop("seen", "features"), batch_id)
+            self.states.store_ends(steps, batch_id)
+
+    def read(self) -> DataFrame:
+        """The risks as of the last finished batch."""
+        return self.risks.all_writes()
+
+    def release_superseded(self) -> list[str]:
+        """See `VersionedTable.release_superseded`."""
+        return self.states.table.release_superseded()
+
+
+def resuming_from(held: DataFrame, steps: DataFrame) -> DataFrame:
+    """Give each step that follows a stay's last held one the `h` and `c` to start from."""
+    openings = held.select(STAY, (F.col("step") + 1).alias("step"), *State._fields)
+    return steps.join(openings, [STAY, "step"], "left")
+
 
 def compare_states(first: DataFrame, second: DataFrame) -> DataFrame:
     """Each stay's steps and score in an earlier table of states, beside a later one."""
@@ -90,3 +115,21 @@ def compare_states(first: DataFrame, second: DataFrame) -> DataFrame:
         "score",
         *State._fields,
     )
+
+
+def _with_lateness(forms: DataFrame, held: DataFrame) -> DataFrame:
+    """Add `is_late` and the steps `seen` before. The window is over a pin's days, not forms."""
+    later_days = Window.partitionBy(STAY).orderBy(F.desc("day"))
+    overtaken_at = F.min("first").over(later_days.rowsBetween(Window.unboundedPreceding, -1))
+    days = (
+        forms.groupBy(STAY, "day")
+        .agg(F.min("row_id").alias("first"))
+        .withColumn("overtaken_at", overtaken_at)
+        .join(held.select(STAY, "step", F.col("day").alias("last_day")), STAY, "left")
+    )
+    is_late = (F.col("overtaken_at") < F.col("row_id")) | (F.col("day") < F.col("last_day"))
+    return forms.join(days, [STAY, "day"]).select(
+        *forms.columns,
+        is_late.eqNullSafe(True).alias("is_late"),
+        F.zeroifnull("step").alias("seen"),
+    )
