@@ -87,9 +87,3 @@ def test_only_real_iso_dates_are_compared(spark):
     cases = {("2201-01-01", end): None for end in unusable}
     cases |= {("2204-03-01", "2204-02-28"): -2, ("1582-10-04", "1582-10-15"): 11}
     assert evaluate(spark, times.days_between_texts, "string", cases) == cases
-
-
-def test_timestamps_are_read_as_they_stand_on_the_clock(spark):
-    cases = {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), "2024-03-10": None}
-    cases["2024-02-30 00:00:00"] = None
-    assert evaluate(spark, times.parse_timestamp, "string", cases) == cases

@@ -9,13 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import csv_lines, input_table, rows_of
-from wardlens.plans.exports import chart_log
+from tests.helpers import by_key, csv_lines, input_table, rows_of, write_inputs
+from wardlens.plans import exports
 from wardlens.session import small_table
-from wardlens.sources.csv_files import read_inferred_csv, write_export
+from wardlens.sources.csv_files import MULTI_LINE_SETTING, read_inferred_csv, write_export
 from wardlens.sources.outputs import OutputFolder
 from wardlens.sources.tables import read_table, read_tables
-from wardlens.storage.scratch import materialize, scratch_folder
+from wardlens.storage.scratch import Workspace, materialize, scratch_folder, temporary_tables
 from wardlens.storage.versioned import VersionedTable
 
 # Chart notes made up for the test, to hold everything that CSV has to quote or could mangle.
@@ -30,7 +30,7 @@ def exported_values(spark, folder, values):
         for number, value in enumerate(values)
     ]
     write_export(input_table(spark, "chartevents", records), folder / "CHARTEVENTS.csv.gz")
-    rows = rows_of(chart_log(spark, folder))
+    rows = rows_of(exports.chart_log(spark, folder))
     assert [row[:4] for row in rows] == [
         (number, None, 1, skipped_hour.replace(microsecond=0)) for number in range(len(values))
     ]
@@ -115,9 +115,52 @@ def test_upserts_keep_the_newest_row_of_each_key_across_compactions(spark, tmp_p
         earlier = table.read()
         table.upsert(small_table(spark, [(0, batch), (batch + 1, batch)], table.schema), batch)
         assert table.holds_batch(batch) and not table.holds_batch(batch + 1)
-        assert rows_of(table.last_write()) == [(0, batch), (batch + 1, batch)]
+        assert {(0, batch), (batch + 1, batch)} <= set(rows_of(table.read()))
     assert rows_of(table.read()) == [(0, 5), *((key, key - 1) for key in range(1, 7))]
     assert rows_of(earlier)[0] == (0, 4)
+    of_earlier_run = VersionedTable(spark, tmp_path).release_superseded()
+    assert len(of_earlier_run) == 6 and all(Path(path).exists() for path in of_earlier_run)
+    assert table.release_superseded() == [] and len(list(tmp_path.iterdir())) == 2
+    assert table.read().count() == 7
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    def is_there(files):
+        return Path(files[0].removeprefix("file://")).exists()
+
+    with Workspace(spark) as work:
+        early, late, lasting = work.store(spark.range(1)), work.store(spark.range(2)), materialize(
+            spark.range(3)
+        )
+        files = [table.inputFiles() for table in (early, late, lasting)]
+        work.release(early, lasting)
+        assert list(map(is_there, files)) == [False, True, True]
+    with temporary_tables():
+        files.append(materialize(lasting).inputFiles())
+    assert list(map(is_there, files)) == [False, False, True, False]
+
+
+def test_inventories_describe_each_column_of_the_exports(spark, tmp_path, configure):
+    # Patients made up for the test.
+    write_inputs(tmp_path, **dict.fromkeys(set(exports.CLINICAL_TABLES) - {"patients"}, ()))
+    (tmp_path / "patients.csv").write_text("SUBJECT_ID,GENDER,DOB\n1,F,\n2,F,\n3,,\n")
+    (tmp_path / "registry_patients.csv").write_text("pin,weight\n1d,70.5\n2,\n3,60\n")
+    (tmp_path / "registry_daily.csv").write_text("day\n1\n-4\n")
+    clinical = by_key(
+        exports.clinical_table_inventory(spark, tmp_path), "table_name", "column_name"
+    )
+    assert clinical["patients", "gender"][2:] == ("string", 3, 2, 1)
+    assert clinical["admissions", "hadm_id"][2:] == ("bigint", 0, 0, 0)
+    registry = by_key(exports.registry_csv_inventory(spark, tmp_path), "column_name")
+    assert {name: row[-4:] for name, row in registry.items()} == {
+        "pin": (3, None, None, None), "weight": (2, 60, 70.5, 130.5), "day": (2, -4, 1, -3)
+    }
+    configure("spark.sql.files.maxPartitionBytes", "16")
+    configure(MULTI_LINE_SETTING, "false")
+    patients = read_table(spark, tmp_path, "patients")
+    assert patients.rdd.getNumPartitions() > 1 and rows_of(patients, "subject_id") == [
+        (1,), (2,), (3,)
+    ]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

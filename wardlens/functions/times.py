@@ -6,15 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIME_TEXT = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 ISO_DATE_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Read a time in the exports' format as it stands on the clock; anything else gives null."""
-    return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
-
-
 def parse_date(text: Column) -> Column:
     """Read exactly yyyy-MM-dd; padded, partial and impossible dates give null."""
     return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))

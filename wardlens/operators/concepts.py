@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,25 @@ def resolve_dictionary(entries: DataFrame) -> DataFrame:
     )
 
 
+def with_entries(entries: DataFrame, extra: Sequence[tuple[int, str]]) -> DataFrame:
+    """The dictionary's lines, followed by one for each pair of a chart item and its concept."""
+    last_line = entries.agg(F.max("line_no")).first()[0] or 0
+    added = small_table(
+        entries.sparkSession,
+        [(line, *entry, "chartevents") for line, entry in enumerate(extra, last_line + 1)],
+        "line_no bigint, itemid bigint, name string, linksto string",
+    )
+    return entries.unionByName(added, allowMissingColumns=True)
+
+
+def describe_converters(converters: Converters | None) -> str:
+    """A text that changes with what a caller's converters compute, and with their code."""
+    rules = sorted((converters or {}).items())
+    return repr(
+        [(name, convert(F.col("value")), cloudpickle.dumps(convert)) for name, convert in rules]
+    )
+
+
 def with_sibling_items(dictionary: DataFrame) -> DataFrame:
     """Add `concept_itemids`, all items of each entry's concept, to show what is being merged."""
     items = dictionary.groupBy("concept").agg(

@@ -13,9 +13,17 @@ from wardlens.vocabulary import STAY
 
 
 def count_stages(stages: Mapping[str, DataFrame], key: str = STAY) -> DataFrame:
-    """The rows and the distinct non-null keys of each stage of a job; an empty one has zeros."""
+    """The rows and the distinct non-null keys of each stage of a job; an empty one has zeros.
+
+    A stage that is already reduced says in a column `n_rows` how many rows each of its own stands
+    for.
+    """
+
+    def weight(rows: DataFrame) -> Column:
+        return (F.col("n_rows") if "n_rows" in rows.columns else F.lit(1)).cast("bigint")
+
     numbered = [
-        rows.select(F.lit(number).alias("stage_no"), key, F.lit(1).alias("n_rows"))
+        rows.select(F.lit(number).alias("stage_no"), key, weight(rows).alias("n_rows"))
         for number, rows in enumerate(stages.values(), start=1)
     ]
     placeholders = small_table(

@@ -31,10 +31,13 @@ def item_days(events: DataFrame) -> DataFrame:
 
 def count_items(events: DataFrame) -> DataFrame:
     """Each item's chart rows, and the stay-days on which it occurs."""
-    return (
-        item_days(events)
-        .groupBy("itemid")
-        .agg(F.sum("n_events").alias("n_events"), F.count_if(is_stay_day()).alias("stay_days"))
+    return sum_item_days(item_days(events))
+
+
+def sum_item_days(days: DataFrame) -> DataFrame:
+    """What `count_items` gives, from the result of `item_days`."""
+    return days.groupBy("itemid").agg(
+        F.sum("n_events").alias("n_events"), F.count_if(is_stay_day()).alias("stay_days")
     )
 
 
@@ -96,7 +99,8 @@ def completeness(events: DataFrame, counts: DataFrame, points: int = 100) -> Dat
     """For each k below `points`, the stay-days that have all of the k best-covered items.
 
     Each stay-day is reduced to a bit set of the ranked items that it has. Its run of lowest set
-    bits is the largest k that it satisfies, so one pass answers for every k.
+    bits is the largest k that it satisfies, so one pass answers for every k. `events` may be the
+    log or its `item_days`.
     """
     spark = events.sparkSession
     ranking = counts.orderBy(F.desc("stay_days"), "itemid").limit(points - 1)
@@ -181,4 +185,6 @@ def compare_caps(events: DataFrame, caps: Sequence[int]) -> DataFrame:
 
 
 def _dated(events: DataFrame) -> DataFrame:
+    if "chartdate" in events.columns:
+        return events
     return events.withColumn("chartdate", chart_date(F.col("charttime")))

@@ -38,14 +38,28 @@ def day_blocks(
     `order_by` should have no ties. With `keep_sources`, `<concept>_source` holds its value for the
     reading that was taken. Filtered aggregates need one shuffle, where `pivot` would need two.
     """
+    # Filtering afterwards keeps Spark from parsing every text twice, for the filter and the value.
+    return filled_blocks(counted_day_blocks(readings, concepts, order_by, keep_sources), concepts)
+
+
+def counted_day_blocks(
+    readings: DataFrame,
+    concepts: Sequence[str] = PANEL_CONCEPTS,
+    order_by: str = "row_id",
+    keep_sources: bool = False,
+) -> DataFrame:
+    """The day blocks with their number of readings, `n_rows`, and the dates without values."""
     usable = readings.withColumn("_order", F.when(F.isnotnull("value"), F.col(order_by)))
     only = {name: f"FILTER (WHERE concept = {name!r})" for name in concepts}
     columns = [f"min_by(value, _order) {only[name]} AS {quoted(name)}" for name in concepts]
     if keep_sources:
         columns += [f"min(_order) {only[name]} AS {quoted(name + '_source')}" for name in concepts]
-    blocks = usable.groupBy(*STAY_DAY).agg(*map(F.expr, columns))
-    # Filtering afterwards keeps Spark from parsing every text twice, for the filter and the value.
-    return blocks.dropna(how="all", subset=list(concepts))
+    return usable.groupBy(*STAY_DAY).agg(*map(F.expr, columns), F.count("*").alias("n_rows"))
+
+
+def filled_blocks(counted: DataFrame, concepts: Sequence[str] = PANEL_CONCEPTS) -> DataFrame:
+    """The day blocks, from the result of `counted_day_blocks`."""
+    return counted.dropna(how="all", subset=list(concepts)).drop("n_rows")
 
 
 def first_readings(readings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import predicted_class, ratio_or_zero
 from wardlens.operators.ordering import with_rank, with_running_totals
+from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import STAY
 
 CLASS_LABELS = {"discharge": 0, "death": 1}
@@ -110,7 +111,7 @@ def squared_error(
 def rank_predictions(scored: DataFrame) -> DataFrame:
     """Number the stays by ascending score, and again with the deaths first."""
     verdicts = with_prediction(scored.select(STAY, "death", "score"))
-    judged = verdicts.withColumn("correct", is_correct())
+    judged = materialize(verdicts.withColumn("correct", is_correct()))
     by_score = with_rank(judged, "score_rank", ["score", STAY])
     return with_rank(by_score, "outcome_rank", [F.desc("death"), "score_rank"])
 

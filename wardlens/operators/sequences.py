@@ -41,12 +41,14 @@ def summarise_stays(days: DataFrame) -> DataFrame:
     )
 
 
-def daily_steps(days: DataFrame, stays: DataFrame, features: Sequence[str]) -> DataFrame:
+def daily_steps(
+    days: DataFrame, stays: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Number the days of these split stays by date. The calendar bounds each stay's window."""
     step = F.row_number().over(Window.partitionBy(STAY).orderBy("chartdate"))
-    vectors = days.select(STAY, "chartdate", feature_vector(features).alias("features"))
+    vectors = days.select(STAY, "chartdate", *keep, feature_vector(features).alias("features"))
     return vectors.join(stays, STAY).select(
-        STAY, step.alias("step"), "chartdate", "split", "length", "death", "features"
+        STAY, step.alias("step"), "chartdate", *keep, "split", "length", "death", "features"
     )
 
 
@@ -113,18 +115,44 @@ def assemble(steps: DataFrame) -> DataFrame:
     return steps.groupBy(STAY, "split", "length", "death").agg(_in_step_order().alias("steps"))
 
 
-def pad(sequences: DataFrame, stays: DataFrame, min_length: int = 0) -> DataFrame:
-    """Append zero steps up to the longest of the split's `stays`, or to `min_length` if more."""
-    per_split = broadcast_if_small(stays.groupBy("split").agg(F.max("length").alias("longest")))
+def pad(
+    sequences: DataFrame, stays: DataFrame, min_length: int = 0, by: Sequence[str] = ("split",)
+) -> DataFrame:
+    """Append zero steps up to the longest of the `stays` in the same group, or to `min_length`."""
+    groups = broadcast_if_small(stays.groupBy(*by).agg(F.max("length").alias("longest")))
     missing = F.greatest("longest", F.lit(min_length)) - F.col("length")
     zero_step = F.array_repeat(F.lit(0.0), F.size(F.col("steps")[0]))
     return (
-        sequences.join(per_split, "split")
+        sequences.join(groups, list(by))
         .withColumn("steps", F.concat("steps", F.array_repeat(zero_step, missing)))
         .select(sequences.columns)
     )
 
 
+def with_length_band(stays: DataFrame) -> DataFrame:
+    """Add `band`, the smallest power of two that is at least the stay's length."""
+    n_bits = F.when(F.col("length") > 1, F.length(F.bin(F.col("length") - 1))).otherwise(0)
+    return stays.withColumn("band", F.pow(2, n_bits).cast("int"))
+
+
+def slice_ranges(steps: DataFrame) -> DataFrame:
+    """The slices of `slice_sequences` as ranges of steps, which take one small row per slice.
+
+    A range holds the steps from `first_step` to `last_step`, and is empty if that is the smaller.
+    """
+    k, length = F.col("step"), F.col("length")
+    kinds = {
+        "first_k": (1, k), "last_k": (length - k + 1, length), "without_last_k": (1, length - k)
+    }
+    slices = (
+        F.struct(
+            F.lit(kind).alias("slice"), F.lit(first).alias("first_step"), last.alias("last_step")
+        )
+        for kind, (first, last) in kinds.items()
+    )
+    return steps.select(STAY, k.alias("k"), "length", "death", F.inline(F.array(*slices)))
+
+
 def slice_sequences(sequences: DataFrame, slices_per_block: int = 64) -> DataFrame:
     """For each k up to a stay's length: its first k steps, its last k, and all but its last k.
 

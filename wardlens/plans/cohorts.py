@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from wardlens.functions.times import days_between_texts
 from wardlens.operators import cohort, registry
 from wardlens.operators.columns import standardise
+from wardlens.operators.concepts import convert_events, resolve_dictionary
 from wardlens.operators.counts import count_stages
-from wardlens.operators.days import day_blocks, with_derived_columns
+from wardlens.operators.days import counted_day_blocks, filled_blocks, with_derived_columns
 from wardlens.operators.skew import join_lookup
 from wardlens.plans.datasets import Hospital, Registry
 from wardlens.sources.outputs import OutputFolder
-from wardlens.sources.tables import read_table
+from wardlens.sources.tables import read_for_several_passes, read_table
 from wardlens.storage.files import Location
 from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import STAY
@@ -34,40 +35,54 @@ def model_cohort(
     input_dir: Location,
     output_dir: Location | None = None,
     max_events: int | None = None,
+    panel: Location | None = None,
 ) -> DataFrame:
     """Build the hospital cohort: complete days of stays seen on their final day, without outliers.
 
-    Writes the cohort, and the rows and stays left after each rule. The whole chart log is used,
-    unless `max_events` keeps only its first rows for a trial run.
+    Writes the cohort as Parquet and CSV, from either of which later jobs can start, and the rows
+    and stays left after each rule. The source is the stored `panel`, if one is named, and else the
+    whole chart log, unless `max_events` keeps only its first rows for a trial run.
     """
     output = OutputFolder(spark, output_dir)
-    stages = cohort.cohort_stages(Hospital(spark, input_dir, max_events).panel)
+    stages = cohort.cohort_stages(Hospital(spark, input_dir, max_events, panel).panel)
+    stages["no_outliers"] = output.write_table("cohort", stages["no_outliers"])
     output.write_csv(cohort=stages["no_outliers"], cohort_counts=count_stages(stages))
     return stages["no_outliers"]
 
 
-def clean_panel(spark: SparkSession, input_dir: Location) -> DataFrame:
+def clean_panel(
+    spark: SparkSession, input_dir: Location, panel: Location | None = None
+) -> DataFrame:
     """The panel with body measurements spread, gender encoded and negative days dropped."""
-    return cohort.clean_days(Hospital(spark, input_dir).panel)
+    return cohort.clean_days(Hospital(spark, input_dir, panel=panel).panel)
 
 
 def cohort_funnel(spark: SparkSession, input_dir: Location) -> DataFrame:
-    """The rows and stays that survive each stage from the chart log to the hospital cohort."""
+    """The rows and stays that survive each stage from the chart log to the hospital cohort.
+
+    The log's values are read once; counting all its rows takes only the column of stays.
+    """
     hospital = Hospital(spark, input_dir)
-    blocks = materialize(day_blocks(hospital.readings))
-    panel = hospital.panel_of(blocks)
+    events = read_for_several_passes(spark, input_dir, "chartevents")
+    readings = convert_events(events, resolve_dictionary(hospital.tables["concept_entries"]))
+    counted = materialize(counted_day_blocks(readings))
+    blocks = filled_blocks(counted)
+    panel = materialize(hospital.panel_of(blocks))
     extraction = {
-        "raw_events": hospital.tables["chartevents"],
-        "concept_events": hospital.readings,
+        "raw_events": events,
+        "concept_events": counted,
         "day_blocks": blocks,
         "panel": panel,
     }
     return count_stages(extraction | cohort.cohort_stages(panel))
 
 
-def final_day_rules(spark: SparkSession, input_dir: Location) -> DataFrame:
+def final_day_rules(
+    spark: SparkSession, input_dir: Location, panel: Location | None = None
+) -> DataFrame:
     """Each stay against the final-day rule and its two stricter forms, to see what each costs."""
-    return cohort.compare_final_day_rules(cohort.complete_days(clean_panel(spark, input_dir)))
+    days = cohort.complete_days(clean_panel(spark, input_dir, panel))
+    return cohort.compare_final_day_rules(days)
 
 
 def registry_cohort(

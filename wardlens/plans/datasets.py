@@ -6,6 +6,7 @@ inputs it needs and never sees another job's results.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,12 @@ from wardlens.models.store import (
     load_from_folder,
     to_sequence_model,
 )
+from wardlens.models.trees import WindowTrees, load_window_trees
 from wardlens.operators import cohort, concepts, days, registry, sequences, splits, stays
 from wardlens.operators.coverage import first_events
 from wardlens.operators.skew import find_hot_keys
 from wardlens.sources.outputs import OutputFolder
+from wardlens.sources.stored import read_cohort, read_panel
 from wardlens.sources.tables import read_table, read_tables
 from wardlens.storage.files import Location, child
 from wardlens.vocabulary import HOSPITAL_FEATURES, REGISTRY_FEATURES
@@ -40,6 +43,7 @@ HOSPITAL_TEST_SHARE = 0.2
 REGISTRY_TEST_SHARE = 0.3
 
 MORTALITY_MODEL = "mortality"
+HOSPITAL_MODEL = "icu_mortality"
 
 
 def chart_readings(
@@ -53,14 +57,32 @@ def chart_readings(
 class Hospital:
     """The intensive-care exports, from raw tables to model steps.
 
-    The whole chart log is used, unless `max_events` cuts it short for a trial run.
+    The whole chart log is used, unless `max_events` cuts it short for a trial run. Given the path
+    of a stored `panel` or `cohort`, all that follows starts from there and the exports are not
+    read.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: Location, max_events: int | None = None):
-        tables = read_tables(spark, input_dir, *HOSPITAL_TABLES)
-        self.tables = dict(zip(HOSPITAL_TABLES, tables, strict=True))
-        if max_events is not None:
-            self.tables["chartevents"] = first_events(self.tables["chartevents"], max_events)
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: Location,
+        max_events: int | None = None,
+        panel: Location | None = None,
+        cohort: Location | None = None,
+    ):
+        if max_events is not None and (panel or cohort):
+            raise ValueError("A stored panel or cohort cannot be cut to the log's first rows")
+        self.spark, self.input_dir, self.max_events = spark, input_dir, max_events
+        self.stored_panel, self.stored_cohort = panel, cohort
+
+    @cached_property
+    def tables(self) -> dict[str, DataFrame]:
+        """The raw exports by name."""
+        exports = read_tables(self.spark, self.input_dir, *HOSPITAL_TABLES)
+        tables = dict(zip(HOSPITAL_TABLES, exports, strict=True))
+        if self.max_events is not None:
+            tables["chartevents"] = first_events(tables["chartevents"], self.max_events)
+        return tables
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -83,19 +105,27 @@ class Hospital:
         """Each stay's first procedures."""
         return stays.first_procedures(self.tables["procedureevents"])
 
+    @property
+    def side_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """What the panel sets beside a stay's days: its details, flags and procedures."""
+        return self.details, self.flags, self.procedures
+
     def panel_of(self, blocks: DataFrame) -> DataFrame:
         """The daily panel for day blocks that the caller already has."""
-        derived = days.with_derived_columns(blocks)
-        return stays.daily_panel(derived, self.details, self.flags, self.procedures)
+        return stays.daily_panel(days.with_derived_columns(blocks), *self.side_tables)
 
     @cached_property
     def panel(self) -> DataFrame:
         """One row per stay and date, with everything known about both."""
+        if self.stored_panel:
+            return read_panel(self.spark, self.stored_panel)
         return self.panel_of(days.day_blocks(self.readings))
 
     @cached_property
     def cohort(self) -> DataFrame:
         """The panel rows fit for modelling."""
+        if self.stored_cohort:
+            return read_cohort(self.spark, self.stored_cohort)
         return cohort.select_cohort(self.panel)
 
     @cached_property
@@ -103,16 +133,19 @@ class Hospital:
         """The cohort's stays, split by ascending id."""
         return splits.assign_split(sequences.summarise_stays(self.cohort), HOSPITAL_TEST_SHARE)
 
+    def steps_of(self, stays: DataFrame) -> DataFrame:
+        """The cohort days of some of `stays` as model steps."""
+        return sequences.daily_steps(self.cohort, stays, HOSPITAL_FEATURES, keep=["day"])
+
     @cached_property
     def steps(self) -> DataFrame:
-        """The cohort's days as model steps."""
-        return sequences.daily_steps(self.cohort, self.stays, HOSPITAL_FEATURES)
+        """The steps of both splits."""
+        return self.steps_of(self.stays)
 
     @cached_property
     def test_steps(self) -> DataFrame:
         """The steps of the test stays; the others are never numbered."""
-        test_stays = self.stays.where(splits.held_out())
-        return sequences.daily_steps(self.cohort, test_stays, HOSPITAL_FEATURES)
+        return self.steps_of(self.stays.where(splits.held_out()))
 
 
 class Registry:
@@ -167,16 +200,34 @@ class Registry:
 
 
 def registry_model(
-    spark: SparkSession, input_dir: Location, model: str = MORTALITY_MODEL
+    spark: SparkSession,
+    input_dir: Location,
+    model: str = MORTALITY_MODEL,
+    store: ModelStore | None = None,
 ) -> SavedModel:
     """A model over the registry's features.
 
-    `model` is a name in the input's `sequence_models`, or the path of a model that a study saved.
+    `model` is the path of a model that a study saved, or else a name in `store`, if one is given,
+    or in the input's `sequence_models`.
     """
-    if "/" in model:
-        return to_sequence_model(load_from_folder(spark, model).first(), REGISTRY_FEATURES)
-    models = read_table(spark, input_dir, "sequence_models")
-    return find_sequence_model(models, model, REGISTRY_FEATURES)
+    if store and "/" not in model and store.holds(model):
+        return store.load_sequence_model(model, REGISTRY_FEATURES)
+    return _sequence_model(spark, input_dir, "sequence_models", model, REGISTRY_FEATURES)
+
+
+def hospital_model(
+    spark: SparkSession, input_dir: Location, model: str = HOSPITAL_MODEL
+) -> SavedModel:
+    """A model over the hospital features, by its name in `hospital_models` or by its path."""
+    return _sequence_model(spark, input_dir, "hospital_models", model, HOSPITAL_FEATURES)
+
+
+def window_trees(spark: SparkSession, input_dir: Location, model: str | None = None) -> WindowTrees:
+    """The input's `boosted_trees`, or the trees that a study saved at the path `model`."""
+    table = load_from_folder(spark, model) if model else read_table(
+        spark, input_dir, "boosted_trees"
+    )
+    return load_window_trees(table, HOSPITAL_FEATURES)
 
 
 def addition_steps(spark: SparkSession, input_dir: Location) -> DataFrame:
@@ -187,3 +238,11 @@ def addition_steps(spark: SparkSession, input_dir: Location) -> DataFrame:
 def model_store(output: OutputFolder) -> ModelStore:
     """The store in which all jobs that share an output folder keep their models."""
     return ModelStore(output.spark, child(output.path, "models"))
+
+
+def _sequence_model(
+    spark: SparkSession, input_dir: Location, table: str, model: str, features: Sequence[str]
+) -> SavedModel:
+    if "/" in model:
+        return to_sequence_model(load_from_folder(spark, model).first(), features)
+    return find_sequence_model(read_table(spark, input_dir, table), model, features)

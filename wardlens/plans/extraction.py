@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators import concepts, days, stays
 from wardlens.operators.counts import count_stages
 from wardlens.plans.datasets import Hospital, chart_readings
+from wardlens.session import run_together
 from wardlens.sources.outputs import OutputFolder
 from wardlens.sources.tables import read_table, read_tables
-from wardlens.storage.files import Location, child
+from wardlens.storage.files import Location, child, qualified
+from wardlens.storage.scratch import materialize
 from wardlens.storage.versioned import VersionedTable
 from wardlens.vocabulary import PROCEDURE_ITEMS, STAY_DAY
 
 CSV_DECIMALS = 5
+SIDE_TABLES = ("admission_details", "comorbidity_flags", "first_procedures")
 
 
 def daily_table(
@@ -25,20 +30,23 @@ def daily_table(
     """Extract the panel: measurements, outcome, comorbidities and procedures per stay and date.
 
     Writes the panel, the tables it is made of, and the row and stay counts per stage.
-    The converted chart log is stored too, and a later run reuses it unless `refresh` is set.
+    The converted chart log is stored too, and a later run on the same input folder reuses it unless
+    `refresh` is set. Later jobs can start from `daily_panel.parquet`.
     """
     hospital, output = Hospital(spark, input_dir), OutputFolder(spark, output_dir)
-    readings = _reading_store(output).read_or_build(lambda: hospital.readings, refresh)
-    blocks = output.write_table("day_blocks", days.day_blocks(readings))
-    panel = output.write_table("daily_panel", hospital.panel_of(blocks))
-    tables = {
-        "day_blocks": blocks,
-        "admission_details": hospital.details,
-        "first_procedures": hospital.procedures,
-        "comorbidity_flags": hospital.flags,
-        "daily_panel": panel,
-    }
-    counts = count_stages({"concept_events": readings, **tables})
+    side_tables = dict(zip(SIDE_TABLES, hospital.side_tables, strict=True))
+
+    def count_and_pivot() -> DataFrame:
+        readings = concept_events(spark, input_dir, output.path, refresh)
+        return materialize(days.counted_day_blocks(readings))
+
+    writes = (partial(output.write_table, *table) for table in side_tables.items())
+    counted, *sides = run_together(spark, [count_and_pivot, *writes])
+    blocks = days.filled_blocks(counted)
+    panel = stays.daily_panel(days.with_derived_columns(blocks), *sides)
+    panel = output.write_table("daily_panel", panel)
+    tables = {"day_blocks": blocks, **dict(zip(SIDE_TABLES, sides)), "daily_panel": panel}
+    counts = count_stages({"concept_events": counted, **tables})
     output.write_csv(CSV_DECIMALS, **tables, stage_counts=counts)
     return panel
 
@@ -68,9 +76,16 @@ def concept_events(
     refresh: bool = False,
     converters: concepts.Converters | None = None,
 ) -> DataFrame:
-    """The chart rows of known concepts as numbers, stored so that later runs can skip the log."""
-    store = _reading_store(OutputFolder(spark, output_dir))
-    return store.read_or_build(lambda: chart_readings(spark, input_dir, converters), refresh)
+    """The chart rows of known concepts as numbers, stored so that later runs can skip the log.
+
+    The store is rebuilt for another input folder or other converters. After files in the same
+    folder have changed, set `refresh`.
+    """
+    store = VersionedTable(spark, child(OutputFolder(spark, output_dir).path, "concept_events"))
+    recipe = qualified(spark, input_dir) + concepts.describe_converters(converters)
+    return store.read_or_build(
+        partial(chart_readings, spark, input_dir, converters), refresh, recipe
+    )
 
 
 def daily_first_pivot(
@@ -117,7 +132,3 @@ def comorbidity_flags(spark: SparkSession, input_dir: Location) -> DataFrame:
 def flag_prevalence(spark: SparkSession, input_dir: Location) -> DataFrame:
     """The number of stays that have each comorbidity."""
     return stays.count_flags(comorbidity_flags(spark, input_dir))
-
-
-def _reading_store(output: OutputFolder) -> VersionedTable:
-    return VersionedTable(output.spark, child(output.path, "concept_events"))

@@ -23,19 +23,19 @@ def item_profile(
 ) -> DataFrame:
     """The most frequent and the best-covered chart items, with their labels and the log's totals.
 
-    Writes this profile and the completeness curve.
+    Writes this profile and the completeness curve. The log is read once for both.
     """
     labels = read_table(spark, input_dir, "d_items")
-    events = read_for_several_passes(spark, input_dir, "chartevents")
+    days = materialize(coverage.item_days(read_table(spark, input_dir, "chartevents")))
     output = OutputFolder(spark, output_dir)
-    counts = materialize(coverage.count_items(events))
+    counts = materialize(coverage.sum_item_days(days))
 
     def publish_profile() -> DataFrame:
         leading = coverage.with_labels(coverage.leading_items(counts, top), labels)
-        return output.publish("item_profile", coverage.with_log_totals(leading, events, counts))
+        return output.publish("item_profile", coverage.with_log_totals(leading, days, counts))
 
     def publish_curve() -> None:
-        output.write_csv(completeness_curve=coverage.completeness(events, counts))
+        output.write_csv(completeness_curve=coverage.completeness(days, counts))
 
     profile, _ = run_together(spark, [publish_profile, publish_curve])
     return profile
@@ -43,8 +43,8 @@ def item_profile(
 
 def completeness_curve(spark: SparkSession, input_dir: Location, points: int = 100) -> DataFrame:
     """How many stay-days remain complete as more of the best-covered items are required."""
-    events = read_for_several_passes(spark, input_dir, "chartevents")
-    return coverage.completeness(events, coverage.count_items(events), points)
+    days = materialize(coverage.item_days(read_table(spark, input_dir, "chartevents")))
+    return coverage.completeness(days, coverage.sum_item_days(days), points)
 
 
 def limit_events(

@@ -18,13 +18,15 @@ from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import HOSPITAL_FEATURES, REGISTRY_FEATURES
 
 
-def class_balance(spark: SparkSession, input_dir: Location) -> DataFrame:
+def class_balance(
+    spark: SparkSession, input_dir: Location, panel: Location | None = None
+) -> DataFrame:
     """Outcome shares and stay lengths before and after selection; survivors set the baseline."""
-    panel = materialize(Hospital(spark, input_dir).panel)
-    cohort = select_cohort(panel)
+    days = materialize(Hospital(spark, input_dir, panel=panel).panel)
+    cohort = select_cohort(days)
     populations = {
-        "panel_days": clean_days(panel),
-        "snapshot_stays": first_known_values(panel),
+        "panel_days": clean_days(days),
+        "snapshot_stays": first_known_values(days),
         "cohort_days": cohort,
         "cohort_stays": first_known_values(cohort),
     }
@@ -32,18 +34,22 @@ def class_balance(spark: SparkSession, input_dir: Location) -> DataFrame:
     return counts.outcome_shares(union_labelled(outcomes, "population"))
 
 
-def non_null_counts(spark: SparkSession, input_dir: Location) -> DataFrame:
+def non_null_counts(
+    spark: SparkSession, input_dir: Location, panel: Location | None = None
+) -> DataFrame:
     """The columns of the cleaned panel and of the snapshot, ranked by how often they are filled."""
-    sources = _panel_and_snapshot(spark, input_dir)
+    sources = _panel_and_snapshot(Hospital(spark, input_dir, panel=panel))
     return union_labelled(
         {name: counts.count_filled(rows) for name, rows in sources.items()}, "source"
     )
 
 
-def describe_features(spark: SparkSession, input_dir: Location) -> DataFrame:
+def describe_features(
+    spark: SparkSession, input_dir: Location, panel: Location | None = None
+) -> DataFrame:
     """Summary statistics of every measured column of the cleaned panel."""
-    panel = clean_days(Hospital(spark, input_dir).panel)
-    return statistics.describe(panel, statistics.measured_columns(panel))
+    days = clean_days(Hospital(spark, input_dir, panel=panel).panel)
+    return statistics.describe(days, statistics.measured_columns(days))
 
 
 def describe_registry_features(spark: SparkSession, input_dir: Location) -> DataFrame:
@@ -53,12 +59,16 @@ def describe_registry_features(spark: SparkSession, input_dir: Location) -> Data
 
 
 def feature_histogram(
-    spark: SparkSession, input_dir: Location, bins: int = 22, deviations: float = 3.0
+    spark: SparkSession,
+    input_dir: Location,
+    bins: int = 22,
+    deviations: float = 3.0,
+    panel: Location | None = None,
 ) -> DataFrame:
     """Each continuous feature's trimmed distribution by outcome, per day and at admission."""
     counted = {
         name: statistics.count_values(rows, statistics.measured_columns(rows), ["death"])
-        for name, rows in _panel_and_snapshot(spark, input_dir).items()
+        for name, rows in _panel_and_snapshot(Hospital(spark, input_dir, panel=panel)).items()
     }
     by = ("source", "feature")
     trimmed = statistics.trim_features(
@@ -87,9 +97,11 @@ def outcomes_by_length(spark: SparkSession, input_dir: Location, below: int = 50
     return counts.count_by_length(stays.where(in_training() & (F.col("length") < below)))
 
 
-def correlation_matrix(spark: SparkSession, input_dir: Location) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, input_dir: Location, cohort: Location | None = None
+) -> DataFrame:
     """The correlation of every pair of model features, in the hospital and the registry cohort."""
-    hospital = Hospital(spark, input_dir).cohort
+    hospital = Hospital(spark, input_dir, cohort=cohort).cohort
     registry = with_features(Registry(spark, input_dir).cohort)
     matrices = {
         "hospital": statistics.correlations(hospital, (*HOSPITAL_FEATURES, "death")),
@@ -98,12 +110,14 @@ def correlation_matrix(spark: SparkSession, input_dir: Location) -> DataFrame:
     return union_labelled(matrices, "cohort")
 
 
-def trend_outcome_rate(spark: SparkSession, input_dir: Location) -> DataFrame:
+def trend_outcome_rate(
+    spark: SparkSession, input_dir: Location, cohort: Location | None = None
+) -> DataFrame:
     """Death rates of the test stays in which a feature fell, or rose, over the last two days."""
-    windows = flat_windows(Hospital(spark, input_dir).test_steps, 2, DISCHARGE)
+    windows = flat_windows(Hospital(spark, input_dir, cohort=cohort).test_steps, 2, DISCHARGE)
     return statistics.trend_outcomes(windows, HOSPITAL_FEATURES)
 
 
-def _panel_and_snapshot(spark: SparkSession, input_dir: Location) -> dict[str, DataFrame]:
-    panel = materialize(Hospital(spark, input_dir).panel)
+def _panel_and_snapshot(hospital: Hospital) -> dict[str, DataFrame]:
+    panel = materialize(hospital.panel)
     return {"panel": clean_days(panel), "snapshot": first_known_values(panel)}

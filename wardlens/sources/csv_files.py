@@ -28,7 +28,10 @@ DIALECT = {
 }
 
 # A damaged row, or a file whose header differs from the others, stops the job.
-STRICT_READING = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False}
+
+# Set this to false where no field holds a line break; many tasks can then share a plain file.
+MULTI_LINE_SETTING = "spark.wardlens.csv.multiLine"
 
 
 def read_csv(
@@ -76,4 +79,5 @@ def write_export(rows: DataFrame, path: Location) -> None:
 def _reader(spark: SparkSession, path: Location) -> DataFrameReader:
     if not exists(spark, path):
         raise FileNotFoundError(f"No CSV files at {path}")
-    return spark.read.options(**DIALECT, **STRICT_READING)
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    return spark.read.options(**DIALECT, **STRICT_READING, multiLine=multi_line)

@@ -158,3 +158,4 @@ LAYOUTS = {
         }
     ),
 }
+LAYOUTS["hospital_models"] = LAYOUTS["sequence_models"]
