@@ -65,7 +65,13 @@ def test_stays_go_unscored_when_nobody_died(spark, survivors_dir, study):
 
 
 @pytest.mark.parametrize(
-    "study", [sequence_studies.run_stability, sequence_studies.model_comparison]
+    "study",
+    [
+        sequence_studies.run_stability,
+        sequence_studies.model_comparison,
+        sequence_studies.select_sequence_model,
+        tree_studies.window_explanation_study,
+    ],
 )
 def test_there_are_no_models_to_compare_when_nobody_died(spark, survivors_dir, study):
     assert study(spark, survivors_dir).isEmpty()

@@ -13,11 +13,13 @@ from tests.helpers import (
     input_table,
     physical_plan,
     rows_of,
+    run_sql,
     write_inputs,
 )
 from wardlens.operators import concepts, days, stays
 from wardlens.plans import extraction, extraction_sql
 from wardlens.plans.datasets import HOSPITAL_TABLES
+from wardlens.plans.open_panel import dictionary_panel
 from wardlens.session import small_table
 from wardlens.sources.csv_files import write_export
 from wardlens.sources.tables import read_table
@@ -128,12 +130,39 @@ def test_a_snapshot_takes_each_column_from_its_own_first_date(spark):
     assert rows_of(stays.first_known_values(panel)) == [(1, 1, 70, 70), (2, 1, None, None)]
 
 
-def test_stored_readings_are_reused_without_the_log_until_refreshed(spark, tmp_path):
-    inputs = write_inputs(tmp_path / "in", chartevents=EVENTS, concept_entries=ENTRIES)
-    first = rows_of(extraction.concept_events(spark, inputs, tmp_path / "out"))
-    assert rows_of(extraction.concept_events(spark, tmp_path / "absent", tmp_path / "out")) == first
-    rebuilt = extraction.concept_events(spark, inputs, tmp_path / "out", True, {"hr": F.length})
-    assert by_key(rebuilt, "row_id")[10].value == len("bad")
+def test_stored_readings_are_reused_without_the_log_while_their_recipe_holds(spark, tmp_path):
+    def run(folder="in", **options):
+        return extraction.concept_events(spark, tmp_path / folder, tmp_path / "out", **options)
+
+    for folder, events in (("in", EVENTS), ("other", [])):
+        write_inputs(tmp_path / folder, chartevents=events, concept_entries=ENTRIES)
+    assert run("other").isEmpty()
+    for factor in (1, 2):
+        converted = run(converters={"hr": lambda text: factor * F.length(text)})
+        assert by_key(converted, "row_id")[10].value == factor * len("bad")
+    first = rows_of(run())
+    write_inputs(tmp_path / "in", chartevents=[])
+    assert first and rows_of(run()) == first
+    assert run(refresh=True).isEmpty()
+
+
+def test_a_new_concept_reaches_the_panel_whatever_its_name(spark, tiny_dir, tmp_path):
+    dictionary = extraction.concept_dictionary(spark, tiny_dir).collect()
+    renamed = {"fio2": "O2 / insp. (%)", "sodium": "HR", "rr": "day", "lactate": "it's `odd` "}
+    extra = [(row.itemid, renamed[row.concept]) for row in dictionary if row.concept in renamed]
+    cells = by_key(
+        dictionary_panel(spark, tiny_dir, tmp_path, extra), "hadm_id", "chartdate", "concept"
+    )
+    listed = {concept for *_, concept in cells}
+    assert listed == {renamed.get(row.concept, row.concept) for row in dictionary}
+    for row in run_sql(extraction_sql.DAILY_TABLE, tiny_dir).to_pylist():
+        for concept in ("hr", "tobacco", *renamed):
+            cell = cells[row["hadm_id"], row["chartdate"], renamed.get(concept, concept)]
+            assert (cell.day, cell.value) == (row["day"], row[concept])
+    header = csv_lines(tmp_path / "dictionary_panel.csv")[0]
+    assert header == csv_lines(tmp_path / "dictionary_snapshot.csv")[0]
+    assert {"O2 / insp. (%)", "hr", "HR_2", "day_2", "bmi"} <= set(header.split(","))
+    assert "pao2_fio2" not in header
 
 
 def test_the_extraction_runs_from_csv_exports_and_writes_every_stage(spark, tiny_dir, tmp_path):

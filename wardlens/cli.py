@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,11 @@ from wardlens.plans import (
     cohorts,
     exports,
     extraction,
+    hospital_reports,
     loads,
     log_profiles,
     model_inputs,
+    open_panel,
     profiles,
     sequence_explanations,
     sequence_reports,
@@ -31,6 +34,7 @@ from wardlens.storage.files import child
 JOB_MODULES = (
     exports,
     extraction,
+    open_panel,
     cohorts,
     log_profiles,
     profiles,
@@ -40,6 +44,7 @@ JOB_MODULES = (
     sequence_studies,
     sequence_reports,
     sequence_explanations,
+    hospital_reports,
     streams,
     loads,
 )
@@ -48,11 +53,11 @@ JOB_MODULES = (
 OPTION_TYPES = {"int": int, "float": float, "str": str, "Location": str}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and an input folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -61,13 +66,13 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A subcommand per job, documented by the job's docstring."""
     parser = argparse.ArgumentParser(
         prog="wardlens", description="Run one job on a folder of tables."
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -79,9 +84,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the named job and write the table it returns to `results/<job>.parquet`."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, output_dir = options.pop("job"), options.pop("output_dir")
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.explain.kernel import KernelExplainer, explain_rows
-from wardlens.explain.summaries import attribution_rows
+from wardlens.explain.summaries import attribution_rows, with_pushes
 from wardlens.functions.numbers import array_total
 from wardlens.models.lstm import State
 from wardlens.models.scoring import score_prefixes, with_incoming_state
@@ -78,6 +78,15 @@ def compare_methods(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def pushes_by_step(explained: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows of `explain_both_ways` as each step's attributions in order of size, added up."""
+    row_key = [STAY, "method", "step"]
+    attributions = attribution_rows(explained, features, [*row_key, "score"])
+    return with_pushes(
+        attributions.select(*row_key, "feature", "value", "base", "score", "phi"), row_key
+    )
+
+
 def as_changes(stateful: DataFrame, key: str = STAY) -> DataFrame:
     """Turn `phi` into its change since the previous step, and append the total carried over.
 

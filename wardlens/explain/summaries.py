@@ -143,3 +143,25 @@ def with_pushes(attributions: DataFrame, row_key: Sequence[str]) -> DataFrame:
             "running_total": F.col("base") + F.sum("phi").over(by_size),
         }
     )
+
+
+def compare_reliance(attributions: DataFrame) -> DataFrame:
+    """Per `model` and feature, how much the model relies on it, and whether all do so alike.
+
+    `trend` is the change in attribution that goes with one standard deviation of the feature.
+    """
+    slope = F.try_divide(F.covar_pop("phi", "value"), F.stddev_pop("value"))
+    features = attributions.groupBy("model", "feature").agg(
+        F.count("*").alias("n_stays"),
+        F.avg(F.abs("phi")).alias("importance"),
+        F.when(F.min("value") < F.max("value"), slope).alias("trend"),
+    )
+    order = [F.round("importance", IMPORTANCE_DECIMALS).desc(), "feature"]
+    all_models = Window.partitionBy("feature")
+    agree = (F.min("trend").over(all_models) > 0) | (F.max("trend").over(all_models) < 0)
+    return features.select(
+        *features.drop("trend").columns,
+        F.row_number().over(Window.partitionBy("model").orderBy(*order)).alias("importance_rank"),
+        "trend",
+        agree.alias("same_direction"),
+    )

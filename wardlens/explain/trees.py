@@ -14,7 +14,7 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.models.batches import BATCH_ROWS, broadcast_model, with_computed
@@ -73,6 +73,9 @@ def with_interactions(
 
     An input paired with itself gets its main effect: its attribution less all its interactions.
     """
+    unknown = {name for pair in pairs for name in pair} - set(ensemble.inputs)
+    if unknown:
+        raise ValueError(f"The model has no inputs named {', '.join(sorted(unknown))}")
     shared = broadcast_model(windows.sparkSession, leaf_paths(ensemble))
     position = {name: index for index, name in enumerate(ensemble.inputs)}
     unordered = np.sort([(position[a], position[b]) for a, b in pairs], axis=1)
@@ -101,6 +104,38 @@ def interaction_rows(
     )
 
 
+def pair_table(
+    windows: DataFrame, ensemble: TreeEnsemble, pairs: Sequence[Pair], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per window and pair: both inputs' values, their `phi`, and each one's main effect."""
+    firsts, seconds = zip(*dict.fromkeys(map(tuple, pairs)), strict=True)
+    needed = list(zip(firsts + firsts + seconds, seconds + firsts + seconds, strict=True))
+
+    def values_of(names: Sequence[str]) -> Column:
+        return F.array(*(F.col("features")[ensemble.inputs.index(name)] for name in names))
+
+    effects = {
+        name: F.slice("interactions", 1 + number * len(firsts), len(firsts))
+        for number, name in enumerate(("phi", "main_a", "main_b"))
+    }
+    return explode_features(
+        with_interactions(windows, ensemble, needed),
+        firsts,
+        keep,
+        "feature_a",
+        feature_b=text_array(seconds),
+        value_a=values_of(firsts),
+        value_b=values_of(seconds),
+        **effects,
+    )
+
+
+def unordered_pairs(ensemble: TreeEnsemble) -> list[Pair]:
+    """Each input with itself and with every other, once, in alphabetical order."""
+    names = sorted(ensemble.inputs)
+    return [(a, b) for number, a in enumerate(names) for b in names[number:]]
+
+
 def interacting_pairs(ensemble: TreeEnsemble) -> list[Pair]:
     """Each input with itself and with those it shares a path with; any other pair is always 0."""
     paths = np.unique(leaf_paths(ensemble).feature, axis=0).tolist()

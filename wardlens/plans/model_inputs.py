@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from wardlens.operators import sequences, splits
 from wardlens.plans.datasets import Hospital, Registry, addition_steps
+from wardlens.sources.tables import read_table
 from wardlens.storage.files import Location
 from wardlens.vocabulary import ADDITION_FEATURES, HOSPITAL_FEATURES, STAY
 
 
-def split_by_stay(spark: SparkSession, input_dir: Location) -> DataFrame:
+def split_by_stay(
+    spark: SparkSession, input_dir: Location, cohort: Location | None = None
+) -> DataFrame:
     """The hospital cohort's test and training stays, with the class weights for training."""
-    stays = splits.with_class_weights(Hospital(spark, input_dir).stays)
+    stays = splits.with_class_weights(Hospital(spark, input_dir, cohort=cohort).stays)
     return stays.select(STAY, "stay_no", "split", "length", "death", "weight")
 
 
@@ -22,10 +25,12 @@ def registry_steps(spark: SparkSession, input_dir: Location) -> DataFrame:
     return Registry(spark, input_dir).steps.drop(sequences.SEGMENT)
 
 
-def split_leakage_check(spark: SparkSession, input_dir: Location) -> DataFrame:
+def split_leakage_check(
+    spark: SparkSession, input_dir: Location, cohort: Location | None = None
+) -> DataFrame:
     """The rows whose stay, or person, is on both sides of a split, as readmissions can cause."""
-    hospital = Hospital(spark, input_dir)
-    persons = hospital.steps.join(hospital.tables["admissions"], STAY)
+    hospital = Hospital(spark, input_dir, cohort=cohort)
+    persons = hospital.steps.join(read_table(spark, input_dir, "admissions"), STAY)
     return splits.leakage(
         {
             "registry_stay": (Registry(spark, input_dir).steps, STAY),
@@ -51,20 +56,46 @@ def padded_sequences(spark: SparkSession, input_dir: Location, min_length: int =
     return sequences.pad(sequences.assemble(registry.steps), registry.stays, min_length)
 
 
+def bucketed_sequences(spark: SparkSession, input_dir: Location) -> DataFrame:
+    """Each registry stay as a matrix, padded only to the longest of similar length in its split.
+
+    Bands of length double in width, so padding never doubles a stay, however long others are.
+    """
+    registry = Registry(spark, input_dir)
+    matrices = sequences.with_length_band(sequences.assemble(registry.steps))
+    padded = sequences.pad(
+        matrices, sequences.with_length_band(registry.stays), by=["split", "band"]
+    )
+    return padded.select(
+        *padded.drop("steps").columns, F.size("steps").alias("padded_length"), "steps"
+    )
+
+
+def sequence_slice_ranges(spark: SparkSession, input_dir: Location) -> DataFrame:
+    """The slices of `sequence_slices` as ranges of `registry_steps`, which grow only linearly."""
+    return sequences.slice_ranges(Registry(spark, input_dir).test_steps)
+
+
 def sequence_slices(spark: SparkSession, input_dir: Location) -> DataFrame:
     """Every prefix and suffix of each test sequence, for early-prediction experiments."""
     return sequences.slice_sequences(sequences.assemble(Registry(spark, input_dir).test_steps))
 
 
-def first_n_days(spark: SparkSession, input_dir: Location, n_days: int = 2) -> DataFrame:
+def first_n_days(
+    spark: SparkSession, input_dir: Location, n_days: int = 2, cohort: Location | None = None
+) -> DataFrame:
     """The admission window: the first cohort days of each hospital stay that has enough."""
-    steps = Hospital(spark, input_dir).steps
-    return sequences.take_window(steps, n_days, sequences.ADMISSION).drop("length")
+    steps = Hospital(spark, input_dir, cohort=cohort).steps
+    return sequences.take_window(steps, n_days, sequences.ADMISSION).drop("day", "length")
 
 
-def last_days_window(spark: SparkSession, input_dir: Location, n_days: int = 2) -> DataFrame:
+def last_days_window(
+    spark: SparkSession, input_dir: Location, n_days: int = 2, cohort: Location | None = None
+) -> DataFrame:
     """The last cohort days of each hospital stay that has enough, as one row of named inputs."""
-    windows = sequences.flat_windows(Hospital(spark, input_dir).steps, n_days, sequences.DISCHARGE)
+    windows = sequences.flat_windows(
+        Hospital(spark, input_dir, cohort=cohort).steps, n_days, sequences.DISCHARGE
+    )
     return sequences.as_columns(windows, sequences.window_inputs(HOSPITAL_FEATURES, n_days))
 
 

@@ -80,6 +80,15 @@ SELECT * REPLACE (
 ) FROM ({SEQUENCES})
 """
 
+BUCKETED_SEQUENCES = f"""
+SELECT * EXCLUDE steps, list_resize(steps, padded_length, repeat([0::DOUBLE], 16)) AS steps
+FROM (
+    SELECT *, (2 ** ceil(log2(length)))::INT AS band,
+           max(length) OVER (PARTITION BY split, band) AS padded_length
+    FROM ({SEQUENCES})
+)
+"""
+
 SEQUENCE_SLICES = f"""
 SELECT hadm_id, k::INT AS k, length, death, steps[:k] AS first_k,
        steps[length - k + 1:] AS last_k, steps[:length - k] AS without_last_k

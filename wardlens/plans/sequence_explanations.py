@@ -5,6 +5,9 @@
 
 from __future__ import annotations
 
+import posixpath
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from wardlens.explain.sequences import (
     explain_both_ways,
     explain_steps,
     explain_with_history_term,
+    pushes_by_step,
     step_attributions,
 )
 from wardlens.explain.stored import compare_importance, store_attributions
@@ -88,11 +92,17 @@ def attribution_store(
     model_name: str = MORTALITY_MODEL,
     refresh: bool = False,
 ) -> DataFrame:
-    """Store both methods' attributions, or reload finished ones, and compare their importances."""
-    saved = registry_model(spark, input_dir, model_name)
+    """Store both methods' attributions, or reload finished ones, and compare their importances.
+
+    A model's name is looked up first among those that studies saved in the output folder.
+    """
     store = model_store(OutputFolder(spark, output_dir))
-    registry = Registry(spark, input_dir)
-    stored = store_attributions(store, model_name, saved, lambda: registry.test_steps, refresh)
+    saved = registry_model(spark, input_dir, model_name, store)
+    name, registry = posixpath.basename(model_name.rstrip("/")), Registry(spark, input_dir)
+    if "/" in model_name and not store.keeps(model_name):
+        # A model from elsewhere must not share the results of one here that has the same name.
+        name = f"{name}-{zlib.crc32(saved.model.weights.kernel.tobytes()):08x}"
+    stored = store_attributions(store, name, saved, lambda: registry.test_steps, refresh)
     return compare_importance(stored)
 
 
@@ -150,10 +160,7 @@ def local_explanation(
     """One test stay day by day: each feature's push in order of size, from the base to the risk."""
     saved = registry_model(spark, input_dir, model)
     explained = explain_both_ways(Registry(spark, input_dir).long_test_stay(length_rank), saved)
-    row_key = [STAY, "method", "step"]
-    attributions = summaries.attribution_rows(explained, REGISTRY_FEATURES, [*row_key, "score"])
-    ordered = attributions.select(*row_key, "feature", "value", "base", "score", "phi")
-    return summaries.with_pushes(ordered, row_key)
+    return pushes_by_step(explained, REGISTRY_FEATURES)
 
 
 def local_accuracy_audit(

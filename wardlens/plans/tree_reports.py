@@ -1,78 +1,106 @@
-"""Scoring and explaining saved boosted trees that read a hospital stay's last two days.
+"""Scoring and explaining saved boosted trees, always on the window that they were fitted on.
 
-The trees are the input's `boosted_trees`, unless `model` is the path of some that a study saved.
+The trees are the input's `boosted_trees`, which read a stay's last two days, unless `model` is the
+path of some that a study saved. With `cohort`, the path of a stored cohort, the raw exports are not
+read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.explain import summaries
-from wardlens.explain.trees import explain_trees, interaction_rows, with_interactions
-from wardlens.models.store import load_from_folder
-from wardlens.models.trees import TreeEnsemble, load_ensemble, score_with_trees
-from wardlens.operators.columns import explode_features, leading_with
+from wardlens.explain.trees import explain_trees, interaction_rows, pair_table, unordered_pairs
+from wardlens.models.trees import TreeEnsemble, score_with_trees
+from wardlens.operators.columns import leading_with
 from wardlens.operators.metrics import class_report, with_prediction
-from wardlens.operators.sequences import DISCHARGE, flat_windows, window_inputs
-from wardlens.plans.datasets import Hospital
+from wardlens.plans.datasets import Hospital, window_trees
 from wardlens.session import shuffle_width
-from wardlens.sources.tables import read_table
 from wardlens.storage.files import Location
 from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import HOSPITAL_FEATURES, STAY
 
-WINDOW_DAYS = 2
-INPUTS = window_inputs(HOSPITAL_FEATURES, WINDOW_DAYS)
-
 DEPENDENCE_PAIRS = (("hr_day1", "age_day1"), ("sao2_day1", "hr_day1"))
+INTERACTION_PAIRS = (
+    ("creatinine_day2", "hco3_day2"),
+    ("age_day1", "weight_kg_day1"),
+    ("platelet_count_day1", "hco3_day1"),
+)
 
 
-def score_windows(spark: SparkSession, input_dir: Location, model: str | None = None) -> DataFrame:
-    """The saved trees' log-odds, risk and verdict for every two-day window."""
-    ensemble = _saved_trees(spark, input_dir, model)
-    windows = flat_windows(Hospital(spark, input_dir).steps, WINDOW_DAYS, DISCHARGE)
-    return with_prediction(score_with_trees(windows, ensemble).drop("features"))
+def score_windows(
+    spark: SparkSession,
+    input_dir: Location,
+    model: str | None = None,
+    cohort: Location | None = None,
+) -> DataFrame:
+    """The saved trees' log-odds, risk and verdict for every stay that fills their window."""
+    trees = window_trees(spark, input_dir, model)
+    windows = trees.windows(Hospital(spark, input_dir, cohort=cohort).steps)
+    return with_prediction(score_with_trees(windows, trees.ensemble).drop("features"))
 
 
 def classification_report(
-    spark: SparkSession, input_dir: Location, model: str | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    model: str | None = None,
+    cohort: Location | None = None,
 ) -> DataFrame:
     """The saved trees' precision, recall and F1 per class and split, with their means."""
-    return class_report(score_windows(spark, input_dir, model))
+    return class_report(score_windows(spark, input_dir, model, cohort))
+
 
+def tree_shap(
+    spark: SparkSession,
+    input_dir: Location,
+    model: str | None = None,
+    cohort: Location | None = None,
+    anchor: str | None = None,
+    n_days: int | None = None,
+) -> DataFrame:
+    """The exact Shapley value of every input in every test prediction, in log-odds.
 
-def tree_shap(spark: SparkSession, input_dir: Location, model: str | None = None) -> DataFrame:
-    """The exact Shapley value of every input in every test prediction, in log-odds."""
-    return summaries.attribution_rows(_explained(spark, input_dir, model), INPUTS, [STAY])
+    Naming an `anchor` or `n_days` makes it an error if the model reads another window.
+    """
+    windows, ensemble = _test_windows(spark, input_dir, model, cohort, anchor, n_days)
+    return summaries.attribution_rows(explain_trees(windows, ensemble), ensemble.inputs, [STAY])
 
 
 def tree_interactions(
-    spark: SparkSession, input_dir: Location, model: str | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    model: str | None = None,
+    cohort: Location | None = None,
 ) -> DataFrame:
     """Each test prediction split into main effects and the interactions of all pairs of inputs."""
-    pairs = list(product(INPUTS, repeat=2))
-    return interaction_rows(*_test_windows_and_trees(spark, input_dir, model), pairs, [STAY])
+    windows, ensemble = _test_windows(spark, input_dir, model, cohort)
+    return interaction_rows(windows, ensemble, list(product(ensemble.inputs, repeat=2)), [STAY])
 
 
 def feature_importance(
-    spark: SparkSession, input_dir: Location, top: int = 23, model: str | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    top: int = 23,
+    model: str | None = None,
+    cohort: Location | None = None,
 ) -> DataFrame:
     """The inputs that move the test predictions most, by mean absolute attribution."""
-    ranked = summaries.rank_features(tree_shap(spark, input_dir, model), top)
+    ranked = summaries.rank_features(tree_shap(spark, input_dir, model, cohort), top)
     return ranked.withColumnRenamed("n", "n_stays")
 
 
 def attribution_summary(
-    spark: SparkSession, input_dir: Location, model: str | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    model: str | None = None,
+    cohort: Location | None = None,
 ) -> DataFrame:
     """How each input's attributions spread across the range of its values."""
-    attributions = summaries.attribution_rows(
-        materialize(_explained(spark, input_dir, model)), INPUTS
-    )
+    attributions = materialize(tree_shap(spark, input_dir, model, cohort))
     return summaries.spread_by_value(attributions).withColumnRenamed("n", "n_stays")
 
 
@@ -81,60 +109,81 @@ def dependence_table(
     input_dir: Location,
     pairs: Sequence[tuple[str, str | None]] = DEPENDENCE_PAIRS,
     model: str | None = None,
+    cohort: Location | None = None,
 ) -> DataFrame:
     """An input's value against its attribution, optionally beside a partner input's value."""
-    return summaries.dependence(_explained(spark, input_dir, model), INPUTS, pairs, [STAY])
+    windows, ensemble = _test_windows(spark, input_dir, model, cohort)
+    return summaries.dependence(explain_trees(windows, ensemble), ensemble.inputs, pairs, [STAY])
 
 
 def strongest_interactor(
-    spark: SparkSession, input_dir: Location, model: str | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    model: str | None = None,
+    cohort: Location | None = None,
 ) -> DataFrame:
     """For each input, the other input that best accounts for the spread of its attributions."""
-    return summaries.strongest_partners(materialize(_explained(spark, input_dir, model)), INPUTS)
+    windows, ensemble = _test_windows(spark, input_dir, model, cohort)
+    explained = materialize(explain_trees(windows, ensemble))
+    return summaries.strongest_partners(explained, ensemble.inputs)
 
 
 def interaction_effects(
-    spark: SparkSession, input_dir: Location, model: str | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    model: str | None = None,
+    cohort: Location | None = None,
 ) -> DataFrame:
     """Every main effect and pairwise interaction over the test stays, to find those that matter."""
-    pairs = list(combinations_with_replacement(sorted(INPUTS), 2))
-    interactions = interaction_rows(*_test_windows_and_trees(spark, input_dir, model), pairs)
+    windows, ensemble = _test_windows(spark, input_dir, model, cohort)
+    interactions = interaction_rows(windows, ensemble, unordered_pairs(ensemble))
     return summaries.summarise_interactions(interactions)
 
 
+def pair_interaction_table(
+    spark: SparkSession,
+    input_dir: Location,
+    pairs: Sequence[tuple[str, str]] = INTERACTION_PAIRS,
+    model: str | None = None,
+    cohort: Location | None = None,
+) -> DataFrame:
+    """The interaction of any two inputs beside both their values and main effects, stay by stay."""
+    rows = pair_table(*_test_windows(spark, input_dir, model, cohort), pairs, [STAY, "death"])
+    return leading_with(rows, STAY, "feature_a", "feature_b")
+
+
 def cross_day_interaction(
-    spark: SparkSession, input_dir: Location, model: str | None = None
+    spark: SparkSession,
+    input_dir: Location,
+    model: str | None = None,
+    cohort: Location | None = None,
 ) -> DataFrame:
-    """How each feature's two days interact, which shows whether the trees read trends."""
+    """How each feature's last two days in the window interact: whether the trees read trends."""
+    windows, ensemble = _test_windows(spark, input_dir, model, cohort)
     width = len(HOSPITAL_FEATURES)
-    day1, day2 = INPUTS[:width], INPUTS[width:]
-    pairs = list(zip(day1 + day1 + day2, day2 + day1 + day2, strict=True))
-    rows = explode_features(
-        with_interactions(*_test_windows_and_trees(spark, input_dir, model), pairs),
-        HOSPITAL_FEATURES,
-        [STAY, "death"],
-        value_day1=F.slice("features", 1, width),
-        value_day2=F.slice("features", width + 1, width),
-        phi=F.slice("interactions", 1, width),
-        main_day1=F.slice("interactions", width + 1, width),
-        main_day2=F.slice("interactions", 2 * width + 1, width),
+    if len(ensemble.inputs) == width:
+        raise ValueError("The model reads a single day")
+    pairs = list(zip(ensemble.inputs[-2 * width : -width], ensemble.inputs[-width:], strict=True))
+    return pair_table(windows, ensemble, pairs, [STAY, "death"]).select(
+        STAY,
+        F.regexp_replace("feature_a", r"_day\d+$", "").alias("feature"),
+        "death",
+        F.col("value_a").alias("value_day1"),
+        F.col("value_b").alias("value_day2"),
+        "phi",
+        F.col("main_a").alias("main_day1"),
+        F.col("main_b").alias("main_day2"),
     )
-    return leading_with(rows, STAY, "feature")
-
 
-def _saved_trees(spark: SparkSession, input_dir: Location, model: str | None) -> TreeEnsemble:
-    if model:
-        return load_ensemble(load_from_folder(spark, model), INPUTS)
-    return load_ensemble(read_table(spark, input_dir, "boosted_trees"), INPUTS)
 
-
-def _test_windows_and_trees(
-    spark: SparkSession, input_dir: Location, model: str | None
+def _test_windows(
+    spark: SparkSession,
+    input_dir: Location,
+    model: str | None,
+    cohort: Location | None,
+    anchor: str | None = None,
+    n_days: int | None = None,
 ) -> tuple[DataFrame, TreeEnsemble]:
-    ensemble = _saved_trees(spark, input_dir, model)
-    windows = flat_windows(Hospital(spark, input_dir).test_steps, WINDOW_DAYS, DISCHARGE)
-    return windows.repartition(shuffle_width(spark)), ensemble
-
-
-def _explained(spark: SparkSession, input_dir: Location, model: str | None) -> DataFrame:
-    return explain_trees(*_test_windows_and_trees(spark, input_dir, model))
+    trees = window_trees(spark, input_dir, model).require_window(anchor, n_days)
+    windows = trees.windows(Hospital(spark, input_dir, cohort=cohort).test_steps)
+    return windows.repartition(shuffle_width(spark)), trees.ensemble
