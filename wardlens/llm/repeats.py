@@ -42,6 +42,10 @@ from wardlens.storage.scratch import Workspace, materialize
 # A run is `n_starts` consecutive suffixes of a document. `variant` tells texts of one id apart.
 DOCUMENT = ["doc", "variant"]
 RUN_COLUMNS = "doc bigint, variant int, start int, n_starts int, anchor bigint"
+SEGMENT_COLUMNS = (
+    "part bigint, is_split boolean, start int, n_starts int, doc bigint, variant int,"
+    " segment binary"
+)
 
 # What a suffix array finds: a later copy, the copy that one refers to, or nothing so far.
 LATER, SOURCE, UNDECIDED = 0, 1, 2
@@ -145,29 +149,19 @@ def _find_copies(texts: DataFrame, length: int, max_suffixes: int, work: Workspa
             "start",
             "n_starts",
         )
-        suspects = work.store(
-            join_groups(runs, anchors, "anchor")
-            .groupBy(*DOCUMENT)
-            .agg(F.collect_set(run).alias("runs"))
-        )
+        by_document = join_groups(runs, anchors, "anchor").groupBy(*DOCUMENT)
+        own_runs = by_document.agg(F.collect_set(run).alias("runs"))
+        suspects = work.store(texts.dropDuplicates(DOCUMENT).join(own_runs, DOCUMENT))
         work.release(runs, anchors)
-        segments = (
-            texts.dropDuplicates(DOCUMENT)
-            .join(suspects, DOCUMENT)
-            .mapInArrow(
-                partial(_cut_segments, length),
-                "part bigint, is_split boolean, start int, n_starts int, "
-                "doc bigint, variant int, segment binary",
-            )
-        )
         findings = work.store(
-            segments.repartition(shuffle_width(texts.sparkSession), "part")
+            suspects.mapInArrow(partial(_cut_segments, length), SEGMENT_COLUMNS)
+            .repartition(shuffle_width(texts.sparkSession), "part")
             .sortWithinPartitions("part")
             .mapInArrow(partial(_judge_parts, length), f"{RUN_COLUMNS}, finding int")
         )
-        work.release(suspects)
         passes.append(findings)
         runs = findings.where(F.col("finding") == UNDECIDED).withColumn("uses", F.lit(1))
+        texts = suspects.where(F.array_contains("runs.is_split", True)).drop("runs")
     return reduce(DataFrame.unionByName, passes)
 
 
