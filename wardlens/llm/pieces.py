@@ -21,7 +21,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +38,7 @@ from wardlens.llm.arrays import (
     slices_by_size,
 )
 from wardlens.llm.chunks import ID_LISTS, ChunkTable, cut_before_gaps, join_by_position
+from wardlens.llm.packing import pack, pack_ragged, pack_ranks, unpack, unpack_ragged, unpack_ranks
 from wardlens.llm.tasks import PerWorker
 from wardlens.llm.texts import whole_text
 from wardlens.session import shuffle_width
@@ -86,22 +86,19 @@ def encode_pieces(
     segmenter = PerWorker(
         spark, partial(SentencePieceProcessor, model_proto=model + WITHOUT_NORMALIZER)
     )
-
-    def assemble(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _assemble_block(begin, end, parcels)
-
     # Sorting makes a task that is run again cut the very same blocks.
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         partial(_cut_blocks, normalizer, width, block_bytes), PARCEL_COLUMNS
     )
-    route = F.when(F.col("bucket") == POSITIONS, F.pmod(F.xxhash64("block"), F.lit(width)))
+    home = ((F.shiftright("block", 32) + F.col("block") % (1 << 32)) % width).cast("int")
+    first_stop = F.when(F.col("bucket") == POSITIONS, home).otherwise(F.col("bucket"))
     return (
-        parcels.repartitionById(width, route.otherwise(F.col("bucket")).cast("int"))
+        parcels.repartitionById(width, first_stop)
         .mapInArrow(partial(_segment_bucket, segmenter), PARCEL_COLUMNS)
-        .repartition(width, "block")
-        .groupBy("block")
-        .applyInArrow(assemble, "doc_id bigint, ids array<int>")
+        .repartitionById(width, home)
+        .sortWithinPartitions("block", "bucket")
+        .mapInArrow(partial(_assemble_blocks, begin, end), "doc_id bigint, ids array<int>")
     )
 
 
@@ -138,8 +135,9 @@ def _cut_blocks(
     normalize, marker = normalizer.get().normalize, MARKER.encode()
     steps = bounded_batches(batches, "text", min(STEP_BYTES, block_bytes))
     for block in itertools.count(TaskContext.get().partitionId() << 32):
-        doc_ids, n_chunks, encoded = [], [], []
-        for step in itertools.islice(steps, max(1, block_bytes // STEP_BYTES)):
+        doc_ids, n_chunks, encoded, room = [], [], [], block_bytes
+        while room > 0 and (step := next(steps, None)):
+            room -= step.nbytes
             texts = step["text"].cast(pa.binary()).to_pylist()
             # A space stands for the marker, which is three bytes long.
             spaced = pa.array([normalize(text).replace(marker, b" ") for text in texts])
@@ -162,21 +160,18 @@ def _cut_blocks(
 def _block_parcels(
     block: int, doc_ids: pa.Array, n_chunks: np.ndarray, chunks: pa.DictionaryArray, n_buckets: int
 ) -> pa.RecordBatch:
-    data, offsets = bytes_of(chunks.dictionary)
+    codes = chunks.indices.to_numpy()
+    commonest_first = np.argsort(-np.bincount(codes), kind="stable")
+    ranks = np.argsort(commonest_first).astype(np.int32)[codes]
+    distinct = chunks.dictionary.take(commonest_first)
+    data, offsets = bytes_of(distinct)
     buckets = (hash_spans(data, offsets[:-1], np.diff(offsets)) % n_buckets).astype(np.int32)
     has_id = doc_ids.is_valid().to_numpy(zero_copy_only=False)
-    positions = (
-        doc_ids.fill_null(0).to_numpy(),
-        has_id,
-        n_chunks,
-        chunks.indices.to_numpy(),
-        buckets,
-    )
-    parcels = [(block, POSITIONS, [_pack(array) for array in positions])]
+    layout = (doc_ids.fill_null(0).to_numpy(), has_id, n_chunks, buckets)
+    parcels = [(block, POSITIONS, [*map(pack, layout), *pack_ranks(ranks)])]
     order = np.argsort(buckets, kind="stable")
     for rows in np.split(order, run_starts(buckets[order]))[1:]:
-        arrays = _pack_ragged(*bytes_of(chunks.dictionary.take(rows)))
-        parcels.append((block, buckets[rows[0]], arrays))
+        parcels.append((block, buckets[rows[0]], pack_ragged(*bytes_of(distinct.take(rows)))))
     return _parcel_batch(parcels)
 
 
@@ -191,32 +186,39 @@ def _segment_bucket(
         requests = batch.filter(~is_positions).to_pylist()
         sizes = [sum(map(len, request["arrays"])) for request in requests]
         for rows in slices_by_size(offsets_of(sizes), STEP_BYTES):
-            chunks = [as_binary(*_unpack_ragged(request["arrays"])) for request in requests[rows]]
+            chunks = [as_binary(*unpack_ragged(request["arrays"])) for request in requests[rows]]
             encoded = pa.concat_arrays(chunks).dictionary_encode()
             ids = table.look_up(encoded.dictionary).take(encoded.indices)
             bounds = itertools.pairwise(offsets_of([len(part) for part in chunks]))
             yield _parcel_batch(
                 [
-                    (request["block"], request["bucket"], _pack_ragged(*elements_of(ids[low:high])))
+                    (request["block"], request["bucket"], pack_ragged(*elements_of(ids[low:high])))
                     for request, (low, high) in zip(requests[rows], bounds, strict=True)
                 ]
             )
 
 
-def _assemble_block(
+def _assemble_blocks(
     begin: list[int], end: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    positions, *answers = pa.Table.from_batches(batches).sort_by("bucket")["arrays"].to_pylist()
-    doc_ids, has_id, n_chunks, codes, buckets = map(_unpack, positions)
-    by_bucket = [as_lists(*_unpack_ragged(answer)) for answer in answers]
+    parcels = (parcel.as_py() for batch in batches for parcel in batch.to_struct_array())
+    for _, own in itertools.groupby(parcels, key=lambda parcel: parcel["block"]):
+        for doc_ids, ids in _assemble(*(parcel["arrays"] for parcel in own)):
+            yield pa.record_batch({"doc_id": doc_ids, "ids": _between(begin, ids, end)})
+
+
+def _assemble(positions: list[bytes], *answers: list[bytes]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    doc_ids, has_id, n_chunks, buckets = map(unpack, positions[:4])
+    codes = unpack_ranks(positions[4:])
+    by_bucket = [as_lists(*unpack_ragged(answer)) for answer in answers]
     row_of_code = np.empty(len(buckets), np.int32)
     row_of_code[np.argsort(buckets, kind="stable")] = np.arange(len(buckets))
     chunk_ids = pa.chunked_array(by_bucket, ID_LISTS).combine_chunks().take(row_of_code)
     doc_ids, offsets = pa.array(doc_ids, mask=has_id == 0), offsets_of(n_chunks)
     for rows in slices_by_size(offsets, STEP_CHUNKS):
         bounds = offsets[rows.start : rows.stop + 1]
-        joined = join_by_position(chunk_ids, codes[bounds[0] : bounds[-1]], bounds - bounds[0])
-        yield pa.record_batch({"doc_id": doc_ids[rows], "ids": _between(begin, joined, end)})
+        own = codes[bounds[0] : bounds[-1]]
+        yield doc_ids[rows], join_by_position(chunk_ids, own, bounds - bounds[0])
 
 
 def _between(begin: list[int], lists: pa.Array, end: list[int]) -> pa.Array:
@@ -228,22 +230,3 @@ def _between(begin: list[int], lists: pa.Array, end: list[int]) -> pa.Array:
 
 def _parcel_batch(parcels: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([list(column) for column in zip(*parcels, strict=True)], PARCEL_SCHEMA)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers by byte planes: first all their lowest bytes, then the next, and so on."""
-    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
-    return bytes([numbers.itemsize]) + zstandard.compress(planes.tobytes())
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return planes.T.ravel().view(f"<i{packed[0]}")
-
-
-def _pack_ragged(elements: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    return [_pack(elements), _pack(np.diff(offsets).astype(np.int32))]
-
-
-def _unpack_ragged(arrays: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return _unpack(arrays[0]), offsets_of(_unpack(arrays[1]))
