@@ -67,14 +67,14 @@ def fit_machine(
     """Fit by Adam on batches drawn equally from both classes, at a rate that falls to zero.
 
     `penalties` has an L1 penalty for each feature's weight. Factors are held back just enough that
-    pairs which occur together by chance stay near zero. Without examples, every answer is 0.5.
+    pairs which occur together by chance stay near zero. Without both classes, every answer is 0.5.
     """
     random, n_features = np.random.default_rng(schedule.seed), len(penalties)
     factors = random.normal(0, 0.01, (n_features, schedule.n_factors))
     machine = FactorizationMachine(*map(np.float32, (np.zeros(1), np.zeros(n_features), factors)))
     classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
-    for step in range(1, schedule.n_steps + 1 if classes else 0):
+    for step in range(1, schedule.n_steps + 1 if len(classes) == 2 else 0):
         rows = np.concatenate([random.choice(own, schedule.batch_size // 2) for own in classes])
         gradient = machine.gradient(
             examples.dense(rows, n_features), labels[rows].astype(np.float32)
