@@ -110,7 +110,7 @@ def test_a_model_of_ones_own_with_three_state_vectors_is_scored_and_explained(st
         ) + last[:, 0], sums + inputs, count + 1, inputs[:, 1:]
 
     model = StepFunctionModel(MODEL.features, running_mean, widths=(3, 1, 2))
-    saved = SavedModel(model, Background(np.zeros((1, 3)), np.ones(1)))
+    saved = SavedModel(model, Background(np.ones((1, 3)), np.ones(1)))
     for row in explain_steps(steps, saved, "stateful").collect():
         so_far = SEQUENCES[row.hadm_id][: row.step]
         assert row.score == close_to(so_far[:, 0].mean() + so_far[-2:-1, 1].sum())
