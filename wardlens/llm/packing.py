@@ -10,7 +10,7 @@ import zstandard
 from wardlens.llm.arrays import offsets_of
 
 # Ranks are packed in separate streams, divided at these values.
-RANK_CLASSES = np.array([1 << 8, 1 << 12, 1 << 16])
+RANK_CLASSES = (1 << 8, 1 << 12, 1 << 16)
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -43,7 +43,7 @@ def unpack_ragged(packed: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_ranks(ranks: np.ndarray) -> list[bytes]:
     """Compress numbers of which small ones are common, keeping the noise of large ones apart."""
-    classes = np.searchsorted(RANK_CLASSES, ranks, "right").astype(np.int8)
+    classes = sum((ranks >= border).view(np.int8) for border in RANK_CLASSES)
     return [pack(classes), *(pack(ranks[classes == n]) for n in range(len(RANK_CLASSES) + 1))]
 
 

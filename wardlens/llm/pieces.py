@@ -14,6 +14,7 @@ packed and compressed per block and bucket, and the texts themselves are never s
 
 from __future__ import annotations
 
+import io
 import itertools
 import os
 from collections.abc import Iterator
@@ -39,7 +40,7 @@ from wardlens.llm.arrays import (
 )
 from wardlens.llm.chunks import ID_LISTS, ChunkTable, cut_before_gaps, join_by_position
 from wardlens.llm.packing import pack, pack_ragged, pack_ranks, unpack, unpack_ragged, unpack_ranks
-from wardlens.llm.tasks import PerWorker
+from wardlens.llm.tasks import PerWorker, frugal, return_memory
 from wardlens.llm.texts import whole_text
 from wardlens.session import shuffle_width
 
@@ -89,16 +90,16 @@ def encode_pieces(
     # Sorting makes a task that is run again cut the very same blocks.
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        partial(_cut_blocks, normalizer, width, block_bytes), PARCEL_COLUMNS
+        frugal(_cut_blocks, normalizer, width, block_bytes), PARCEL_COLUMNS
     )
     home = ((F.shiftright("block", 32) + F.col("block") % (1 << 32)) % width).cast("int")
     first_stop = F.when(F.col("bucket") == POSITIONS, home).otherwise(F.col("bucket"))
     return (
         parcels.repartitionById(width, first_stop)
-        .mapInArrow(partial(_segment_bucket, segmenter), PARCEL_COLUMNS)
+        .mapInArrow(frugal(_segment_bucket, segmenter), PARCEL_COLUMNS)
         .repartitionById(width, home)
         .sortWithinPartitions("block", "bucket")
-        .mapInArrow(partial(_assemble_blocks, begin, end), "doc_id bigint, ids array<int>")
+        .mapInArrow(frugal(_assemble_blocks, begin, end), "doc_id bigint, ids array<int>")
     )
 
 
@@ -108,10 +109,14 @@ def decode_pieces(spark: SparkSession, ids: Column | str, model_file: str | os.P
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
+        return_memory()
         processor, (flat, offsets) = shared.get(), elements_of(lists)
         rows = (flat[low:high] for low, high in itertools.pairwise(offsets))
-        texts = [processor.decode(row).encode() if len(row) else b"" for row in rows]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        texts = io.BytesIO()
+        lengths = [texts.write(processor.decode(row).encode()) if len(row) else 0 for row in rows]
+        validity = np.packbits(lists.is_valid(), bitorder="little")
+        buffers = (offsets_of(lengths).astype(np.int32), texts.getvalue(), validity)
+        return pa.StringArray.from_buffers(len(lists), *map(pa.py_buffer, buffers))
 
     return decode(ids)
 

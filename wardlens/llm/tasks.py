@@ -32,6 +32,24 @@ class PerWorker[Value]:
         return slot["value"]
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks and would else keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def frugal(function: Callable[..., Iterator], *arguments) -> Callable[[Iterator], Iterator]:
+    """Like `partial`, for a function of batches that should return its memory as it goes."""
+
+    def run(batches: Iterator) -> Iterator:
+        for batch in function(*arguments, batches):
+            return_memory()
+            yield batch
+        return_memory()
+
+    return run
+
+
 def open_for_ranges(uri: str) -> pa.NativeFile:
     """Open a file on local or shared disk, HDFS or an object store for reads at any offset."""
     file_system, path = _resolve(uri)
