@@ -52,6 +52,7 @@ LATER, SOURCE, UNDECIDED = 0, 1, 2
 
 SPANS_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
+MAX_SUFFIXES = 1 << 17
 STEP_BYTES = 1 << 17
 STEP_SUFFIXES = 1 << 12
 LONGEST_RUN = 1 << 10
@@ -62,7 +63,7 @@ def find_repeats(
     length: int = 200,
     keep_first: bool = True,
     whole_characters: bool = False,
-    max_suffixes: int = 1 << 17,
+    max_suffixes: int = MAX_SUFFIXES,
 ) -> DataFrame:
     """Add `spans`, the maximal runs of bytes to remove from each text, and `kept`, the other bytes.
 
@@ -77,6 +78,40 @@ def find_repeats(
     columns are kept, and those with the two new names are replaced. A task sorts about
     `max_suffixes` suffixes at most, which does not affect the result.
     """
+    name = spare_name(docs, "found")
+    return (
+        _with_cuts(docs, name, length, keep_first, whole_characters, max_suffixes)
+        .withColumn("spans", F.col(name)["spans"])
+        .withColumn("kept", F.coalesce(F.col(name)["kept"], text_bytes()))
+        .drop(name)
+    )
+
+
+def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """The documents without the later copies of repeated strings, in their own columns.
+
+    `n_chars`, if there is such a column, is counted again where the text changed. A document of
+    which nothing is left goes; one that was null or empty to begin with stays as it is.
+    """
+    name = spare_name(docs, "found")
+    shortened = F.col(name)["kept"].cast("string")
+    changes = {"text": F.coalesce(shortened, "text")}
+    if "n_chars" in docs.columns:
+        n_chars = F.length(shortened).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.coalesce(n_chars, "n_chars")
+    found = _with_cuts(docs, name, length, keep_first=True, whole_characters=True)
+    return found.where(~shortened.eqNullSafe("")).withColumns(changes).drop(name)
+
+
+def _with_cuts(
+    docs: DataFrame,
+    name: str,
+    length: int,
+    keep_first: bool,
+    whole_characters: bool,
+    max_suffixes: int = MAX_SUFFIXES,
+) -> DataFrame:
+    """Add a struct of each text's `spans` and `kept` bytes; the latter are null if all stay."""
     if length < 1 or max_suffixes < 2:
         raise ValueError("length must be at least 1, and max_suffixes at least 2")
     identity = {
@@ -99,34 +134,10 @@ def find_repeats(
     def cut(texts: pa.Array, covered: pa.Array) -> pa.Array:
         return _cut(texts, covered, whole_characters)
 
-    found = spare_name(docs, "found")
-    touched_text = F.when(F.isnotnull(found), text_bytes())
-    return (
-        attach(docs, removals, identity, found)
-        .withColumn(found, cut(touched_text, F.col(found)["covered"]))
-        .withColumn("spans", F.col(found)["spans"])
-        .withColumn("kept", F.coalesce(F.col(found)["kept"], text_bytes()))
-        .drop(found)
-    )
-
-
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """The documents without the later copies of repeated strings, in their own columns.
-
-    `n_chars`, if there is such a column, is counted again where the text changed. A document of
-    which nothing is left goes; one that was null or empty to begin with stays as it is.
-    """
-    own = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kept, changed = F.col("kept").cast("string"), F.size("spans") > 0
-    shortened = F.col("row").withField("text", kept)
-    if "n_chars" in docs.columns:
-        n_chars = F.length(kept).cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", n_chars)
-    return (
-        find_repeats(own, length, whole_characters=True)
-        .select(F.when(~changed, F.col("row")).when(kept != "", shortened).alias("row"))
-        .select(F.inline(F.array_compact(F.array("row"))))
-    )
+    # Unless it is marked so, Spark calls the function once more for each filter on its result.
+    once = cut.asNondeterministic()
+    cuts = once(F.when(F.isnotnull(name), text_bytes()), F.col(name)["covered"])
+    return attach(docs, removals, identity, name).withColumn(name, cuts)
 
 
 def _find_copies(texts: DataFrame, length: int, max_suffixes: int, work: Workspace) -> DataFrame:
@@ -166,14 +177,10 @@ def _find_copies(texts: DataFrame, length: int, max_suffixes: int, work: Workspa
 
 
 def _run_rows(
-    documents: pa.RecordBatch, owners: np.ndarray, anchors: np.ndarray, **numbers: np.ndarray
+    documents: pa.RecordBatch, starts: np.ndarray, n_starts: np.ndarray, anchors: np.ndarray
 ) -> pa.RecordBatch:
-    """Rows of `RUN_COLUMNS` and one more number."""
-    start, n_starts, other = ((name, column.astype(np.int32)) for name, column in numbers.items())
-    document = ((name, documents[name].take(owners)) for name in DOCUMENT)
-    return pa.record_batch(
-        dict([*document, start, n_starts, ("anchor", anchors.view("i8")), other])
-    )
+    columns = [*documents.columns, np.int32(starts), np.int32(n_starts), anchors.view(np.int64)]
+    return pa.record_batch(columns, [*DOCUMENT, "start", "n_starts", "anchor"])
 
 
 def _anchor_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,14 +203,13 @@ def _anchor_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             )
             # A periodic text has the same anchor again and again.
             merged = run_starts(owners, anchors, starts // LONGEST_RUN)
-            yield _run_rows(
-                batch,
-                owners[merged],
+            runs = _run_rows(
+                batch.select(DOCUMENT).take(owners[merged]),
+                (starts - offsets[owners])[merged],
+                np.add.reduceat(n_starts, merged),
                 anchors[merged],
-                start=(starts - offsets[owners])[merged],
-                n_starts=np.add.reduceat(n_starts, merged),
-                uses=np.diff(merged, append=len(starts)),
             )
+            yield runs.append_column("uses", np.int32(np.diff(merged, append=len(starts))))
 
 
 def _minimizers(data: np.ndarray, length: int, anchor_bytes: int) -> np.ndarray:
@@ -242,9 +248,8 @@ def _judge_parts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in batches:
         batch = pa.concat_batches([unfinished, batch]) if unfinished else batch
         firsts = run_starts(batch["part"].to_numpy())
-        for parts in slices_by_size(
-            offsets_of(batch["n_starts"].to_numpy())[firsts], STEP_SUFFIXES
-        ):
+        suffixes_before = offsets_of(batch["n_starts"].to_numpy())[firsts]
+        for parts in slices_by_size(suffixes_before, STEP_SUFFIXES):
             yield _judge(batch[firsts[parts.start] : firsts[parts.stop]], length)
         unfinished = batch[firsts[-1] :]
     if unfinished:
@@ -252,6 +257,7 @@ def _judge_parts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _judge(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The runs of later copies and of their sources, and singly the suffixes for another pass."""
     data, offsets = bytes_of(segments["segment"])
     n_starts = segments["n_starts"].to_numpy()
     owners, in_data = owners_of(n_starts), ranges(offsets[:-1], n_starts)
@@ -272,14 +278,14 @@ def _judge(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     again = np.flatnonzero(is_split[owners] & (findings != LATER))
     next_anchors = hash_spans(data, in_data[again], np.full_like(again, length))
     firsts = np.concatenate([decided, again])
-    return _run_rows(
-        segments,
-        owners[firsts],
+    runs = _run_rows(
+        segments.select(DOCUMENT).take(owners[firsts]),
+        in_text[firsts],
+        np.concatenate([n_decided, np.ones_like(again)]),
         np.concatenate([np.zeros(len(decided), np.uint64), next_anchors]),
-        start=in_text[firsts],
-        n_starts=np.concatenate([n_decided, np.ones_like(again)]),
-        finding=np.concatenate([findings[decided], np.full_like(again, UNDECIDED)]),
     )
+    verdicts = np.concatenate([findings[decided], np.full_like(again, UNDECIDED)])
+    return runs.append_column("finding", np.int32(verdicts))
 
 
 def _cut(texts: pa.Array, covered: pa.Array, whole_characters: bool) -> pa.StructArray:
