@@ -8,6 +8,7 @@ others, is fitted on these values from sums that the tasks gather.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -33,8 +34,13 @@ GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 BATCH_ROWS = 64
 BATCH_CHARACTERS = 1 << 16
+
+# The most tasks that each send the driver a matrix of sums.
 MAX_SUMS = 64
 
+# Spark applies a limit on a window's ranks before the shuffle only up to this many rows.
+ROWS_PER_STRATUM = 1_000
+
 
 class Spectra(NamedTuple):
     """The distinct hashed n-grams of a batch of texts, and the text that each belongs to."""
@@ -123,14 +129,8 @@ def fit_languages(
         F.isnotnull("lang") & F.col("text").rlike(LETTER)
     )
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     with Workspace(spark) as work:
-        drawn = work.store(
-            labelled.select("lang", "draw")
-            .distinct()
-            .withColumn("turn", turn)
-            .where(F.col("turn") <= max_rows_per_language)
-        )
+        drawn = work.store(_draw(labelled.select("lang", "draw").distinct(), max_rows_per_language))
         last_draw = dict(drawn.groupBy("lang").agg(F.max("draw")).collect())
         languages = sorted(last_draw)
         if not languages:
@@ -202,6 +202,19 @@ def _batches(texts: pa.Array) -> Iterator[slice]:
     return slices_by_size(bytes_of(texts)[1], BATCH_CHARACTERS, BATCH_ROWS)
 
 
+def _draw(texts: DataFrame, count: int) -> DataFrame:
+    """Up to `count` rows of each language, numbered by `turn`.
+
+    They are taken from strata, each of which gives so few that every task can thin out its own rows
+    first. A language's rows thus never come together in one task.
+    """
+    stratum = F.pmod("draw", F.lit(math.ceil(count / ROWS_PER_STRATUM)))
+    for groups, limit in ((["lang", stratum], ROWS_PER_STRATUM), (["lang"], count)):
+        turn = F.row_number().over(Window.partitionBy(*groups).orderBy("draw"))
+        texts = texts.withColumn("turn", turn).where(F.col("turn") <= limit)
+    return texts
+
+
 def _landmarks(chosen: DataFrame, longest_gram: int) -> Landmarks:
     @F.arrow_udf("array<int>")
     def grams(texts: pa.Array) -> pa.Array:
