@@ -19,8 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import bytes_of, hash_windows, owners_of, ranges, slices_by_size
+from wardlens.llm.joins import attach, spare_name
 from wardlens.llm.tasks import PerWorker
 from wardlens.llm.texts import BATCH_BYTES, plain_words, whole_text
+from wardlens.operators.columns import union_all
+from wardlens.storage.scratch import materialize
 
 MATCHES = "array<struct<item_id: bigint, n_edits: int>>"
 MATCHES_TYPE = pa.list_(pa.struct([("item_id", pa.int64()), ("n_edits", pa.int32())]))
@@ -46,18 +49,20 @@ def find_test_items(
     null or empty item. Repeated items count once. A null or empty document is clean. Every row is
     judged alone and keeps its other columns; columns with the two new names are replaced.
 
-    The corpus is scanned once and never shuffled. Items are broadcast in blocks of about
-    `block_bytes` of text.
+    Items are broadcast one block of about `block_bytes` of text at a time, and each block takes one
+    scan of the corpus. With a single block, nothing is shuffled.
     """
-    matches = _all_matches(items, words_per_edit, min_words, block_bytes)
-    return docs.withColumn("matches", matches).withColumn("contaminated", F.size("matches") > 0)
+    found = _with_matches(docs, "matches", items, words_per_edit, min_words, block_bytes)
+    return found.withColumn("contaminated", F.size("matches") > 0)
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, words_per_edit: int = 5, min_words: int = 5
 ) -> DataFrame:
     """The rows in which `find_test_items` finds nothing, unchanged."""
-    return docs.where(F.size(_all_matches(items, words_per_edit, min_words, BLOCK_BYTES)) == 0)
+    name = spare_name(docs, "matches")
+    found = _with_matches(docs, name, items, words_per_edit, min_words, BLOCK_BYTES)
+    return found.where(F.size(name) == 0).drop(name)
 
 
 def fewest_edits(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -155,16 +160,30 @@ def _merged(windows: Iterator[list[int]]) -> list[list[int]]:
     return merged
 
 
-def _all_matches(items: DataFrame, words_per_edit: int, min_words: int, block_bytes: int) -> Column:
+def _with_matches(
+    docs: DataFrame,
+    name: str,
+    items: DataFrame,
+    words_per_edit: int,
+    min_words: int,
+    block_bytes: int,
+) -> DataFrame:
     items = items.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / block_bytes)
-    found = []
-    for number in range(n_blocks):
+    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+
+    def in_block(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == number).toArrow()
         build = partial(PieceIndex, block, words_per_edit, min_words)
-        found.append(_matches(PerWorker(items.sparkSession, build)))
-    return F.sort_array(F.concat(*found))
+        return F.sort_array(_matches(PerWorker(docs.sparkSession, build)))
+
+    if n_blocks == 1:
+        return docs.withColumn(name, in_block(0))
+    content = F.sha2(whole_text(), 256).alias("content")
+    scans = (docs.select(content, F.explode(in_block(n)).alias("match")) for n in range(n_blocks))
+    by_text = union_all(map(materialize, scans)).groupBy("content")
+    findings = materialize(by_text.agg(F.sort_array(F.collect_set("match")).alias("matches")))
+    matches = F.coalesce(F.col(name)["matches"], F.array().cast(MATCHES))
+    return attach(docs.drop(name), findings, {"content": content}, name).withColumn(name, matches)
 
 
 def _matches(index: PerWorker[PieceIndex]) -> Column:
