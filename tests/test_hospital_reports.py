@@ -73,12 +73,9 @@ def test_studies_and_reports_need_no_chart_log(spark, tiny_dir, models_dir, stor
         tree_reports_sql.TREE_SHAP,
         tiny_dir,
     )
-    stored, raw = study(spark, models_dir, epochs=1, cohort=cohort), study(
-        spark, tiny_dir, epochs=1
-    )
-    assert dict(rows_of(stored, "hadm_id", "score")) == pytest.approx(
-        dict(rows_of(raw, "hadm_id", "score")), abs=1e-9
-    )
+    stored = rows_of(study(spark, models_dir, epochs=1, cohort=cohort), "hadm_id", "score")
+    raw = rows_of(study(spark, tiny_dir, epochs=1), "hadm_id", "score")
+    assert dict(stored) == pytest.approx(dict(raw), abs=1e-9)
 
 
 def test_a_missing_unfinished_or_narrow_store_is_named(spark, models_dir, tmp_path):

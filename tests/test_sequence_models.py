@@ -176,9 +176,8 @@ def test_the_error_reaches_the_first_of_9000_steps_in_batches_of_any_size():
 
 @pytest.mark.parametrize("forget_bias", [-6.0, 30.0])
 def test_a_hot_stay_is_trained_in_segments_with_the_same_result(spark, monkeypatch, forget_bias):
-    model, steps = model_with_forget_bias(forget_bias), steps_table(
-        spark, random_sequences([170, 3, 5])
-    )
+    model = model_with_forget_bias(forget_bias)
+    steps = steps_table(spark, random_sequences([170, 3, 5]))
     trainer, totals = Trainer(steps, model.features, "sigmoid"), []
     monkeypatch.setattr(trainer, "_update", lambda model, _, total: totals.append(total) or model)
     monkeypatch.setattr(long_gradients, "SEGMENT_STEPS", 40)

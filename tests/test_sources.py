@@ -129,9 +129,8 @@ def test_scratch_tables_go_when_their_block_ends(spark):
         return Path(files[0].removeprefix("file://")).exists()
 
     with Workspace(spark) as work:
-        early, late, lasting = work.store(spark.range(1)), work.store(spark.range(2)), materialize(
-            spark.range(3)
-        )
+        early, late = work.store(spark.range(1)), work.store(spark.range(2))
+        lasting = materialize(spark.range(3))
         files = [table.inputFiles() for table in (early, late, lasting)]
         work.release(early, lasting)
         assert list(map(is_there, files)) == [False, True, True]
@@ -158,9 +157,8 @@ def test_inventories_describe_each_column_of_the_exports(spark, tmp_path, config
     configure("spark.sql.files.maxPartitionBytes", "16")
     configure(MULTI_LINE_SETTING, "false")
     patients = read_table(spark, tmp_path, "patients")
-    assert patients.rdd.getNumPartitions() > 1 and rows_of(patients, "subject_id") == [
-        (1,), (2,), (3,)
-    ]
+    assert patients.rdd.getNumPartitions() > 1
+    assert rows_of(patients, "subject_id") == [(1,), (2,), (3,)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

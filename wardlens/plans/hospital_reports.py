@@ -33,6 +33,23 @@ from wardlens.storage.files import Location
 from wardlens.storage.scratch import materialize
 from wardlens.vocabulary import HOSPITAL_FEATURES, STAY
 
+REVIEW_COLUMNS = (
+    STAY,
+    "step",
+    "chartdate",
+    "day",
+    "death",
+    "features",
+    "stateless_score",
+    "stateful_score",
+    "history",
+    "base",
+    "stateless_phi",
+    "stateful_phi",
+    "jump",
+    "jump_feature",
+)
+
 
 def stored_cohort_scoring(
     spark: SparkSession,
@@ -49,9 +66,8 @@ def stored_cohort_scoring(
     `model_cohort` would do on their own. Also writes each model's quality per split. A stay too
     short for the trees' window has no tree score.
     """
-    lstm, boosted = hospital_model(spark, input_dir, model).model, window_trees(
-        spark, input_dir, trees
-    )
+    lstm = hospital_model(spark, input_dir, model).model
+    boosted = window_trees(spark, input_dir, trees)
     output = OutputFolder(spark, output_dir)
     if not (cohort or panel):
         daily_table(spark, input_dir, output.path)
@@ -103,22 +119,13 @@ def icu_case_review(
     in_order = Window.partitionBy(STAY).orderBy("step")
     rises = F.zip_with("stateless_phi", "phi_before", lambda now, before: now - before)
     steepest = F.array_position(rises, F.array_max(rises)).cast("int")
-    return days.withColumn("phi_before", F.lag("stateless_phi").over(in_order)).select(
-        *(
-            STAY,
-            "step",
-            "chartdate",
-            "day",
-            "death",
-            "features",
-            "stateless_score",
-            "stateful_score",
-        ),
-        (F.col("stateful_score") - F.col("stateless_score")).alias("history"),
-        *("base", "stateless_phi", "stateful_phi"),
-        (F.col("stateless_score") - F.lag("stateless_score").over(in_order)).alias("jump"),
-        F.element_at(text_array(HOSPITAL_FEATURES), steepest).alias("jump_feature"),
-    )
+    changes = {
+        "history": F.col("stateful_score") - F.col("stateless_score"),
+        "jump": F.col("stateless_score") - F.lag("stateless_score").over(in_order),
+        "jump_feature": F.element_at(text_array(HOSPITAL_FEATURES), steepest),
+    }
+    days = days.withColumn("phi_before", F.lag("stateless_phi").over(in_order))
+    return days.withColumns(changes).select(*REVIEW_COLUMNS)
 
 
 def icu_local_explanation(

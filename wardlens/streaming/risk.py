@@ -35,10 +35,9 @@ class StoredStates:
         form. Such a stay is scored again from its first step, which the load must hold.
         """
         held = self.table.read()
-        last_seen = steps.select(STAY, "step", F.col("row_id").alias("now")).join(
-            held, [STAY, "step"]
-        )
-        held = held.join(last_seen.where(F.col("now") != F.col("row_id")), STAY, "left_anti")
+        forms = steps.select(STAY, "step", F.col("row_id").alias("now"))
+        renumbered = forms.join(held, [STAY, "step"]).where(F.col("now") != F.col("row_id"))
+        held = held.join(renumbered, STAY, "left_anti")
         unseen = (
             steps.join(held.select(STAY, F.col("step").alias("seen")), STAY, "left")
             .where(F.col("step") > F.zeroifnull("seen"))
