@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from wardlens.llm.arrays import as_binary, as_lists, offsets_of
 
 ID_LISTS = pa.list_(pa.int32())
-CHUNKS_PER_CALL = 4_096
+CHUNKS_PER_CALL = 512
 
 
 class Chunks(NamedTuple):

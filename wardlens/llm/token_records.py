@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import as_lists, bounded_batches, elements_of, offsets_of, slices_by_size
 from wardlens.llm.checksums import masked_crc32c
-from wardlens.llm.tasks import PerWorker, open_for_ranges, publish_file
+from wardlens.llm.tasks import PerWorker, frugal, open_for_ranges, publish_file
 from wardlens.llm.texts import whole_text
 from wardlens.llm.tokenizing import TextEncoder
 from wardlens.session import broadcast_if_small
-from wardlens.storage.files import Location, child, exists, qualified
+from wardlens.storage.files import MARK_FINISHED, Location, child, exists, qualified
 
 LENGTH, CHECKSUM, SEQUENCE_HEAD = "<Q", "<I", "<q?B"
 INSIDE_FRAME = slice(12, -4)
@@ -60,16 +60,14 @@ def write_token_records(
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         encoder = PerWorker(spark, partial(TextEncoder, file.read()))
-    write = partial(_write_shard, encoder, end_id, qualified(spark, folder))
+    write = frugal(_write_shard, encoder, end_id, qualified(spark, folder))
     in_order = (
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    index = in_order.mapInArrow(write, INDEX_COLUMNS).write
-    index.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-        child(folder, "index")
-    )
+    index = in_order.mapInArrow(write, INDEX_COLUMNS)
+    index.write.options(**MARK_FINISHED).parquet(child(folder, "index"))
 
 
 def read_index(spark: SparkSession, folder: Location) -> DataFrame:

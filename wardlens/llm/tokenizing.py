@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wardlens.llm.arrays import bytes_of
+from wardlens.llm.arrays import as_lists, bytes_of
 from wardlens.llm.chunks import ID_LISTS, ChunkTable, cut_before_gaps, join_by_position
 from wardlens.llm.texts import is_white_space
 
@@ -27,6 +28,9 @@ WORD_SPLITTERS = (
     },
 )
 
+# A rare word that is set between others, so that one call can encode them all.
+SEPARATOR = " \x01 "
+
 
 class TextEncoder:
     """Gives the ids that the library gives for whole texts, without special tokens.
@@ -42,7 +46,10 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.largest_id = max(self.tokenizer.get_vocab().values())
-        self.words = ChunkTable(self._segment) if is_wordwise(json.loads(definition)) else None
+        self.separator_ids = self._segment([SEPARATOR])[0]
+        self.words = ChunkTable(self._segment_words) if is_wordwise(
+            json.loads(definition)
+        ) else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
@@ -52,6 +59,15 @@ class TextEncoder:
         chunks = cut_before_gaps(data, offsets, is_white_space(data))
         return join_by_position(self.words.look_up(chunks.distinct), chunks.codes, chunks.offsets)
 
+    def _segment_words(self, words: list[str]) -> pa.Array | list[list[int]]:
+        """Encode words as one text, or one by one if the separator cannot tell them apart."""
+        if len(self.separator_ids) == 1:
+            ids = np.array(self._segment([SEPARATOR.join(["", *words, ""])])[0], np.int32)
+            cuts = np.flatnonzero(ids == self.separator_ids[0])
+            if len(cuts) == len(words) + 1:
+                return as_lists(np.delete(ids, cuts), cuts - np.arange(len(cuts)))
+        return self._segment(words)
+
     def _segment(self, texts: list[str]) -> list[list[int]]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
