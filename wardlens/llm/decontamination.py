@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import bytes_of, hash_windows, owners_of, ranges, slices_by_size
 from wardlens.llm.joins import attach, spare_name
-from wardlens.llm.tasks import PerWorker
+from wardlens.llm.tasks import PerWorker, return_memory
 from wardlens.llm.texts import BATCH_BYTES, plain_words, whole_text
 from wardlens.operators.columns import union_all
 from wardlens.storage.scratch import materialize
@@ -189,6 +189,7 @@ def _with_matches(
 def _matches(index: PerWorker[PieceIndex]) -> Column:
     @F.arrow_udf(MATCHES)
     def search(texts: pa.Array) -> pa.Array:
+        return_memory()
         steps = slices_by_size(bytes_of(texts)[1], BATCH_BYTES)
         return pa.array(
             [found for rows in steps for found in index.get().search(texts[rows])], MATCHES_TYPE

@@ -10,8 +10,6 @@ No step lists the pairs of a group: edges only ever span what they connect.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from wardlens.llm.components import connected_components
 from wardlens.llm.confirmation import Similarity, confirmed_links
 from wardlens.llm.joins import join_groups
 from wardlens.llm.shingles import SIGNATURE_COLUMNS, signatures
+from wardlens.llm.tasks import frugal
 from wardlens.llm.texts import text_bytes
 from wardlens.storage.scratch import Workspace, materialize
 
@@ -50,7 +49,7 @@ def group_near_duplicates(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     with Workspace(docs.sparkSession) as work:
-        signed = work.store(texts.mapInArrow(partial(signatures, width), SIGNATURE_COLUMNS))
+        signed = work.store(texts.mapInArrow(frugal(signatures, width), SIGNATURE_COLUMNS))
         sets = work.store(
             signed.where(takes_part)
             .groupBy("digest")

@@ -67,12 +67,16 @@ def encode_pieces(
     add_begin: bool = True,
     add_end: bool = True,
     block_bytes: int = 32 << 20,
+    decode: bool = False,
 ) -> DataFrame:
     """The `doc_id` and `ids` of every row, as the `sentencepiece` library encodes its whole text.
 
     `model_file` is a local file; a model whose pieces can cross a whitespace marker is refused. A
     null or empty text gives just the begin and end ids. Repeated rows and null ids are encoded like
     any other, further columns are ignored, and an empty table gives an empty one.
+
+    With `decode`, `decoded` holds what `decode_pieces` would give, without a second worker per
+    task.
     """
     spark = docs.sparkSession
     model = _read_model(model_file)
@@ -83,23 +87,24 @@ def encode_pieces(
     if -1 in begin + end:
         raise ValueError(f"{model_file} has no begin or end piece")
     width = shuffle_width(spark)
-    normalizer = PerWorker(spark, partial(SentencePieceProcessor, model_proto=model))
+    whole = PerWorker(spark, partial(SentencePieceProcessor, model_proto=model))
     segmenter = PerWorker(
         spark, partial(SentencePieceProcessor, model_proto=model + WITHOUT_NORMALIZER)
     )
     # Sorting makes a task that is run again cut the very same blocks.
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
-        frugal(_cut_blocks, normalizer, width, block_bytes), PARCEL_COLUMNS
+        frugal(_cut_blocks, whole, width, block_bytes), PARCEL_COLUMNS
     )
     home = ((F.shiftright("block", 32) + F.col("block") % (1 << 32)) % width).cast("int")
     first_stop = F.when(F.col("bucket") == POSITIONS, home).otherwise(F.col("bucket"))
+    columns = "doc_id bigint, ids array<int>" + (", decoded string" if decode else "")
     return (
         parcels.repartitionById(width, first_stop)
         .mapInArrow(frugal(_segment_bucket, segmenter), PARCEL_COLUMNS)
         .repartitionById(width, home)
         .sortWithinPartitions("block", "bucket")
-        .mapInArrow(frugal(_assemble_blocks, begin, end), "doc_id bigint, ids array<int>")
+        .mapInArrow(frugal(_assemble_blocks, begin, end, whole if decode else None), columns)
     )
 
 
@@ -110,17 +115,21 @@ def decode_pieces(spark: SparkSession, ids: Column | str, model_file: str | os.P
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         return_memory()
-        processor, (flat, offsets) = shared.get(), elements_of(lists)
-        rows = (flat[low:high] for low, high in itertools.pairwise(offsets))
-        texts = io.BytesIO()
-        lengths = [texts.write(processor.decode(row).encode()) if len(row) else 0 for row in rows]
-        validity = np.packbits(lists.is_valid(), bitorder="little")
-        buffers = (offsets_of(lengths).astype(np.int32), texts.getvalue(), validity)
-        return pa.StringArray.from_buffers(len(lists), *map(pa.py_buffer, buffers))
+        return _decode(shared.get(), lists)
 
     return decode(ids)
 
 
+def _decode(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    flat, offsets = elements_of(lists)
+    rows = (flat[low:high] for low, high in itertools.pairwise(offsets))
+    texts = io.BytesIO()
+    lengths = [texts.write(processor.decode(row).encode()) if len(row) else 0 for row in rows]
+    validity = np.packbits(lists.is_valid(), bitorder="little")
+    buffers = (offsets_of(lengths).astype(np.int32), texts.getvalue(), validity)
+    return pa.StringArray.from_buffers(len(lists), *map(pa.py_buffer, buffers))
+
+
 def _read_model(model_file: str | os.PathLike) -> bytes:
     with open(model_file, "rb") as file:
         return file.read()
@@ -204,12 +213,15 @@ def _segment_bucket(
 
 
 def _assemble_blocks(
-    begin: list[int], end: list[int], batches: Iterator[pa.RecordBatch]
+    begin: list[int], end: list[int], decoder: PerWorker | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parcels = (parcel.as_py() for batch in batches for parcel in batch.to_struct_array())
     for _, own in itertools.groupby(parcels, key=lambda parcel: parcel["block"]):
         for doc_ids, ids in _assemble(*(parcel["arrays"] for parcel in own)):
-            yield pa.record_batch({"doc_id": doc_ids, "ids": _between(begin, ids, end)})
+            columns = {"doc_id": doc_ids, "ids": _between(begin, ids, end)}
+            if decoder:
+                columns["decoded"] = _decode(decoder.get(), columns["ids"])
+            yield pa.record_batch(columns)
 
 
 def _assemble(positions: list[bytes], *answers: list[bytes]) -> Iterator[tuple[pa.Array, pa.Array]]:

@@ -13,7 +13,7 @@ one copy of a string per part, so even a passage that is in every document needs
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ from wardlens.llm.arrays import (
 )
 from wardlens.llm.joins import attach, join_groups, spare_name
 from wardlens.llm.suffix_arrays import longest_previous_factors, suffix_array
+from wardlens.llm.tasks import frugal, return_memory
 from wardlens.llm.texts import text_bytes
 from wardlens.session import shuffle_width
 from wardlens.storage.scratch import Workspace, materialize
@@ -132,6 +133,7 @@ def _with_cuts(
 
     @F.arrow_udf("spans array<struct<start: bigint, end: bigint>>, kept binary")
     def cut(texts: pa.Array, covered: pa.Array) -> pa.Array:
+        return_memory()
         return _cut(texts, covered, whole_characters)
 
     # Unless it is marked so, Spark calls the function once more for each filter on its result.
@@ -142,7 +144,7 @@ def _with_cuts(
 
 def _find_copies(texts: DataFrame, length: int, max_suffixes: int, work: Workspace) -> DataFrame:
     """Runs of suffixes with their `finding`, from as many passes as it takes to decide all."""
-    runs = work.store(texts.mapInArrow(partial(_anchor_runs, length), f"{RUN_COLUMNS}, uses int"))
+    runs = work.store(texts.mapInArrow(frugal(_anchor_runs, length), f"{RUN_COLUMNS}, uses int"))
     passes = []
     while not passes or not runs.isEmpty():
         anchors = work.store(
@@ -165,10 +167,10 @@ def _find_copies(texts: DataFrame, length: int, max_suffixes: int, work: Workspa
         suspects = work.store(texts.dropDuplicates(DOCUMENT).join(own_runs, DOCUMENT))
         work.release(runs, anchors)
         findings = work.store(
-            suspects.mapInArrow(partial(_cut_segments, length), SEGMENT_COLUMNS)
+            suspects.mapInArrow(frugal(_cut_segments, length), SEGMENT_COLUMNS)
             .repartition(shuffle_width(texts.sparkSession), "part")
             .sortWithinPartitions("part")
-            .mapInArrow(partial(_judge_parts, length), f"{RUN_COLUMNS}, finding int")
+            .mapInArrow(frugal(_judge_parts, length), f"{RUN_COLUMNS}, finding int")
         )
         passes.append(findings)
         runs = findings.where(F.col("finding") == UNDECIDED).withColumn("uses", F.lit(1))

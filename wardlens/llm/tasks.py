@@ -41,10 +41,13 @@ def return_memory() -> None:
 def frugal(function: Callable[..., Iterator], *arguments) -> Callable[[Iterator], Iterator]:
     """Like `partial`, for a function of batches that should return its memory as it goes."""
 
-    def run(batches: Iterator) -> Iterator:
-        for batch in function(*arguments, batches):
+    def one_by_one(batches: Iterator) -> Iterator:
+        for batch in batches:
             return_memory()
             yield batch
+
+    def run(batches: Iterator) -> Iterator:
+        yield from function(*arguments, one_by_one(batches))
         return_memory()
 
     return run

@@ -28,7 +28,7 @@ from wardlens.llm.arrays import (
     sorted_distinct,
 )
 from wardlens.llm.factorization import FactorizationMachine, Schedule, SparseRows, fit_machine
-from wardlens.llm.tasks import PerWorker
+from wardlens.llm.tasks import PerWorker, return_memory
 from wardlens.llm.texts import BATCH_BYTES, plain_words, whole_text
 from wardlens.storage.scratch import Workspace
 
@@ -132,6 +132,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        return_memory()
         return pa.array(shared.get().score(texts))
 
     return score(whole_text())
