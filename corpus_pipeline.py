@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.decontamination import drop_contaminated
 from wardlens.llm.jobs import PIECE_MODEL, read_corpus_table, tokenizer_path
 from wardlens.llm.near_duplicates import drop_near_duplicates
-from wardlens.llm.pieces import decode_pieces, encode_pieces
+from wardlens.llm.pieces import encode_pieces
 from wardlens.llm.repeats import remove_repeats
 from wardlens.llm.toxicity import drop_toxic, fit_toxicity
 from wardlens.storage.files import Location
@@ -41,13 +41,8 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: Location) -
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> DataFrame:
     """Give each document's `ids` between a begin and an end id, their number and their decoding."""
-    model_file = tokenizer_path(PIECE_MODEL)
-    return encode_pieces(docs, model_file).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "decoded": decode_pieces(spark, "ids", model_file),
-        }
-    )
+    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL), decode=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
