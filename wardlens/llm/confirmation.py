@@ -78,7 +78,7 @@ def confirmed_links(
     if large.isEmpty():
         return links
     crowd = join_groups(members, large, "cluster").withColumn("variant", F.hash("text"))
-    viable = work.store(_without_loners(crowd, similarity))
+    viable = work.store(_without_loners(crowd, similarity, work))
     ringed = work.store(_in_rings(viable, similarity, block_size, work))
     to_pivot = ringed.where(F.col("ring") == 0).select("doc_id", "pivot").toDF("high", "low")
     in_tiles = _per_group(
@@ -98,21 +98,34 @@ def _per_group(rows: DataFrame, keys: list[str], function, columns: str) -> Data
     return spread.groupBy(*keys).applyInArrow(lambda group: function(group), columns)
 
 
-def _without_loners(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    holder = ["doc_id", "variant", "n_shingles"]
+def _without_loners(crowd: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """Drop the texts that could not be linked even to the best partner conceivable.
+
+    That partner would hold all of a text's shingles that any other has, and be as small as can be.
+    """
     shingles = crowd.mapInArrow(
         lambda batches: similarity.shingle_rows(batches),
         "cluster bigint, doc_id bigint, variant int, n_shingles bigint, shingle bigint",
     )
-    loners = (
+    holder, smallest = ["doc_id", "variant"], F.min("n_shingles").alias("n_shingles")
+    sole_holder = (F.when(F.count("*") == 1, F.min(name)).alias(name) for name in holder)
+    holders = work.store(
         shingles.groupBy("cluster", "shingle")
-        .agg(F.count("*").alias("n_holders"), *(F.min(name).alias(name) for name in holder))
-        .where(F.col("n_holders") == 1)
-        .groupBy(*holder)
-        .count()
-        .where(100 * F.col("count") > (100 - similarity.percent) * F.col("n_shingles"))
+        .agg(smallest, *sole_holder)
+        .groupBy("cluster", *holder)
+        .agg(smallest, F.count("*").alias("n_own"))
+    )
+    clusters = work.store(
+        holders.groupBy("cluster").agg(
+            F.min("n_shingles").alias("fewest"), F.count("*").alias("size")
+        )
+    )
+    shared = F.col("n_shingles") - F.col("n_own")
+    union = F.col("n_own") + F.greatest("fewest", shared)
+    loners = join_groups(holders, clusters, "cluster").where(
+        100 * shared < similarity.percent * union
     )
-    return crowd.join(loners, ["doc_id", "variant"], "left_anti").drop("size", "n_blocks")
+    return crowd.join(loners, holder, "left_anti").drop("size", "n_blocks")
 
 
 def _in_rings(
