@@ -5,7 +5,7 @@ import pytest
 
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, with_clashes, words
-from wardlens.llm import joins
+from wardlens.llm import components, joins
 from wardlens.llm.chosen_path import plan_search
 from wardlens.llm.components import EDGE_COLUMNS, connected_components
 from wardlens.llm.jobs import near_duplicate_groups
@@ -41,7 +41,7 @@ def brute_force(texts, width, percent):
 def edited(original, n_edits, generator):
     copy = list(original)
     for place in generator.sample(range(len(copy)), n_edits):
-        copy[place] = generator.choice(["one", "other"])
+        copy[place] = generator.choice(["common", f"rare{generator.random()}"])
     return " ".join(copy)
 
 
@@ -50,14 +50,17 @@ def every_key_is_hot(monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
 
 
-def test_components_of_long_paths_and_hubs(spark, fragmented, every_key_is_hot):
+def test_components_of_long_paths_and_hubs(spark, monkeypatch, every_key_is_hot):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 1)
     path = random.Random(0).sample(range(100), 100)
     edges = [*itertools.pairwise(path), *((500, n) for n in range(400, 450)), (7_000, 7_000)]
+    expected = smallest_reachable([*path, *range(400, 450), 500], edges[:-1])
+    random.Random(1).shuffle(edges)
     with Workspace(spark) as work:
         found = dict(
             connected_components(spark.createDataFrame(edges, EDGE_COLUMNS), work).collect()
         )
-    assert found == smallest_reachable([*path, *range(400, 450), 500], edges[:-1])
+    assert found == expected
 
 
 def test_higher_recall_and_lower_thresholds_take_more_trees():

@@ -78,9 +78,7 @@ def suspected_links(
             break
         growing = crowded.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
         growing = growing.join(sets, "doc_id")
-    # Which edges span a group depends on the order of rows, so a retried task could choose others.
-    # They are therefore stored before anything shuffles them.
-    in_leaves = work.store(
+    in_leaves = (
         reduce(DataFrame.unionByName, leaves)
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,10 @@ from wardlens.operators.skew import join_lookup
 from wardlens.storage.scratch import Workspace
 
 EDGE_COLUMNS = "high bigint, low bigint"
-BATCHES_AT_ONCE = 100
+
+# About so many edges are reduced to stars together, before the first step.
+EDGES_PER_TASK = 250_000
+BATCHES_AT_ONCE = 50
 
 
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
@@ -25,7 +29,12 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     smaller neighbours to that first one. Paths thus halve until only stars are left. No task holds
     more than a bounded part of the graph, or the edges of a hub.
     """
-    edges = work.store(edges.distinct().mapInArrow(_combine, EDGE_COLUMNS))
+    # Which edges span a group depends on the order of rows, so a retried task could choose others.
+    # Such edges are therefore stored before anything shuffles them.
+    given = work.store(edges)
+    n_tasks = max(1, math.ceil(given.count() / EDGES_PER_TASK))
+    edges = work.store(given.coalesce(n_tasks).mapInArrow(_combine, EDGE_COLUMNS))
+    work.release(given)
     while True:
         ends = edges.select(F.explode(F.array("high", "low")).alias("id"), "low")
         nodes = work.store(
