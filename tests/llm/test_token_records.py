@@ -54,7 +54,9 @@ def test_checksums_equal_the_bitwise_definition(messages):
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.lists(st.text(st.sampled_from(list(" \n\t'sAΣ.1́\xa0\x01")) | st.characters(codec="utf-8")))
+    st.lists(
+        st.text(st.sampled_from(list(" \n\t\x0b'sAΣ.,1́\xa0\x01")) | st.characters(codec="utf-8"))
+    )
 )
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     found = encoder.encode(pa.array(texts, pa.string())).to_pylist()

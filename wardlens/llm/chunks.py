@@ -23,11 +23,12 @@ class Chunks(NamedTuple):
     offsets: np.ndarray
 
 
-def cut_before_gaps(data: np.ndarray, offsets: np.ndarray, in_gap: np.ndarray) -> Chunks:
-    """Cut texts in front of every run of gap bytes, so that a chunk is a gap and then a word."""
+def cut_before_spaces(data: np.ndarray, offsets: np.ndarray, also_at: Sequence[int] = ()) -> Chunks:
+    """Cut texts in front of every run of spaces, so that a chunk is some spaces and then a word."""
+    in_gap = data == ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
     np.greater(in_gap[1:], in_gap[:-1], out=is_cut[1:-1])
-    is_cut[offsets] = True
+    is_cut[offsets] = is_cut[np.int64(also_at)] = True
     cuts = np.flatnonzero(is_cut)
     encoded = as_binary(data, cuts).dictionary_encode()
     return Chunks(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))

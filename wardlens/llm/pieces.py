@@ -38,7 +38,7 @@ from wardlens.llm.arrays import (
     run_starts,
     slices_by_size,
 )
-from wardlens.llm.chunks import ID_LISTS, ChunkTable, cut_before_gaps, join_by_position
+from wardlens.llm.chunks import ID_LISTS, ChunkTable, cut_before_spaces, join_by_position
 from wardlens.llm.packing import pack, pack_ragged, pack_ranks, unpack, unpack_ragged, unpack_ranks
 from wardlens.llm.tasks import PerWorker, frugal, return_memory
 from wardlens.llm.texts import whole_text
@@ -156,7 +156,7 @@ def _cut_blocks(
             # A space stands for the marker, which is three bytes long.
             spaced = pa.array([normalize(text).replace(marker, b" ") for text in texts])
             data, offsets = bytes_of(spaced)
-            chunks = cut_before_gaps(data, offsets, data == ord(" "))
+            chunks = cut_before_spaces(data, offsets)
             doc_ids.append(pa.concat_arrays([step["doc_id"]]))
             n_chunks.append(np.diff(chunks.offsets))
             encoded.append(pa.DictionaryArray.from_arrays(chunks.codes, chunks.distinct))

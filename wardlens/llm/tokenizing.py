@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from wardlens.llm.arrays import as_lists, bytes_of
-from wardlens.llm.chunks import ID_LISTS, ChunkTable, cut_before_gaps, join_by_position
+from wardlens.llm.chunks import ID_LISTS, ChunkTable, cut_before_spaces, join_by_position
 from wardlens.llm.texts import is_white_space
 
-# Steps of a tokenizer that act on each word alone, whatever stands beyond the white space.
+# Steps of a tokenizer that act on each word alone, whatever white space or punctuation follows it.
 WORDWISE_NORMALIZERS = (
     *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 WORD_SPLITTERS = (
-    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+    *({"type": name} for name in ("Whitespace", "BertPreTokenizer")),
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -56,7 +57,10 @@ class TextEncoder:
         if self.words is None:
             return pa.array((self._segment([text])[0] for text in texts.to_pylist()), ID_LISTS)
         data, offsets = bytes_of(texts)
-        chunks = cut_before_gaps(data, offsets, is_white_space(data))
+        data = np.where(is_white_space(data), np.uint8(ord(" ")), data)
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        after_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
+        chunks = cut_before_spaces(data, offsets, stops[after_letter])
         return join_by_position(self.words.look_up(chunks.distinct), chunks.codes, chunks.offsets)
 
     def _segment_words(self, words: list[str]) -> pa.Array | list[list[int]]:
@@ -74,14 +78,15 @@ class TextEncoder:
 
 
 def is_wordwise(definition: dict) -> bool:
-    """Whether cutting a text in front of its white space is known to leave its ids unchanged."""
+    """Whether cutting a text before white space, or a word's full stop or comma, keeps its ids."""
+    added = "".join(token["content"] for token in definition["added_tokens"])
     normalizers = _steps(definition["normalizer"], "normalizers")
     splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
     return (
         all(step in WORDWISE_NORMALIZERS for step in normalizers)
         and any(step in WORD_SPLITTERS for step in splitters[:1])
         and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in splitters[1:])
-        and not any(map(str.isspace, "".join(t["content"] for t in definition["added_tokens"])))
+        and not re.search(r"[\s.,]", added)
         and not definition["model"].get("dropout")
     )
 
