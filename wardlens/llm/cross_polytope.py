@@ -1,6 +1,6 @@
 """Cross-polytope hashing of directions (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-A hash turns a unit vector by a pseudo-random rotation, three rounds of sign flips and fast Hadamard
+A hash turns a unit vector by a pseudo-random rotation, three steps of sign flips and fast Hadamard
 transforms, and names the signed axis nearest to it. A table's bucket is a few such hashes together.
 """
 

@@ -35,7 +35,7 @@ GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 BATCH_ROWS = 64
 BATCH_CHARACTERS = 1 << 16
 
-# The most tasks that each send the driver a matrix of sums.
+# The most tasks from each of which a matrix of sums is collected.
 MAX_SUMS = 64
 
 # Spark applies a limit on a window's ranks before the shuffle only up to this many rows.

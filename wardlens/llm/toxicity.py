@@ -71,7 +71,7 @@ def fit_toxicity(
     """Learn from the documents that `labels` marks with `toxic` 0 or 1.
 
     The model is fitted on a sample of at most `max_rows_per_class` labelled ids of each class,
-    chosen by a hash of the id; only the chosen terms of those rows reach the driver. Labels that
+    chosen by a hash of the id; only the chosen terms of those rows are collected. Labels that
     are null or match no document are ignored, an id that is marked both ways is toxic, and copies
     of a text count once. Unless both classes occur, every text scores 0.5.
     """
