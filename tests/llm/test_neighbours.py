@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.corpora import sample_table, with_clashes
+from wardlens.llm import neighbours
 from wardlens.llm.cross_polytope import CrossPolytopeTables, hadamard
 from wardlens.llm.jobs import embedding_neighbours
 from wardlens.llm.neighbours import Search, nearest_neighbours
@@ -62,6 +63,24 @@ def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_smaller_ids(spark):
     assert rows_of(found) == [row for n in range(0, 300, 6) for row in brute_force(points, n, 5)]
 
 
+def test_no_table_loses_a_candidate_that_ties_with_what_earlier_ones_found(spark, monkeypatch):
+    points = np.random.default_rng(0).choice([-0.3, 0.1, 0.7], (400, 4))
+    monkeypatch.setattr(neighbours, "_probes_needed", lambda *_: 1)
+    filed_in = CrossPolytopeTables(4, 4, n_bits=6).buckets(points)
+
+    def best_candidates(query):
+        ranked = brute_force(points, query, len(points))
+        met = [row[2:] for row in ranked if (filed_in[row[2]] == filed_in[query]).any()]
+        return [(query, rank, *row) for rank, row in enumerate(met[:6], 1)]
+
+    expected = {query: rows for query in range(80) if len(rows := best_candidates(query)) == 6}
+    vectors = vectors_table(spark, enumerate(points.tolist()))
+    queries = vectors.where(F.col("vec_id").isin(*expected))
+    found = nearest_neighbours(vectors, queries, 6, Search(n_tables=4, bucket_size=8))
+    assert len(expected) > 60
+    assert rows_of(found) == [row for rows in expected.values() for row in rows]
+
+
 def test_odd_rows_take_no_part_and_short_lists_are_filled(spark):
     bad = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     good = [

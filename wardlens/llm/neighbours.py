@@ -3,6 +3,9 @@
 Every vector is filed in one bucket of each table, and every query visits several. The two meet
 bucket by bucket, where distances come from one matrix product and only the best are passed on. A
 crowded bucket is cut into tiles on both sides, so that no task holds more than a tile.
+
+The tables are searched one after another. Only one shuffled copy of the vectors then exists at a
+time, and a later table passes on only the vectors that can improve on what a query already has.
 """
 
 from __future__ import annotations
@@ -15,12 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import matrix_of, ranges, rows_as_lists
 from wardlens.llm.cross_polytope import CrossPolytopeTables
-from wardlens.llm.joins import join_groups
+from wardlens.llm.joins import largest_keys
+from wardlens.operators.skew import join_lookup
 from wardlens.session import shuffle_width, small_table
 from wardlens.storage.scratch import Workspace, materialize
 
@@ -76,7 +80,7 @@ def nearest_neighbours(
         answers = []
         while True:
             asking = work.store(_with_buckets(queries, tables, n_probes))
-            found = work.store(_best(_search(index, asking, dimension, k, search, work), k))
+            found = _search(index, asking, dimension, k, search, work)
             satisfied = found.where(F.col("rank") == k).select("query_id")
             queries = asking.join(satisfied.toDF("vec_id"), "vec_id", "left_anti").drop("buckets")
             if n_probes >= tables.n_buckets or queries.isEmpty():
@@ -113,34 +117,54 @@ def _with_buckets(
 def _search(
     index: DataFrame, asking: DataFrame, dimension: int, k: int, search: Search, work: Workspace
 ) -> DataFrame:
-    """Each query's best vectors in every tile of every bucket that it visits."""
-    visits, entries = (
-        side.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
-        for side in (asking, index)
+    """A stored table of each query's `k` best vectors in all the buckets that it visits."""
+    n_visits, n_entries = (
+        rows.select(F.explode("buckets").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count("*").alias(name))
+        for rows, name in ((asking, "n_visits"), (index, "n_entries"))
     )
     buckets = work.store(
-        visits.groupBy("bucket")
-        .agg(F.count("*").alias("n_visits"))
-        .join(entries.groupBy("bucket").agg(F.count("*").alias("n_entries")), "bucket")
-        .withColumn("size", F.greatest("n_visits", "n_entries"))
+        n_visits.join(n_entries, "bucket").withColumn("size", F.greatest("n_visits", "n_entries"))
     )
+    crowded = largest_keys(buckets, "bucket")
 
-    def in_tiles(rows: DataFrame, own: str, other: str):
+    def in_tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
         n_own, n_other = (F.ceil(F.col(f"n_{side}") / search.tile_size) for side in (own, other))
+        tile = F.xxhash64("bucket", "visits", "entries")
         return (
-            join_groups(rows, buckets, "bucket")
+            join_lookup(rows, buckets, "bucket", crowded)
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-            .select(F.xxhash64("bucket", "visits", "entries").alias("tile"), "vec_id", "embedding")
+            .select(tile.alias("tile"), *rows.drop("bucket").columns)
             .repartition(shuffle_width(rows.sparkSession), "tile")
             .groupBy("tile")
         )
 
     def rerank(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        return _nearest(queries, vectors, dimension, k).drop_columns("embedding")
+        radii = queries["radius"].fill_null(math.inf).to_numpy()
+        return _nearest(queries, vectors, dimension, k, radii).drop_columns("embedding")
+
+    found = small_table(index.sparkSession, [], RESULT_COLUMNS)
+    for table in range(search.n_tables):
+        radii = found.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "radius")
+        visits = _in_table(asking.join(radii, "vec_id", "left"), table, search.n_tables)
+        entries = _in_table(index, table, search.n_tables)
+        pairs = (
+            in_tiles(visits, "visits", "entries")
+            .cogroup(in_tiles(entries, "entries", "visits"))
+            .applyInArrow(rerank, PAIR_COLUMNS)
+        )
+        before, found = found, work.store(_best(pairs.unionByName(found.drop("rank")), k))
+        work.release(before)
+    return found
+
 
-    tiles = in_tiles(visits, "visits", "entries").cogroup(in_tiles(entries, "entries", "visits"))
-    return tiles.applyInArrow(rerank, PAIR_COLUMNS)
+def _in_table(rows: DataFrame, table: int, n_tables: int) -> DataFrame:
+    """A row for each `bucket` of one table, in place of the `buckets` of all."""
+    n_own = (F.size("buckets") / n_tables).cast("int")
+    own = F.slice("buckets", table * n_own + 1, n_own)
+    return rows.withColumn("bucket", F.explode(own)).drop("buckets")
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
@@ -153,8 +177,13 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _nearest(queries: pa.Table, vectors: pa.Table, dimension: int, k: int) -> pa.Table:
-    """Each query's `k` nearest among some vectors, exactly, with their embeddings."""
+def _nearest(
+    queries: pa.Table, vectors: pa.Table, dimension: int, k: int, radii: np.ndarray
+) -> pa.Table:
+    """Each query's `k` nearest among some vectors, exactly, with their embeddings.
+
+    Those that lie clearly beyond the query's radius are left out.
+    """
     query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
     left, right = (
         matrix_of(side["embedding"], dimension).astype(np.float64) for side in (queries, vectors)
@@ -163,8 +192,8 @@ def _nearest(queries: pa.Table, vectors: pa.Table, dimension: int, k: int) -> pa
     step = max(1, NUMBERS_AT_ONCE // len(ids))
     found = []
     for first in range(0, len(left), step):
-        is_own = query_ids[first : first + step, None] == ids
-        rows, columns = _contenders(left[first : first + step], right, is_own, k)
+        some = slice(first, first + step)
+        rows, columns = _contenders(left[some], right, query_ids[some, None] == ids, k, radii[some])
         scores = _distances(left, first + rows, right, columns)
         order = np.lexsort((ids[columns], scores, rows))
         best = order[ranges(0, np.bincount(rows)) < k]
@@ -175,14 +204,14 @@ def _nearest(queries: pa.Table, vectors: pa.Table, dimension: int, k: int) -> pa
 
 
 def _contenders(
-    left: np.ndarray, right: np.ndarray, barred: np.ndarray, k: int
+    left: np.ndarray, right: np.ndarray, barred: np.ndarray, k: int, radii: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that may be among a row's `k` nearest, allowing for a matrix product's rounding."""
     squares = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1)
     rough = np.where(barred, np.inf, squares - 2 * left @ right.T)
     slack = squares * (4 * left.shape[1] * np.finfo(float).eps)
-    limit = np.partition(rough + slack, k - 1, axis=1)[:, k - 1 : k]
-    return np.nonzero(~(rough - slack > limit) & ~barred)
+    limit = np.minimum(np.partition(rough + slack, k - 1, axis=1)[:, k - 1], np.square(radii))
+    return np.nonzero(~(rough - slack > limit[:, None]) & ~barred)
 
 
 def _distances(
@@ -230,5 +259,6 @@ def _probes_needed(
 def _scan(
     queries: pa.Table, dimension: int, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    unbounded = np.full(len(queries), np.inf)
     for batch in batches:
-        yield from _nearest(queries, pa.table(batch), dimension, k).to_batches()
+        yield from _nearest(queries, pa.table(batch), dimension, k, unbounded).to_batches()
