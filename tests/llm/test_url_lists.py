@@ -1,11 +1,14 @@
 import math
 import random
+from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.corpora import with_clashes
+from wardlens.llm.jobs import listed_captures
 from wardlens.llm.url_lists import apply_lists, validity_intervals
+from wardlens.llm.web_packages import read_records, write_packages
 
 
 def intervals_of(spark, rows):
@@ -93,3 +96,21 @@ def test_a_hot_host_with_a_long_history_equals_replaying_the_log(spark, fragment
     found = apply_lists(captures_of(spark, captures), intervals_of(spark, entries))
     matches = [[match[:2] for match in row[1]] for row in rows_of(found, "id", "matches")]
     assert matches == [replay(*capture) for capture in captures]
+
+
+def test_the_job_judges_a_table_of_captures_and_the_indexes_of_packages_alike(spark, tmp_path):
+    noon = 1_720_094_400
+    entry = ("ads", "a.org", "add", datetime.fromtimestamp(noon, UTC))
+    columns = "list_name string, pattern string, action string, effective_at timestamp"
+    spark.createDataFrame([entry], columns).write.parquet(str(tmp_path / "list_entries.parquet"))
+    fetches = [("http://a.org/1", noon - 1), ("http://a.org/2", noon), ("http://b.org/", noon)]
+    captures = captures_of(spark, fetches)
+    captures.write.parquet(str(tmp_path / "captures.parquet"))
+    pages = captures.withColumns({"page_id": F.col("id"), "html": F.col("url")})
+    write_packages(pages, tmp_path / "crawl", F.col("fetched_at"))
+
+    expected = [("http://a.org/1", False), ("http://a.org/2", True), ("http://b.org/", False)]
+    assert rows_of(listed_captures(spark, tmp_path), "url", "blocked") == expected
+    judged = listed_captures(spark, tmp_path, tmp_path / "crawl")
+    assert rows_of(judged, "url", "blocked") == expected
+    assert rows_of(read_records(judged.where("blocked")), "payload") == [(b"http://a.org/2",)]

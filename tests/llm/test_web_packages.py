@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, sample_table, with_clashes
+from wardlens.llm import web_packages
 from wardlens.llm.jobs import page_archive
 from wardlens.llm.web_packages import read_package_index, read_pages, read_records, write_packages
 from wardlens.llm.zip_directory import BrokenArchive, ZipDirectory
@@ -125,3 +126,25 @@ def test_an_empty_table_gives_no_packages(spark, tmp_path):
 def test_the_report_describes_every_page(spark, tiny_dir):
     rows = [tuple(row.values()) for row in sample_table(tiny_dir, "pages")]
     assert rows_of(page_archive(spark, tiny_dir)) == expected_report(rows)
+
+
+def test_packages_whose_writing_failed_half_way_are_not_read(spark, tmp_path, monkeypatch):
+    def write_one_and_fail(*arguments):
+        yield next(write_partition(*arguments))
+        raise OSError("made-up failure")
+
+    write_partition = web_packages._write_partition
+    monkeypatch.setattr(web_packages, "_write_partition", write_one_and_fail)
+    pages = spark.range(0, 3, 1, 1).selectExpr("id AS page_id", "'a' AS url", "string(id) AS html")
+    with pytest.raises(PythonException, match="made-up failure"):
+        write_packages(pages, tmp_path, records_per_package=1)
+    assert len(list(tmp_path.glob("*.wacz"))) == 1
+    with pytest.raises(BrokenArchive, match="has not finished"):
+        read_pages(spark, tmp_path)
+
+
+def test_index_times_are_in_utc_and_malformed_ones_are_null(spark):
+    seconds = {"19700101000140": 100, "19700101000140999": 100, "20241340000000": None, "": None}
+    entries = spark.createDataFrame(list(zip(seconds)), "timestamp string")
+    dated = web_packages.with_fetch_times(entries)
+    assert dict(dated.select("timestamp", F.unix_seconds("fetched_at")).collect()) == seconds

@@ -20,9 +20,15 @@ from wardlens.llm.repeats import find_repeats
 from wardlens.llm.texts import text_bytes
 from wardlens.llm.token_records import read_token_records, write_token_records
 from wardlens.llm.toxicity import fit_toxicity, score_toxicity
-from wardlens.llm.web_packages import read_pages, write_packages
+from wardlens.llm.url_lists import apply_lists, validity_intervals
+from wardlens.llm.web_packages import (
+    read_package_index,
+    read_pages,
+    with_fetch_times,
+    write_packages,
+)
 from wardlens.storage.files import Location, child
-from wardlens.storage.scratch import scratch_folder
+from wardlens.storage.scratch import materialize, scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -111,6 +117,22 @@ def page_archive(
     )
 
 
+def listed_captures(
+    spark: SparkSession, input_dir: Location, packages: Location | None = None
+) -> DataFrame:
+    """Tell for every capture which of the `list_entries` blocked it when it was fetched.
+
+    The captures are the table `captures`, or with `packages` the records of the ZIP packages at
+    that path. Of those only the indexes are read, and the result keeps each record's byte range.
+    """
+    if packages is None:
+        captures = read_corpus_table(spark, input_dir, "captures")
+    else:
+        captures = materialize(with_fetch_times(read_package_index(spark, packages)))
+    entries = read_corpus_table(spark, input_dir, "list_entries")
+    return apply_lists(captures, validity_intervals(entries))
+
+
 def language_predictions(spark: SparkSession, input_dir: Location) -> DataFrame:
     """Predict the language of every document, with a quarter of them held out from learning."""
     docs = read_corpus_table(spark, input_dir, "documents")

@@ -29,11 +29,13 @@ from wardlens.llm.tasks import open_for_ranges, publish_file
 from wardlens.llm.texts import text_bytes
 from wardlens.llm.zip_directory import STORED, BrokenArchive, ZipDirectory, inflate
 from wardlens.session import shuffle_width
-from wardlens.storage.files import Location, child, qualified
+from wardlens.storage.files import MARK_FINISHED, Location, child, exists, qualified
 from wardlens.storage.scratch import Workspace
 
+MANIFEST = "_manifest"
 ARCHIVE_NAME = "data.warc.gz"
 INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+INDEX_TIME = "yyyyMMddHHmmss"
 
 HEADERS = pa.map_(pa.string(), pa.string())
 PLACE = [("package", pa.string()), ("offset", pa.int64())]
@@ -101,20 +103,30 @@ def write_packages(
         manifest = records.sortWithinPartitions("capture.page_id", "capture", "sha1").mapInArrow(
             write, "package string, n_records bigint"
         )
-        manifest.write.parquet(child(folder, "_manifest"))
+        manifest.write.options(**MARK_FINISHED).parquet(child(folder, MANIFEST))
 
 
 def read_package_index(spark: SparkSession, path: Location, pattern: str = "*.wacz") -> DataFrame:
     """A row per indexed record of the packages at a path, from their directories and indexes alone.
 
     The columns are `package`, `offset` and `n_bytes` within it, `url` and `timestamp`. A package
-    without an index, or with a compressed archive member, raises an error that names it.
+    without an index, or with a compressed archive member, raises an error that names it. So does a
+    folder that `write_packages` began and did not finish, since some of its pages may be missing.
     """
+    manifest = child(path, MANIFEST)
+    if exists(spark, manifest) and not exists(spark, child(manifest, "_SUCCESS")):
+        raise BrokenArchive(f"The writing of the packages in {path} has not finished")
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(path))
     packages = files.select("path").repartition(shuffle_width(spark), "path")
     return packages.mapInArrow(_index_entries, from_arrow_schema(ENTRIES))
 
 
+def with_fetch_times(entries: DataFrame) -> DataFrame:
+    """Add `fetched_at`, the second that an index's `timestamp` gives in UTC; null if malformed."""
+    in_utc = F.concat(F.substring("timestamp", 1, len(INDEX_TIME)), F.lit("Z"))
+    return entries.withColumn("fetched_at", F.try_to_timestamp(in_utc, F.lit(f"{INDEX_TIME}X")))
+
+
 def read_records(entries: DataFrame) -> DataFrame:
     """Fetch the records that rows of `read_package_index` point to.
 
