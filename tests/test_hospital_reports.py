@@ -138,3 +138,17 @@ def test_a_pair_stands_beside_its_values_and_main_effects(spark, tiny_dir, store
         )
         expected = [effects[stay, a, b], effects[stay, a, a], effects[stay, b, b]]
         assert [row.phi, row.main_a, row.main_b] == pytest.approx(expected, abs=1e-12)
+
+
+def test_calibration_counts_every_scored_stay_in_its_band(spark, models_dir, stores):
+    cohort = stores / "cohort.parquet"
+    stays = hospital_reports.stored_cohort_scoring(spark, models_dir, cohort=cohort).toPandas()
+    expected = {}
+    for model in ("tree", "sequence"):
+        score = stays[f"{model}_score"]
+        for (split, band), own in stays.groupby(["split", np.floor(score * 5) + 1]):
+            figures = (len(own), own.death.sum(), score[own.index].mean())
+            expected[model, split, band] = pytest.approx(figures)
+    report = hospital_reports.risk_calibration(spark, models_dir, n_bands=5, cohort=cohort)
+    bands = by_key(report, "model", "split", "band")
+    assert {key: row[3:6] for key, row in bands.items()} == expected

@@ -75,3 +75,17 @@ def test_runs_are_flagged_against_their_peers(spark):
     assert [row.above_p70 for row in summary] == [False, False, False, True, True]
     expected = (np.mean(tests), np.std(tests, ddof=1), *np.quantile(tests, [0.25, 0.5, 0.7, 0.75]))
     assert summary[0][6:] == pytest.approx(expected)
+
+
+def test_calibration_bands_hold_their_lower_bound_and_the_last_holds_one(spark):
+    table = scored(
+        spark, test=[(0, 0.1), (1, 0.2), (0, 0.25), (1, 1.0), (1, None)], train=[(0, 0.0)]
+    )
+    bands = by_key(metrics.calibration(table, 4), "split", "band")
+    assert {key: row[2:] for key, row in bands.items()} == {
+        ("test", 1): pytest.approx((2, 1, 0.15, 0.5, 1.4)),
+        ("test", 2): pytest.approx((1, 0, 0.25, 0, -(3**-0.5))),
+        ("test", 4): (1, 1, 1, 1, None),
+        ("train", 1): (1, 0, 0, 0, None),
+    }
+    assert metrics.calibration(scored(spark), 4).isEmpty()

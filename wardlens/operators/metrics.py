@@ -97,6 +97,31 @@ def class_report(scored: DataFrame, group_by: Sequence[str] = ("split",)) -> Dat
     return groups.agg(F.array(*report).alias("lines")).select(*group_by, F.inline("lines"))
 
 
+def calibration(scored: DataFrame, n_bands: int, group_by: Sequence[str] = ("split",)) -> DataFrame:
+    """The mean predicted risk beside the observed death rate, per group and band of risk.
+
+    Bands are equally wide and count from 1. Each holds its lower bound, and the last also a score
+    of 1. `z_score` is the deaths beyond those predicted, in standard deviations under the scores;
+    it is null if these are all 0 or 1. Empty bands and stays without a score are left out.
+    """
+    if n_bands < 1:
+        raise ValueError("There must be at least one band")
+    score = F.col("score")
+    band = F.least(F.floor(score * n_bands) + 1, F.lit(n_bands)).cast("int")
+    excess, variance = F.sum(F.col("death") - score), F.sum(score * (1 - score))
+    return (
+        scored.where(score.isNotNull())
+        .groupBy(*group_by, band.alias("band"))
+        .agg(
+            F.count("*").alias("n_stays"),
+            F.sum("death").alias("deaths"),
+            F.avg(score).alias("mean_score"),
+            F.avg("death").alias("death_rate"),
+            F.try_divide(excess, F.sqrt(variance)).alias("z_score"),
+        )
+    )
+
+
 def squared_error(
     scored: DataFrame, target: str, group_by: Sequence[str] = ("split",)
 ) -> DataFrame:

@@ -19,8 +19,9 @@ from wardlens.explain.sequences import (
     pushes_by_step,
 )
 from wardlens.explain.trees import explain_trees
+from wardlens.models.lstm import SequenceModel
 from wardlens.models.scoring import score_stays
-from wardlens.models.trees import score_with_trees
+from wardlens.models.trees import WindowTrees, score_with_trees
 from wardlens.operators import metrics
 from wardlens.operators.columns import text_array, union_labelled
 from wardlens.operators.sequences import is_last_step, nth_longest, take_window
@@ -74,21 +75,34 @@ def stored_cohort_scoring(
     if not cohort:
         model_cohort(spark, input_dir, output.path, panel=panel or output.table_path("daily_panel"))
     hospital = Hospital(spark, input_dir, cohort=cohort or output.table_path("cohort"))
-    steps = materialize(hospital.steps)
-    scores = {
-        "tree": score_with_trees(boosted.windows(steps), boosted.ensemble),
-        "sequence": score_stays(steps, lstm),
-    }
+    scores = _scores_by_model(hospital, boosted, lstm)
     stays = hospital.stays.select(STAY, "split", "length", "death")
     for name, scored in scores.items():
-        scores[name] = materialize(scored.select(STAY, "split", "death", "score"))
-        verdicts = metrics.with_prediction(scores[name].select(STAY, "score"))
+        verdicts = metrics.with_prediction(scored.select(STAY, "score"))
         stays = stays.join(verdicts.toDF(STAY, f"{name}_score", f"{name}_predicted"), STAY, "left")
     quality = metrics.evaluate(union_labelled(scores, "model"), ["model", "split"])
     output.write_csv(model_quality=quality)
     return stays
 
 
+def risk_calibration(
+    spark: SparkSession,
+    input_dir: Location,
+    n_bands: int = 10,
+    model: str = HOSPITAL_MODEL,
+    trees: str | None = None,
+    cohort: Location | None = None,
+) -> DataFrame:
+    """Each saved model's predicted risk beside the observed death rate, per split and band of risk.
+
+    A model can rank stays well and still overstate their risk, as training with class weights does.
+    """
+    lstm = hospital_model(spark, input_dir, model).model
+    boosted = window_trees(spark, input_dir, trees)
+    scores = _scores_by_model(Hospital(spark, input_dir, cohort=cohort), boosted, lstm)
+    return metrics.calibration(union_labelled(scores, "model"), n_bands, ["model", "split"])
+
+
 def icu_case_review(
     spark: SparkSession,
     input_dir: Location,
@@ -144,10 +158,8 @@ def icu_local_explanation(
         chosen = nth_longest(hospital.stays.where(held_out()), 0)
     else:
         chosen = hospital.stays.where(F.col(STAY) == stay)
-    explained = explain_both_ways(
-        hospital.steps_of(chosen), hospital_model(spark, input_dir, model)
-    )
-    return pushes_by_step(explained, HOSPITAL_FEATURES)
+    saved = hospital_model(spark, input_dir, model)
+    return pushes_by_step(explain_both_ways(hospital.steps_of(chosen), saved), HOSPITAL_FEATURES)
 
 
 def explanation_agreement(
@@ -182,3 +194,16 @@ def explanation_agreement(
         for name, rows in explained.items()
     }
     return summaries.compare_reliance(union_labelled(attributions, "model"))
+
+
+def _scores_by_model(
+    hospital: Hospital, boosted: WindowTrees, lstm: SequenceModel
+) -> dict[str, DataFrame]:
+    """For each of the two models, a stored table of the stays that it can score."""
+    steps = materialize(hospital.steps)
+    scores = {
+        "tree": score_with_trees(boosted.windows(steps), boosted.ensemble),
+        "sequence": score_stays(steps, lstm),
+    }
+    columns = (STAY, "split", "death", "score")
+    return {name: materialize(scored.select(*columns)) for name, scored in scores.items()}
