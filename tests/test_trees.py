@@ -137,6 +137,14 @@ def test_each_tree_takes_a_twentieth_of_a_fresh_gradient_at_any_size(spark, stay
         )
 
 
+@pytest.mark.parametrize("n_stays, smallest_leaf", [(200, 30), (900, 41)])
+def test_a_leaf_holds_enough_stays_and_a_large_enough_share(spark, stays, n_stays, smallest_leaf):
+    train = boosting.TrainingSet(stays.where(F.col("hadm_id") < n_stays), weighted=False)
+    trees = boosting.tree_table(spark, train.fit(Boosting(n_trees=4)), INPUTS)
+    covers = [node.cover for tree in trees.collect() for node in tree.nodes]
+    assert smallest_leaf <= min(covers) < 2 * smallest_leaf
+
+
 def test_there_is_no_model_without_both_outcomes(stays):
     assert boosting.TrainingSet(stays.where("death = 0")).fit(Boosting()) is None
     assert boosting.predict(stays, None).where(F.isnotnull("score")).isEmpty()

@@ -26,6 +26,12 @@ from wardlens.vocabulary import STAY
 # AUC on folds of the training stays has levelled off by then, in cohorts of a few thousand stays.
 DEFAULT_TREES = 60
 
+# What a leaf needs per unit of penalty: a number of stays, and a share of the training weight.
+LEAF_STAYS, LEAF_SHARE = 2, 0.003
+
+# MLlib takes only shares under a half, from which on no node could be split anyway.
+LARGEST_LEAF_SHARE = 0.499
+
 # The fewest stays worth a task, and the most that one should hold.
 STAYS_PER_TASK = (10_000, 1_000_000)
 
@@ -39,6 +45,8 @@ class Boosting:
 
     `penalty` stands in for an L1 penalty, which MLlib lacks. That silences a leaf whose gradients
     sum to less than the penalty. A stay's gradient is about a half, so a leaf needs twice as many.
+    An L1 penalty also shrinks the leaves that it lets pass. MLlib's are not shrunk, and are kept
+    from fitting noise by a smallest share of the training weight, chosen on training folds.
     """
 
     max_depth: int = 5
@@ -73,7 +81,8 @@ class TrainingSet:
             maxIter=settings.n_trees,
             stepSize=settings.learning_rate,
             maxDepth=settings.max_depth,
-            minInstancesPerNode=max(1, 2 * settings.penalty),
+            minInstancesPerNode=max(1, LEAF_STAYS * settings.penalty),
+            minWeightFractionPerNode=min(LEAF_SHARE * settings.penalty, LARGEST_LEAF_SHARE),
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
             seed=settings.seed,
