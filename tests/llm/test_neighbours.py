@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.corpora import sample_table, with_clashes
-from wardlens.llm import neighbours
+from wardlens.llm import joins, neighbours
 from wardlens.llm.cross_polytope import CrossPolytopeTables, hadamard
 from wardlens.llm.jobs import embedding_neighbours
 from wardlens.llm.neighbours import Search, nearest_neighbours
@@ -53,7 +53,9 @@ def test_recall_on_vectors_of_any_length_with_few_trial_queries(spark):
     assert recall(rows_of(found), points, range(0, 3_000, 10)) >= 0.9
 
 
-def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_smaller_ids(spark):
+@pytest.mark.parametrize("hot_rows", [joins.HOT_KEY_ROWS, 90], ids=["plain", "hot buckets"])
+def test_a_crowd_of_equal_vectors_is_tiled_and_ties_go_to_smaller_ids(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_rows)
     points = np.random.default_rng(0).normal(size=(300, 8))
     points[::3] = points[0]
     vectors = vectors_table(spark, enumerate(points.tolist()))

@@ -220,9 +220,8 @@ def _landmarks(chosen: DataFrame, longest_gram: int) -> Landmarks:
     def grams(texts: pa.Array) -> pa.Array:
         spectra = [find_spectra(texts[rows], longest_gram) for rows in _batches(texts)]
         sizes = np.concatenate([[0], *(found.sizes for found in spectra)])
-        return as_lists(np.concatenate([found.grams for found in spectra]), sizes.cumsum()).cast(
-            pa.list_(pa.int32())
-        )
+        hashed = np.concatenate([found.grams for found in spectra])
+        return as_lists(hashed.astype(np.int32), sizes.cumsum())
 
     rows = chosen.select("language", "turn", grams("text").alias("grams")).toArrow()
     in_order = rows.sort_by([("language", "ascending"), ("turn", "ascending")])["grams"]

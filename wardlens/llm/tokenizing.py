@@ -48,9 +48,8 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.largest_id = max(self.tokenizer.get_vocab().values())
         self.separator_ids = self._segment([SEPARATOR])[0]
-        self.words = ChunkTable(self._segment_words) if is_wordwise(
-            json.loads(definition)
-        ) else None
+        by_word = is_wordwise(json.loads(definition))
+        self.words = ChunkTable(self._segment_words) if by_word else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
