@@ -87,6 +87,5 @@ class DailyRisk:
             .where((F.col("day") >= 0) & F.forall("features", lambda value: value >= 0))
             .withColumn("step", F.row_number().over(so_far))
         )
-        return score_prefixes(days, self.model, keep_features=True).withColumnRenamed(
-            "score", "risk"
-        )
+        scored = score_prefixes(days, self.model, keep_features=True)
+        return scored.withColumnRenamed("score", "risk")
