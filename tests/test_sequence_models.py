@@ -14,7 +14,7 @@ from wardlens.models.gradients import flatten, unflatten
 from wardlens.models.segments import with_segment_states
 from wardlens.models.store import Background, ModelStore, SavedModel, find_sequence_model
 from wardlens.models.suffixes import score_suffixes
-from wardlens.models.training import Schedule, Trainer, total_gradients
+from wardlens.models.training import Scaling, Schedule, Trainer, total_gradients
 from wardlens.operators import skew
 from wardlens.operators.sequences import in_segments
 
@@ -156,6 +156,33 @@ def test_gradients_match_finite_differences(activation):
     assert total[-1] == pytest.approx(weight.sum())
 
 
+def test_only_a_sequence_longer_than_a_block_is_cut():
+    sequences = list(random_sequences([3, 4, 2, 5, 11, 1]).values())
+    batches = training_batches(sequences, np.ones(6), np.ones(6), 5)
+    assert [len(block) for block in gradients.in_blocks(batches, 8)] == [7, 7, 8, 4]
+
+
+@pytest.mark.parametrize(("unit", "origin"), [(1.0, 0.0), (1e39, 0.0), (1e-3, 1e4)])
+def test_mixed_precision_gives_the_same_gradient_in_any_units(unit, origin):
+    scaling = Scaling(np.full(3, origin), np.full(3, unit), 0.0, 1.0)
+    model = replace(MODEL, weights=scaling.fold(MODEL.weights))
+    sequences = [origin + unit * steps for steps in random_sequences([1, 6, 3] * 20).values()]
+    batches = training_batches(sequences, np.arange(60) % 2.0, np.ones(60), 50)
+    totals = (gradients.sum_gradients(batches, [model], mixed)[0] for mixed in (False, True))
+    double, mixed = (
+        flatten(scaling.standardise_gradient(unflatten(total[:-1], model.weights)))
+        for total in totals
+    )
+    assert 0 < np.abs(mixed - double).max() < 1e-5 * np.abs(double).max()
+
+
+def test_mixed_precision_is_given_up_for_a_huge_term():
+    sequences = [SEQUENCES["s3"], np.array([[1e39, 1.0, 1.0]])]
+    batches = training_batches(sequences, [0.0, 1.0], [1.0, 1.0], 50)
+    double, mixed = (gradients.sum_gradients(batches, [MODEL], mixed) for mixed in (False, True))
+    assert np.isfinite(mixed).all() and (mixed == double).all()
+
+
 def test_the_error_reaches_the_first_of_9000_steps_in_batches_of_any_size():
     # Only the first step has the first feature, and the gates then keep what it left.
     model, sequence = model_with_forget_bias(30.0), random_sequences([9_000])["s0"] * [0, 1, 1]
