@@ -237,6 +237,22 @@ def test_gradients_add_up_the_same_in_stages(steps):
     assert staged == pytest.approx(total_gradients(whole, models, n_shards=1), abs=1e-12)
 
 
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The Arrow tables that are collected during a test."""
+    frame, tables = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda rows: tables.append(to_arrow(rows)) or tables[-1])
+    return tables
+
+
+def test_one_gradient_per_model_is_collected_from_any_number_of_shards(steps, collected):
+    examples = Trainer(steps, MODEL.features, "sigmoid").examples
+    shards = examples.repartition(7, "key").sortWithinPartitions("key", "step")
+    totals = total_gradients(shards, [MODEL, random_model(seed=1)], n_shards=7)
+    assert len(collected[-1]) == 2 and list(totals[:, -1]) == [len(SEQUENCES)] * 2
+
+
 def test_training_learns_a_rule_that_needs_memory_whatever_the_units(spark):
     sequences = random_sequences([2, 3] * 150)
     for number, sequence in enumerate(sequences.values()):
