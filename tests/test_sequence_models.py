@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import lstm_score, lstm_state, random_model, random_sequences
 from tests.helpers import by_key, rows_of, steps_table
 from wardlens.explain.sequences import explain_steps
-from wardlens.models import gradients, long_gradients, scoring
+from wardlens.models import gradients, long_gradients, scoring, training
 from wardlens.models.custom import StepFunctionModel
 from wardlens.models.gradients import flatten, unflatten
 from wardlens.models.segments import with_segment_states
@@ -253,6 +253,18 @@ def test_one_gradient_per_model_is_collected_from_any_number_of_shards(steps, co
     assert len(collected[-1]) == 2 and list(totals[:, -1]) == [len(SEQUENCES)] * 2
 
 
+def test_many_steps_train_the_same_models_from_half_the_bytes(steps, collected, monkeypatch):
+    trainer, starts = Trainer(steps, MODEL.features, "sigmoid"), [MODEL, random_model(seed=1)]
+    monkeypatch.setattr(training, "STEPS_PER_TASK", (10, 15))
+    weights, sizes = [], []
+    for threshold in (1_000, 10):
+        monkeypatch.setattr(training, "MIXED_PRECISION_STEPS", threshold)
+        trained = trainer.fit_together(starts, Schedule(2, updates_per_epoch=1))
+        weights.append(np.array([flatten(model.weights) for model in trained]))
+        sizes.append(sum(map(len, collected[-1]["gradient"].to_pylist())))
+    assert weights[1] == pytest.approx(weights[0], abs=1e-7) and sizes[0] == 2 * sizes[1]
+
+
 def test_training_learns_a_rule_that_needs_memory_whatever_the_units(spark):
     sequences = random_sequences([2, 3] * 150)
     for number, sequence in enumerate(sequences.values()):
