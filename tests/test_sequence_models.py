@@ -265,6 +265,19 @@ def test_many_steps_train_the_same_models_from_half_the_bytes(steps, collected,
     assert weights[1] == pytest.approx(weights[0], abs=1e-7) and sizes[0] == 2 * sizes[1]
 
 
+def test_an_update_leaves_no_core_idle_in_its_last_wave(spark, monkeypatch):
+    def no_gradient(shards, models, *_, **__):
+        widths.append(shards.rdd.getNumPartitions())
+        return gradients.sum_gradients([], models)
+
+    cores, widths = spark.sparkContext.defaultParallelism, []
+    monkeypatch.setattr(training, "STEPS_PER_TASK", (1, 1))
+    monkeypatch.setattr(training, "total_gradients", no_gradient)
+    steps = steps_table(spark, random_sequences([1] * (cores + 1)))
+    Trainer(steps, MODEL.features, "sigmoid").fit(MODEL, Schedule(1, updates_per_epoch=1))
+    assert widths == [2 * cores]
+
+
 def test_training_learns_a_rule_that_needs_memory_whatever_the_units(spark):
     sequences = random_sequences([2, 3] * 150)
     for number, sequence in enumerate(sequences.values()):
