@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import lstm_score, lstm_state, random_model, random_sequences
 from tests.helpers import by_key, rows_of, steps_table
 from wardlens.explain.sequences import explain_steps
-from wardlens.models import gradients, long_gradients, scoring, training
+from wardlens.models import gradients, long_gradients, lstm, scoring, training
 from wardlens.models.custom import StepFunctionModel
 from wardlens.models.gradients import flatten, unflatten
 from wardlens.models.segments import with_segment_states
@@ -117,6 +117,24 @@ def test_a_model_of_ones_own_with_three_state_vectors_is_scored_and_explained(st
         assert row.base + sum(row.phi) == close_to(row.score)
 
 
+@pytest.mark.parametrize("n_variants", [1, 3, 17])
+def test_variants_score_as_single_steps_do_and_open_only_the_gates_needed(monkeypatch, n_variants):
+    def counted_tanh(values, **options):
+        sizes.append(values.size)
+        return tanh(values, **options)
+
+    random, tanh, sizes = np.random.default_rng(0), np.tanh, []
+    variants = random.normal(size=(5, n_variants, 3))
+    variants[1, 0] = 0
+    monkeypatch.setattr(lstm, "VARIANT_BLOCK", 7)
+    monkeypatch.setattr(np, "tanh", counted_tanh)
+    for state, per_unit in (((), 4), (random.normal(size=(2, 5, MODEL.units)), 5)):
+        expected = lstm.RecurrentModel.score_variants(MODEL, variants, *state)
+        sizes.clear()
+        assert MODEL.score_variants(variants, *state) == close_to(expected)
+        assert sum(sizes) == per_unit * MODEL.units * 5 * n_variants
+
+
 def test_a_gap_in_the_steps_is_an_error(steps):
     with pytest.raises(Exception, match="without gaps"):
         scoring.score_stays(steps.where(F.col("step") != 2), MODEL).collect()

@@ -167,29 +167,37 @@ class SequenceModel(RecurrentModel):
         This is `advance` and `score` for attribution, where it is the whole cost. The state's part
         of the gates is computed once per row, in place, and in the precision of `variants`.
         """
-        n_rows, n_variants, _ = variants.shape
-        state = self.zero_state(n_rows) if h is None else State(h, c)
+        n_rows, n_variants, n_features = variants.shape
+        state, precision = self.zero_state(n_rows) if h is None else State(h, c), variants.dtype
         kernel, recurrent, bias, head, _ = self.weights
+        # Without a state there is nothing to forget, so that gate is left out.
+        needed = [0, 2, 3] if h is None else [0, 1, 2, 3]
+        columns = np.arange(4 * self.units).reshape(4, -1)[needed].ravel()
         scales = np.repeat(GATE_SCALES, self.units)
-        slopes = (kernel * scales).T.astype(variants.dtype)
-        offsets = ((_tiled(state.h, recurrent) + bias) * scales).astype(variants.dtype)
-        cells, half_head = state.c.astype(variants.dtype), (head / 2).astype(variants.dtype)
-        extended = np.dstack([variants, np.ones((n_rows, n_variants), variants.dtype)])
+        offsets = ((_tiled(state.h, recurrent) + bias) * scales)[:, columns]
+        cells, half_head = state.c.astype(precision), (head / 2).astype(precision)
 
-        outputs = np.empty((n_rows, n_variants))
         row_block = max(1, VARIANT_BLOCK // n_variants)
+        maps = np.empty((min(n_rows, row_block), len(columns), n_features + 1), precision)
+        maps[:, :, :-1] = (kernel * scales).T[columns]
+        extended = np.ones((len(maps), n_variants, n_features + 1), precision)
+        work = aligned_empty((len(columns) * VARIANT_BLOCK,), precision)
+
+        outputs = np.empty((n_rows, n_variants))
         for rows in _blocks(n_rows, row_block):
-            own = offsets[rows]
-            maps = np.dstack([np.broadcast_to(slopes, (len(own), *slopes.shape)), own])
+            n = len(outputs[rows])
+            maps[:n, :, -1], extended[:n, :, :-1] = offsets[rows], variants[rows]
             for some in _blocks(n_variants, VARIANT_BLOCK):
-                gates = maps @ extended[rows, some].swapaxes(1, 2)
-                np.tanh(gates, out=gates)
-                i, f, g, o = gates.reshape(len(own), 4, self.units, -1).swapaxes(0, 1)
-                for gate in (i, f, o):
+                inputs = extended[:n, some].swapaxes(1, 2)
+                gates = work[: n * len(columns) * inputs.shape[2]].reshape(n, len(columns), -1)
+                np.tanh(np.matmul(maps[:n], inputs, out=gates), out=gates)
+                i, *forget, g, o = gates.reshape(n, len(needed), self.units, -1).swapaxes(0, 1)
+                for gate in (i, *forget, o):
                     gate += 1
                 g *= i
-                f *= cells[rows, :, None]
-                g += f
+                for f in forget:
+                    f *= cells[rows, :, None]
+                    g += f
                 g *= 0.5
                 o *= np.tanh(g, out=g)
                 outputs[rows, some] = half_head @ o
