@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from wardlens.models import boosting
 from wardlens.session import build_session
 
 pytest.register_assert_rewrite("tests.helpers")
@@ -68,3 +69,17 @@ def fragmented(configure):
     """Spread even a few rows over many partitions and tiny Arrow batches, like large data."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+
+
+@pytest.fixture
+def fitted_widths(monkeypatch):
+    """The partitions of each tree fit in a test, in which even one stay is worth a task."""
+    fit, widths = boosting.TrainingSet.fit, []
+
+    def recorded_fit(train, settings):
+        widths.append(len(train.examples.inputFiles()))
+        return fit(train, settings)
+
+    monkeypatch.setattr(boosting, "STAYS_PER_TASK", (1, 10_000))
+    monkeypatch.setattr(boosting.TrainingSet, "fit", recorded_fit)
+    return widths

@@ -162,3 +162,8 @@ def test_a_fold_that_lacks_an_outcome_has_no_auc(stays):
     one_death = stays.withColumn("death", (F.col("hadm_id") == 0).cast("int"))
     result = cross_validate(one_death, [Boosting()]).first()
     assert (result.fold_auc, result.mean_auc, result.is_best) == ([None] * 5, None, True)
+
+
+def test_the_fits_of_a_search_share_the_cores(spark, stays, fitted_widths):
+    cross_validate(stays, [Boosting(depth, n_trees=1) for depth in (1, 2)], n_folds=2)
+    assert fitted_widths == [max(1, spark.sparkContext.defaultParallelism // 4)] * 4
