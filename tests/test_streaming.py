@@ -14,10 +14,11 @@ from wardlens.plans import extraction_sql, loads, sequence_reports_sql, streams
 from wardlens.plans.datasets import Registry, chart_readings, hospital_model, registry_model
 from wardlens.session import small_table
 from wardlens.sources.tables import read_table
+from wardlens.streaming import daily_risk, feeds, rollups
 from wardlens.streaming.landing import LandingZone
 from wardlens.streaming.risk import StoredStates
 from wardlens.streaming.rollups import DailyValues, DayBlocks, ItemCoverage
-from wardlens.vocabulary import HOSPITAL_FEATURES
+from wardlens.vocabulary import COHORT_MEASUREMENTS, HOSPITAL_FEATURES, MODEL_FLAGS
 
 
 def feed(spark, job, input_dir, table, folder, shuffled):
@@ -102,6 +103,52 @@ def test_daily_risk_ends_as_if_no_row_had_come_late(spark, tiny_dir, tmp_path):
     assert expected and rows_of(risks) == expected
 
 
+def busy_date(spark, n_stays):
+    """One chart row for each of many stays, all at the same time."""
+    return spark.range(n_stays).selectExpr(
+        "id AS row_id",
+        "id AS hadm_id",
+        "7L AS itemid",
+        "'hr' AS concept",
+        "timestamp_ntz'2200-01-01 10:00' AS charttime",
+        "date'2200-01-01' AS chartdate",
+        "80d AS value",
+    )
+
+
+def file_sizes(folder, pattern):
+    return [pq.read_metadata(part).num_rows for part in folder.glob(f"{pattern}/*/part-*")]
+
+
+def test_a_batch_of_many_splits_widens_only_its_own_shuffles(spark, tmp_path, configure):
+    class Recorder(DailyValues):
+        def add_batch(self, rows, batch_id):
+            widths.append(int(rows.sparkSession.conf.get(feeds.SHUFFLE_PARTITIONS)))
+
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    busy_date(spark, 50).repartition(5).write.parquet(str(tmp_path / "inbox"))
+    arrivals, widths = feeds.read_arrivals(spark, tmp_path / "inbox", "chartevents", 1 << 30), []
+    feeds.follow(arrivals.select("row_id"), Recorder(spark, tmp_path / "out"), tmp_path / "state")
+    assert widths == [20] and spark.conf.get(feeds.SHUFFLE_PARTITIONS) == "8"
+
+
+def test_daily_risk_uses_as_many_tasks_as_its_cells_need(spark, tmp_path, monkeypatch):
+    def recorded_score(cells):
+        widths.append(score(cells).rdd.getNumPartitions())
+        return score(cells)
+
+    rows, widths = busy_date(spark, 120), []
+    for module in (daily_risk, rollups):
+        monkeypatch.setattr(module, "CELLS_PER_TASK", (10 * len(COHORT_MEASUREMENTS),) * 2)
+    details = rows.selectExpr("hadm_id", "charttime AS admittime", "50 AS age", "'M' AS gender")
+    flags = rows.selectExpr("hadm_id", *(f"0 AS {flag}" for flag in MODEL_FLAGS))
+    tracker = daily_risk.DailyRisk(tmp_path, details, flags, random_model(16))
+    score, tracker._score = tracker._score, recorded_score
+    tracker.add_batch(rows.withColumn("concept", F.explode(F.lit(list(COHORT_MEASUREMENTS)))), 0)
+    assert widths == [12] and len(file_sizes(tmp_path, "values/*")) == 12
+    assert tracker.read().count() == 120
+
+
 def test_a_stop_between_the_two_coverage_writes_is_made_good(
     spark, tiny_dir, tmp_path, monkeypatch
 ):

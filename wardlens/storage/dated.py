@@ -61,6 +61,14 @@ class DatedTable:
         dated = rows.withColumn(DAY, F.unix_date(self.date)).unionByName(markers, True)
         self._take_in(self._versions.add(dated.hint("rebalance", DAY), "changes", batch_id, [DAY]))
 
+    def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make these rows the whole content of the dates that they are on, without a shuffle.
+
+        A task writes a file for each of its dates, so the rows should be partitioned by date.
+        """
+        dated = rows.withColumn(DAY, F.unix_date(self.date))
+        self._take_in(self._versions.add(dated, "changes", batch_id, [DAY]))
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self.replace(rows, self._folder_of)

@@ -11,10 +11,11 @@ from wardlens.models.lstm import SequenceModel
 from wardlens.models.scoring import score_prefixes
 from wardlens.operators.columns import feature_vector
 from wardlens.operators.days import first_readings
+from wardlens.session import task_count
 from wardlens.storage.dated import DatedTable
 from wardlens.storage.files import Location, child
 from wardlens.storage.scratch import materialize, temporary_tables
-from wardlens.streaming.rollups import CELL_COLUMNS, merge_cells
+from wardlens.streaming.rollups import CELL_COLUMNS, CELLS_PER_TASK, merge_cells
 from wardlens.vocabulary import COHORT_MEASUREMENTS, HOSPITAL_FEATURES, MODEL_FLAGS, STAY, STAY_DAY
 
 RISK_COLUMNS = (
@@ -54,10 +55,14 @@ class DailyRisk:
         cells = first_readings(readings.where(F.col("concept").isin(*COHORT_MEASUREMENTS)))
         with temporary_tables():
             arrived = materialize(cells.join(self.stays.select(STAY, "admitted"), STAY))
-            dates, touched = self.values.dates_of(arrived), arrived.select(STAY).distinct()
+            dates = self.values.dates_of(arrived)
             if not self.values.holds_batch(batch_id):
-                self.values.replace(merge_cells(self.values.read(dates), arrived), dates, batch_id)
-            revised = self._score(self.values.read(dates).join(touched, STAY, "left_semi"))
+                self.values.put(merge_cells(self.values.read(dates), arrived, "admitted"), batch_id)
+            # Every step of scoring is within a stay, so this one sized shuffle serves them all.
+            held = self.values.read(dates)
+            n_tasks = task_count(held.sparkSession, held.count(), *CELLS_PER_TASK)
+            touched = arrived.select(STAY).distinct().repartition(n_tasks, STAY)
+            revised = self._score(held.repartition(n_tasks, STAY).join(touched, STAY))
             unchanged = self.risks.read(dates).join(touched, STAY, "left_anti")
             self.risks.replace(unchanged.unionByName(revised), dates, batch_id)
 

@@ -15,21 +15,38 @@ from pyspark.sql import functions as F
 from wardlens.operators.columns import quoted
 from wardlens.operators.coverage import ITEM_DAY, is_stay_day, item_days
 from wardlens.operators.days import day_blocks, first_readings
+from wardlens.session import task_count
 from wardlens.storage.dated import DatedTable
 from wardlens.storage.files import Location, child
 from wardlens.storage.scratch import cached
 from wardlens.storage.versioned import VersionedTable
-from wardlens.vocabulary import PANEL_CONCEPTS, STAY_DAY
+from wardlens.vocabulary import PANEL_CONCEPTS, STAY, STAY_DAY
 
 CELL_COLUMNS = (
     "hadm_id bigint, chartdate date, concept string, value double, source_row_id bigint,"
     " n_readings bigint"
 )
 
+# The fewest daily cells worth a task, and the most that one should hold.
+CELLS_PER_TASK = (5_000, 500_000)
 
-def merge_cells(held: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What `first_readings` gives for two sets of readings, from what it gave for each."""
-    cells = held.unionByName(arrived)
+
+def in_date_ranges(cells: DataFrame, date: str = "chartdate") -> DataFrame:
+    """Cut cells into ranges of dates and stays, as many as their number needs.
+
+    An aggregate within stay and date, and then `DatedTable.put`, need no further shuffle. A busy
+    date spans several ranges.
+    """
+    n_tasks = task_count(cells.sparkSession, cells.count(), *CELLS_PER_TASK)
+    return cells.repartitionByRange(n_tasks, date, STAY)
+
+
+def merge_cells(held: DataFrame, arrived: DataFrame, date: str = "chartdate") -> DataFrame:
+    """What `first_readings` gives for two sets of readings, from what it gave for each.
+
+    The result is partitioned as by `in_date_ranges`.
+    """
+    cells = in_date_ranges(held.unionByName(arrived), date)
     return cells.groupBy(cells.drop("value", "source_row_id", "n_readings").columns).agg(
         F.min_by("value", "source_row_id").alias("value"),
         F.min("source_row_id").alias("source_row_id"),
