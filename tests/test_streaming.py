@@ -149,6 +149,15 @@ def test_daily_risk_uses_as_many_tasks_as_its_cells_need(spark, tmp_path, monkey
     assert tracker.read().count() == 120
 
 
+def test_the_sightings_of_a_busy_date_are_merged_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollups, "CELLS_PER_TASK", (50, 50))
+    tracker = ItemCoverage(spark, tmp_path)
+    for batch_id, n_stays in enumerate((200, 600)):
+        tracker.add_batch(busy_date(spark, n_stays), batch_id)
+    assert rows_of(tracker.read()) == [(7, 800, 600)]
+    assert max(file_sizes(tmp_path, "seen/*batch1")) <= 60
+
+
 def test_a_stop_between_the_two_coverage_writes_is_made_good(
     spark, tiny_dir, tmp_path, monkeypatch
 ):

@@ -89,10 +89,9 @@ class ItemCoverage:
             dates = self.seen.dates_of(stay_days)
             if not self.seen.holds_batch(batch_id):
                 sighted = stay_days.select(*ITEM_DAY, F.lit(batch_id).alias("batch_id"))
-                sightings = self.seen.read(dates).unionByName(sighted).groupBy(*ITEM_DAY)
-                self.seen.replace(
-                    sightings.agg(F.min("batch_id").alias("batch_id")), dates, batch_id
-                )
+                sightings = in_date_ranges(self.seen.read(dates).unionByName(sighted))
+                earliest = sightings.groupBy(*ITEM_DAY).agg(F.min("batch_id").alias("batch_id"))
+                self.seen.put(earliest, batch_id)
             first_seen = self.seen.read(dates).where(F.col("batch_id") == batch_id)
             new_days = first_seen.select("itemid", F.lit(0), F.lit(1))
             new_events = arrived.select("itemid", "n_events", F.lit(0))
