@@ -158,6 +158,15 @@ def test_the_sightings_of_a_busy_date_are_merged_in_bounded_tasks(spark, tmp_pat
     assert max(file_sizes(tmp_path, "seen/*batch1")) <= 60
 
 
+def test_daily_values_are_written_by_the_tasks_that_merged_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollups, "CELLS_PER_TASK", (50, 50))
+    values = DailyValues(spark, tmp_path)
+    for batch_id in (0, 1):
+        values.add_batch(busy_date(spark, 100), batch_id)
+    assert rows_of(values.read(), "hadm_id", "n_readings") == [(stay, 2) for stay in range(100)]
+    assert file_sizes(tmp_path, "*batch1") == [25] * 4
+
+
 def test_a_stop_between_the_two_coverage_writes_is_made_good(
     spark, tiny_dir, tmp_path, monkeypatch
 ):

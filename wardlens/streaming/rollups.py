@@ -65,8 +65,7 @@ class DailyValues(DatedTable):
         if self.holds_batch(batch_id):
             return
         with cached(first_readings(readings)) as arrived:
-            dates = self.dates_of(arrived)
-            self.replace(merge_cells(self.read(dates), arrived), dates, batch_id)
+            self.put(merge_cells(self.read(self.dates_of(arrived)), arrived), batch_id)
 
 
 class ItemCoverage:
