@@ -182,3 +182,16 @@ def test_the_extraction_runs_from_csv_exports_and_writes_every_stage(spark, tiny
         )
         assert written.columns[0] == "hadm_id" and written.count() == int(sizes[stage])
     assert len(sizes) == 6 and csv_lines(output / "stay_snapshot.csv")[0] == ",".join(panel.columns)
+
+
+def test_admissions_meet_their_patients_without_a_broadcast(spark):
+    admissions = [
+        {"hadm_id": stay, "subject_id": person, "admittime": datetime(2101, 3, stay)}
+        for stay, person in [(1, 7), (2, 7), (3, 8), (4, 9)]
+    ]
+    patients = [{"subject_id": 7, "gender": "F"}, {"subject_id": 8, "gender": "M"}]
+    details = stays.describe_admissions(
+        input_table(spark, "admissions", admissions), input_table(spark, "patients", patients)
+    )
+    assert "BroadcastExchange" not in physical_plan(details)
+    assert rows_of(details, "hadm_id", "gender") == [(1, "F"), (2, "F"), (3, "M")]

@@ -1,6 +1,8 @@
+from datetime import date
+
 import pytest
 
-from tests.helpers import by_key, rows_of, steps_table
+from tests.helpers import by_key, physical_plan, rows_of, steps_table
 from wardlens.operators import sequences
 from wardlens.session import small_table
 
@@ -17,6 +19,27 @@ def stays(spark):
     return small_table(spark, STAYS, "hadm_id string, split string, length int, stay_no bigint")
 
 
+def test_days_are_numbered_without_a_broadcast_however_small_they_look(spark):
+    days = small_table(
+        spark,
+        [(stay, date(2101, 3, day), 70.0 + day) for stay, day in [(1, 9), (2, 5), (1, 2), (3, 1)]],
+        "hadm_id bigint, chartdate date, hr double",
+    )
+    chosen = small_table(
+        spark,
+        [(1, "test", 2, 0), (2, "train", 1, 1)],
+        "hadm_id bigint, split string, length int, death int",
+    )
+    steps = sequences.daily_steps(days, chosen, ["hr"])
+    plan = physical_plan(steps)
+    assert "BroadcastExchange" not in plan and plan.count("Exchange hashpartitioning") == 2
+    assert rows_of(steps, "hadm_id", "step", "split", "features") == [
+        (1, 1, "test", [72.0]),
+        (1, 2, "test", [79.0]),
+        (2, 1, "train", [75.0]),
+    ]
+
+
 @pytest.mark.parametrize(
     ("anchor", "expected"), [("admission", [1, 10, 2, 20]), ("discharge", [2, 20, 3, 30])]
 )
